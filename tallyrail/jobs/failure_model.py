@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tallyrail.functions.times import instant
 from tallyrail.reports.monitoring import with_metadata_fields
 from tallyrail.schemas import PAYMENT_COLUMNS
-from tallyrail.session import run_together
 from tallyrail.sources.files import Location
 from tallyrail.sources.workspace import materialize
 
@@ -102,18 +101,17 @@ def train_and_score(payments: DataFrame, cutoff: datetime, folder: str) -> DataF
 
     The folder gets the ``model`` and its ``quality.json`` on the scored payments.
     """
-    spark, output = payments.sparkSession, Location(payments.sparkSession, folder)
+    output = Location(payments.sparkSession, folder)
     examples = materialize(
         with_features(settled_payments(payments)).select(
             "transaction_id", "payment_ts", "failed", *_CATEGORIES, *_NUMBERS
         )
     )
     is_past = F.col("payment_ts") < instant(cutoff)
-    model = train(examples.where(is_past))
-    scored = score(model, examples.where(~is_past))
-    figures, _ = run_together(
-        spark, lambda: quality(scored), lambda: model.save((output / "model").path)
-    )
+    train(examples.where(is_past)).save((output / "model").path)
+    # A fresh model refers to its training run and that run's session, which tasks can't be sent.
+    scored = score(PipelineModel.load((output / "model").path), examples.where(~is_past))
+    figures = quality(scored)
     (output / "quality.json").create_text(json.dumps(figures))
     logger.info("quality of the failure model: %s", figures)
     return scored.select("transaction_id", "failed", "failure_probability")

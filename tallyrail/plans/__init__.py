@@ -4,9 +4,11 @@ A data folder holds the tables of :data:`tallyrail.schemas.TABLES` as ``<name>.p
 that write tables put them into a new folder under ``spark.checkpoint.dir``, or into ``folder`` if
 one is given. Further keyword arguments change a query's parameters.
 
-``sql/`` states most results a second time in plain SQL for DuckDB, which the tests compare with.
+``sql/<module>/<query>.sql`` states most results a second time in plain SQL for DuckDB, and the
+tests compare the two.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 from importlib import resources
 
@@ -14,6 +16,8 @@ from importlib import resources
 REPORTING_TIME = datetime(2024, 4, 1, tzinfo=UTC)
 
 
-def expected_sql(name: str) -> str:
-    """The DuckDB statement that gives the same result as the query of that name."""
-    return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+def expected_sql(query: Callable) -> str | None:
+    """The DuckDB statement that gives a query's result, or None if SQL can't state it."""
+    module = query.__module__.rpartition(".")[2]
+    file = resources.files(__name__).joinpath("sql", module, f"{query.__name__}.sql")
+    return file.read_text(encoding="utf-8") if file.is_file() else None
