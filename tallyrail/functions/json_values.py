@@ -1,16 +1,20 @@
 """Strict JSON objects, with JSON types and absent keys told apart.
 
-A parsed object is a ``map<string, variant>`` of its top-level *members*. Unlike a struct read by
-``from_json``, it distinguishes an absent key from a null and the number 5 from the string "5".
-Use :func:`tallyrail.operators.parsing.with_members` to add one to a DataFrame.
+An object is parsed into its top-level *members*, each a variant. Unlike a struct read by
+``from_json``, that distinguishes an absent key from a null and the number 5 from the string "5".
+Use :func:`tallyrail.operators.parsing.with_members` to add them to a DataFrame.
+
+A variant forgets how a number was written (100.0 becomes 100) and sorts nested keys. The functions
+that need either also take the object's ``text`` and the member's ``key``, and read the text a
+second time for those few values only.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyrail.functions.logic import let
+from tallyrail.functions.logic import any_of, let
 from tallyrail.functions.numbers import INTEGER_TEXT, decimal_value
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -18,36 +22,38 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _NEXT_NUMBER = rf'\G((?:{_STRING_TOKEN}|[^"0-9-]++)*+)([-+.0-9eE]++)'
 # Marks a number that travels as a string. Unicode sets this character aside for internal use.
-_NUMBER_MARK = "\ufdd0number:"
+_NUMBER_MARK = "﷐number:"
+# An integer of up to this many characters is a variant's BIGINT; a longer one may be a DECIMAL.
+_BIGINT_DIGITS = 18
 
 
-def parse_object(text: Column) -> Column:
+def parse_object(text: Column, keys: Iterable[str] | None = None) -> Column:
     """The members of a text that is exactly one JSON object; null for any other text.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of an array whose second element is the text's own hash, which comes out in
-    that place only if nothing stood between the two.
+    They come as a struct of the given keys, or else as a map of all, which is slower to look into.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return let(
-        F.try_parse_json(sealed),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal,
-            F.try_variant_get(pair, "$[0]", "map<string,variant>"),
-        ),
-    )
+    if keys is None:
+        return _parse_as(text, "map<string, variant>")
+    fields = ", ".join(f"`{key}`: variant" for key in dict.fromkeys(keys))
+    return _parse_as(text, f"struct<{fields}>")
+
+
+def pick(
+    members: Column, keys: Iterable[str], defaults: Mapping[str, str | None] | None = None
+) -> Column:
+    """Some members as a map in the given order. An absent one is its default string, or null."""
+    pairs = []
+    for key in keys:
+        value, default = members[key], (defaults or {}).get(key)
+        if default is not None:
+            value = F.coalesce(value, F.lit(default).cast("variant"))
+        pairs += [F.lit(key), value]
+    return F.create_map(*pairs).cast("map<string, variant>")
 
 
 def array_length(text: Column) -> Column:
     """The length of a text that is exactly one JSON array; null for any other text."""
-    members = parse_object(F.concat(F.lit('{"items":'), text, F.lit("}")))
-    return let(
-        members,
-        lambda only: F.when(
-            F.size(only) == 1, F.array_size(only["items"].try_cast("array<variant>"))
-        ),
-    )
+    return F.array_size(_parse_as(text, "array<variant>"))
 
 
 def is_string(value: Column) -> Column:
@@ -60,6 +66,13 @@ def is_missing(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
+def is_float(text: Column, key: Column, value: Column) -> Column:
+    """Whether a member is a number written with a fraction or an exponent."""
+    return _type_of(value).isin("DECIMAL", "DOUBLE").eqNullSafe(True) & ~(
+        as_text(text, key, value).rlike(INTEGER_TEXT)
+    )
+
+
 def as_string(value: Column) -> Column:
     """A JSON string's text; null for any other value."""
     return F.when(is_string(value), value.cast("string"))
@@ -67,8 +80,7 @@ def as_string(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for any other value."""
-    is_number = F.schema_of_variant(value).rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))
+    return F.when(_type_of(value).isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
 
 
 def as_amount(value: Column) -> Column:
@@ -76,102 +88,100 @@ def as_amount(value: Column) -> Column:
     return F.coalesce(as_number(value), decimal_value(as_string(value)))
 
 
-def member_text(text: Column, members: Column, key: Column) -> Column:
-    """One member as text: a string unquoted, null as null, anything else as compact JSON."""
-    return _value_text(members[key], _written_entries(text), key)
-
-
-def member_texts(text: Column, members: Column) -> Column:
-    """Every member as :func:`member_text` gives it, in a ``map<string, string>``."""
-    return F.when(
-        members.isNotNull(),
-        let(
-            _written_entries(text),
-            lambda entries: F.transform_values(
-                members, lambda key, value: _value_text(value, entries, key)
-            ),
+def as_text(text: Column, key: Column, value: Column) -> Column:
+    """A member as text: a string unquoted, null as null, anything else as compact JSON."""
+    kind, plain = _type_of(value), value.cast("string")
+    return F.when(kind.isin("STRING", "BIGINT", "BOOLEAN", "VOID"), plain).when(
+        value.isNotNull(),
+        F.coalesce(
+            F.when(kind == "DECIMAL", let(plain, lambda digits: _written_decimal(text, digits))),
+            _written_value(text, key),
         ),
     )
 
 
-def member_identifier(text: Column, members: Column, key: Column) -> Column:
+def as_identifier(text: Column, key: Column, value: Column) -> Column:
     """A member that is a string or an integer of any length, as text; else null."""
-    return let(
-        member_text(text, members, key),
-        lambda value: F.when(is_string(members[key]) | value.rlike(INTEGER_TEXT), value),
-    )
-
-
-def member_is_float(text: Column, members: Column, key: Column) -> Column:
-    """Whether a member is a number written with a fraction or an exponent."""
-    number = as_number(members[key])
-    return (
-        F.when(number.isNull(), False)
-        .when(F.abs(number) < 2.0**62, F.schema_of_variant(members[key]) != "BIGINT")
-        .otherwise(~member_text(text, members, key).rlike(INTEGER_TEXT))
+    long_integer = F.regexp_substr(_written_value(text, key), F.lit(INTEGER_TEXT))
+    return F.when(_type_of(value).isin("STRING", "BIGINT"), value.cast("string")).when(
+        F.abs(as_number(value)) >= 10.0**_BIGINT_DIGITS, long_integer
     )
 
 
 def set_members(text: Column, members: Column, additions: Mapping[str, Column]) -> Column:
-    """The JSON text of an object with members added or replaced, and all others as written."""
+    """The JSON text of an object with members added or replaced, and all others as written.
+
+    ``members`` must have been parsed with at least the keys of ``additions``.
+    """
     added = F.to_json(F.struct(*(new.alias(key) for key, new in additions.items())), KEEP_NULLS)
-    keys = F.lit(list(additions))
-    others = F.map_filter(members, lambda key, _: ~F.array_contains(keys, key))
-    kept = F.when(F.arrays_overlap(F.map_keys(members), keys), _member_list(text, others)).when(
-        F.size(members) > 0, _inside_braces(text)
-    )
-    body = F.concat_ws(",", F.nullif(kept, F.lit("")), _inside_braces(added))
-    return F.when(members.isNotNull(), F.concat(F.lit("{"), body, F.lit("}")))
+    is_replacing = any_of(members[key].isNotNull() for key in additions)
+    kept = F.when(is_replacing, _members_except(text, additions)).otherwise(_inside_braces(text))
+    opening = let(kept, lambda others: F.when(others != "", F.concat(others, F.lit(","))))
+    merged = F.concat_ws("", F.lit("{"), opening, F.substr(added, F.lit(2)))
+    return F.when(members.isNotNull(), merged)
+
+
+def _parse_as(text: Column, shape: str) -> Column:
+    """The one JSON value of a text in some shape; null if it has another or isn't alone.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
+    the first element of an array whose second element is the text's own hash, which comes out in
+    that place only if nothing stood between the two.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+
+    def first(pair: Column) -> Column:
+        is_alone = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(is_alone, F.try_variant_get(pair, "$[0]", shape))
+
+    return let(F.try_parse_json(sealed), first)
+
+
+def _type_of(value: Column) -> Column:
+    return F.substring_index(F.schema_of_variant(value), "(", 1)
 
 
 def _inside_braces(text: Column) -> Column:
-    return let(
-        F.btrim(text, F.lit(" \t\r\n")), lambda whole: F.substring(whole, 2, F.length(whole) - 2)
-    )
+    spaces = F.lit(" \t\r\n")
+    inside = let(F.btrim(text, spaces), lambda whole: F.substring(whole, 2, F.length(whole) - 2))
+    return F.btrim(inside, spaces)
 
 
-def _member_list(text: Column, members: Column) -> Column:
-    """Some of an object's members as ``"key":value`` texts joined by commas."""
+def _members_except(text: Column, keys: Iterable[str]) -> Column:
+    """An object's other members as ``"key":value`` texts joined by commas."""
 
-    def pair(entry: Column, entries: Column) -> Column:
+    def pair(entry: Column) -> Column:
         key, value = entry["key"], entry["value"]
         is_simple = is_string(value) | F.is_variant_null(value)
-        written = F.when(is_simple, F.to_json(value)).otherwise(_written_value(entries, key))
+        written = F.when(is_simple, F.to_json(value)).otherwise(_written_value(text, key))
         return F.concat(F.to_json(key.cast("variant")), F.lit(":"), written)
 
-    return let(
-        _written_entries(text),
-        lambda entries: F.array_join(
-            F.transform(F.map_entries(members), lambda entry: pair(entry, entries)), ","
-        ),
-    )
+    others = F.map_filter(parse_object(text), lambda key, _: ~key.isin(*keys))
+    return F.array_join(F.transform(F.map_entries(others), pair), ",")
 
 
-def _value_text(value: Column, entries: Column, key: Column) -> Column:
-    is_simple = F.schema_of_variant(value).isin("STRING", "BIGINT", "BOOLEAN", "VOID")
-    return F.when(is_simple, value.cast("string")).when(
-        value.isNotNull(), _written_value(entries, key)
+def _written_decimal(text: Column, digits: Column) -> Column:
+    """How a decimal was written, unless the text may have held it with more zeros or a sign."""
+    written = F.when(digits.contains("."), digits).otherwise(F.concat(digits, F.lit(".0")))
+    is_doubtful = (
+        text.contains(F.concat(written, F.lit("0")))
+        | (F.length(digits) > _BIGINT_DIGITS)
+        | (digits == "0")
     )
+    return F.when(~is_doubtful, written)
 
 
-def _written_entries(text: Column) -> Column:
-    """A valid object's members as texts, with every number hidden in a marked string.
-
-    A variant forgets how a number was written (100.0 becomes 100) and sorts nested keys. This
-    second reading keeps both, for the values that need it.
-    """
+def _written_value(text: Column, key: Column) -> Column:
+    """The compact JSON text of a member that is no string, read with its numbers as strings."""
     marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
-    return F.map_entries(F.from_json(marked, "map<string,string>"))
-
-
-def _written_value(entries: Column, key: Column) -> Column:
-    """The compact JSON text of a member that is no string."""
+    entries = F.map_entries(F.from_json(marked, "map<string, string>"))
     last = F.try_element_at(F.filter(entries, lambda entry: entry["key"] == key), F.lit(-1))
     unmarked = F.regexp_replace(last["value"], f'"?{_NUMBER_MARK}([-+.0-9eE]++)"?', "$1")
     tokens = F.regexp_extract_all(unmarked, F.lit(f'{_STRING_TOKEN}|[^"]++'), 0)
     # That reader escapes characters beyond the basic plane; a variant writes them out.
     unescaped = F.transform(
         tokens,
-        lambda token: F.when(token.contains("\\u"), F.to_json(F.parse_json(token))).otherwise(token),
+        lambda part: F.when(part.contains("\\u"), F.to_json(F.parse_json(part))).otherwise(part),
     )
     return F.array_join(unescaped, "")

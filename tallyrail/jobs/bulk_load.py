@@ -17,6 +17,7 @@ from tallyrail.operators.cell_encoding import (
     encode_canonical,
     encode_records,
     to_cells,
+    with_details,
 )
 from tallyrail.operators.parsing import accepted, dead_letters
 from tallyrail.operators.partitioning import spread
@@ -84,7 +85,7 @@ def store_canonical(payments: DataFrame, warehouse: Table, store: Store) -> Load
     started = time.monotonic()
     store.declare(CANONICAL_LAYOUTS)
     extract = fingerprint(payments)
-    cells = to_cells(encode_canonical(spread(payments)), CANONICAL_LAYOUTS)
+    cells = to_cells(encode_canonical(with_details(spread(payments))), CANONICAL_LAYOUTS)
     written = run_together(
         store.spark,
         lambda: store.append(cells, extract.name),

@@ -19,6 +19,7 @@ from tallyrail.functions.times import instant
 from tallyrail.reports.monitoring import with_metadata_fields
 from tallyrail.schemas import PAYMENT_COLUMNS
 from tallyrail.sources.files import Location
+from tallyrail.sources.inputs import literal_rows
 from tallyrail.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -62,16 +63,17 @@ def train(examples: DataFrame) -> PipelineModel:
     """Fit the model to rows with features and ``failed``.
 
     Hashing keeps the model's size fixed however many categories turn up, and needs no pass of
-    its own over the data.
+    its own over the data. One failure and one success without features serve as a prior, so
+    there is a sensible model even if the history lacks one of the two.
     """
-    if examples.isEmpty():
-        raise ValueError("there are no settled payments to learn from")
     hasher = FeatureHasher(
         inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="features", numFeatures=2**14
     )
     regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
     labelled = examples.withColumn("label", F.col("failed").cast("double"))
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    prior = literal_rows(examples.sparkSession, [(0.0,), (1.0,)], "label: double")
+    training = labelled.unionByName(prior, allowMissingColumns=True)
+    return Pipeline(stages=[hasher, regression]).fit(training)
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -65,10 +65,15 @@ def sweep(
 
 
 def compact(cells: DataFrame, target: Store, versions: int) -> DataFrame:
-    """Copy each column's newest versions. Returns them with their ``version_rank``."""
+    """Copy each column's newest versions, and read them back with their ``version_rank``.
+
+    Loads are sorted only within each file. The copy is in key order throughout, so that a key
+    range touches few of its files.
+    """
     kept = newest_versions(versions, rank="version_rank")(cells)
-    target.fill(kept.sortWithinPartitions("layout", "row_key"), f"newest-{versions}")
-    return kept.withColumn("version_rank", F.col("version_rank").cast("int"))
+    kept = kept.withColumn("version_rank", F.col("version_rank").cast("int"))
+    target.fill(in_key_order(kept), f"newest-{versions}", ["version_rank"])
+    return target.read(version_rank="integer").select(*kept.columns)
 
 
 def rekey(cells: DataFrame, layout: Layout) -> DataFrame:

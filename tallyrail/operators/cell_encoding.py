@@ -6,12 +6,12 @@ stays one line until it has been sorted, which is far cheaper than sorting singl
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.json_values import KEEP_NULLS, member_texts
-from tallyrail.functions.logic import names_where
+from tallyrail.functions.json_values import KEEP_NULLS, as_text
 from tallyrail.functions.numbers import shortest_decimal
 from tallyrail.functions.times import key_time_text, message_time_text, offset_time_text
 from tallyrail.layouts import KEY_COMPONENTS, Layout
@@ -32,7 +32,7 @@ _FLAGS = ("is_high_value", "accounts_match", "is_internal")
 
 def check_records(records: DataFrame) -> DataFrame:
     """Add a ``rejection`` to the nested records that lack a field which a key needs."""
-    missing = names_where({field: F.isnull(field) for field in RECORD_KEY_FIELDS.values()})
+    missing = {field: F.isnull(field) for field in RECORD_KEY_FIELDS.values()}
     return records.withColumn("rejection", reject_fields("validation", missing))
 
 
@@ -65,8 +65,14 @@ def encode_records(records: DataFrame, write_micros: int) -> DataFrame:
     )
 
 
+def with_details(payments: DataFrame) -> DataFrame:
+    """Add ``details``: the top-level members of the metadata as texts, if that is an object."""
+    texts = F.transform_values("members", partial(as_text, F.col("metadata")))
+    return with_members(payments, "metadata").withColumn("details", texts).drop("members")
+
+
 def encode_canonical(payments: DataFrame) -> DataFrame:
-    """Encode warehouse payments, with a cell per top-level key of their metadata.
+    """Encode canonical payments, with a metadata cell for each of their ``details``.
 
     Versions are ordered by the payment's own time, so a late payment never hides a newer one.
     """
@@ -84,12 +90,12 @@ def encode_canonical(payments: DataFrame) -> DataFrame:
         accounts={"sender": F.col("sender_account"), "receiver": F.col("receiver_account")},
     )
     metadata = F.transform(
-        F.map_entries(member_texts(F.col("metadata"), F.col("_members"))),
+        F.map_entries("details"),
         lambda entry: _cell("metadata", entry["key"], F.coalesce(entry["value"], F.lit("None"))),
     )
     has_message = "message_id" in payments.columns
     return _encoded(
-        with_members(payments, "metadata", "_members"),
+        payments,
         cells=F.concat(fixed, F.coalesce(metadata, F.array())),
         ts_micros=F.unix_micros("payment_ts"),
         write_id=F.col("message_id") if has_message else F.xxhash64(*PAYMENT_COLUMNS),

@@ -91,12 +91,9 @@ def match_requests(requests: DataFrame, entries: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame, cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Every cell of every store row that a valid request matches, with the ``request_id``."""
-    requests = valid_requests(requests, layouts)
-    if any(map(_cells_outside_key, layouts)):
-        rows = match_requests(requests, materialize(index_rows(cells, layouts)))
-        answers = join_skewed(in_layout(cells, *layouts), rows.select("request_id", *ROW), ROW)
-    else:
-        answers = match_requests(requests, with_key_columns(cells, *layouts))
+    index = materialize(index_rows(cells, layouts))
+    rows = match_requests(valid_requests(requests, layouts), index)
+    answers = join_skewed(in_layout(cells, *layouts), rows.select("request_id", *ROW), ROW)
     return answers.selectExpr("request_id", *CELL_COLUMNS)
 
 
@@ -112,7 +109,8 @@ def answer_with_type_cells(requests: DataFrame, cells: DataFrame) -> DataFrame:
 
 def request_outcomes(requests: DataFrame, cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Each request's ``outcome`` and, if that is ok, how many rows and cells it matches."""
-    matches = match_requests(valid_requests(requests, layouts), index_rows(cells, layouts))
+    index = materialize(index_rows(cells, layouts))
+    matches = match_requests(valid_requests(requests, layouts), index)
     sizes = matches.groupBy("request_id").agg(
         F.count("*").alias("matched_rows"), F.sum("cell_count").alias("matched_cells")
     )

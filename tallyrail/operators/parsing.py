@@ -4,22 +4,28 @@ Every check in this library keeps all its input and adds a ``rejection`` column,
 accepted rows and otherwise holds an ``error_type`` and an ``error_message``.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.functions.json_values import parse_object, set_members
+from tallyrail.functions.logic import any_of
 from tallyrail.functions.times import offset_time_text
 
 JOB_VERSION = "1.0"
 
 
-def with_members(rows: DataFrame, text: Column | str, name: str = "members") -> DataFrame:
+def with_members(
+    rows: DataFrame, text: str, keys: Iterable[str] | None = None, name: str = "members"
+) -> DataFrame:
     """Add the top-level members of a JSON object, or null if the text is anything else.
 
-    Of a repeated key the last value counts, which takes a session setting that is switched on here.
+    Name the ``keys`` if they are known. Of a repeated key the last value counts, which takes a
+    session setting that is switched on here.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_computed(rows, name, parse_object(F.col(text) if isinstance(text, str) else text))
+    return with_computed(rows, name, parse_object(F.col(text), keys))
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -38,10 +44,16 @@ def rejection(error_type: str, error_message: Column | str) -> Column:
     )
 
 
-def reject_fields(error_type: str, names: Column) -> Column:
-    """A rejection that lists the offending fields; null if the list is empty."""
-    message = F.concat(F.lit("missing or invalid: "), F.array_join(names, ", "))
-    return F.when(F.size(names) > 0, rejection(error_type, message))
+def reject_fields(error_type: str, is_bad: Mapping[str, Column]) -> Column:
+    """A rejection that lists the fields whose condition holds; null if none does."""
+    names = (F.when(condition, name) for name, condition in is_bad.items())
+    return F.when(any_of(is_bad.values()), field_rejection(error_type, *names))
+
+
+def field_rejection(error_type: str, *names: Column) -> Column:
+    """A rejection that lists field names, given singly or in arrays. Nulls are skipped."""
+    message = F.concat(F.lit("missing or invalid: "), F.concat_ws(", ", *names))
+    return rejection(error_type, message)
 
 
 def reject_unparsed() -> Column:

@@ -28,6 +28,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+def gather(rows: DataFrame, *columns: str) -> DataFrame:
+    """Arrange rows for writing a folder per value: a rare value in one task, a common one in many.
+
+    Spark would merge a small input into a single task, which then opens its files one by one.
+    """
+    if columns and estimated_bytes(rows) <= _SCAN_BYTES_PER_TASK:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    return rows.hint("rebalance", *columns)
+
+
 def expand_range(rows: DataFrame, start: Column, stop: Column, name: str) -> DataFrame:
     """Repeat each row for every number from ``start`` up to ``stop``, which is excluded.
 

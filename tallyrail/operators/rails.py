@@ -1,21 +1,23 @@
 """Turning the raw messages of each payment rail into one canonical payment."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.json_values import as_amount, as_string, member_identifier, member_text
-from tallyrail.functions.logic import choose, names_where
+from tallyrail.functions.json_values import as_amount, as_identifier, as_string, as_text, pick
+from tallyrail.functions.logic import any_of, choose
 from tallyrail.functions.text import ascii_upper
 from tallyrail.operators.parsing import (
-    reject_fields,
+    field_rejection,
     reject_unparsed,
     rejection,
     with_computed,
     with_members,
 )
+from tallyrail.schemas import REQUIRED_PAYMENT_COLUMNS
 
 DEFAULT_CURRENCY = "USD"
 NORMALIZED_STATUS = "PROCESSED"
@@ -83,10 +85,10 @@ RTP = Rail(
 RAILS = (ACH, WIRE, RTP)
 
 
-def with_rail_name(messages: DataFrame) -> DataFrame:
-    """Add the payload's ``members`` and its ``payment_type`` in upper case, untrimmed."""
-    name = ascii_upper(as_string(F.col("members")["payment_type"]))
-    return with_members(messages, "payload").withColumn("payment_type", name)
+def with_rail_name(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Add some ``members`` of the payload, and its ``payment_type`` in upper case, untrimmed."""
+    parsed = with_members(messages, "payload", ["payment_type", *keys])
+    return parsed.withColumn("payment_type", ascii_upper(as_string(F.col("members.payment_type"))))
 
 
 def normalize(messages: DataFrame, rails: Sequence[Rail] = RAILS) -> DataFrame:
@@ -95,54 +97,56 @@ def normalize(messages: DataFrame, rails: Sequence[Rail] = RAILS) -> DataFrame:
     Rail messages carry no time, so a payment gets its message's publish time. Rejections are of
     type ``parse``, ``unknown_type`` or ``invalid_fields``.
     """
-    payload, members, rail = F.col("payload"), F.col("members"), F.col("_rail")
-    rows = with_rail_name(messages).withColumn(
-        "_rail", choose(F.col("payment_type"), {each.name: _as_struct(each) for each in rails})
-    )
-    rows = with_computed(
-        rows, "_ids", F.transform(rail["keys"], lambda key: member_identifier(payload, members, key))
-    )
-    details = F.transform_values(
-        rail["details"],
-        lambda key, default: F.when(members[key].isNull(), default).otherwise(
-            member_text(payload, members, key)
-        ),
-    )
-    has_currency = rail["has_currency"] & members["currency"].isNotNull()
-    rows = rows.withColumns(
+    keys = [key for rail in rails for key in (*rail.identifiers, *rail.details)]
+    parts = choose(F.col("payment_type"), {rail.name: _parts_of(rail) for rail in rails})
+    rows = with_rail_name(messages, ["amount", "currency", *keys]).withColumn("_parts", parts)
+    rows = with_computed(rows, "_read", _read_parts(F.col("_parts")))
+    rows = rows.withColumn("_ids", F.map_values("_read.ids")).withColumns(
         {
             "transaction_id": F.expr("_ids[0]"),
             "customer_id": F.expr("_ids[1]"),
             "sender_account": F.expr("concat(_ids[2], ':', _ids[3])"),
             "receiver_account": F.expr("concat(_ids[4], ':', _ids[5])"),
-            "amount": as_amount(members["amount"]),
-            "currency": F.when(has_currency, as_string(members["currency"])).otherwise(
-                DEFAULT_CURRENCY
-            ),
+            "amount": F.col("_read.amount"),
+            "currency": F.col("_read.currency"),
             "payment_ts": F.col("publish_time"),
             "status": F.lit(NORMALIZED_STATUS),
             "error_message": F.lit(None).cast("string"),
-            "details": details,
+            "details": F.col("_read.details"),
+            "metadata": F.to_json("_read.details"),
         }
     )
-    bad_keys = F.concat(
-        F.expr("filter(_rail.keys, (key, index) -> _ids[index] IS NULL)"),
-        names_where({name: F.isnull(name) for name in ("amount", "currency")}),
+    invalid = field_rejection(
+        "invalid_fields",
+        F.expr("map_keys(map_filter(_read.ids, (key, id) -> id IS NULL))"),
+        *(F.when(F.isnull(name), name) for name in ("amount", "currency")),
     )
-    unknown = f"payment_type is none of {', '.join(each.name for each in rails)}"
+    unknown = f"payment_type is none of {', '.join(rail.name for rail in rails)}"
     rejected = F.coalesce(
         reject_unparsed(),
-        F.when(rail.isNull(), rejection("unknown_type", unknown)),
-        reject_fields("invalid_fields", bad_keys),
+        F.when(F.isnull("_ids"), rejection("unknown_type", unknown)),
+        F.when(any_of(map(F.isnull, REQUIRED_PAYMENT_COLUMNS)), invalid),
+    )
+    return rows.withColumn("rejection", rejected).drop("members", "_parts", "_read", "_ids")
+
+
+def _parts_of(rail: Rail) -> Column:
+    """A rail's members in one shape for all rails, so that they are converted in one place."""
+    members = F.col("members")
+    currency = members["currency"] if rail.has_currency else F.lit(None).cast("variant")
+    return F.struct(
+        pick(members, rail.identifiers).alias("ids"),
+        pick(members, rail.details, defaults=rail.details).alias("details"),
+        members["amount"].alias("amount"),
+        F.coalesce(currency, F.lit(DEFAULT_CURRENCY).cast("variant")).alias("currency"),
     )
-    finished = rows.withColumns({"metadata": F.to_json("details"), "rejection": rejected})
-    return finished.drop("_rail", "_ids", "members")
 
 
-def _as_struct(rail: Rail) -> Column:
-    defaults = F.lit(list(rail.details.values())).cast("array<string>")
+def _read_parts(parts: Column) -> Column:
+    payload = F.col("payload")
     return F.struct(
-        F.lit(rail.identifiers).alias("keys"),
-        F.map_from_arrays(F.lit(list(rail.details)), defaults).alias("details"),
-        F.lit(rail.has_currency).alias("has_currency"),
+        F.transform_values(parts["ids"], partial(as_identifier, payload)).alias("ids"),
+        F.transform_values(parts["details"], partial(as_text, payload)).alias("details"),
+        as_amount(parts["amount"]).alias("amount"),
+        as_string(parts["currency"]).alias("currency"),
     )

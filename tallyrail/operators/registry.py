@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.json_values import is_string, member_is_float
+from tallyrail.functions.json_values import is_float, is_string, pick
 from tallyrail.functions.logic import choose
 from tallyrail.operators.rails import with_rail_name
 
@@ -61,30 +61,25 @@ def check_against_registry(
     An optional field may be absent but not null. A message without a registered schema is
     invalid and has neither a name nor a list.
     """
-    members, schema = F.col("members"), F.col("_schema")
-    schemas = {
-        name: F.struct(
-            *(
-                F.lit(list(keys)).cast("array<string>").alias(kind)
-                for kind, keys in fields._asdict().items()
-            )
-        )
-        for name, fields in registry.items()
+    members, fields, payload = F.col("members"), F.col("_fields"), F.col("payload")
+    by_schema = {
+        name: F.struct(*(pick(members, keys).alias(kind) for kind, keys in each._asdict().items()))
+        for name, each in registry.items()
     }
-    bad_fields = F.concat(
-        F.filter(schema["required"], lambda key: ~is_string(members[key])),
-        F.filter(
-            schema["optional"], lambda key: members[key].isNotNull() & ~is_string(members[key])
-        ),
-        F.filter(schema["floats"], lambda key: ~member_is_float(F.col("payload"), members, key)),
-    )
+    is_bad = {
+        "required": lambda key, value: ~is_string(value),
+        "optional": lambda key, value: value.isNotNull() & ~is_string(value),
+        "floats": lambda key, value: ~is_float(payload, key, value),
+    }
+    bad_fields = (F.map_keys(F.map_filter(fields[kind], test)) for kind, test in is_bad.items())
+    all_keys = [key for schema in registry.values() for keys in schema for key in keys]
     return (
-        with_rail_name(messages)
-        .withColumn("_schema", choose(F.col("payment_type"), schemas))
-        .withColumn("bad_fields", F.sort_array(bad_fields))
+        with_rail_name(messages, all_keys)
+        .withColumn("_fields", choose(F.col("payment_type"), by_schema))
+        .withColumn("bad_fields", F.sort_array(F.concat(*bad_fields)))
         .select(
             *messages.columns,
-            F.when(schema.isNotNull(), F.col("payment_type")).alias("schema_name"),
+            F.when(fields.isNotNull(), F.col("payment_type")).alias("schema_name"),
             F.array_size("bad_fields").eqNullSafe(0).alias("is_valid"),
             "bad_fields",
         )

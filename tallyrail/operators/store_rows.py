@@ -46,12 +46,14 @@ def current_rows(
 
     Further ``aggregates`` see all of the row's cells.
     """
-    order = version(cells)
-    newest = [
-        F.max_by("cell_value", F.when(is_column(column), order)).alias(name)
-        for name, column in columns.items()
-    ]
-    return cells.groupBy("row_key", "layout").agg(*newest, *aggregates)
+    # Spark evaluates an aggregate's arguments several times per cell, so they are prepared here.
+    tests = {f"_is_{name}": is_column(column) for name, column in columns.items()}
+    newest = (
+        F.expr(f"max_by(cell_value, _version) FILTER (WHERE _is_{name}) AS {name}")
+        for name in columns
+    )
+    prepared = cells.withColumns({"_version": version(cells), **tests})
+    return prepared.groupBy("row_key", "layout").agg(*newest, *aggregates)
 
 
 def current_cells(cells: DataFrame) -> DataFrame:
@@ -67,22 +69,30 @@ def current_cells(cells: DataFrame) -> DataFrame:
 
 
 def assemble_rows(cells: DataFrame) -> DataFrame:
-    """Each store row as ``row_data``: a map from family to qualifier to newest value."""
-    columns = F.collect_list(F.struct("column_family", "qualifier", "cell_value")).alias("columns")
-    families = F.array_distinct("columns.column_family")
+    """Each store row as ``row_data``: a sorted map from family to qualifier to newest value."""
+    columns = F.sort_array(F.collect_list(F.struct("column_family", "qualifier", "cell_value")))
+    families = F.col("families")
 
     def values_of(family: Column) -> Column:
-        own = F.filter("columns", lambda column: column["column_family"] == family)
-        return F.map_from_entries(F.transform(own, lambda c: c.dropFields("column_family")))
+        start = F.array_position(families, family).cast("int")
+        length = F.size(families) - F.size(F.array_remove(families, family))
+        return F.map_from_arrays(*(F.slice(name, start, length) for name in ("names", "values")))
 
+    distinct = F.array_distinct(families)
     return (
         current_cells(cells)
         .groupBy("row_key", "layout")
-        .agg(columns)
+        .agg(columns.alias("columns"))
+        .selectExpr(
+            *ROW,
+            "columns.column_family AS families",
+            "columns.qualifier AS names",
+            "columns.cell_value AS values",
+        )
         .select(
             *ROW,
-            F.map_from_arrays(families, F.transform(families, values_of)).alias("row_data"),
-            F.size("columns").alias("column_count"),
+            F.map_from_arrays(distinct, F.transform(distinct, values_of)).alias("row_data"),
+            F.size(families).alias("column_count"),
         )
     )
 

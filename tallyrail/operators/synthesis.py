@@ -14,6 +14,10 @@ from tallyrail.sources.queues import with_payload
 
 ROWS_PER_TASK = 250_000
 
+# What nested records are spread over unless the caller says otherwise.
+CUSTOMERS = 10_000
+FIRST_DAY, LAST_DAY = date(2024, 3, 1), date(2024, 3, 31)
+
 # Shares of the payment types among nested records, and of types and currencies among messages.
 RECORD_TYPE_SHARES = {
     "ACH": 0.30,
@@ -64,9 +68,9 @@ RAIL_NOTES = {
 def synthesize_records(
     spark: SparkSession,
     count: int,
-    customers: int = 10_000,
-    first_day: date = date(2024, 3, 1),
-    last_day: date = date(2024, 3, 31),
+    customers: int = CUSTOMERS,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
     seed: int = 0,
 ) -> DataFrame:
     """Nested payment records, spread evenly over the customers and over whole UTC days."""

@@ -29,14 +29,14 @@ def parse_and_stamp_messages(
 
 def validate_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flat payment message, which required keys are absent and which are null."""
-    messages = distinct_messages(read_table(spark, data_dir, "payment_messages"))
-    return check_required_keys(messages).drop("publish_time", "payload")
+    checked = check_required_keys(_deliveries(spark, data_dir, "payment_messages"))
+    return checked.select("message_id", "verdict", "missing_keys", "null_keys").distinct()
 
 
 def validate_against_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rail message, which fields break the registered schema of its type."""
-    messages = distinct_messages(read_table(spark, data_dir, "rail_messages"))
-    return check_against_registry(messages).drop("publish_time", "payload")
+    checked = check_against_registry(_deliveries(spark, data_dir, "rail_messages"))
+    return checked.select("message_id", "schema_name", "is_valid", "bad_fields").distinct()
 
 
 def normalize_ach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,8 @@ def normalize_rtp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _payments_of_rail(spark: SparkSession, data_dir: str, rail: rails.Rail) -> DataFrame:
-    messages = distinct_messages(read_table(spark, data_dir, "rail_messages"))
-    return accepted(rails.normalize(messages, [rail])).selectExpr(
+    checked = rails.normalize(_deliveries(spark, data_dir, "rail_messages"), [rail])
+    payments = accepted(checked).selectExpr(
         "message_id",
         "transaction_id",
         "customer_id",
@@ -67,6 +67,12 @@ def _payments_of_rail(spark: SparkSession, data_dir: str, rail: rails.Rail) -> D
         "payment_ts",
         *(f"details['{name}'] AS {name}" for name in rail.details),
     )
+    return payments.distinct()
+
+
+def _deliveries(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Messages with their redeliveries, which are cheaper to drop once the payload is gone."""
+    return spread(read_table(spark, data_dir, table))
 
 
 def publish_payment_messages(

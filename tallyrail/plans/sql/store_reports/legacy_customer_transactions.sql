@@ -21,7 +21,8 @@ SELECT row_key, pieces[1] AS customer_id, pieces[2] AS key_date, pieces[3] AS ke
         THEN (base ->> 'amount')::DOUBLE END AS amount,
     CASE WHEN json_type(base, 'currency') = 'VARCHAR' THEN base ->> 'currency' END AS currency,
     CASE WHEN json_type(base, 'status') = 'VARCHAR' THEN base ->> 'status' END AS status,
-    coalesce(details, '{}')::JSON::MAP(VARCHAR, VARCHAR) AS type_specific,
+    map_from_entries(list_sort(map_entries(coalesce(details, '{}')::JSON::MAP(VARCHAR, VARCHAR))))
+        AS type_specific,
     (base_text IS NOT NULL AND base IS NULL) OR (details_text IS NOT NULL AND details IS NULL)
         AS has_broken_json
 FROM parsed

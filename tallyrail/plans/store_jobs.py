@@ -10,7 +10,7 @@ from tallyrail.functions.numbers import decimal_value
 from tallyrail.functions.times import KEY_TIME, parse_utc
 from tallyrail.jobs import bulk_load, maintenance
 from tallyrail.layouts import BY_ID, Layout
-from tallyrail.operators.cell_encoding import encode_canonical, fan_out
+from tallyrail.operators.cell_encoding import encode_canonical, fan_out, with_details
 from tallyrail.operators.partitioning import spread
 from tallyrail.operators.store_rows import current_cells, current_rows, in_layout, is_column
 from tallyrail.operators.synthesis import synthesize_records
@@ -50,7 +50,7 @@ def bulk_upsert_store(spark: SparkSession, data_dir: str, folder: str | None = N
         "amount": layouts.AMOUNT,
     }
     rows = current_rows(
-        store.read(with_load=True),
+        store.read(load="string"),
         columns,
         change_type.alias("change_type"),
         F.count_if(is_column(layouts.STATUS)).alias("status_versions"),
@@ -88,7 +88,7 @@ def fanout_key_layouts(spark: SparkSession, data_dir: str, folder: str | None =
     payments = read_table(spark, data_dir, "payments")
     warehouse = warehouse_table(spark, f"{folder}/warehouse")
     bulk_load.store_canonical(payments, warehouse, Store(spark, f"{folder}/store"))
-    encoded = encode_canonical(spread(payments)).selectExpr(
+    encoded = encode_canonical(with_details(spread(payments))).selectExpr(
         "* EXCEPT (cells)",
         "filter(cells, cell -> cell.qualifier = 'amount')[0].cell_value AS amount_text",
         "size(cells) AS cell_count",

@@ -91,7 +91,7 @@ def stream_throughput_counters(
     paths = IngestPaths.under(folder or new_run_folder(spark, "throughput"))
     job = ingest.ingest_validated(stream_table(spark, data_dir, "payment_messages"), paths)
     job.query.awaitTermination()
-    return ingest.read_counters(spark, paths)
+    return ingest.read_counters(spark, paths.state)
 
 
 def stream_dedup_transactions(
@@ -173,4 +173,13 @@ def stream_customer_sessions(
     """Each customer's payments in sessions that end after thirty quiet minutes."""
     folder = folder or new_run_folder(spark, "customer-sessions")
     payments = stream_table(spark, data_dir, "payments")
-    return payment_state.keep_customer_sessions(payments, folder).finish()
+    return payment_state.keep_sessions(payments, folder).finish()
+
+
+def stream_traffic_bursts(
+    spark: SparkSession, data_dir: str, folder: str | None = None, gap_seconds: int = 30
+) -> DataFrame:
+    """All streamed payments, whoever made them, in bursts with their numbers of failures."""
+    folder = folder or new_run_folder(spark, "traffic-bursts")
+    payments = stream_table(spark, data_dir, "payments")
+    return payment_state.keep_sessions(payments, folder, [], gap_seconds).finish()

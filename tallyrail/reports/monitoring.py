@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.json_values import as_amount, as_string, member_identifier
+from tallyrail.functions.json_values import as_amount, as_identifier, as_string
 from tallyrail.functions.numbers import INTEGER_TEXT, percentage
 from tallyrail.functions.times import instant, plus_seconds, utc_date, window_start
 from tallyrail.operators.parsing import with_members
@@ -25,14 +25,14 @@ def with_metadata_fields(payments: DataFrame) -> DataFrame:
     The two numbers may be quoted. Anything of the wrong kind, or in broken JSON, becomes null.
     """
     members = F.col("members")
-    retries = member_identifier(F.col("metadata"), members, F.lit("retry_count"))
+    retries = as_identifier(F.col("metadata"), F.lit("retry_count"), members["retry_count"])
     fields = {
         "channel": as_string(members["channel"]),
         "region": as_string(members["region"]),
         "processing_time": as_amount(members["processing_time"]),
         "retry_count": F.regexp_extract(retries, INTEGER_TEXT, 0).try_cast("double"),
     }
-    return with_members(payments, "metadata").withColumns(fields).drop("members")
+    return with_members(payments, "metadata", fields).withColumns(fields).drop("members")
 
 
 def status_counts() -> dict[str, Column]:

@@ -1,12 +1,13 @@
 """Questions about payments, each answered from the layout whose key suits it."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail import layouts
-from tallyrail.functions.json_values import array_length, as_number, as_string, member_texts
+from tallyrail.functions.json_values import array_length, as_number, as_string, as_text
 from tallyrail.functions.numbers import decimal_value
 from tallyrail.functions.times import KEY_TIME, parse_utc
 from tallyrail.layouts import AMOUNT, BY_CUSTOMER, BY_DATE, CURRENCY, PAYMENT_ID, STATUS
@@ -227,7 +228,7 @@ def flat_payments(cells: DataFrame) -> DataFrame:
         "addenda": layouts.ADDENDA,
     }
     rows = _with_numeric_amount(current_rows(in_layout(cells, layouts.BY_ID), columns))
-    return with_members(rows, "account_info").select(
+    return with_members(rows, "account_info", ["account_id"]).select(
         "row_key",
         "payment_type",
         "status",
@@ -249,12 +250,14 @@ def legacy_payments(cells: DataFrame) -> DataFrame:
         in_layout(cells, layouts.LEGACY),
         {"payment_json": layouts.LEGACY_PAYMENT, "details_json": layouts.LEGACY_DETAILS},
     )
-    rows = with_members(with_members(rows, "payment_json", "payment"), "details_json", "details")
+    keys = ("payment_id", "amount", "currency", "status")
+    rows = with_members(rows, "payment_json", keys, name="payment")
+    rows = with_members(rows, "details_json", name="details")
     payment, details = F.col("payment"), F.col("details")
     is_broken = (F.isnotnull("payment_json") & payment.isNull()) | (
         F.isnotnull("details_json") & details.isNull()
     )
-    type_specific = F.coalesce(member_texts(F.col("details_json"), details), F.create_map())
+    type_specific = F.transform_values(details, partial(as_text, F.col("details_json")))
     return rows.select(
         "row_key",
         key_piece(0).alias("customer_id"),
@@ -264,6 +267,6 @@ def legacy_payments(cells: DataFrame) -> DataFrame:
         as_number(payment["amount"]).alias("amount"),
         as_string(payment["currency"]).alias("currency"),
         as_string(payment["status"]).alias("status"),
-        type_specific.alias("type_specific"),
+        F.coalesce(type_specific, F.create_map()).alias("type_specific"),
         is_broken.alias("has_broken_json"),
     )

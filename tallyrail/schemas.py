@@ -41,6 +41,9 @@ PAYMENT_COLUMNS_TEXT = (
 PAYMENTS = schema_from_text(PAYMENT_COLUMNS_TEXT)
 PAYMENT_COLUMNS = tuple(PAYMENTS.names)
 OPTIONAL_PAYMENT_COLUMNS = ("error_message", "metadata")
+REQUIRED_PAYMENT_COLUMNS = tuple(
+    name for name in PAYMENT_COLUMNS if name not in OPTIONAL_PAYMENT_COLUMNS
+)
 
 ERRORS = _struct(error_type=_STRING, error_message=_STRING, raw_data=_STRING, error_ts=_TIMESTAMP)
 

@@ -12,6 +12,7 @@ from tallyrail.functions.times import message_time_text
 from tallyrail.schemas import MESSAGES, PAYMENT_COLUMNS
 from tallyrail.sources.inputs import increment_limit
 
+INCREMENT_MESSAGES_PER_CORE = 1_000_000
 _OFFSET_BITS = 48
 
 
@@ -33,6 +34,19 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def stream_kafka(spark: SparkSession, address: str) -> DataFrame:
+    """Messages from ``host:port/topic``. This needs Spark's Kafka connector on the class path."""
+    servers, _, topic = address.partition("/")
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "includeHeaders": "true",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": spark.sparkContext.defaultParallelism * INCREMENT_MESSAGES_PER_CORE,
+    }
+    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+
+
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Messages from a folder that receives text files with one payload per line.
 

@@ -10,6 +10,9 @@ from tallyrail.sources.files import Location, publish, write_parquet
 
 SNAPSHOT_EVERY = 32
 
+# The kinds of part. An increment's snapshot sorts after its changes, which it includes.
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
 
 class StateTable:
     """A table with one row per key, upserted at a cost that follows the increment's size.
@@ -38,19 +41,15 @@ class StateTable:
 
     def upsert(self, changes: DataFrame, increment: int) -> None:
         """Apply an increment's rows, one per key. Applying an increment again does nothing."""
-        rows, kind = self._stamped(changes, increment), "changes"
-        earlier = self._parts(before=increment)
-        if len(earlier) >= self.snapshot_every:
-            merged = self._merged(self._scan(earlier).unionByName(rows))
-            rows, kind = self._stamped(merged, increment), "snapshot"
-        name = f"{increment:012d}-{kind}"
-        if not publish(self.folder, name, lambda draft: write_parquet(rows, draft)):
+        if not self._publish(changes, increment, _CHANGES):
             # A streaming aggregate commits its own state only when all of its rows are consumed.
             changes.write.format("noop").mode("append").save()
+        if len(self._parts(before=increment + 1)) > self.snapshot_every:
+            self._publish(self.read(before=increment + 1), increment, _SNAPSHOT)
 
     def changed_in(self, increment: int) -> DataFrame:
-        """The rows that an increment touched, or all rows if it took a snapshot."""
-        return self._scan(self._parts(before=increment + 1)[-1:]).drop("_increment")
+        """The rows that an increment brought, before they were merged with earlier ones."""
+        return self._scan([_part_name(increment, _CHANGES)]).drop("_increment")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before an increment."""
@@ -58,13 +57,18 @@ class StateTable:
         rows = self._scan(parts)
         return self._merged(rows) if len(parts) > 1 else rows.drop("_increment")
 
+    def _publish(self, rows: DataFrame, increment: int, kind: str) -> bool:
+        stamped = rows.selectExpr(*self.schema.names, f"{increment}L AS _increment")
+        name = _part_name(increment, kind)
+        return publish(self.folder, name, lambda draft: write_parquet(stamped, draft))
+
     def _parts(self, before: int | None) -> list[str]:
         """The latest snapshot and the changes after it."""
         parts = []
         for name in self.folder.names():
             number, _, kind = name.partition("-")
             if before is None or int(number) < before:
-                parts = [name] if kind == "snapshot" else [*parts, name]
+                parts = [name] if kind == _SNAPSHOT else [*parts, name]
         return parts
 
     def _scan(self, parts: list[str]) -> DataFrame:
@@ -72,9 +76,6 @@ class StateTable:
         rows = self.spark.read.schema(schema).parquet(*((self.folder / p).path for p in parts))
         return rows if parts else rows.limit(0)
 
-    def _stamped(self, rows: DataFrame, increment: int) -> DataFrame:
-        return rows.selectExpr(*self.schema.names, f"{increment}L AS _increment")
-
     def _merged(self, rows: DataFrame) -> DataFrame:
         values = [
             self.merge.get(name, _newest)(name).alias(name)
@@ -85,5 +86,9 @@ class StateTable:
         return merged.selectExpr(*self.schema.names)
 
 
+def _part_name(increment: int, kind: str) -> str:
+    return f"{increment:012d}-{kind}"
+
+
 def _newest(name: str) -> Column:
     return F.max_by(name, "_increment")

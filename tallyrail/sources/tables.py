@@ -14,8 +14,10 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tallyrail.functions.logic import any_of
 from tallyrail.functions.times import utc_date
+from tallyrail.operators.partitioning import gather
 from tallyrail.schemas import ERRORS, PAYMENTS
 from tallyrail.sources.files import Location, publish, write_parquet
+from tallyrail.sources.inputs import read_parquet
 
 _SCHEMA_FILE = "_schema.json"
 _DAYS_FILE = "_days.json"
@@ -103,8 +105,7 @@ class Table:
             rows = rows.withColumn(self.day_column, utc_date(F.col(self.time_column)))
         rows = rows.selectExpr(*self.schema.names)
         self._check(rows.schema)
-        # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
-        write_parquet(rows.hint("rebalance", *days), target, *days)
+        write_parquet(gather(rows, *days), target, *days)
 
     def _scan(self) -> DataFrame:
         schema = StructType([*self.schema]).add("load", "string")
@@ -133,6 +134,13 @@ def warehouse_table(spark: SparkSession, path: str) -> Table:
     return LineageTable(spark, path, PAYMENTS, "payment_date", "payment_ts")
 
 
+def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    """The payments of a warehouse table, or of plain Parquet files. Nothing is created."""
+    if (Location(spark, path) / _SCHEMA_FILE).exists():
+        return warehouse_table(spark, path).read()
+    return read_parquet(spark, path, PAYMENTS)
+
+
 def error_table(spark: SparkSession, path: str) -> Table:
     """Refused input with its cause, its raw text and the time."""
     return LineageTable(spark, path, ERRORS)

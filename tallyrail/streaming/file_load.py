@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.functions.json_values import KEEP_NULLS
-from tallyrail.functions.logic import names_where
 from tallyrail.operators.parsing import accepted, dead_letters, reject_fields, rejection
 from tallyrail.schemas import (
-    OPTIONAL_PAYMENT_COLUMNS,
     PAYMENT_COLUMNS,
     PAYMENT_COLUMNS_TEXT,
     PAYMENTS,
+    REQUIRED_PAYMENT_COLUMNS,
     schema_from_text,
 )
 from tallyrail.session import cached, run_together
@@ -50,10 +49,9 @@ def load_payment_files(
         .options(timeZone="UTC", columnNameOfCorruptRecord="unreadable", **increment_limit(spark))
         .json(source)
     )
-    required = (name for name in PAYMENT_COLUMNS if name not in OPTIONAL_PAYMENT_COLUMNS)
     rejected = F.coalesce(
         F.when(F.isnotnull("unreadable"), rejection("parse", "line doesn't fit the columns")),
-        reject_fields("validation", names_where({name: F.isnull(name) for name in required})),
+        reject_fields("validation", {name: F.isnull(name) for name in REQUIRED_PAYMENT_COLUMNS}),
     )
     raw_data = F.coalesce("unreadable", F.to_json(F.struct(*PAYMENT_COLUMNS), _WRITE_OPTIONS))
 

@@ -24,13 +24,13 @@ def count_per_window(
         merge={"messages": F.sum, "parsed_messages": F.sum},
     )
 
-    def read(marked: DataFrame) -> DataFrame:
-        parsed = with_members(marked.where("is_new"), "payload")
+    def read(rows: DataFrame) -> DataFrame:
+        parsed = with_members(rows, "payload", keys=[])
         return parsed.withColumn("is_parsed", F.isnotnull("members")).drop("payload", "members")
 
     def summarize(rows: DataFrame) -> DataFrame:
         counts = F.count("*").alias("messages"), F.count_if("is_parsed").alias("parsed_messages")
-        return aggregate_windows(rows, "publish_time", seconds, *counts)
+        return aggregate_windows(rows.where("is_new"), "publish_time", seconds, *counts)
 
     query = start_message_summary(messages, folder, read, summarize, table, poll_seconds)
     return RunningJob(query, table.read)
@@ -56,12 +56,13 @@ def count_late_payments(
         merge={"on_time": F.sum, "late": F.sum, "max_lateness_ms": F.max},
     )
 
-    def read(marked: DataFrame) -> DataFrame:
-        stamped = with_string_field(marked.where("is_new"), "timestamp").drop("payload")
+    def read(rows: DataFrame) -> DataFrame:
+        stamped = with_string_field(rows, "timestamp").drop("payload")
         return stamped.withColumn("timestamp", parse_utc(F.col("timestamp"), MESSAGE_TIME))
 
     def summarize(rows: DataFrame) -> DataFrame:
-        return count_lateness(rows, "timestamp", "publish_time", seconds, allowed_lateness)
+        new = rows.where("is_new")
+        return count_lateness(new, "timestamp", "publish_time", seconds, allowed_lateness)
 
     query = start_message_summary(messages, folder, read, summarize, table, poll_seconds)
     return RunningJob(query, table.read)
@@ -87,12 +88,11 @@ def count_in_timed_panes(
         merge={"messages": F.sum},
     )
 
-    def read(marked: DataFrame) -> DataFrame:
-        checked = check_required_keys(marked.where("is_new"))
-        return checked.drop("payload", "missing_keys", "null_keys")
+    def read(rows: DataFrame) -> DataFrame:
+        return check_required_keys(rows).drop("payload", "missing_keys", "null_keys")
 
     def summarize(rows: DataFrame) -> DataFrame:
-        complete = rows.where("verdict = 'ok'")
+        complete = rows.where("is_new AND verdict = 'ok'")
         return complete.groupBy("publish_time").agg(F.count("*").alias("messages"))
 
     query = start_message_summary(messages, folder, read, summarize, table, poll_seconds)
@@ -114,8 +114,8 @@ def keep_first_per_transaction(
         merge={"earliest": F.min, "deliveries": F.sum, "messages": F.sum},
     )
 
-    def read(marked: DataFrame) -> DataFrame:
-        return with_string_field(marked, "transaction_id").where("transaction_id IS NOT NULL")
+    def read(rows: DataFrame) -> DataFrame:
+        return with_string_field(rows, "transaction_id").where("transaction_id IS NOT NULL")
 
     def summarize(rows: DataFrame) -> DataFrame:
         return rows.groupBy("transaction_id").agg(

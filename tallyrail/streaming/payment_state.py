@@ -1,8 +1,11 @@
 """Streams that keep counters, latest values, windows and sessions of payments up to date."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyrail.functions.times import MICROS_PER_SECOND
 from tallyrail.layouts import KEY_SEPARATOR
 from tallyrail.operators.sessions import sessions_from_slots, summarize_slots
 from tallyrail.operators.windows import aggregate_windows, closing_panes, full_panes
@@ -105,15 +108,18 @@ def count_in_panes(
     )
 
 
-def keep_customer_sessions(
-    payments: DataFrame, folder: str, gap_seconds: int = 1800, poll_seconds: float | None = None
+def keep_sessions(
+    payments: DataFrame,
+    folder: str,
+    keys: Sequence[str] = ("customer_id",),
+    gap_seconds: int = 1800,
+    poll_seconds: float | None = None,
 ) -> RunningJob:
-    """Keep each customer's sessions. A late payment extends or unites sessions of any age."""
-    keys = ["customer_id"]
-    totals = {
-        "payment_count": F.count("*"),
-        "failed_count": F.count_if(F.col("status") == "FAILED"),
-    }
+    """Keep the sessions of each key, or of all traffic if there are no keys.
+
+    A late payment extends or unites sessions of any age.
+    """
+    totals = _session_totals()
 
     def slots_of(rows: DataFrame) -> DataFrame:
         return summarize_slots(rows, keys, "payment_ts", gap_seconds, totals)
@@ -132,3 +138,29 @@ def keep_customer_sessions(
     return RunningJob(
         query, lambda: sessions_from_slots(slots.read(), keys, gap_seconds, list(totals))
     )
+
+
+def closed_sessions(payments: DataFrame, lateness: int, gap_seconds: int = 1800) -> DataFrame:
+    """A stream that emits each customer's session once, ``lateness`` seconds after its end.
+
+    It suits consumers that act on a session as it closes. Later payments are dropped;
+    :func:`keep_sessions` is exact.
+    """
+    # Spark joins events that are exactly one gap apart, and here those start a new session.
+    gap = f"{gap_seconds * MICROS_PER_SECOND - 1} microseconds"
+    totals = _session_totals()
+    return (
+        closing_after(payments, "payment_ts", lateness)
+        .groupBy("customer_id", F.session_window("payment_ts", gap))
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .selectExpr(
+            "customer_id",
+            "session_window.start AS session_start",
+            "session_window.end + INTERVAL 1 MICROSECOND AS session_end",
+            *totals,
+        )
+    )
+
+
+def _session_totals() -> dict[str, Column]:
+    return {"payment_count": F.count("*"), "failed_count": F.count_if(F.col("status") == "FAILED")}

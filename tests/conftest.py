@@ -4,7 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from tallyrail.schemas import TABLES
 from tallyrail.session import build_session
+from tests.builders import write_tables
+from tests.odd_tables import odd_tables
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -32,6 +35,21 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""

@@ -6,10 +6,23 @@ from tallyrail.plans import expected_sql
 from tallyrail.plans.catalog import QUERIES
 from tests.helpers import assert_matches_sql
 
-WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
+WITH_SQL = {name: query for name, query in QUERIES.items() if expected_sql(query)}
 
+every_query = pytest.mark.parametrize("query", WITH_SQL.values(), ids=WITH_SQL)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, data_root, name):
-    query, data_dir = QUERIES[name], str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), expected_sql(query), data_dir)
+
+@every_query
+def test_sample_tables(spark, sample_dir, query):
+    assert_matches_sql(query(spark, sample_dir), expected_sql(query), sample_dir)
+
+
+@every_query
+def test_odd_tables_without_broadcasts_in_another_time_zone(spark, setting, odd_dir, query):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.session.timeZone", "Asia/Kathmandu")
+    assert_matches_sql(query(spark, odd_dir), expected_sql(query), odd_dir)
+
+
+@every_query
+def test_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), expected_sql(query), empty_dir)
