@@ -22,6 +22,7 @@ COMMANDS = (
     storage.sweep,
     storage.compact,
     storage.rebuild,
+    storage.repair,
     storage.scan,
     storage.lookup,
     storage.answer,

@@ -28,7 +28,8 @@ from tallyrail.operators.synthesis import CUSTOMERS, FIRST_DAY, LAST_DAY, synthe
 from tallyrail.schemas import LOOKUP_REQUESTS, PAYMENT_COLUMNS, PAYMENT_RECORDS
 from tallyrail.sources.inputs import read_parquet
 from tallyrail.sources.store import Store
-from tallyrail.sources.tables import error_table, read_warehouse, warehouse_table
+from tallyrail.sources.tables import error_table, fingerprint, read_warehouse, warehouse_table
+from tallyrail.sources.workspace import materialize
 
 _BULK = {layout.name: layout for layout in BULK_LAYOUTS}
 
@@ -76,9 +77,9 @@ def sweep(spark: SparkSession, store: Cells, output: NewStore, now: Now = None)
 
     The numbers of expired cells are written to the folder _expired of the copy.
     """
-    source, report = Store(spark, store), f"{output}/_expired"
+    source, target, report = Store(spark, store), Store(spark, output), f"{output}/_expired"
     layouts = list(source.layouts().values()) or BULK_LAYOUTS
-    maintenance.sweep(source.read(), Store(spark, output), report, now or datetime.now(UTC), layouts)
+    maintenance.sweep(source.read(), target, report, now or datetime.now(UTC), layouts)
 
 
 def compact(
@@ -105,6 +106,17 @@ def rebuild(
     maintenance.rebuild_layout(Store(spark, store).read(), _layout(layout), *targets)
 
 
+def repair(spark: SparkSession, store: Annotated[str, "the cell store to complete"]) -> None:
+    """Add the copies of by-id payments that the other bulk layouts lack."""
+    target = Store(spark, store)
+    layouts = [layout for layout in target.layouts().values() if layout in BULK_LAYOUTS]
+    if len(layouts) < 2:
+        raise ValueError(f"{store} is not a cell store with several bulk layouts")
+    missing = materialize(maintenance.missing_copies(target.read(), layouts))
+    target.append(in_key_order(missing), f"repair-{fingerprint(missing).name}")
+    deliver(missing.groupBy("layout").agg(F.count_distinct("row_key").alias("rows_added")))
+
+
 def scan(
     spark: SparkSession,
     store: Cells,

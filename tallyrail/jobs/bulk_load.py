@@ -16,7 +16,6 @@ from tallyrail.operators.cell_encoding import (
     check_records,
     encode_canonical,
     encode_records,
-    to_cells,
     with_details,
 )
 from tallyrail.operators.parsing import accepted, dead_letters
@@ -59,7 +58,7 @@ def load_records(
     extract = fingerprint(checked, F.count_if(F.isnull("rejection")))
     load = "-".join([extract.name, *(layout.name for layout in layouts)])
     write_micros = _next_write_time(store, layouts, now or datetime.now(UTC))
-    cells = to_cells(encode_records(accepted(checked), write_micros), layouts)
+    cells = encode_records(accepted(checked), write_micros).cells(layouts)
     refused = dead_letters(
         checked,
         raw_data=F.to_json(F.struct(*records.columns), KEEP_NULLS),
@@ -76,7 +75,7 @@ def load_synthetic(records: DataFrame, store: Store, load: str) -> LoadReport:
     started = time.monotonic()
     store.declare(BULK_LAYOUTS)
     encoded = encode_records(records, epoch_micros(datetime.now(UTC)))
-    is_new = store.append(to_cells(encoded, BULK_LAYOUTS), load)
+    is_new = store.append(encoded.cells(BULK_LAYOUTS), load)
     return _report(records.count() if is_new else 0, started)
 
 
@@ -85,7 +84,7 @@ def store_canonical(payments: DataFrame, warehouse: Table, store: Store) -> Load
     started = time.monotonic()
     store.declare(CANONICAL_LAYOUTS)
     extract = fingerprint(payments)
-    cells = to_cells(encode_canonical(with_details(spread(payments))), CANONICAL_LAYOUTS)
+    cells = encode_canonical(with_details(spread(payments))).cells(CANONICAL_LAYOUTS)
     written = run_together(
         store.spark,
         lambda: store.append(cells, extract.name),

@@ -1,6 +1,6 @@
-"""Upkeep of the cell store: retention, compaction and new layouts.
+"""Upkeep of the cell store: retention, compaction, new layouts and repairs.
 
-Each job writes a new store and leaves its input alone, so a stop at any point loses nothing.
+No job changes or removes a stored cell, so a stop at any point loses nothing.
 """
 
 import logging
@@ -15,7 +15,8 @@ from tallyrail.functions.times import epoch_micros
 from tallyrail.layouts import BULK_LAYOUTS, BY_ID, KEY_COLUMN_CELLS, Layout
 from tallyrail.operators.cell_filters import family_is, newest_versions, written_in
 from tallyrail.operators.joins import join_skewed
-from tallyrail.operators.store_rows import current_rows, in_key_order, in_layout, is_column
+from tallyrail.operators.store_rows import ROW, current_rows, in_key_order, in_layout, is_column
+from tallyrail.schemas import CELL_COLUMNS
 from tallyrail.session import run_together
 from tallyrail.sources.files import Location, publish, write_csv
 from tallyrail.sources.store import Store
@@ -78,17 +79,8 @@ def compact(cells: DataFrame, target: Store, versions: int) -> DataFrame:
 
 def rekey(cells: DataFrame, layout: Layout) -> DataFrame:
     """The by-id cells with their ``new_row_key``, which is null if a row lacks a component."""
-    source = in_layout(cells, BY_ID)
-    parts = {name: cell for name, cell in KEY_COLUMN_CELLS.items() if name in layout.key_columns}
-    if not parts:
-        with_id = source.withColumn("transaction_id", F.col("row_key"))
-        return with_id.select(*source.columns, layout.row_key().alias("new_row_key"))
-    keys = (
-        current_rows(source.where(is_column(*parts.values())), parts)
-        .withColumn("transaction_id", F.col("row_key"))
-        .select("row_key", layout.row_key().alias("new_row_key"))
-    )
-    return join_skewed(source, materialize(keys), ["row_key"], "left")
+    keys = _keys_of_payments(cells, [layout]).select("row_key", "new_row_key")
+    return join_skewed(in_layout(cells, BY_ID), materialize(keys), ["row_key"], "left")
 
 
 def rebuild_layout(cells: DataFrame, layout: Layout, target: Store, set_aside: Store) -> DataFrame:
@@ -98,11 +90,7 @@ def rebuild_layout(cells: DataFrame, layout: Layout, target: Store, set_aside: S
     """
     rekeyed = rekey(cells, layout)
     complete = rekeyed.where("new_row_key IS NOT NULL")
-    # Rows that meet under one key may have versions of the same microsecond.
-    write_id = F.col("write_id") if "write_id" in cells.columns else F.xxhash64("row_key")
-    moved = complete.withColumns(
-        {"layout": F.lit(layout.name), "row_key": F.col("new_row_key"), "write_id": write_id}
-    )
+    moved = _moved(complete.withColumn("new_layout", F.lit(layout.name)))
     target.declare([layout])
     run_together(
         target.spark,
@@ -110,3 +98,45 @@ def rebuild_layout(cells: DataFrame, layout: Layout, target: Store, set_aside: S
         lambda: set_aside.fill(rekeyed.where("new_row_key IS NULL"), "rebuild"),
     )
     return complete.withColumnRenamed("row_key", "source_row_key")
+
+
+def missing_copies(cells: DataFrame, layouts: Sequence[Layout] = BULK_LAYOUTS) -> DataFrame:
+    """The cells that would complete the layouts, each with its ``source_row_key``.
+
+    The by-id layout is the master. Where another has no row under a payment's key, it gets all
+    versions of the by-id row. Appending the result to the store leaves nothing more to add.
+    """
+    others = [layout for layout in layouts if layout != BY_ID]
+    present = in_layout(cells, *others).select(*ROW).distinct().toDF("new_layout", "new_row_key")
+    absent = join_skewed(_keys_of_payments(cells, others), present, present.columns, "anti")
+    return _moved(join_skewed(in_layout(cells, BY_ID), absent, ["row_key"]))
+
+
+def _keys_of_payments(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Each by-id ``row_key`` with its ``new_row_key`` in each ``new_layout`` where it has one."""
+    needed = {name for layout in layouts for name in layout.key_columns}
+    parts = {name: cell for name, cell in KEY_COLUMN_CELLS.items() if name in needed}
+    source = in_layout(cells, BY_ID)
+    keys = (
+        F.struct(F.lit(layout.name).alias("new_layout"), layout.row_key().alias("new_row_key"))
+        for layout in layouts
+    )
+    return (
+        current_rows(source.where(is_column(*parts.values())) if parts else source, parts)
+        .withColumn("transaction_id", F.col("row_key"))
+        .select("row_key", F.inline(F.array(*keys)))
+        .where("new_row_key IS NOT NULL")
+    )
+
+
+def _moved(cells: DataFrame) -> DataFrame:
+    """By-id cells under their ``new_layout`` and ``new_row_key``."""
+    # Rows that meet under one key may have versions of the same microsecond.
+    write_id = "write_id" if "write_id" in cells.columns else "xxhash64(row_key) AS write_id"
+    return cells.selectExpr(
+        "new_layout AS layout",
+        "new_row_key AS row_key",
+        *CELL_COLUMNS[2:],
+        write_id,
+        "row_key AS source_row_key",
+    )

@@ -1,11 +1,11 @@
 """From payments to cells.
 
-An *encoded* payment is one line with its key columns, its ``cells`` as an array, and the
-``ts_micros`` and ``write_id`` of the write. It is encoded once however many layouts it goes to, and
-stays one line until it has been sorted, which is far cheaper than sorting single cells.
+A payment is encoded once however many layouts it goes to, and stays one line of bare values until
+it has been sorted, which is far cheaper than sorting single cells.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tallyrail.functions.json_values import KEEP_NULLS, as_text
 from tallyrail.functions.numbers import shortest_decimal
 from tallyrail.functions.times import key_time_text, message_time_text, offset_time_text
-from tallyrail.layouts import KEY_COMPONENTS, Layout
+from tallyrail.layouts import KEY_COMPONENTS, Layout, StoreColumn
 from tallyrail.operators.enrichment import Sections
 from tallyrail.operators.parsing import reject_fields, with_members
-from tallyrail.schemas import PAYMENT_COLUMNS, PAYMENT_RECORDS
+from tallyrail.schemas import CELL_COLUMNS, PAYMENT_COLUMNS, PAYMENT_RECORDS
 
 # Where a nested payment record holds each key column.
 RECORD_KEY_FIELDS = {
@@ -27,38 +27,78 @@ RECORD_KEY_FIELDS = {
     "customer_id": "parties.originator.party_id",
 }
 
+_DETAIL_FAMILY = "metadata"
 _FLAGS = ("is_high_value", "accounts_match", "is_internal")
 
 
+@dataclass(frozen=True)
+class EncodedPayments:
+    """One line per payment, with its key columns, ``ts_micros`` and ``write_id``.
+
+    ``cell_values`` maps the place of each of its cells to the cell's text. Places count through
+    ``columns``, and on through the payment's own ``detail_names``.
+    """
+
+    rows: DataFrame
+    columns: Sequence[StoreColumn]
+
+    def value(self, column: StoreColumn) -> Column:
+        """The text of one of the columns."""
+        return F.col("cell_values")[self.columns.index(column)]
+
+    def keyed(self, layouts: Sequence[Layout]) -> DataFrame:
+        """The lines repeated for every layout, with its ``layout`` and ``row_key``."""
+        keys = (
+            F.struct(F.lit(layout.name).alias("layout"), layout.row_key().alias("row_key"))
+            for layout in layouts
+        )
+        return self.rows.select(F.inline(F.array(*keys)), "*")
+
+    def cells(self, layouts: Sequence[Layout]) -> DataFrame:
+        """The cells in all layouts, sorted by key within each task."""
+        families, qualifiers = (F.lit(list(names)) for names in zip(*self.columns, strict=True))
+        place = F.col("place")
+        detail = F.get("detail_names", place - len(self.columns))
+        # Every payment has cells. For a plain explode, Spark would encode it twice to check that.
+        return (
+            self.keyed(layouts)
+            .sortWithinPartitions("layout", "row_key")
+            .select("*", F.explode_outer("cell_values").alias("place", "cell_value"))
+            .withColumn("column_family", F.coalesce(F.get(families, place), F.lit(_DETAIL_FAMILY)))
+            .withColumn("qualifier", F.coalesce(F.get(qualifiers, place), detail))
+            .selectExpr(*CELL_COLUMNS, "write_id")
+        )
+
+
 def check_records(records: DataFrame) -> DataFrame:
     """Add a ``rejection`` to the nested records that lack a field which a key needs."""
     missing = {field: F.isnull(field) for field in RECORD_KEY_FIELDS.values()}
     return records.withColumn("rejection", reject_fields("validation", missing))
 
 
-def encode_records(records: DataFrame, write_micros: int) -> DataFrame:
+def encode_records(records: DataFrame, write_micros: int) -> EncodedPayments:
     """Encode nested records with a cell per non-null field. A greater ``record_id`` is newer."""
 
     def fields_of(parent: str) -> dict[str, Column]:
         return {name: F.col(f"{parent}.{name}") for name in PAYMENT_RECORDS[parent].dataType.names}
 
     originator = F.col("parties.originator")
-    cells = _cell_array(
-        payment_header=fields_of("payment_header"),
-        amount_info={**fields_of("amount"), "value": shortest_decimal(F.col("amount.value"))},
-        party_info={
+    families = {
+        "payment_header": fields_of("payment_header"),
+        "amount_info": {**fields_of("amount"), "value": shortest_decimal(F.col("amount.value"))},
+        "party_info": {
             "originator:party_id": originator["party_id"],
             "originator:party_type": originator["party_type"],
             "originator:account_info": F.to_json(originator["account_info"], KEEP_NULLS),
         },
-        type_specific={
+        "type_specific": {
             **fields_of("type_specific_data"),
             "addenda": F.to_json("type_specific_data.addenda"),
         },
-    )
-    return _encoded(
+    }
+    return _encode(
         records,
-        cells=F.filter(cells, lambda cell: cell["cell_value"].isNotNull()),
+        families,
         ts_micros=F.lit(write_micros).cast("long"),
         write_id=F.col("record_id"),
         **{name: F.col(field) for name, field in RECORD_KEY_FIELDS.items()},
@@ -68,46 +108,42 @@ def encode_records(records: DataFrame, write_micros: int) -> DataFrame:
 def with_details(payments: DataFrame) -> DataFrame:
     """Add ``details``: the top-level members of the metadata as texts, if that is an object."""
     texts = F.transform_values("members", partial(as_text, F.col("metadata")))
-    return with_members(payments, "metadata").withColumn("details", texts).drop("members")
+    details = F.coalesce(texts, F.create_map())
+    return with_members(payments, "metadata").withColumn("details", details).drop("members")
 
 
-def encode_canonical(payments: DataFrame) -> DataFrame:
+def encode_canonical(payments: DataFrame) -> EncodedPayments:
     """Encode canonical payments, with a metadata cell for each of their ``details``.
 
     Versions are ordered by the payment's own time, so a late payment never hides a newer one.
     """
-    time_text = offset_time_text(F.col("payment_ts"))
-    fixed = _cell_array(
-        payment_info={
+    families = {
+        "payment_info": {
             "type": F.col("payment_type"),
             "amount": shortest_decimal(F.col("amount")),
             "currency": F.col("currency"),
             "status": F.col("status"),
-            "timestamp": time_text,
+            "timestamp": F.col("time_text"),
             "customer_id": F.col("customer_id"),
             "transaction_id": F.col("transaction_id"),
         },
-        accounts={"sender": F.col("sender_account"), "receiver": F.col("receiver_account")},
-    )
-    metadata = F.transform(
-        F.map_entries("details"),
-        lambda entry: _cell("metadata", entry["key"], F.coalesce(entry["value"], F.lit("None"))),
-    )
+        "accounts": {"sender": F.col("sender_account"), "receiver": F.col("receiver_account")},
+    }
     has_message = "message_id" in payments.columns
-    return _encoded(
-        payments,
-        cells=F.concat(fixed, F.coalesce(metadata, F.array())),
+    return _encode(
+        payments.withColumn("time_text", offset_time_text(F.col("payment_ts"))),
+        families,
+        details=F.col("details"),
         ts_micros=F.unix_micros("payment_ts"),
         write_id=F.col("message_id") if has_message else F.xxhash64(*PAYMENT_COLUMNS),
-        time_text=time_text,
     )
 
 
-def encode_enriched(payments: DataFrame, sections: Sections) -> DataFrame:
+def encode_enriched(payments: DataFrame, sections: Sections) -> EncodedPayments:
     """Encode enriched messages, which bring their amount as written in ``amount_text``."""
     time = F.col("payment_ts")
-    cells = _cell_array(
-        transaction_info={
+    families = {
+        "transaction_info": {
             "transaction_id": F.col("transaction_id"),
             "payment_type": F.col("payment_type"),
             "amount": F.col("amount_text"),
@@ -115,62 +151,45 @@ def encode_enriched(payments: DataFrame, sections: Sections) -> DataFrame:
             "timestamp": message_time_text(time),
             "status": F.col("status"),
         },
-        account_info={
+        "account_info": {
             name: F.col(name) for name in ("sender_account", "receiver_account", "customer_id")
         },
-        metadata={
+        "metadata": {
             f"{section}:{name}": _fact_text(name, value)
             for section, facts in sections.items()
             for name, value in facts.items()
         },
-    )
-    return _encoded(
+    }
+    return _encode(
         payments,
-        cells=cells,
+        families,
         ts_micros=F.unix_micros("publish_time"),
         write_id=F.col("message_id"),
         time_text=key_time_text(time),
     )
 
 
-def fan_out(encoded: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Repeat each encoded payment for every layout, with its ``layout`` and ``row_key``."""
-    keys = (
-        F.struct(F.lit(layout.name).alias("layout"), layout.row_key().alias("row_key"))
-        for layout in layouts
-    )
-    return encoded.select(F.inline(F.array(*keys)), "*")
-
-
-def to_cells(encoded: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """The cells of encoded payments in all layouts, sorted by key within each task."""
-    return (
-        fan_out(encoded, layouts)
-        .sortWithinPartitions("layout", "row_key")
-        .selectExpr("layout", "row_key", "inline(cells)", "ts_micros", "write_id")
-    )
-
-
-def _encoded(rows: DataFrame, **columns: Column) -> DataFrame:
-    return rows.withColumns(columns).selectExpr(
-        *KEY_COMPONENTS.values(), "cells", "ts_micros", "write_id"
-    )
-
-
-def _cell(family: str, qualifier: Column | str, value: Column) -> Column:
-    return F.struct(F.lit(family), F.lit(qualifier), value).cast(
-        "struct<column_family: string, qualifier: string, cell_value: string>"
-    )
-
-
-def _cell_array(**families: Mapping[str, Column]) -> Column:
-    return F.array(
-        *(
-            _cell(family, qualifier, value)
-            for family, columns in families.items()
-            for qualifier, value in columns.items()
-        )
+def _encode(
+    rows: DataFrame,
+    families: Mapping[str, Mapping[str, Column]],
+    details: Column | None = None,
+    **others: Column,
+) -> EncodedPayments:
+    texts = {
+        StoreColumn(family, qualifier): text
+        for family, columns in families.items()
+        for qualifier, text in columns.items()
+    }
+    values, names = F.array(*texts.values()), F.lit(None).cast("array<string>")
+    if details is not None:
+        filled = F.transform(F.map_values(details), lambda text: F.coalesce(text, F.lit("None")))
+        values, names = F.concat(values, filled), F.map_keys(details)
+    placed = F.map_from_entries(F.transform(values, lambda text, place: F.struct(place, text)))
+    present = F.map_filter(placed, lambda _, text: text.isNotNull())
+    lines = rows.withColumns({"cell_values": present, "detail_names": names, **others}).selectExpr(
+        *KEY_COMPONENTS.values(), "ts_micros", "write_id", "cell_values", "detail_names"
     )
+    return EncodedPayments(lines, list(texts))
 
 
 def _fact_text(name: str, value: Column) -> Column:

@@ -157,7 +157,9 @@ def newest_versions(count: int = 1, rank: str | None = None) -> CellFilter:
     return keep
 
 
-def page_of_row(offset: int = 0, limit: int | None = None, position: str | None = None) -> CellFilter:
+def page_of_row(
+    offset: int = 0, limit: int | None = None, position: str | None = None
+) -> CellFilter:
     """Skip a row's first cells and keep the next, in order of family, qualifier and newest first.
 
     ``position`` names a column for each cell's place in that order.

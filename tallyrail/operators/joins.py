@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.functions.logic import all_of
-from tallyrail.operators.partitioning import fits_broadcast
+from tallyrail.operators.partitioning import fits_broadcast, shuffle_partitions
 from tallyrail.operators.ranking import with_position
 from tallyrail.sources.workspace import materialize
 
@@ -55,7 +55,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     There are fewer of them than partitions, which makes them safe to broadcast. The sample that
     finds them only balances the work and never changes the join's result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     salts = counts.select(*keys, F.ceil(share * partitions).cast("int").alias("_salts"))

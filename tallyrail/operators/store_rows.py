@@ -46,6 +46,8 @@ def current_rows(
 
     Further ``aggregates`` see all of the row's cells.
     """
+    if not columns and not aggregates:
+        return cells.select("row_key", "layout").distinct()
     # Spark evaluates an aggregate's arguments several times per cell, so they are prepared here.
     tests = {f"_is_{name}": is_column(column) for name, column in columns.items()}
     newest = (

@@ -48,7 +48,9 @@ def count_lateness(
 def full_panes(windows: DataFrame, before: Column, after: Column, size: int) -> DataFrame:
     """The panes of ``size`` events that fill up as a window's count grows between two values."""
     panes = expand_range(windows, F.floor(before / size), F.floor(after / size), "pane_index")
-    return panes.selectExpr("window_start", "pane_index", f"{size}L AS pane_count", "true AS is_early")
+    return panes.selectExpr(
+        "window_start", "pane_index", f"{size}L AS pane_count", "true AS is_early"
+    )
 
 
 def closing_panes(windows: DataFrame, count: Column, size: int) -> DataFrame:

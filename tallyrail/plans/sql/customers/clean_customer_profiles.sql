@@ -1,6 +1,7 @@
 WITH stripped AS (
     SELECT profile_id, customer_id,
-        regexp_replace(COLUMNS('^(full_name|age|email)$'), '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
+        regexp_replace(COLUMNS('^(full_name|age|email)$'),
+            '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
     FROM customer_profiles
 )
 SELECT profile_id, customer_id, full_name, try_cast(age AS BIGINT) AS age,

@@ -12,7 +12,7 @@ store_rows AS (
         arg_max(cell_value, ts_micros)
             FILTER (column_family = 'party_info' AND qualifier = 'originator:party_id') AS party_id,
         arg_max(cell_value, ts_micros)
-            FILTER (column_family = 'payment_header' AND qualifier = 'payment_type') AS payment_type,
+            FILTER (column_family = 'payment_header' AND qualifier = 'payment_type') AS type,
         arg_max(cell_value, ts_micros)
             FILTER (column_family = 'payment_header' AND qualifier = 'created_at') AS created_at,
         CASE
@@ -28,4 +28,4 @@ FROM requests
 JOIN store_rows ON layout = query_type AND party_id = customer_id
 JOIN payment_cells USING (layout, row_key)
 WHERE time BETWEEN start_date AND end_date
-    AND (coalesce(len(transaction_types), 0) = 0 OR list_contains(transaction_types, payment_type))
+    AND (coalesce(len(transaction_types), 0) = 0 OR list_contains(transaction_types, type))

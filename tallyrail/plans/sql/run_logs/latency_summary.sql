@@ -3,7 +3,8 @@ WITH runs AS (
     FROM query_log
 ),
 by_type AS (
-    SELECT query_type, count(*) AS total, 100 * count(*) FILTER (status = 'success') / total AS rate,
+    SELECT query_type, count(*) AS total,
+        100 * count(*) FILTER (status = 'success') / total AS rate,
         avg(ms) AS mean, quantile_cont(ms, [0.5, 0.95, 0.99]) AS percentiles
     FROM runs
     GROUP BY query_type

@@ -1,5 +1,6 @@
 WITH columns AS (
-    SELECT row_key, column_family || '/' || qualifier AS name, arg_max(cell_value, ts_micros) AS text
+    SELECT row_key, column_family || '/' || qualifier AS name,
+        arg_max(cell_value, ts_micros) AS text
     FROM payment_cells
     WHERE layout = 'by_id'
     GROUP BY ALL

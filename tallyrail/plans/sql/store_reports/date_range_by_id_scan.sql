@@ -1,7 +1,8 @@
 WITH store_rows AS (
     SELECT row_key, string_split(row_key, '#') AS pieces,
         arg_max(cell_value, ts_micros)
-            FILTER (column_family = 'party_info' AND qualifier = 'originator:party_id') AS customer_id,
+            FILTER (column_family = 'party_info' AND qualifier = 'originator:party_id')
+            AS customer_id,
         arg_max(cell_value, ts_micros)
             FILTER (column_family = 'payment_header' AND qualifier = 'status') AS status,
         arg_max(cell_value, ts_micros)

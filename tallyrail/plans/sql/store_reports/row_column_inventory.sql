@@ -1,5 +1,6 @@
 WITH columns AS (
-    SELECT layout, row_key, column_family, qualifier, count(*) AS versions, max(ts_micros) AS written
+    SELECT layout, row_key, column_family, qualifier,
+        count(*) AS versions, max(ts_micros) AS written
     FROM payment_cells
     GROUP BY ALL
 )

@@ -2,7 +2,8 @@ WITH times AS (SELECT make_timestamp(epoch_us(payment_ts)) AS time FROM payments
 counts AS (
     SELECT poll_time, count(*) AS records
     FROM (
-        SELECT time_bucket(INTERVAL 5 SECOND, time) + to_seconds(unnest(range(5, 65, 5))) AS poll_time
+        SELECT time_bucket(INTERVAL 5 SECOND, time) + to_seconds(unnest(range(5, 65, 5)))
+            AS poll_time
         FROM times
     )
     GROUP BY poll_time

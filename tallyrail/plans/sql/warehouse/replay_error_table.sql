@@ -1,5 +1,6 @@
 WITH payloads AS (
-    SELECT raw_data, count(*) AS attempts, make_timestamp(epoch_us(min(error_ts))) AS first_error_ts,
+    SELECT raw_data, count(*) AS attempts,
+        make_timestamp(epoch_us(min(error_ts))) AS first_error_ts,
         CASE WHEN try(json_type(raw_data)) = 'OBJECT' THEN raw_data::JSON END AS object
     FROM payment_errors
     GROUP BY raw_data

@@ -10,9 +10,9 @@ from tallyrail.functions.numbers import decimal_value
 from tallyrail.functions.times import KEY_TIME, parse_utc
 from tallyrail.jobs import bulk_load, maintenance
 from tallyrail.layouts import BY_ID, Layout
-from tallyrail.operators.cell_encoding import encode_canonical, fan_out, with_details
+from tallyrail.operators.cell_encoding import encode_canonical, with_details
 from tallyrail.operators.partitioning import spread
-from tallyrail.operators.store_rows import current_cells, current_rows, in_layout, is_column
+from tallyrail.operators.store_rows import ROW, current_cells, current_rows, in_layout, is_column
 from tallyrail.operators.synthesis import synthesize_records
 from tallyrail.plans import REPORTING_TIME
 from tallyrail.reports.store_payments import flat_payments
@@ -88,13 +88,13 @@ def fanout_key_layouts(spark: SparkSession, data_dir: str, folder: str | None =
     payments = read_table(spark, data_dir, "payments")
     warehouse = warehouse_table(spark, f"{folder}/warehouse")
     bulk_load.store_canonical(payments, warehouse, Store(spark, f"{folder}/store"))
-    encoded = encode_canonical(with_details(spread(payments))).selectExpr(
-        "* EXCEPT (cells)",
-        "filter(cells, cell -> cell.qualifier = 'amount')[0].cell_value AS amount_text",
-        "size(cells) AS cell_count",
-    )
-    return fan_out(encoded, layouts.CANONICAL_LAYOUTS).select(
-        "layout", "row_key", "transaction_id", "amount_text", "cell_count"
+    encoded = encode_canonical(with_details(spread(payments)))
+    return encoded.keyed(layouts.CANONICAL_LAYOUTS).select(
+        "layout",
+        "row_key",
+        "transaction_id",
+        encoded.value(layouts.CANONICAL_AMOUNT).alias("amount_text"),
+        F.size("cell_values").alias("cell_count"),
     )
 
 
@@ -138,6 +138,16 @@ def rebuild_layout_from_template(
     )
 
 
+def repair_missing_copies(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write and return the cells that the bulk layouts lack of the payments in the by-id layout."""
+    patch = Store(spark, f"{folder or new_run_folder(spark, 'repair')}/store")
+    missing = maintenance.missing_copies(read_table(spark, data_dir, "payment_cells"))
+    patch.fill(missing.sortWithinPartitions(*ROW), "repair", ["source_row_key"])
+    return patch.read(source_row_key="string").drop("write_id")
+
+
 def export_payments_from_cells(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

@@ -38,6 +38,11 @@ def layout_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_contents.audit_copies(_cells(spark, data_dir))
 
 
+def layout_write_hotspots(spark: SparkSession, data_dir: str, ranges: int = 16) -> DataFrame:
+    """How evenly each layout's key spreads a day's writes over its key ranges."""
+    return store_contents.write_hotspots(_cells(spark, data_dir), ranges)
+
+
 def filter_suite_report(
     spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, customer_id: str = "CU1001"
 ) -> DataFrame:

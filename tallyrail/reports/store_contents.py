@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrail.functions.numbers import percentage
+from tallyrail.functions.times import utc_date
 from tallyrail.layouts import BULK_LAYOUTS, PAYMENT_ID, STATUS, Layout
-from tallyrail.operators.ranking import first_in_group, most_frequent
+from tallyrail.operators.ranking import first_in_group, most_frequent, with_running_total
 from tallyrail.operators.store_rows import (
     COLUMN,
     ROW,
@@ -88,3 +90,36 @@ def audit_copies(cells: DataFrame, layouts: Sequence[Layout] = BULK_LAYOUTS) ->
         )
         .where("size(missing_layouts) > 0 OR size(statuses) > 1")
     )
+
+
+def write_hotspots(cells: DataFrame, ranges: int = 16) -> DataFrame:
+    """Per layout and day of writing: the share of the writes that hit the busiest key range.
+
+    A layout's rows are cut, in key order, into ranges of about equally many cells, as a cluster
+    would share them out. A good key spreads a day's writes over all ranges; one that starts with
+    the time sends them to a single range.
+    """
+    day = utc_date(F.timestamp_micros("ts_micros")).alias("write_date")
+    rows = (
+        cells.groupBy(*ROW, day)
+        .count()
+        .groupBy("row_key", "layout")
+        .agg(
+            F.sum("count").alias("size"),
+            F.collect_list(F.struct("write_date", "count")).alias("days"),
+        )
+    )
+    placed = with_running_total(rows, ["layout"], ["row_key"], F.col("size"), "through", "total")
+    return (
+        placed.withColumn("range", F.expr(f"(through - size) * {ranges} div total"))
+        .select("layout", "range", F.inline("days"))
+        .groupBy("layout", "write_date", "range")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("layout", "write_date")
+        .agg(
+            F.sum("count").alias("cells_written"),
+            F.count("*").alias("ranges_written"),
+            most_frequent("range").alias("busiest_range"),
+            percentage(F.max("count"), F.sum("count")).alias("busiest_pct"),
+        )
+    )

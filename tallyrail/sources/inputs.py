@@ -12,7 +12,7 @@ from tallyrail.schemas import TABLES
 from tallyrail.sources.files import Location, publish, write_parquet
 
 # How much of a backlog one increment of a stream takes on for each core of the cluster.
-INCREMENT_BYTES_PER_CORE = 512 * 2**20
+INCREMENT_BYTES_PER_CORE = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -6,7 +6,13 @@ from dataclasses import dataclass
 from datetime import datetime
 
 TEXT_FIELDS = (
-    "transaction_id payment_type customer_id currency sender_account receiver_account status".split()
+    "transaction_id",
+    "payment_type",
+    "customer_id",
+    "currency",
+    "sender_account",
+    "receiver_account",
+    "status",
 )
 
 
@@ -40,7 +46,8 @@ def compact(value):
     if isinstance(value, list):
         return f"[{','.join(map(compact, value))}]"
     if isinstance(value, dict):
-        return "{" + ",".join(f"{compact(key)}:{compact(item)}" for key, item in value.items()) + "}"
+        members = (f"{compact(key)}:{compact(item)}" for key, item in value.items())
+        return "{" + ",".join(members) + "}"
     return json.dumps(value, ensure_ascii=False)
 
 

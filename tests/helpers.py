@@ -45,8 +45,8 @@ def assert_matches_sql(result, statement, data_dir):
                 abs(f.{name} - w.{name}) <= {TOLERANCE} * greatest(abs(w.{name}), 1), false)"""
             for name in doubles
         ]
-        side_by_side = "SELECT f, w FROM found f POSITIONAL JOIN wanted w"
-        first = connection.sql(f"{side_by_side} WHERE {' OR '.join(differences)} LIMIT 1").fetchall()
+        pairs = "SELECT f, w FROM found f POSITIONAL JOIN wanted w"
+        first = connection.sql(f"{pairs} WHERE {' OR '.join(differences)} LIMIT 1").fetchall()
         assert not first, "found {}, wanted {}".format(*first[0])
         assert len(connection.table("found")) == len(connection.table("wanted"))
 

@@ -50,7 +50,7 @@ def odd_tables(seed=7):
     times = [at(seconds) for seconds in (0, 4.999999, 5, 10, 29.5, 30, 60, 90, 119, 120, 150, 1950)]
     times += [at(-days * 86_400 + 120) for days in (1, 7, 31, 31.5)]
     keys = (None, 1, 1, 1, 2, 3, 5, 99)
-    names = (None, "", " ", " Ada  Byrne \n", "ÉVA@Example.test ", "x​")
+    names = (None, "", " ", "\u00a0Ada  Byrne\u2003\n", "ÉVA@Example.test ", "x\u200b")
     return {
         "payments": with_repeats([_payment(rng, times) for _ in range(250)]),
         "payment_messages": with_repeats(
@@ -107,7 +107,7 @@ def odd_tables(seed=7):
             profile_id=None,
             customer_id=(*CUSTOMERS[:5], None),
             full_name=names,
-            age=(None, "41", "+41", "041", " 7 ", "41.0", "0", "-3", "٤١", "9" * 20, ""),
+            age=(None, "41", "+41", "041", " 7\u00a0", "41.0", "0", "-3", "٤١", "9" * 20, ""),
             email=names,
         ),
         "customer": rows(5, c_custkey=None, c_name=(None, "Unknown", "Ada")),
@@ -128,7 +128,7 @@ def odd_tables(seed=7):
             event_type=(None, "view", "View", "view ", "buy"),
             value=(None, 0.1, -7.0),
         ),
-        "documents": rows(20, doc_id=None, text=(*names, *NOTES, "To be, or not TO\u0085be")),
+        "documents": rows(20, doc_id=None, text=(*names, *NOTES, "To be, or\u2028not TO\u0085be")),
     }
 
 

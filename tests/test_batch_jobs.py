@@ -66,7 +66,7 @@ def test_an_upsert_wins_over_cells_from_the_future(spark, tmp_path):
     store, rejects = Store(spark, tmp_path / "store"), error_table(spark, tmp_path / "errors")
     stored = frame(spark, "payment_cells", [cell("P1", "payment_header:status", "OLD", 2**60)])
     store.append(stored, "earlier")
-    records = frame(spark, "payment_records", [record(2, status="NEW"), record(1, status="BETWEEN")])
+    records = frame(spark, "payment_records", [record(2, status="NEW"), record(1, status="MID")])
     bulk_load.load_records(records, store, rejects, [BY_ID])
     assert rows_of(current_rows(store.read(), {"status": STATUS}), "status") == [("NEW",)]
 
@@ -134,7 +134,7 @@ def test_invalid_requests_are_set_aside_with_their_reason(spark, odd_dir, tmp_pa
 
 
 def test_equal_layouts_are_timed_on_equal_answers(spark, tmp_path):
-    records = [record(day, f"P{day}", created_at=f"2024-03-{day}T10:00:00") for day in range(10, 20)]
+    records = [record(n, f"P{n}", created_at=f"2024-03-{n}T10:00:00") for n in range(10, 20)]
     store = Store(spark, tmp_path / "store")
     bulk_load.load_synthetic(frame(spark, "payment_records", records), store, "sample")
     dates = {"start_date": "2024-03-11T10:00:00", "end_date": "2024-03-13T10:00:00"}

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyrail.layouts import BULK_LAYOUTS, BY_CUSTOMER
 from tallyrail.operators import cell_filters as filters
@@ -119,8 +118,12 @@ def test_a_single_lookup_finds_what_a_request_does(spark, sample_dir, layout):
 
 
 def test_a_lookup_includes_its_last_second_and_no_longer_id(spark):
-    keys = ("C1#2024-03-15T10:00:00#ACH", "C1#2024-03-15T10:00:01#ACH", "C10#2024-03-15T09:00:00#ACH")
+    keys = (
+        "C1#2024-03-15T10:00:00#ACH",
+        "C1#2024-03-15T10:00:01#ACH",
+        "C10#2024-03-15T09:00:00#ACH",
+    )
     rows = [cell(key, "header:status", "PENDING", layout="by_customer") for key in keys]
     stored = frame(spark, "payment_cells", rows)
     found = customer_transactions(stored, BY_CUSTOMER, "C1", end=datetime(2024, 3, 15, 10))
-    assert rows_of(found, F.col("row_key")) == [keys[:1]]
+    assert rows_of(found, "row_key") == [keys[:1]]

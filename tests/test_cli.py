@@ -61,7 +61,8 @@ def test_loading_replaying_merging_and_fanning_out(spark, run, tmp_path):
     updates = add_file(tmp_path, "payment_messages", [update])
 
     run("load-files --source @files --warehouse @warehouse --errors @errors --state @state")
-    assert "recovered|1" in run(f"replay --errors {errors} --warehouse @warehouse --still-invalid @x")
+    outcomes = run(f"replay --errors {errors} --warehouse @warehouse --still-invalid @invalid")
+    assert "recovered|1" in outcomes
     run(f"merge --messages {updates} --payments @warehouse --current @current --errors @errors")
     current = CurrentPayments(spark, tmp_path / "current").read()
     assert rows_of(current, "transaction_id", "status") == [("T1", "FAILED"), ("T2", "COMPLETED")]
@@ -86,19 +87,34 @@ def test_building_and_reading_a_store(spark, run, tmp_path):
         run(f"{line} --output {folder}")
         return [value for (value,) in rows_of(spark.read.parquet(str(folder)), "cell_value")]
 
-    status = "--columns payment_header:status"
-    assert values(f"scan --store @store --layout by_id --keys P1 {status}") == ["FAILED", "PENDING"]
-    assert values(f"scan --store @store --layout by_id --prefix P {status} --versions 1") == ["FAILED"]
-    assert values(f"scan --store @by_type --layout by_type --key-pattern '.*#P1' {status}") == ["FAILED"]
-    assert len(values(f"scan --store @store --layout by_date --end 2024-03-03 {status}")) == 30
-    assert len(values(f"scan --store @compacted --layout by_date --rows 3 {status}")) == 3
+    def statuses(options):
+        return values(f"scan --columns payment_header:status {options}")
+
+    assert statuses("--store @store --layout by_id --keys P1") == ["FAILED", "PENDING"]
+    assert statuses("--store @store --layout by_id --prefix P --versions 1") == ["FAILED"]
+    assert statuses("--store @by_type --layout by_type --key-pattern '.*#P1'") == ["FAILED"]
+    assert len(statuses("--store @store --layout by_date --end 2024-03-03")) == 30
+    assert len(statuses("--store @compacted --layout by_date --rows 3")) == 3
     assert "P1" in values("lookup --store @store --customer CU1 --start 2024-03-15 --types ACH RTP")
     assert values("lookup --store @store --customer CU1 --types WIRE --layout by_id") == []
 
 
+def test_a_repair_gives_the_store_of_a_complete_load(spark, run, tmp_path):
+    known = add_file(tmp_path / "known", "payment_records", [record(1)])
+    missed = add_file(tmp_path / "missed", "payment_records", [record(2, "P2", "CU2")])
+    for store, layouts in (("complete", ""), ("patched", "--layouts by_id by_date")):
+        run(f"bulk-load --records {known} --store @{store} --errors @errors")
+        run(f"bulk-load --records {missed} --store @{store} --errors @errors {layouts}")
+
+    assert "by_customer" in run("repair --store @patched")
+    assert "by_" not in run("repair --store @patched")
+    complete, patched = (Store(spark, tmp_path / name).read() for name in ("complete", "patched"))
+    assert rows_of(patched.drop("ts_micros")) == rows_of(complete.drop("ts_micros"))
+
+
 def test_a_key_template_with_an_unknown_component_is_refused(run, tmp_path):
     with pytest.raises(ValueError, match="branch"):
-        run("bulk-load --records @none --store @store --errors @errors --layouts x=branch#customerId")
+        run("bulk-load --records @none --store @store --errors @errors --layouts x=branch")
     assert not list(tmp_path.iterdir())
 
 

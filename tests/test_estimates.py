@@ -11,6 +11,7 @@ import pytest
 
 from tallyrail.operators import synthesis
 from tallyrail.operators.flat_payments import STORABLE, read_payments
+from tallyrail.operators.parsing import accepted
 from tallyrail.operators.rails import normalize
 from tallyrail.operators.store_rows import cell_counts
 from tallyrail.plans import run_logs, store_jobs, store_scans, warehouse
@@ -43,8 +44,8 @@ def assert_uniform(values, options):
 
 
 def test_active_customers(spark, data_dir):
-    visits = defaultdict(list)
-    for customer, time in rows_of(read_table(spark, data_dir, "payments"), "customer_id", "payment_ts"):
+    payments, visits = read_table(spark, data_dir, "payments"), defaultdict(list)
+    for customer, time in rows_of(payments, "customer_id", "payment_ts"):
         visits[time.date()].append(customer)
 
     estimates = rows_of(warehouse.active_customers_approx(spark, data_dir))
@@ -63,7 +64,8 @@ def test_latency_percentiles(spark, data_dir):
         WHERE status = 'success' AND execution_time_ms IS NOT NULL
         GROUP BY ALL"""
     groups = {(kind, layout): times for kind, layout, times in sql_rows(statement, data_dir)}
-    for kind, layout, runs, *found in run_logs.latency_percentiles_approx(spark, data_dir).collect():
+    estimates = run_logs.latency_percentiles_approx(spark, data_dir)
+    for kind, layout, runs, *found in estimates.collect():
         times = groups.pop((kind, layout))
         assert runs == len(times) and found == sorted(found)
         for estimate, p in zip(found, (0.5, 0.95, 0.99), strict=True):
@@ -75,7 +77,8 @@ def test_latency_percentiles(spark, data_dir):
 
 def test_row_sample_takes_a_tenth_of_the_rows_whole(spark, data_dir):
     def sample(**parameters):
-        return set(rows_of(cell_counts(store_scans.cells_row_sample(spark, data_dir, **parameters))))
+        cells = store_scans.cells_row_sample(spark, data_dir, **parameters)
+        return set(rows_of(cell_counts(cells)))
 
     everything = set(rows_of(cell_counts(read_table(spark, data_dir, "payment_cells"))))
     chosen = sample()
@@ -120,9 +123,10 @@ def test_synthetic_payments_follow_the_seed_and_not_the_tasks(spark, monkeypatch
 def test_synthetic_messages_are_accepted(spark):
     flat = read_payments(synthesis.synthesize_flat_messages(spark, 2000, START), STORABLE)
     rails = normalize(synthesis.synthesize_rail_messages(spark, 2000, START))
-    assert flat.where("rejection IS NULL").count() == rails.where("rejection IS NULL").count() == 2000
-    assert_shares((kind for (kind,) in rows_of(flat, "payment_type")), synthesis.MESSAGE_TYPE_SHARES)
-    assert_uniform((kind for (kind,) in rows_of(rails, "payment_type")), ("ACH", "WIRE", "RTP"))
+    assert accepted(flat).count() == accepted(rails).count() == 2000
+    flat_types, rail_types = (rows_of(each, "payment_type") for each in (flat, rails))
+    assert_shares((kind for (kind,) in flat_types), synthesis.MESSAGE_TYPE_SHARES)
+    assert_uniform((kind for (kind,) in rail_types), ("ACH", "WIRE", "RTP"))
 
 
 def scored_payments(data_dir):

@@ -61,7 +61,7 @@ def test_patterns_match_whole_texts(evaluate):
 
 
 def test_case_and_white_space_follow_unicode(evaluate):
-    texts = ["  ΟΔΟΣ　İI \t\n", "\u0085", "straße ı"]
+    texts = ["  ΟΔΟΣ\u3000İI \t\n", "\u0085", "straße ı"]
     assert evaluate(strip, texts) == [text.strip() for text in texts]
     assert evaluate(unicode_lower, texts) == [text.lower() for text in texts]
     assert evaluate(ascii_upper, ["wıre ß"]) == ["WıRE ß"]
@@ -84,7 +84,8 @@ def test_times_ignore_the_zone_of_the_session(evaluate, setting):
         datetime(2024, 3, 10, 2, 30, 7, tzinfo=UTC),
         datetime(1969, 12, 31, 23, 59, 59, 500, tzinfo=UTC),
     ]
-    assert evaluate(times.offset_time_text, moments, "timestamp") == [m.isoformat() for m in moments]
+    texts = evaluate(times.offset_time_text, moments, "timestamp")
+    assert texts == [moment.isoformat() for moment in moments]
     assert evaluate(times.utc_date, moments, "timestamp") == [m.date() for m in moments]
     assert evaluate(lambda time: times.window_start(time, 60), moments, "timestamp") == [
         moment.replace(second=0, microsecond=0, tzinfo=None) for moment in moments

@@ -78,7 +78,7 @@ def test_one_long_sequence_is_numbered_by_many_tasks(spark):
 
 @pytest.mark.parametrize("count", [3, 1200])
 def test_first_in_group(rows, count):
-    wanted = [(*row, place) for each in MEMBERS.values() for place, row in enumerate(each[:count], 1)]
+    wanted = [(*row, n) for each in MEMBERS.values() for n, row in enumerate(each[:count], 1)]
     assert_same_rows(first_in_group(rows, ["key"], ["seq"], count).collect(), wanted)
 
 

@@ -30,7 +30,7 @@ ODD_VALUES = (
     *('"2024-03-01T00:00:00Z"', '"2024-03-01 24:00:00"', '"2024-03-01 23:59:60"'),
     *("NaN", "Infinity", "01", "+1", ".5", "[1,]", "'text'", '"raw\nbreak"', '"\\x"', "1 /* c */"),
 )
-WRAPPINGS = (" \t{}\r\n", "{}x", "{},", "{}]", "[{}]", "{},1", "{},{{}}", "﻿{}", "{} ")
+WRAPPINGS = (" \t{}\r\n", "{}x", "{},", "{}]", "[{}]", "{},1", "{},{{}}", "\ufeff{}", "{} ")
 
 
 def variations(fields):
@@ -200,7 +200,8 @@ def test_dual_write_keeps_amounts_as_written(spark, data_dir, tmp_path):
     cells, wanted = streams.stream_dual_write(spark, data_dir, tmp_path), enrichable()
 
     def values(qualifier):
-        return dict(rows_of(cells.where(F.col("qualifier") == qualifier), "message_id", "cell_value"))
+        column = cells.where(F.col("qualifier") == qualifier)
+        return dict(rows_of(column, "message_id", "cell_value"))
 
     assert values("amount") == {n: by_hand.text_of(each["amount"]) for n, each in wanted.items()}
     cents = {number: str(int(each["number"] * 100)) for number, each in wanted.items()}
@@ -237,7 +238,8 @@ def test_published_messages_read_back_as_the_payments(spark, odd_dir, tmp_path):
     lines = [line for (line,) in rows_of(spark.read.text(f"{tmp_path}/messages"))]
     assert rows_of(published, "payload") == [(line,) for line in lines]
 
-    wanted = [flat_fields(**row.asDict()) for row in read_table(spark, odd_dir, "payments").collect()]
+    payments = read_table(spark, odd_dir, "payments").collect()
+    wanted = [flat_fields(**row.asDict()) for row in payments]
     found = map(json.loads, lines)
     assert sorted(repr(sorted(each.items())) for each in found) == sorted(
         repr(sorted(each.items())) for each in wanted

@@ -57,7 +57,8 @@ def test_the_monitor_reads_only_recent_days_of_the_warehouse(spark, tmp_path):
     table.append(frame(spark, "payments", [payment(), payment(payment_ts=at(-86_400))]), "a")
     days = sorted(path.name for path in tmp_path.glob("load=a/payment_date=*"))
     assert days == ["payment_date=2024-03-30", "payment_date=2024-03-31"]
-    assert "PartitionFilters: [isnotnull(payment_date" in physical_plan(snapshot(table.read(), START))
+    plan = physical_plan(snapshot(table.read(), START))
+    assert "PartitionFilters: [isnotnull(payment_date" in plan
 
 
 def test_replacing_days_hides_their_old_rows(spark, tmp_path):
