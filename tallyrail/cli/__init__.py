@@ -25,9 +25,12 @@ COMMANDS = (
     storage.repair,
     storage.scan,
     storage.lookup,
+    storage.sample_requests,
     storage.answer,
     storage.time_layouts,
     analysis.monitor,
+    analysis.track_messages,
+    analysis.track_payments,
     analysis.latency_report,
     analysis.query,
 )

@@ -6,13 +6,29 @@ from typing import Annotated, Literal
 
 from pyspark.sql import SparkSession
 
-from tallyrail.cli.options import Now, Output, Payments, deliver
+from tallyrail.cli.options import Now, Output, Payments, Poll, State, deliver
 from tallyrail.jobs.latency_report import write_report, write_summary
 from tallyrail.plans.catalog import QUERIES
 from tallyrail.reports.monitoring import snapshot
-from tallyrail.schemas import QUERY_LOG
-from tallyrail.sources.inputs import read_parquet
-from tallyrail.sources.tables import read_warehouse
+from tallyrail.schemas import MESSAGES, QUERY_LOG
+from tallyrail.sources.inputs import read_parquet, stream_parquet
+from tallyrail.sources.tables import read_warehouse, stream_warehouse
+from tallyrail.streaming import message_counts, payment_state
+from tallyrail.streaming.minute_statistics import keep_minute_statistics
+
+_MESSAGE_SUMMARIES = {
+    "counts": message_counts.count_per_window,
+    "lateness": message_counts.count_late_payments,
+    "panes": message_counts.count_in_timed_panes,
+    "transactions": message_counts.keep_first_per_transaction,
+}
+_PAYMENT_SUMMARIES = {
+    "counts": payment_state.keep_row_counts,
+    "latest": payment_state.keep_latest_by_type,
+    "minutes": keep_minute_statistics,
+    "panes": payment_state.count_in_panes,
+    "sessions": payment_state.keep_sessions,
+}
 
 
 def monitor(
@@ -32,6 +48,43 @@ def monitor(
         snapshot(read_warehouse(spark, table), moment).show(truncate=False, vertical=True)
 
 
+def track_messages(
+    spark: SparkSession,
+    summary: Annotated[Literal[*_MESSAGE_SUMMARIES], "what to keep up to date"],
+    source: Annotated[str, "folder that receives Parquet files of flat payment messages"],
+    state: State,
+    poll_seconds: Poll = None,
+    output: Output = None,
+) -> None:
+    """Keep a summary of the queue up to date, and give its content when the stream ends.
+
+    'counts' has the messages of every ten seconds, 'lateness' the late payments of every minute,
+    'panes' early counts of half-minute windows, and 'transactions' each one's first message.
+    """
+    messages = stream_parquet(spark, source, MESSAGES)
+    job = _MESSAGE_SUMMARIES[summary](messages, state, poll_seconds=poll_seconds)
+    deliver(job.finish(), output)
+
+
+def track_payments(
+    spark: SparkSession,
+    summary: Annotated[Literal[*_PAYMENT_SUMMARIES], "what to keep up to date"],
+    source: Payments,
+    state: State,
+    poll_seconds: Poll = None,
+    output: Output = None,
+) -> None:
+    """Keep a summary of the warehouse up to date, and give its content when the stream ends.
+
+    'counts' has the rows per payment type, 'latest' each customer's last payment of each type,
+    'minutes' the monitor's figures, 'panes' counts that fire every ten payments, and 'sessions'
+    each customer's runs of payments.
+    """
+    payments = stream_warehouse(spark, source)
+    job = _PAYMENT_SUMMARIES[summary](payments, state, poll_seconds=poll_seconds)
+    deliver(job.finish(), output)
+
+
 def latency_report(
     spark: SparkSession,
     log: Annotated[str, "the query log"],

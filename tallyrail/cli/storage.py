@@ -24,7 +24,13 @@ from tallyrail.layouts import BULK_LAYOUTS, BY_CUSTOMER, Layout
 from tallyrail.operators import cell_filters as filters
 from tallyrail.operators.lookups import customer_transactions
 from tallyrail.operators.store_rows import first_rows, in_key_order
-from tallyrail.operators.synthesis import CUSTOMERS, FIRST_DAY, LAST_DAY, synthesize_records
+from tallyrail.operators.synthesis import (
+    CUSTOMERS,
+    FIRST_DAY,
+    LAST_DAY,
+    synthesize_records,
+    synthesize_requests,
+)
 from tallyrail.schemas import LOOKUP_REQUESTS, PAYMENT_COLUMNS, PAYMENT_RECORDS
 from tallyrail.sources.inputs import read_parquet
 from tallyrail.sources.store import Store
@@ -163,6 +169,19 @@ def lookup(
     deliver(in_key_order(found), output)
 
 
+def sample_requests(
+    spark: SparkSession,
+    count: Annotated[int, "number of requests"],
+    customers: Annotated[int, "number of customers to ask for"] = CUSTOMERS,
+    start_date: Annotated[date, "first day to ask for"] = FIRST_DAY,
+    end_date: Annotated[date, "last day to ask for"] = LAST_DAY,
+    seed: Annotated[int, "the same seed gives the same requests"] = 0,
+    output: Output = None,
+) -> None:
+    """Make up lookup requests for a synthesised store, to time its layouts with."""
+    deliver(synthesize_requests(spark, count, customers, start_date, end_date, seed), output)
+
+
 def answer(
     spark: SparkSession,
     requests: Requests,

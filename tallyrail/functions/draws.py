@@ -24,6 +24,8 @@ class Draws:
 
     def integer(self, name: str, low: int, high: int) -> Column:
         """Uniform from ``low`` to ``high``, both included."""
+        if high < low:
+            raise ValueError(f"there is no {name} to draw: the range is empty")
         return F.pmod(self._bits(name), F.lit(high - low + 1)) + low
 
     def money(self, name: str, low: int, high: int) -> Column:

@@ -1,5 +1,7 @@
 """Numbers as the store and the messages write them."""
 
+from math import inf
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,9 +10,12 @@ from tallyrail.functions.logic import let
 INTEGER_TEXT = r"\A-?[0-9]+\z"
 DECIMAL_TEXT = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
-# A decimal of up to 15 digits survives a trip through a double; no double needs more than 17.
+# A decimal of up to 15 digits survives a trip through a double.
 _SAFE_DIGITS = 15
-_MAX_DIGITS = 17
+
+# Methods on Spark's class path for the rare numbers that Java 17 itself writes imprecisely.
+_SHORTEST_DIGITS = ("com.fasterxml.jackson.core.io.schubfach.DoubleToDecimal", "toString")
+_EXACT_DIGITS = ("scala.math.BigDecimal", "exact")
 
 
 def decimal_value(text: Column) -> Column:
@@ -22,32 +27,31 @@ def shortest_decimal(number: Column) -> Column:
     """The shortest decimal that reads back as the same double, such as ``12500000.0``.
 
     It has no exponent and at least one fraction digit. Spark's own text is just that for ordinary
-    amounts; only very large, very small and very long numbers need the search for their digits.
+    amounts; only very large, very small and very long numbers are written another way.
     """
     text = number.cast("string")
     is_plain = ~text.contains("E") & (F.length(text) <= _SAFE_DIGITS + 1)
-    return F.when(is_plain, text).when(
-        number.isNotNull(), let(_shortest_scientific(number), _without_exponent)
-    )
+    shortest = F.java_method(*map(F.lit, _SHORTEST_DIGITS), number)
+    return F.when(is_plain, text).when(number.isNotNull(), let(shortest, _without_exponent))
 
 
-def _shortest_scientific(number: Column) -> Column:
-    candidates = F.transform(
-        F.sequence(F.lit(0), F.lit(_MAX_DIGITS - 1)),
-        lambda places: F.printf(F.format_string("%%.%de", places), number),
-    )
-    return F.get(F.filter(candidates, lambda text: text.try_cast("double") == number), 0)
+def integer_digits(number: Column) -> Column:
+    """A double truncated toward zero, in plain digits however large it is; null unless finite."""
+    exact = F.java_method(*map(F.lit, _EXACT_DIGITS), number)
+    size = F.abs(number)
+    return F.when(size < 2.0**63, number.try_cast("long").cast("string")).when(size < inf, exact)
 
 
-def _without_exponent(scientific: Column) -> Column:
-    digits = F.translate(F.substring_index(scientific, "e", 1), "-.", "")
-    exponent = F.substring_index(scientific, "e", -1).cast("int")
+def _without_exponent(text: Column) -> Column:
     zero = F.lit("0")
+    digits = F.rtrim(F.translate(F.substring_index(text, "E", 1), "-.", ""), zero)
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
     padded = F.concat(
         F.repeat(zero, -exponent), digits, F.repeat(zero, exponent + 2 - F.length(digits))
     )
-    sign = F.when(scientific.startswith("-"), "-").otherwise("")
-    return F.concat(sign, F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0))
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    plain = F.concat(sign, F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0))
+    return F.when(text.contains("E"), plain).otherwise(text)
 
 
 def percentage(part: Column, whole: Column) -> Column:

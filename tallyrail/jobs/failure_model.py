@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyrail.functions.times import instant
 from tallyrail.reports.monitoring import with_metadata_fields
 from tallyrail.schemas import PAYMENT_COLUMNS
+from tallyrail.session import cached
 from tallyrail.sources.files import Location
 from tallyrail.sources.inputs import literal_rows
 from tallyrail.sources.workspace import materialize
@@ -86,15 +87,18 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 def quality(scored: DataFrame) -> dict[str, float | None]:
     """How well scores separate failures from successes, and how near their mean is to the truth."""
-    labelled = scored.selectExpr("double(failed) AS label", "failure_probability AS score")
-    figures = labelled.agg(
-        F.count("*").alias("payments"),
-        F.avg("label").alias("failure_rate"),
-        F.avg("score").alias("mean_probability"),
-    ).first()
-    has_both_outcomes = 0 < (figures.failure_rate or 0) < 1
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    area = evaluator.evaluate(labelled) if has_both_outcomes else None
+    counted = scored.groupBy(
+        F.col("failed").cast("double").alias("label"), F.col("failure_probability").alias("score")
+    ).count()
+    with cached(counted):
+        figures = counted.selectExpr(
+            "coalesce(sum(count), 0) AS payments",
+            "sum(label * count) / sum(count) AS failure_rate",
+            "sum(score * count) / sum(count) AS mean_probability",
+        ).first()
+        has_both_outcomes = 0 < (figures.failure_rate or 0) < 1
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count")
+        area = evaluator.evaluate(counted) if has_both_outcomes else None
     return {**figures.asDict(), "area_under_roc": area}
 
 

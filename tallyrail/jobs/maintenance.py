@@ -15,7 +15,15 @@ from tallyrail.functions.times import epoch_micros
 from tallyrail.layouts import BULK_LAYOUTS, BY_ID, KEY_COLUMN_CELLS, Layout
 from tallyrail.operators.cell_filters import family_is, newest_versions, written_in
 from tallyrail.operators.joins import join_skewed
-from tallyrail.operators.store_rows import ROW, current_rows, in_key_order, in_layout, is_column
+from tallyrail.operators.ranking import first_in_group
+from tallyrail.operators.store_rows import (
+    COLUMN,
+    ROW,
+    current_rows,
+    in_key_order,
+    in_layout,
+    is_column,
+)
 from tallyrail.schemas import CELL_COLUMNS
 from tallyrail.session import run_together
 from tallyrail.sources.files import Location, publish, write_csv
@@ -24,6 +32,10 @@ from tallyrail.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+# Together these thin a column to about ten thousand versions, and leave shallower ones alone.
+_VERSION_SAMPLE = 0.002
+_LEAST_SAMPLED_VERSIONS = 20
+
 
 def is_expired(now: datetime, layouts: Iterable[Layout]) -> Column:
     """Whether a cell is older than its family's maximum age in its layout."""
@@ -71,12 +83,30 @@ def compact(cells: DataFrame, target: Store, versions: int) -> DataFrame:
     Loads are sorted only within each file. The copy is in key order throughout, so that a key
     range touches few of its files.
     """
-    kept = newest_versions(versions, rank="version_rank")(cells)
+    in_ranges = thin_deep_columns(cells, versions).repartitionByRange(*COLUMN)
+    kept = newest_versions(versions, rank="version_rank")(in_ranges)
     kept = kept.withColumn("version_rank", F.col("version_rank").cast("int"))
-    target.fill(in_key_order(kept), f"newest-{versions}", ["version_rank"])
+    target.fill(kept.sortWithinPartitions(*COLUMN), f"newest-{versions}", ["version_rank"])
     return target.read(version_rank="integer").select(*kept.columns)
 
 
+def thin_deep_columns(cells: DataFrame, versions: int) -> DataFrame:
+    """Drop most of the versions that can't be among the newest of a very deep column.
+
+    If a sample holds enough versions of a column, everything older than those is out for certain.
+    What remains of any column fits into one task, so a single shuffle can both rank and sort.
+    """
+    enough = max(versions, _LEAST_SAMPLED_VERSIONS)
+    sample = cells.select(*COLUMN, "ts_micros").sample(_VERSION_SAMPLE, seed=0)
+    floors = (
+        first_in_group(sample, COLUMN, [F.desc("ts_micros")], enough)
+        .where(F.col("position") == enough)
+        .selectExpr(*COLUMN, "ts_micros AS _floor")
+    )
+    marked = join_skewed(cells, materialize(floors), COLUMN, "left")
+    return marked.where("_floor IS NULL OR ts_micros >= _floor").drop("_floor")
+
+
 def rekey(cells: DataFrame, layout: Layout) -> DataFrame:
     """The by-id cells with their ``new_row_key``, which is null if a row lacks a component."""
     keys = _keys_of_payments(cells, [layout]).select("row_key", "new_row_key")

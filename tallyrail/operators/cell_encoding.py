@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.functions.json_values import KEEP_NULLS, as_text
-from tallyrail.functions.numbers import shortest_decimal
+from tallyrail.functions.numbers import integer_digits, shortest_decimal
 from tallyrail.functions.times import key_time_text, message_time_text, offset_time_text
 from tallyrail.layouts import KEY_COMPONENTS, Layout, StoreColumn
 from tallyrail.operators.enrichment import Sections
@@ -28,6 +28,7 @@ RECORD_KEY_FIELDS = {
 }
 
 _DETAIL_FAMILY = "metadata"
+_NULL_TEXT = "None"
 _FLAGS = ("is_high_value", "accounts_match", "is_internal")
 
 
@@ -182,7 +183,7 @@ def _encode(
     }
     values, names = F.array(*texts.values()), F.lit(None).cast("array<string>")
     if details is not None:
-        filled = F.transform(F.map_values(details), lambda text: F.coalesce(text, F.lit("None")))
+        filled = F.transform(F.map_values(details), lambda text: F.nvl(text, F.lit(_NULL_TEXT)))
         values, names = F.concat(values, filled), F.map_keys(details)
     placed = F.map_from_entries(F.transform(values, lambda text, place: F.struct(place, text)))
     present = F.map_filter(placed, lambda _, text: text.isNotNull())
@@ -197,5 +198,5 @@ def _fact_text(name: str, value: Column) -> Column:
         return F.when(value, "True").otherwise("False")
     if name == "amount_cents":
         # A cell is text, so it can hold cents that are too many for a 64-bit integer.
-        return F.coalesce(value.cast("string"), F.format_string("%.0f", F.col("amount") * 100))
+        return F.coalesce(integer_digits(F.col("amount") * 100), F.lit(_NULL_TEXT))
     return value.cast("string")

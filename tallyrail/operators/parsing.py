@@ -31,8 +31,8 @@ def with_members(
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 
-    Catalyst copies an ordinary column's expression into every filter that uses it. It can't do
-    that with the output of a generator.
+    Catalyst copies an ordinary column's expression into every filter that uses it, and moves those
+    below aggregates, where there are more rows. It can't do that with the output of a generator.
     """
     return rows.select("*", F.explode(F.array(value)).alias(name))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyrail.functions.logic import any_of, choose
 from tallyrail.functions.times import leading_date
 from tallyrail.layouts import KEY_SEPARATOR, Layout, StoreColumn
+from tallyrail.operators.parsing import with_computed
 
 ROW = ("layout", "row_key")
 COLUMN = (*ROW, "column_family", "qualifier")
@@ -120,23 +121,24 @@ def with_key_columns(rows: DataFrame, *layouts: Layout) -> DataFrame:
 
     Keys with another number of pieces than their template are skipped.
     """
-    layout, pieces = F.col("layout"), F.split("row_key", KEY_SEPARATOR)
+    layout, pieces = F.col("layout"), F.col("_pieces")
     sizes = {each.name: F.lit(len(each.key_columns)) for each in layouts}
     places = {}
     for each in layouts:
         for index, name in enumerate(each.key_columns):
             places.setdefault(name, {})[each.name] = F.lit(index)
     return (
-        in_layout(rows, *layouts)
+        with_computed(in_layout(rows, *layouts), "_pieces", F.split("row_key", KEY_SEPARATOR))
         .where(F.size(pieces) == choose(layout, sizes))
         .withColumns({name: F.get(pieces, choose(layout, at)) for name, at in places.items()})
+        .drop("_pieces")
     )
 
 
 def with_payment_date(rows: DataFrame, layout: Layout) -> DataFrame:
     """Like :func:`with_key_columns`, for the keys whose time starts with a real date."""
     keyed = with_key_columns(rows, layout)
-    dated = keyed.withColumn("payment_date", leading_date(F.col("time_text")))
+    dated = with_computed(keyed, "payment_date", leading_date(F.col("time_text")))
     return dated.where("payment_date IS NOT NULL")
 
 

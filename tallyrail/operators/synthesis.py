@@ -1,4 +1,4 @@
-"""Repeatable test payments and messages with the platform's distributions, in any number."""
+"""Repeatable test payments, messages and requests with the platform's distributions."""
 
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyrail.functions.draws import Draws
 from tallyrail.functions.logic import choose
 from tallyrail.functions.times import MICROS_PER_SECOND, epoch_micros, key_time_text
+from tallyrail.layouts import BY_CUSTOMER, BY_DATE
 from tallyrail.operators.rails import ACH, RTP, WIRE, Rail
 from tallyrail.schemas import MESSAGES
 from tallyrail.sources.queues import with_payload
@@ -74,20 +75,14 @@ def synthesize_records(
     seed: int = 0,
 ) -> DataFrame:
     """Nested payment records, spread evenly over the customers and over whole UTC days."""
-    if customers < 1 or last_day < first_day:
-        raise ValueError("there must be at least one customer and one day")
     draws = Draws(F.col("id"), seed)
-    start, end = (
-        int(datetime.combine(day, time(), UTC).timestamp())
-        for day in (first_day, last_day + timedelta(days=1))
-    )
     flat = _numbers(spark, count).withColumns(
         {
             "payment_id": draws.uuid("payment_id"),
             "payment_type": draws.weighted("payment_type", RECORD_TYPE_SHARES),
-            "created_at": key_time_text(F.timestamp_seconds(draws.integer("time", start, end - 1))),
+            "created_at": _time_between(draws, "time", first_day, last_day),
             "value": draws.money("amount", 10, 10_000),
-            "party_id": draws.code("customer", "CUST", 1, customers, digits=6),
+            "party_id": _customer(draws, customers),
             "account_id": draws.code("account", "ACC", 100_000, 999_999),
             "route": draws.code("route", "ROUTE", 100_000, 999_999),
             "invoice": draws.code("invoice", "INVOICE", 1_000, 9_999),
@@ -113,6 +108,32 @@ def synthesize_records(
     )
 
 
+def synthesize_requests(
+    spark: SparkSession,
+    count: int,
+    customers: int = CUSTOMERS,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    seed: int = 0,
+) -> DataFrame:
+    """Lookup requests for the customers and days of :func:`synthesize_records`.
+
+    Each asks for a span of time, and half of them for one payment type only.
+    """
+    draws = Draws(F.col("id"), seed)
+    ends = [_time_between(draws, name, first_day, last_day) for name in ("one end", "other end")]
+    one_type = F.array(draws.weighted("payment_type", RECORD_TYPE_SHARES))
+    return _numbers(spark, count).select(
+        F.col("id").alias("request_id"),
+        draws.choice("layout", (BY_CUSTOMER.name, BY_DATE.name)).alias("query_type"),
+        _customer(draws, customers).alias("customer_id"),
+        F.when(draws.fraction("names a type") < 0.5, one_type).alias("transaction_types"),
+        F.least(*ends).alias("start_date"),
+        F.greatest(*ends).alias("end_date"),
+        F.lit(None).cast("array<string>").alias("transaction_ids"),
+    )
+
+
 def synthesize_flat_messages(
     spark: SparkSession, count: int, start: datetime, per_second: float = 10.0, seed: int = 0
 ) -> DataFrame:
@@ -176,6 +197,18 @@ def _rail_payload(rail: Rail, draws: Draws) -> Column:
     return F.to_json(F.struct("payment_type", "customer_id", "customer_type", *named))
 
 
+def _customer(draws: Draws, customers: int) -> Column:
+    return draws.code("customer", "CUST", 1, customers, digits=6)
+
+
+def _time_between(draws: Draws, name: str, first_day: date, last_day: date) -> Column:
+    start, end = (
+        int(datetime.combine(day, time(), UTC).timestamp())
+        for day in (first_day, last_day + timedelta(days=1))
+    )
+    return key_time_text(F.timestamp_seconds(draws.integer(name, start, end - 1)))
+
+
 def _numbers(spark: SparkSession, count: int) -> DataFrame:
     tasks = max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK)
     return spark.range(0, count, 1, tasks)

@@ -46,8 +46,9 @@ def table_overview(cells: DataFrame, first_keys: int = 5) -> DataFrame:
         most_frequent("row_key", "cell_count").alias("largest_row_key"),
         F.max("cell_count").alias("largest_row_cells"),
     )
+    # Keys never tie. Naming the count keeps it here too, so that Spark counts the rows only once.
     keys = (
-        first_in_group(rows, ["layout"], ["row_key"], first_keys)
+        first_in_group(rows, ["layout"], ["row_key", "cell_count"], first_keys)
         .groupBy("layout")
         .agg(F.sort_array(F.collect_list("row_key")).alias("first_keys"))
     )

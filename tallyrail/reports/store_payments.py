@@ -104,16 +104,17 @@ def busy_customer_days(cells: DataFrame) -> DataFrame:
 
 def customer_days_by_type(cells: DataFrame) -> DataFrame:
     """Each customer's payments per day and type, with their ids and their first and last time."""
-    ids = F.collect_set(F.when(is_column(PAYMENT_ID), F.col("cell_value"))).alias("ids")
-    rows = current_rows(in_layout(cells, BY_CUSTOMER), {}, ids)
+    stored = in_layout(cells, BY_CUSTOMER)
+    ids = stored.where(is_column(PAYMENT_ID)).selectExpr(*ROW, "cell_value AS id")
+    keys_and_ids = stored.select(*ROW).distinct().unionByName(ids, allowMissingColumns=True)
     return (
-        with_payment_date(rows, BY_CUSTOMER)
+        with_payment_date(keys_and_ids, BY_CUSTOMER)
         .groupBy("customer_id", "payment_date", "payment_type")
         .agg(
-            F.count("*").alias("payment_rows"),
+            F.count_if(F.isnull("id")).alias("payment_rows"),
             F.min("time_text").alias("first_time"),
             F.max("time_text").alias("last_time"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("payment_ids"),
+            F.sort_array(F.collect_set("id")).alias("payment_ids"),
         )
     )
 
@@ -206,7 +207,7 @@ def payments_of_month(cells: DataFrame, month: str, payment_type: str) -> DataFr
 
 def scan_ids_for_days(cells: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The payments of some days in the id-and-date layout, where no key range can narrow them."""
-    day = F.substring(key_piece(1), 1, len("yyyy-MM-dd"))
+    day = F.substring(F.substring_index("row_key", layouts.KEY_SEPARATOR, -1), 1, len("yyyy-MM-dd"))
     of_days = in_layout(cells, layouts.BY_ID_DATE).where(
         day.between(first_day.isoformat(), last_day.isoformat())
     )

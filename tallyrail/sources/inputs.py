@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyrail.schemas import TABLES
@@ -30,11 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def increment_limit(spark: SparkSession, max_files: int | None = None) -> dict[str, int]:
-    """The file source option that bounds an increment: by files if given, else by bytes."""
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of arriving files whose increments are bounded: by files if given, else by bytes."""
+    # By default Spark passes over a file that arrives with a time stamp more than a week old.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files:
-        return {"maxFilesPerTrigger": max_files}
-    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * INCREMENT_BYTES_PER_CORE}
+        return reader.option("maxFilesPerTrigger", max_files)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * INCREMENT_BYTES_PER_CORE)
 
 
 def stream_parquet(
@@ -44,8 +48,7 @@ def stream_parquet(
     if Location(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = re.sub("([^/]+)$", r"{\1}", path)
-    reader = spark.readStream.schema(schema).options(**increment_limit(spark, max_files))
-    return reader.parquet(path).selectExpr(*schema.names)
+    return file_stream(spark, max_files).schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyrail.functions.json_values import KEEP_NULLS
 from tallyrail.functions.times import message_time_text
 from tallyrail.schemas import MESSAGES, PAYMENT_COLUMNS
-from tallyrail.sources.inputs import increment_limit
+from tallyrail.sources.inputs import file_stream
 
 INCREMENT_MESSAGES_PER_CORE = 1_000_000
 _OFFSET_BITS = 48
@@ -52,7 +52,7 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None)
 
     A line is published when its file was written. Equal lines of one file are one message.
     """
-    lines = spark.readStream.options(**increment_limit(spark, max_files)).text(folder)
+    lines = file_stream(spark, max_files).text(folder)
     return lines.select(
         F.xxhash64("_metadata.file_path", "value").alias("message_id"),
         F.col("_metadata.file_modification_time").alias("publish_time"),

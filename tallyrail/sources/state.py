@@ -1,6 +1,6 @@
 """Keyed tables that a stream keeps up to date, one increment at a time."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,19 +8,16 @@ from pyspark.sql.types import StructType
 
 from tallyrail.sources.files import Location, publish, write_parquet
 
-SNAPSHOT_EVERY = 32
-
-# The kinds of part. An increment's snapshot sorts after its changes, which it includes.
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+PARTS_PER_ROLLUP = 16
 
 
 class StateTable:
     """A table with one row per key, upserted at a cost that follows the increment's size.
 
-    Each increment stores only the keys that it touched, and reading merges those rows into the
-    latest snapshot. ``merge`` names the aggregate that combines a column's values, such as
-    ``F.sum``; in other columns the newest value wins. A snapshot every ``snapshot_every``
-    increments bounds what a read has to merge, and folders older than it are no longer needed.
+    Each increment stores only the keys that it touched, and reading merges those parts. ``merge``
+    names the aggregate that combines a column's values, such as ``F.sum``; in other columns the
+    newest value wins. Every ``rollup`` parts are merged into a larger one, and those likewise, so
+    that a read takes few parts and a row is rewritten few times however old the stream gets.
     """
 
     def __init__(
@@ -30,51 +27,62 @@ class StateTable:
         schema: StructType | str,
         keys: Sequence[str],
         merge: Mapping[str, Callable[[str], Column]] | None = None,
-        snapshot_every: int = SNAPSHOT_EVERY,
+        rollup: int = PARTS_PER_ROLLUP,
     ):
+        if rollup < 2:
+            raise ValueError("a rollup must merge at least two parts")
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = keys
         self.merge = merge or {}
-        self.snapshot_every = snapshot_every
+        self.rollup = rollup
 
     def upsert(self, changes: DataFrame, increment: int) -> None:
-        """Apply an increment's rows, one per key. Applying an increment again does nothing."""
-        if not self._publish(changes, increment, _CHANGES):
+        """Apply an increment's rows, one per key. Applying an increment again does nothing.
+
+        Increments count from 0 without gaps, as those of a stream do.
+        """
+        size = self.rollup
+        while increment and increment % size == 0:
+            whole, step = range(increment - size, increment), size // self.rollup
+            pieces = (range(first, first + step) for first in whole[::step])
+            self._publish(self._merged(self._scan(pieces)), whole)
+            size *= self.rollup
+        if not self._publish(changes, _only(increment)):
             # A streaming aggregate commits its own state only when all of its rows are consumed.
             changes.write.format("noop").mode("append").save()
-        if len(self._parts(before=increment + 1)) > self.snapshot_every:
-            self._publish(self.read(before=increment + 1), increment, _SNAPSHOT)
 
     def changed_in(self, increment: int) -> DataFrame:
         """The rows that an increment brought, before they were merged with earlier ones."""
-        return self._scan([_part_name(increment, _CHANGES)]).drop("_increment")
+        return self._scan([_only(increment)]).drop("_increment")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before an increment."""
-        parts = self._parts(before)
-        rows = self._scan(parts)
-        return self._merged(rows) if len(parts) > 1 else rows.drop("_increment")
-
-    def _publish(self, rows: DataFrame, increment: int, kind: str) -> bool:
-        stamped = rows.selectExpr(*self.schema.names, f"{increment}L AS _increment")
-        name = _part_name(increment, kind)
-        return publish(self.folder, name, lambda draft: write_parquet(stamped, draft))
-
-    def _parts(self, before: int | None) -> list[str]:
-        """The latest snapshot and the changes after it."""
-        parts = []
-        for name in self.folder.names():
-            number, _, kind = name.partition("-")
-            if before is None or int(number) < before:
-                parts = [name] if kind == _SNAPSHOT else [*parts, name]
-        return parts
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        schema = StructType([*self.schema]).add("_increment", "long")
-        rows = self.spark.read.schema(schema).parquet(*((self.folder / p).path for p in parts))
-        return rows if parts else rows.limit(0)
+        if before is None:
+            before = max((int(name.split("-")[1]) + 1 for name in self.folder.names()), default=0)
+        if before == 0:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        if before == 1:
+            return self.changed_in(0)
+        return self._merged(self._scan([*self._rolled_up(before - 1), _only(before - 1)]))
+
+    def _rolled_up(self, end: int) -> Iterable[range]:
+        """The fewest parts that hold the increments before ``end``."""
+        size = 1
+        while end:
+            while end % (size * self.rollup) == 0:
+                size *= self.rollup
+            yield range(end - size, end)
+            end -= size
+
+    def _publish(self, rows: DataFrame, part: range) -> bool:
+        stamped = rows.selectExpr(*self.schema.names, f"{part[-1]}L AS _increment")
+        return publish(self.folder, _name(part), lambda draft: write_parquet(stamped, draft))
+
+    def _scan(self, parts: Iterable[range]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema]).add("_increment", "long"))
+        return reader.parquet(*((self.folder / _name(part)).path for part in parts))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         values = [
@@ -86,8 +94,12 @@ class StateTable:
         return merged.selectExpr(*self.schema.names)
 
 
-def _part_name(increment: int, kind: str) -> str:
-    return f"{increment:012d}-{kind}"
+def _only(increment: int) -> range:
+    return range(increment, increment + 1)
+
+
+def _name(part: range) -> str:
+    return f"{part[0]:012d}-{part[-1]:012d}"
 
 
 def _newest(name: str) -> Column:

@@ -17,7 +17,7 @@ from tallyrail.functions.times import utc_date
 from tallyrail.operators.partitioning import gather
 from tallyrail.schemas import ERRORS, PAYMENTS
 from tallyrail.sources.files import Location, publish, write_parquet
-from tallyrail.sources.inputs import read_parquet
+from tallyrail.sources.inputs import file_stream, read_parquet, stream_parquet
 
 _SCHEMA_FILE = "_schema.json"
 _DAYS_FILE = "_days.json"
@@ -141,6 +141,14 @@ def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, PAYMENTS)
 
 
+def stream_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_warehouse`, as a stream that also gets the loads that are yet to come."""
+    if (Location(spark, path) / _SCHEMA_FILE).exists():
+        folder = warehouse_table(spark, path).folder
+        return file_stream(spark).schema(PAYMENTS).parquet(folder.path, recursiveFileLookup=True)
+    return stream_parquet(spark, path, PAYMENTS)
+
+
 def error_table(spark: SparkSession, path: str) -> Table:
     """Refused input with its cause, its raw text and the time."""
     return LineageTable(spark, path, ERRORS)

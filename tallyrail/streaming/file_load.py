@@ -13,7 +13,7 @@ from tallyrail.schemas import (
     schema_from_text,
 )
 from tallyrail.session import cached, run_together
-from tallyrail.sources.inputs import increment_limit
+from tallyrail.sources.inputs import file_stream
 from tallyrail.sources.tables import Table, check_schema
 from tallyrail.streaming.runner import Increment, RunningJob, start_increments
 
@@ -45,8 +45,9 @@ def load_payment_files(
     spark, schema = warehouse.spark, schema_from_text(columns)
     check_schema(schema, PAYMENTS, source)
     lines = (
-        spark.readStream.schema(schema.add("unreadable", "string"))
-        .options(timeZone="UTC", columnNameOfCorruptRecord="unreadable", **increment_limit(spark))
+        file_stream(spark)
+        .schema(schema.add("unreadable", "string"))
+        .options(timeZone="UTC", columnNameOfCorruptRecord="unreadable")
         .json(source)
     )
     rejected = F.coalesce(

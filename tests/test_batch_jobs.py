@@ -22,6 +22,7 @@ from tallyrail.reports.latency import fastest_and_slowest
 from tallyrail.sources.inputs import read_table
 from tallyrail.sources.store import Store
 from tallyrail.sources.tables import CurrentPayments, error_table, warehouse_table
+from tallyrail.sources.workspace import materialize
 from tests.builders import cell, frame, record
 from tests.helpers import assert_matches_sql, rows_of
 
@@ -30,6 +31,14 @@ def read_csv(spark, path):
     return spark.read.option("recursiveFileLookup", True).csv(str(path), header=True)
 
 
+def keys_in_file_order(spark, cells):
+    """The row keys of several files, which must follow each other in key order."""
+    files = sorted(cells.inputFiles())
+    keys = [row.row_key for file in files for row in spark.read.parquet(file).collect()]
+    assert len(files) > 1 and keys == sorted(keys)
+    return keys
+
+
 def errors_in(spark, folder):
     return error_table(spark, folder / "errors").read()
 
@@ -87,6 +96,26 @@ def test_a_sweep_reports_what_it_left_out(spark, odd_dir, tmp_path):
     assert kept.where(maintenance.is_expired(REPORTING_TIME, BULK_LAYOUTS)).isEmpty()
 
 
+@pytest.mark.parametrize("versions", [3, 50])
+def test_compacting_a_very_deep_column(spark, setting, tmp_path, versions):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = spark.range(300_000).selectExpr(
+        "'by_id' AS layout",
+        "if(id % 100 = 0, string(id), '2deep') AS row_key",
+        "'header' AS column_family",
+        "'status' AS qualifier",
+        "'' AS cell_value",
+        "id AS ts_micros",
+    )
+    cells = materialize(numbered)
+    assert maintenance.thin_deep_columns(cells, versions).count() < 50_000
+
+    kept = maintenance.compact(cells, Store(spark, tmp_path), versions)
+    deep = rows_of(kept.where("row_key = '2deep'"), "version_rank", "ts_micros")
+    assert deep == [(rank, 300_000 - rank) for rank in range(1, versions + 1)]
+    assert len(keys_in_file_order(spark, kept)) == 3_000 + versions
+
+
 def test_a_rebuilt_layout_is_in_key_order_and_loses_no_cell(spark, setting, sample_dir, tmp_path):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     cells = read_table(spark, sample_dir, "payment_cells").where("layout = 'by_id'")
@@ -95,9 +124,7 @@ def test_a_rebuilt_layout_is_in_key_order_and_loses_no_cell(spark, setting, samp
     layout = Layout("by_type", "transaction_type#transaction_id")
     maintenance.rebuild_layout(cells, layout, target, set_aside)
 
-    files = sorted(target.read().inputFiles())
-    keys = [row.row_key for file in files for row in spark.read.parquet(file).collect()]
-    assert len(files) > 1 and keys == sorted(keys)
+    keys = keys_in_file_order(spark, target.read())
     assert ("lone",) in rows_of(set_aside.read(), "row_key")
     assert len(keys) + set_aside.read().count() == cells.count()
 

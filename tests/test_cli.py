@@ -41,6 +41,8 @@ def test_from_the_queue_to_the_monitor_and_back(spark, run, tmp_path):
     assert "|50|0|50|0|" in run("ingest-status --state @state").replace(" ", "")
     shown = run("monitor --table @warehouse --now 2024-04-01T10:00:05 --polls 2 --poll-seconds 0")
     assert shown.replace(" ", "").count("total_records|50\n") == 2
+    counters = run("track-payments --summary counts --source @warehouse --state @counts")
+    assert "|all|NULL|50|" in counters.replace(" ", "")
     run("publish --payments @warehouse --queue @again")
     assert spark.read.text(f"{tmp_path}/again").count() == 50
 
@@ -66,6 +68,7 @@ def test_loading_replaying_merging_and_fanning_out(spark, run, tmp_path):
     run(f"merge --messages {updates} --payments @warehouse --current @current --errors @errors")
     current = CurrentPayments(spark, tmp_path / "current").read()
     assert rows_of(current, "transaction_id", "status") == [("T1", "FAILED"), ("T2", "COMPLETED")]
+    assert "|T1" in run(f"track-messages --summary transactions --source {updates} --state @firsts")
     run("fan-out --payments @warehouse --warehouse @copy --store @store")
     assert read_warehouse(spark, f"{tmp_path}/copy").count() == 2
     assert "CU1#DEBIT" in run("scan --store @store --layout customer_type")
@@ -98,6 +101,11 @@ def test_building_and_reading_a_store(spark, run, tmp_path):
     assert "P1" in values("lookup --store @store --customer CU1 --start 2024-03-15 --types ACH RTP")
     assert values("lookup --store @store --customer CU1 --types WIRE --layout by_id") == []
 
+    run("sample-requests --count 20 --customers 2 --end-date 2024-03-02 --output @requests")
+    run("answer --requests @requests --store @store --output @served")
+    assert spark.read.parquet(f"{tmp_path}/served/invalid_requests").isEmpty()
+    assert not spark.read.parquet(f"{tmp_path}/served/answers").isEmpty()
+
 
 def test_a_repair_gives_the_store_of_a_complete_load(spark, run, tmp_path):
     known = add_file(tmp_path / "known", "payment_records", [record(1)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.functions import times
 from tallyrail.functions.json_values import array_length
-from tallyrail.functions.numbers import decimal_value, shortest_decimal
+from tallyrail.functions.numbers import decimal_value, integer_digits, shortest_decimal
 from tallyrail.functions.text import ascii_upper, matches_whole, strip, unicode_lower
 
 
@@ -34,18 +34,16 @@ def plain_repr(number):
 def test_shortest_decimal_has_the_digits_of_repr(evaluate):
     rng = random.Random(3)
     numbers = [0.0, -0.0, 0.1 + 0.2, 1e-7, 12_500_000.0, 2e23, 1e23, 2.0**63, sys.float_info.max]
-    numbers += [rng.uniform(-1, 1) * 10.0 ** rng.randint(-12, 15) for _ in range(3000)]
+    numbers += [rng.uniform(-1, 1) * 10.0 ** rng.randint(-12, 40) for _ in range(3000)]
     numbers += [round(rng.uniform(0, 10.0 ** rng.randint(1, 14)), 2) for _ in range(3000)]
     texts = evaluate(shortest_decimal, [*numbers, None], "double")
     assert texts == [*map(plain_repr, numbers), None]
 
 
-def test_huge_numbers_get_one_of_their_shortest_decimals(evaluate):
-    rng = random.Random(3)
-    numbers = [rng.uniform(-1, 1) * 10.0 ** rng.randint(16, 40) for _ in range(3000)]
-    for number, text in zip(numbers, evaluate(shortest_decimal, numbers, "double"), strict=True):
-        assert float(text) == number
-        assert len(text.rstrip("0.")) == len(plain_repr(number).rstrip("0."))
+def test_integer_digits_are_exact(evaluate):
+    numbers = [1998.9999, -0.5, 2.0**63, -1.2345e47, sys.float_info.max]
+    texts = evaluate(integer_digits, [*numbers, float("inf"), float("nan"), None], "double")
+    assert texts == [*(str(int(number)) for number in numbers), None, None, None]
 
 
 def test_only_plain_decimals_are_numbers(evaluate):

@@ -1,28 +1,45 @@
 """Every query that SQL can state, compared with that statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyrail.plans import expected_sql
 from tallyrail.plans.catalog import QUERIES
 from tests.helpers import assert_matches_sql
 
-WITH_SQL = {name: query for name, query in QUERIES.items() if expected_sql(query)}
-
-every_query = pytest.mark.parametrize("query", WITH_SQL.values(), ids=WITH_SQL)
-
-
-@every_query
-def test_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), expected_sql(query), sample_dir)
-
-
-@every_query
-def test_odd_tables_without_broadcasts_in_another_time_zone(spark, setting, odd_dir, query):
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.session.timeZone", "Asia/Kathmandu")
-    assert_matches_sql(query(spark, odd_dir), expected_sql(query), odd_dir)
-
-
-@every_query
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), expected_sql(query), empty_dir)
+# Each set of tables with its session settings. The odd ones take the paths meant for large data.
+TABLE_SETS = {
+    "sample_dir": {},
+    "odd_dir": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    },
+    "empty_dir": {},
+}
+
+
+def compare(spark, settings, query, data_dir):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    assert_matches_sql(query(session, data_dir), expected_sql(query), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side because each leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    started, pool = {}, ThreadPoolExecutor(4)
+    for case in cases:
+        name, tables = case["name"], case["tables"]
+        arguments = (TABLE_SETS[tables], QUERIES[name], request.getfixturevalue(tables))
+        started[name, tables] = pool.submit(compare, spark, *arguments)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if expected_sql(query)])
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -1,5 +1,6 @@
 """Streams give the same result however their input is split, and wherever they were stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -10,10 +11,18 @@ from tallyrail.plans import expected_sql, streams
 from tallyrail.schemas import MESSAGES, PAYMENTS
 from tallyrail.sources.inputs import stream_parquet, stream_table
 from tallyrail.sources.store import Store
-from tallyrail.sources.tables import SchemaMismatchError, Table, error_table, warehouse_table
+from tallyrail.sources.tables import (
+    SchemaMismatchError,
+    Table,
+    error_table,
+    stream_warehouse,
+    warehouse_table,
+)
 from tallyrail.streaming import ingest, message_counts, payment_state
 from tallyrail.streaming.file_load import export_payments, load_payment_files
 from tallyrail.streaming.ingest import IngestPaths
+from tallyrail.streaming.ledger import MessageLedger
+from tallyrail.streaming.runner import Increment
 from tests.builders import add_file, at, flat_payload, frame, message, payment
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
 from tests.odd_tables import odd_tables
@@ -140,6 +149,35 @@ def test_two_streams_share_a_warehouse(spark, tmp_path):
     assert rows_of(stored, "transaction_id") == [("east",), ("west",)]
 
 
+def test_a_summary_follows_a_warehouse_that_starts_empty(spark, tmp_path):
+    warehouse = warehouse_table(spark, tmp_path / "warehouse")
+    payments = stream_warehouse(spark, tmp_path / "warehouse")
+    job = payment_state.keep_row_counts(payments, tmp_path / "state", poll_seconds=0.2)
+    try:
+        for load in ("first", "second"):
+            warehouse.append(frame(spark, "payments", [payment()]), load)
+            job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    assert rows_of(job.result(), "scope", "row_count") == [("all", 2), ("type", 2)]
+
+
+def test_the_ledger_reads_only_the_pages_that_an_increment_touches(spark, tmp_path):
+    sent = [message(hour, "{}", at(hour * 3600)) for hour in range(4)]
+
+    def mark(number, deliveries):
+        ledger, increment = MessageLedger(spark, tmp_path), Increment("test", number)
+        marked = ledger.mark(frame(spark, "payment_messages", deliveries), increment)
+        ledger.record(marked, increment)
+        return marked
+
+    for number in range(3):
+        mark(number, [sent[number]])
+    marked = mark(3, [sent[0], sent[3], sent[3]])
+    assert rows_of(marked, "message_id", "deliveries", "is_new") == [(0, 1, False), (3, 2, True)]
+    assert len({Path(file).parent for file in marked.inputFiles()}) == 1
+
+
 def test_file_load_takes_each_file_once_and_refuses_incomplete_rows(spark, tmp_path):
     source = tmp_path / "files"
     warehouse = warehouse_table(spark, tmp_path / "warehouse")
@@ -152,8 +190,9 @@ def test_file_load_takes_each_file_once_and_refuses_incomplete_rows(spark, tmp_p
     load()
     forget_last_commit(tmp_path)
     export_payments(frame(spark, "payments", [payment("T3", payment_ts=at(1e-6))]), str(source))
-    # Made up for the test: a line that was cut off.
+    # Made up for the test: a line that was cut off, in a file with a very old time stamp.
     (source / "cut.json").write_text('{"transaction_id": "T4", "amo\n')
+    os.utime(source / "cut.json", (1e9, 1e9))
 
     assert rows_of(load(), "transaction_id", "payment_ts") == [("T1", at(0)), ("T3", at(1e-6))]
     assert rows_of(refused.read(), "error_type", "error_message") == [

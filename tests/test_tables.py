@@ -78,17 +78,18 @@ def test_a_fingerprint_follows_content_and_not_order(spark):
     assert len({name(("z", None)), name((None, "z")), name(("z", None), ("z", None)), name()}) == 4
 
 
-def test_a_state_table_merges_increments_across_snapshots(spark, tmp_path):
+def test_a_state_table_merges_increments_across_rollups(spark, tmp_path):
     schema = "key bigint, total bigint, last bigint"
-    table = StateTable(spark, tmp_path, schema, ["key"], {"total": F.sum}, snapshot_every=2)
+    table = StateTable(spark, tmp_path, schema, ["key"], {"total": F.sum}, rollup=2)
     assert table.read().count() == 0
-    for increment in (0, 1, 2, 2, 3, 4, 4, 5):
+    for increment in (0, 1, 2, 2, 3, 4, 4, 5, 6):
         changes = spark.sql(f"SELECT {increment % 2}L AS key, 1L AS total, {increment}L AS last")
         table.upsert(changes, increment)
-    assert rows_of(table.read()) == [(0, 3, 4), (1, 3, 5)]
+    assert rows_of(table.read()) == [(0, 4, 6), (1, 3, 5)]
     assert rows_of(table.read(before=4)) == [(0, 2, 2), (1, 2, 3)]
     assert rows_of(table.changed_in(4)) == [(0, 1, 4)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    parts = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert sorted(tuple(map(int, part.split("-"))) for part in parts) == [(0, 3), (4, 5), (6, 6)]
 
 
 def test_a_stopped_store_load_is_completed_without_doubles(spark, tmp_path, monkeypatch):
