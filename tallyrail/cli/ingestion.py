@@ -14,6 +14,7 @@ from tallyrail.sources.inputs import read_parquet, stream_parquet
 from tallyrail.sources.queues import stream_kafka, stream_lines, with_payload, write_lines
 from tallyrail.sources.tables import CurrentPayments, error_table, read_warehouse, warehouse_table
 from tallyrail.streaming import ingest as jobs
+from tallyrail.streaming.counters import Counters
 from tallyrail.streaming.file_load import load_payment_files
 
 _SOURCES = {
@@ -56,7 +57,7 @@ def ingest(
 
 def ingest_status(spark: SparkSession, state: Annotated[str, "an ingest job's state"]) -> None:
     """Show the latest counters and window counts of an ingest job, which may be running."""
-    deliver(jobs.read_counters(spark, state).orderBy(F.desc("increment")))
+    deliver(Counters(spark, state).read().orderBy(F.desc("increment")))
     deliver(jobs.window_counts(spark, state).read().orderBy(F.desc("window_start")))
 
 

@@ -27,6 +27,7 @@ from tallyrail.layouts import (
 )
 from tallyrail.operators.cell_filters import Range, key_in
 from tallyrail.operators.joins import join_skewed
+from tallyrail.operators.ranking import with_running_totals
 from tallyrail.operators.store_rows import ROW, current_rows, in_layout, is_column, with_key_columns
 from tallyrail.schemas import CELL_COLUMNS
 from tallyrail.sources.workspace import materialize
@@ -107,13 +108,46 @@ def answer_with_type_cells(requests: DataFrame, cells: DataFrame) -> DataFrame:
     return matches.select("request_id", "row_key", "transaction_id", "cell_value", "ts_micros")
 
 
+def count_matches(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``matched_rows`` and ``matched_cells`` of valid requests, without listing the matches.
+
+    Both ends of each request are sorted in among its customer's rows, and its counts are the
+    difference of the running totals there. So a busy customer's requests and rows only add up.
+    A request that can't match anything may be left out.
+    """
+    # Rows count under their own type and under null, which stands for any type.
+    stored = index.selectExpr(
+        "layout",
+        "customer_id",
+        "explode(array_distinct(array(payment_type, NULL))) AS type",
+        "time_text",
+        "0 AS side",
+        "cell_count",
+    )
+    ends = requests.where("start_date <= end_date").selectExpr(
+        "request_id",
+        "query_type AS layout",
+        "customer_id",
+        """explode(if(
+            array_size(transaction_types) > 0,
+            array_distinct(array_compact(transaction_types)),
+            array(NULL)
+        )) AS type""",
+        "stack(2, start_date, -1, end_date, 1) AS (time_text, side)",
+    )
+    totals = with_running_totals(
+        stored.unionByName(ends, allowMissingColumns=True),
+        group=["layout", "customer_id", "type"],
+        order=["time_text", "side", "request_id"],
+        running={"rows": F.expr("int(side = 0)"), "cells": F.zeroifnull("cell_count")},
+    )
+    differences = (F.expr(f"sum(side * {name}) AS matched_{name}") for name in ("rows", "cells"))
+    return totals.where("side != 0").groupBy("request_id").agg(*differences)
+
+
 def request_outcomes(requests: DataFrame, cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Each request's ``outcome`` and, if that is ok, how many rows and cells it matches."""
-    index = materialize(index_rows(cells, layouts))
-    matches = match_requests(valid_requests(requests, layouts), index)
-    sizes = matches.groupBy("request_id").agg(
-        F.count("*").alias("matched_rows"), F.sum("cell_count").alias("matched_cells")
-    )
+    sizes = count_matches(valid_requests(requests, layouts), index_rows(cells, layouts))
     return (
         check_requests(requests, layouts)
         .join(sizes, "request_id", "left")

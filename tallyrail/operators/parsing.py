@@ -61,6 +61,12 @@ def reject_unparsed() -> Column:
     return F.when(F.isnull("members"), rejection("parse", "payload is not one valid JSON object"))
 
 
+def check_json(messages: DataFrame) -> DataFrame:
+    """Add a ``rejection`` to the messages whose payload is not one JSON object."""
+    parsed = with_members(messages, "payload", keys=[])
+    return parsed.withColumn("rejection", reject_unparsed()).drop("members")
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows that passed."""
     return checked.where("rejection IS NULL").drop("rejection")

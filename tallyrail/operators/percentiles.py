@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.operators.ranking import with_running_total
+from tallyrail.operators.ranking import with_running_totals
 
 
 def exact_percentiles(
@@ -24,7 +24,9 @@ def exact_percentiles(
     each group's values in the memory of a single task.
     """
     weight = F.when(F.isnull(value), 0).otherwise(F.col(count))
-    running = with_running_total(histogram, group, [value], weight, "_through", "_size")
+    running = with_running_totals(
+        histogram, group, [value], running={"_through": weight}, overall={"_size": weight}
+    )
     through, last = F.col("_through"), F.col("_size") - 1
 
     def value_at(position: Column) -> Column:

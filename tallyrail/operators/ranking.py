@@ -15,20 +15,20 @@ from tallyrail.sources.workspace import materialize
 ROLLING_BLOCK_ROWS = 5_000
 
 
-def with_running_total(
+def with_running_totals(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[Column | str],
-    weight: Column,
-    name: str,
-    group_total: str | None = None,
+    running: Mapping[str, Column],
+    overall: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add the sum of ``weight`` over a group's rows up to and including each row.
+    """Add sums of weights that are never null, each as a column of the given name.
 
-    ``group_total`` names a further column for the sum over the whole group. With no group columns
-    all rows form one sequence. Rows that tie in ``order`` share a slice, so collapse heavy ties
-    into one weighted row first.
+    Those of ``running`` cover a group's rows up to and including each row, and those of
+    ``overall`` the whole group. With no group columns all rows form one sequence. Rows that tie in
+    ``order`` share a slice, so collapse heavy ties into one weighted row first.
     """
+    overall = overall or {}
     # The cuts come from a sample. Writing the slices out fixes them for both uses below.
     sliced = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
@@ -39,28 +39,32 @@ def with_running_total(
     # Only a slice's first and last group can be cut, so this has at most two rows per slice.
     cut_parts = (
         sliced.groupBy(*part)
-        .agg(F.sum(weight).alias("_weight"))
+        .agg(*(F.sum(weight).alias(name) for name, weight in {**running, **overall}.items()))
         .select(
-            F.struct(*part).alias("_part"),
+            *part,
             F.count("*").over(whole_group).alias("_slices"),
-            F.sum("_weight").over(earlier_slices).alias("_carried"),
-            F.sum("_weight").over(whole_group).alias("_total"),
+            *(F.sum(name).over(earlier_slices).alias(name) for name in running),
+            *(F.sum(name).over(whole_group).alias(name) for name in overall),
         )
         .where("_slices > 1")
+        .select(F.struct("*").alias("_cut"))
     )
-    same_part = all_of(F.expr(f"`{column}` <=> _part.`{column}`") for column in part)
+    cut = F.col("_cut")
+    same_part = all_of(F.col(column).eqNullSafe(cut[column]) for column in part)
     so_far = whole_part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = [(F.coalesce("_carried", F.lit(0)) + F.sum(weight).over(so_far)).alias(name)]
-    if group_total:
-        totals.append(F.coalesce("_total", F.sum(weight).over(whole_part)).alias(group_total))
-    return sliced.join(F.broadcast(cut_parts), same_part, "left").select(*rows.columns, *totals)
+    totals = {
+        **{name: F.zeroifnull(cut[name]) + F.sum(running[name]).over(so_far) for name in running},
+        **{name: F.coalesce(cut[name], F.sum(overall[name]).over(whole_part)) for name in overall},
+    }
+    joined = sliced.join(F.broadcast(cut_parts), same_part, "left")
+    return joined.withColumns(totals).drop("_slice", "_cut")
 
 
 def with_position(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "position"
 ) -> DataFrame:
     """Number each group's rows from 1, without gaps."""
-    return with_running_total(rows, group, order, F.lit(1), name)
+    return with_running_totals(rows, group, order, {name: F.lit(1)})
 
 
 def first_in_group(

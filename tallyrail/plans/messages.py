@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.operators import rails
 from tallyrail.operators.flat_payments import check_required_keys
-from tallyrail.operators.parsing import accepted, dead_letters, distinct_messages, stamp_messages
+from tallyrail.operators.parsing import (
+    accepted,
+    check_json,
+    dead_letters,
+    distinct_messages,
+    stamp_messages,
+)
 from tallyrail.operators.partitioning import spread
 from tallyrail.operators.registry import check_against_registry
 from tallyrail.sources.inputs import read_table
@@ -21,9 +27,10 @@ def parse_and_stamp_messages(
     Messages that aren't a JSON object go to an error table.
     """
     folder = folder or new_run_folder(spark, "stamp")
-    messages = distinct_messages(read_table(spark, data_dir, "rail_messages"), "message_attributes")
-    stamped = stamp_messages(messages)
-    error_table(spark, f"{folder}/errors").append(dead_letters(stamped), "unparsable")
+    deliveries = read_table(spark, data_dir, "rail_messages")
+    unparsable = dead_letters(check_json(deliveries)).distinct()
+    error_table(spark, f"{folder}/errors").append(unparsable, "unparsable")
+    stamped = stamp_messages(distinct_messages(deliveries, "message_attributes"))
     return accepted(stamped).drop("publish_time", "payload", "message_attributes")
 
 

@@ -16,9 +16,10 @@ from tallyrail.operators.store_rows import ROW, current_cells, current_rows, in_
 from tallyrail.operators.synthesis import synthesize_records
 from tallyrail.plans import REPORTING_TIME
 from tallyrail.reports.store_payments import flat_payments
-from tallyrail.sources.inputs import read_table
+from tallyrail.sources.files import Location, publish, write_parquet
+from tallyrail.sources.inputs import read_parquet, read_table
 from tallyrail.sources.store import Store
-from tallyrail.sources.tables import Table, error_table, warehouse_table
+from tallyrail.sources.tables import error_table, warehouse_table
 from tallyrail.sources.workspace import new_run_folder
 
 
@@ -154,6 +155,5 @@ def export_payments_from_cells(
     """Write and return the by-id layout as a typed, flat table of payments."""
     folder = folder or new_run_folder(spark, "export")
     payments = flat_payments(read_table(spark, data_dir, "payment_cells"))
-    table = Table(spark, f"{folder}/payments", payments.schema)
-    table.append(payments, "export")
-    return table.read()
+    publish(Location(spark, folder), "payments", lambda draft: write_parquet(payments, draft))
+    return read_parquet(spark, f"{folder}/payments", payments.schema)

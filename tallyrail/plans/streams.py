@@ -9,6 +9,7 @@ from tallyrail.operators.enrichment import unpack_delay_sections
 from tallyrail.sources.inputs import stream_in_increments, stream_table
 from tallyrail.sources.workspace import new_run_folder
 from tallyrail.streaming import ingest, message_counts, payment_state
+from tallyrail.streaming.counters import Counters
 from tallyrail.streaming.ingest import IngestPaths
 from tallyrail.streaming.minute_statistics import keep_minute_statistics
 
@@ -91,7 +92,7 @@ def stream_throughput_counters(
     paths = IngestPaths.under(folder or new_run_folder(spark, "throughput"))
     job = ingest.ingest_validated(stream_table(spark, data_dir, "payment_messages"), paths)
     job.query.awaitTermination()
-    return ingest.read_counters(spark, paths.state)
+    return Counters(spark, paths.state).read()
 
 
 def stream_dedup_transactions(

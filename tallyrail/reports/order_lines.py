@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.operators.joins import join_skewed, look_up, total_rows
 from tallyrail.operators.partitioning import expand_range
-from tallyrail.operators.ranking import with_running_total
+from tallyrail.operators.ranking import with_running_totals
 
 
 def attach_parts(lines: DataFrame, parts: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def index_even_squares(lines: DataFrame) -> DataFrame:
         .agg(F.expr("sum(square div 4)").alias("copies"))
     )
     copies, through = F.col("copies"), F.col("through")
-    numbered = with_running_total(counted, [], order, copies, "through")
+    numbered = with_running_totals(counted, [], order, {"through": copies})
     return expand_range(numbered, through - copies, through, "element_index").selectExpr(
         "element_index", *order, "concat('Index ', element_index, ': ', square) AS line_text"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyrail.functions.numbers import percentage
 from tallyrail.functions.times import utc_date
 from tallyrail.layouts import BULK_LAYOUTS, PAYMENT_ID, STATUS, Layout
-from tallyrail.operators.ranking import first_in_group, most_frequent, with_running_total
+from tallyrail.operators.ranking import first_in_group, most_frequent, with_running_totals
 from tallyrail.operators.store_rows import (
     COLUMN,
     ROW,
@@ -110,7 +110,8 @@ def write_hotspots(cells: DataFrame, ranges: int = 16) -> DataFrame:
             F.collect_list(F.struct("write_date", "count")).alias("days"),
         )
     )
-    placed = with_running_total(rows, ["layout"], ["row_key"], F.col("size"), "through", "total")
+    size = F.col("size")
+    placed = with_running_totals(rows, ["layout"], ["row_key"], {"through": size}, {"total": size})
     return (
         placed.withColumn("range", F.expr(f"(through - size) * {ranges} div total"))
         .select("layout", "range", F.inline("days"))

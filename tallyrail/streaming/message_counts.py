@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.functions.times import MESSAGE_TIME, parse_utc
 from tallyrail.operators.flat_payments import check_required_keys, with_string_field
-from tallyrail.operators.parsing import with_members
+from tallyrail.operators.parsing import check_json
 from tallyrail.operators.windows import aggregate_windows, count_lateness, timed_panes
 from tallyrail.sources.state import StateTable
 from tallyrail.streaming.ledger import start_message_summary
@@ -25,8 +25,8 @@ def count_per_window(
     )
 
     def read(rows: DataFrame) -> DataFrame:
-        parsed = with_members(rows, "payload", keys=[])
-        return parsed.withColumn("is_parsed", F.isnotnull("members")).drop("payload", "members")
+        checked = check_json(rows).withColumn("is_parsed", F.isnull("rejection"))
+        return checked.drop("payload", "rejection")
 
     def summarize(rows: DataFrame) -> DataFrame:
         counts = F.count("*").alias("messages"), F.count_if("is_parsed").alias("parsed_messages")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.operators.components import connected_components
 from tallyrail.operators.joins import join_skewed
+from tallyrail.operators.lookups import count_matches
 from tallyrail.operators.partitioning import expand_range
 from tallyrail.operators.percentiles import exact_percentiles
 from tallyrail.operators.ranking import first_in_group, with_position, with_rolling
@@ -145,6 +146,27 @@ def test_components_of_chains_stars_and_loops(spark, remainder_edges):
     assert sorted(Counter(component for _, component in labels).values()) == [1, 9, 100, 151]
 
 
+def test_matches_of_a_busy_customer_are_counted_without_pairs(spark):
+    size = 200_000
+    index = spark.range(size).selectExpr(
+        "'by_date' AS layout",
+        "'busy' AS customer_id",
+        "lpad(id, 6, '0') AS time_text",
+        "'ACH' AS payment_type",
+        "2L AS cell_count",
+    )
+    requests = spark.range(size).selectExpr(
+        "id AS request_id",
+        "'by_date' AS query_type",
+        "'busy' AS customer_id",
+        "if(id % 2 = 0, array('ACH', 'RTP'), NULL) AS transaction_types",
+        "'000000' AS start_date",
+        "lpad(id, 6, '0') AS end_date",
+    )
+    is_right = "matched_rows = request_id + 1 AND matched_cells = 2 * matched_rows"
+    assert count_matches(requests, index).where(is_right).count() == size
+
+
 def test_one_long_range_is_expanded_by_many_tasks(spark):
     numbers = expand_range(spark.range(1), F.lit(5), F.lit(400_005), "number")
     extent = numbers.selectExpr("count(*)", "count(DISTINCT number)", "min(number)", "max(number)")

@@ -28,6 +28,7 @@ ODD_VALUES = (
     *("[]", '{ "z": [1.0, "é😀, 2"], "a": {"amount": null} }', '"{}"', '" { } "', '"{}{}"'),
     '"{\\"processing\\": 1, \\"kept\\": [1.10, \\"é\\"], \\"none\\": null, \\"a\\\\\\"b\\": 2e0}"',
     *('"2024-03-01T00:00:00Z"', '"2024-03-01 24:00:00"', '"2024-03-01 23:59:60"'),
+    *('"1200-02-29 00:00:00"', '"9999-12-31 23:59:59"', '"0000-01-01 00:00:00"'),
     *("NaN", "Infinity", "01", "+1", ".5", "[1,]", "'text'", '"raw\nbreak"', '"\\x"', "1 /* c */"),
 )
 WRAPPINGS = (" \t{}\r\n", "{}x", "{},", "{}]", "[{}]", "{},1", "{},{{}}", "\ufeff{}", "{} ")
@@ -233,6 +234,13 @@ def test_rails_reach_the_warehouse_the_store_or_the_error_table(spark, data_dir,
     }
 
 
+def test_a_very_long_value_is_read_whole(spark, tmp_path):
+    memo = {"lines": ['1 "quoted"\n' * 100_000, *(n / 4 for n in range(20_000))]}
+    rows = [message(1, json.dumps(rail_fields("ACH", memo=memo)))]
+    (row,) = messages.normalize_ach(spark, write_tables(tmp_path, rail_messages=rows)).collect()
+    assert row.memo == json.dumps(memo, separators=(",", ":"))
+
+
 def test_published_messages_read_back_as_the_payments(spark, odd_dir, tmp_path):
     published = messages.publish_payment_messages(spark, odd_dir, tmp_path)
     lines = [line for (line,) in rows_of(spark.read.text(f"{tmp_path}/messages"))]

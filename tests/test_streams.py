@@ -19,6 +19,7 @@ from tallyrail.sources.tables import (
     warehouse_table,
 )
 from tallyrail.streaming import ingest, message_counts, payment_state
+from tallyrail.streaming.counters import Counters
 from tallyrail.streaming.file_load import export_payments, load_payment_files
 from tallyrail.streaming.ingest import IngestPaths
 from tallyrail.streaming.ledger import MessageLedger
@@ -120,9 +121,9 @@ def test_a_running_ingest_shows_its_counters_and_early_panes(spark, tmp_path):
     finally:
         job.query.stop()
 
-    counters = ingest.read_counters(spark, paths.state)
-    columns = ("increment", "received", "redelivered", "processed", "rejected")
-    assert rows_of(counters, *columns) == [(0, 3, 1, 1, 1), (1, 3, 1, 2, 0)]
+    counters = Counters(spark, paths.state).read()
+    columns = ("increment", "received", "redelivered", "processed", "rejected", "total_processed")
+    assert rows_of(counters, *columns) == [(0, 3, 1, 1, 1, 1), (1, 3, 1, 2, 0, 3)]
     assert all(rate > 0 for (rate,) in rows_of(counters, "processed_per_second"))
     windows = ingest.window_counts(spark, paths.state)
     assert rows_of(windows.read()) == [(at(0), at(30), 2), (at(30), at(60), 1)]
