@@ -7,6 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyrail.functions.text import text_array
+
 
 @dataclass(frozen=True)
 class Draws:
@@ -39,7 +41,7 @@ class Draws:
 
     def choice(self, name: str, options: Sequence[str]) -> Column:
         """One of the options, all equally likely."""
-        return F.lit(list(options))[self.integer(name, 0, len(options) - 1).cast("int")]
+        return text_array(options)[self.integer(name, 0, len(options) - 1).cast("int")]
 
     def weighted(self, name: str, shares: Mapping[str, float]) -> Column:
         """One of the keys, each as likely as its share."""
@@ -64,4 +66,4 @@ class Draws:
             F.concat(F.lit("8"), F.substring(filler, 4, 3)),
             F.concat(F.substring(unique, 13, 4), F.substring(filler, 7, 8)),
         )
-        return F.translate(F.concat_ws("-", *groups), "ABCDEF", "abcdef")
+        return F.lower(F.concat_ws("-", *groups))

@@ -2,6 +2,7 @@
 
 import re
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,12 @@ _SPACE = r"\p{IsWhite_Space}"
 _LITERAL = r"[^\\.^$|?*+()\[\]{}]"
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array. ``F.lit`` would call the JVM once for each of its elements."""
+    quoted = ("'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'" for text in texts)
+    return F.expr(f"CAST(array({', '.join(quoted)}) AS array<string>)")
+
+
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends, in time linear in the text's length."""
     return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")

@@ -54,18 +54,19 @@ def load_records(
     """
     started = time.monotonic()
     store.declare(layouts)
-    checked = check_records(spread(records))
+    checked = check_records(records)
     extract = fingerprint(checked, F.count_if(F.isnull("rejection")))
-    load = "-".join([extract.name, *(layout.name for layout in layouts)])
     write_micros = _next_write_time(store, layouts, now or datetime.now(UTC))
-    cells = encode_records(accepted(checked), write_micros).cells(layouts)
+    encoded = encode_records(spread(accepted(checked)), write_micros)
     refused = dead_letters(
         checked,
         raw_data=F.to_json(F.struct(*records.columns), KEEP_NULLS),
         time=F.timestamp_micros(F.lit(write_micros)),
     )
     is_new, _ = run_together(
-        store.spark, lambda: store.append(cells, load), lambda: rejects.append(refused, load)
+        store.spark,
+        lambda: encoded.write(store, layouts, extract.name),
+        lambda: rejects.append(refused, extract.name),
     )
     return _report(extract.rows if is_new else 0, started)
 
@@ -75,7 +76,7 @@ def load_synthetic(records: DataFrame, store: Store, load: str) -> LoadReport:
     started = time.monotonic()
     store.declare(BULK_LAYOUTS)
     encoded = encode_records(records, epoch_micros(datetime.now(UTC)))
-    is_new = store.append(encoded.cells(BULK_LAYOUTS), load)
+    is_new = encoded.write(store, BULK_LAYOUTS, load)
     return _report(records.count() if is_new else 0, started)
 
 
@@ -84,10 +85,10 @@ def store_canonical(payments: DataFrame, warehouse: Table, store: Store) -> Load
     started = time.monotonic()
     store.declare(CANONICAL_LAYOUTS)
     extract = fingerprint(payments)
-    cells = encode_canonical(with_details(spread(payments))).cells(CANONICAL_LAYOUTS)
+    encoded = encode_canonical(with_details(spread(payments)))
     written = run_together(
         store.spark,
-        lambda: store.append(cells, extract.name),
+        lambda: encoded.write(store, CANONICAL_LAYOUTS, extract.name),
         lambda: warehouse.append(payments, extract.name),
     )
     return _report(extract.rows if any(written) else 0, started)

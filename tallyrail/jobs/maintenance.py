@@ -59,7 +59,7 @@ def sweep(
 ) -> None:
     """Copy the cells that haven't expired, and write a CSV of the others' numbers.
 
-    Cells keep their order, so nothing but the counts is shuffled.
+    Cells stay in their task, so nothing but the counts is shuffled.
     """
     name, expired = f"sweep-{epoch_micros(now)}", is_expired(now, layouts)
     losses = (
@@ -86,7 +86,7 @@ def compact(cells: DataFrame, target: Store, versions: int) -> DataFrame:
     in_ranges = thin_deep_columns(cells, versions).repartitionByRange(*COLUMN)
     kept = newest_versions(versions, rank="version_rank")(in_ranges)
     kept = kept.withColumn("version_rank", F.col("version_rank").cast("int"))
-    target.fill(kept.sortWithinPartitions(*COLUMN), f"newest-{versions}", ["version_rank"])
+    target.fill(kept, f"newest-{versions}", ["version_rank"])
     return target.read(version_rank="integer").select(*kept.columns)
 
 

@@ -11,9 +11,9 @@ from tallyrail.operators.flat_payments import read_payments
 from tallyrail.operators.joins import join_skewed
 from tallyrail.operators.parsing import accepted, dead_letters, distinct_messages
 from tallyrail.schemas import PAYMENT_COLUMNS
-from tallyrail.session import cached, run_together
+from tallyrail.session import run_together
 from tallyrail.sources.tables import CurrentPayments, Table, fingerprint
-from tallyrail.sources.workspace import materialize
+from tallyrail.sources.workspace import materialize, reusable
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def merge_messages(messages: DataFrame, table: CurrentPayments, rejects: Table)
     Returns each changed transaction with its ``change_type``, ``inserted`` or ``updated``.
     """
     stored = table.read().selectExpr("transaction_id", "payment_ts AS stored_ts")
-    with cached(read_payments(distinct_messages(messages)).drop("members")) as checked:
+    with reusable(read_payments(distinct_messages(messages)).drop("members")) as checked:
         refused = dead_letters(checked)
         load = fingerprint(refused).name
         incoming = _greatest_per_transaction(accepted(checked), "payment_ts", "message_id")

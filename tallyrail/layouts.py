@@ -44,6 +44,8 @@ class Layout:
     families: Mapping[str, int | None] = field(default_factory=BULK_FAMILIES.copy, compare=False)
 
     def __post_init__(self) -> None:
+        if not (self.name.isascii() and self.name.isidentifier()):
+            raise ValueError(f"layout name {self.name!r} is not a plain identifier")
         unknown = set(self.template.split(KEY_SEPARATOR)) - set(KEY_COMPONENTS)
         if unknown:
             raise ValueError(

@@ -5,19 +5,25 @@ it has been sorted, which is far cheaper than sorting single cells.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.functions.json_values import KEEP_NULLS, as_text
+from tallyrail.functions.logic import let
 from tallyrail.functions.numbers import integer_digits, shortest_decimal
+from tallyrail.functions.text import text_array
 from tallyrail.functions.times import key_time_text, message_time_text, offset_time_text
 from tallyrail.layouts import KEY_COMPONENTS, Layout, StoreColumn
 from tallyrail.operators.enrichment import Sections
 from tallyrail.operators.parsing import reject_fields, with_members
 from tallyrail.schemas import CELL_COLUMNS, PAYMENT_COLUMNS, PAYMENT_RECORDS
+from tallyrail.session import run_together
+from tallyrail.sources.store import Store
+from tallyrail.sources.workspace import reusable
 
 # Where a nested payment record holds each key column.
 RECORD_KEY_FIELDS = {
@@ -55,15 +61,25 @@ class EncodedPayments:
         )
         return self.rows.select(F.inline(F.array(*keys)), "*")
 
-    def cells(self, layouts: Sequence[Layout]) -> DataFrame:
-        """The cells in all layouts, sorted by key within each task."""
-        families, qualifiers = (F.lit(list(names)) for names in zip(*self.columns, strict=True))
+    def write(self, store: Store, layouts: Sequence[Layout], load: str) -> bool:
+        """Add the cells to those of the layouts that lack the load. Says whether any did."""
+        with reusable(self.rows) if len(layouts) > 1 else nullcontext(self.rows) as rows:
+            shared = replace(self, rows=rows)
+            writes = (partial(shared._write_layout, store, layout, load) for layout in layouts)
+            return any(run_together(store.spark, *writes))
+
+    def _write_layout(self, store: Store, layout: Layout, load: str) -> bool:
+        return store.append_sorted(self.cells(layout), layout, load)
+
+    def cells(self, layout: Layout) -> DataFrame:
+        """The cells in one layout, sorted by key within each task."""
+        families, qualifiers = map(text_array, zip(*self.columns, strict=True))
         place = F.col("place")
         detail = F.get("detail_names", place - len(self.columns))
         # Every payment has cells. For a plain explode, Spark would encode it twice to check that.
         return (
-            self.keyed(layouts)
-            .sortWithinPartitions("layout", "row_key")
+            self.rows.withColumns({"layout": F.lit(layout.name), "row_key": layout.row_key()})
+            .sortWithinPartitions("row_key")
             .select("*", F.explode_outer("cell_values").alias("place", "cell_value"))
             .withColumn("column_family", F.coalesce(F.get(families, place), F.lit(_DETAIL_FAMILY)))
             .withColumn("qualifier", F.coalesce(F.get(qualifiers, place), detail))
@@ -181,11 +197,11 @@ def _encode(
         for family, columns in families.items()
         for qualifier, text in columns.items()
     }
-    values, names = F.array(*texts.values()), F.lit(None).cast("array<string>")
+    values, names, zero = F.array(*texts.values()), text_array([]), F.lit(0)
     if details is not None:
         filled = F.transform(F.map_values(details), lambda text: F.nvl(text, F.lit(_NULL_TEXT)))
         values, names = F.concat(values, filled), F.map_keys(details)
-    placed = F.map_from_entries(F.transform(values, lambda text, place: F.struct(place, text)))
+    placed = let(values, lambda each: F.map_from_arrays(F.sequence(zero, F.size(each) - 1), each))
     present = F.map_filter(placed, lambda _, text: text.isNotNull())
     lines = rows.withColumns({"cell_values": present, "detail_names": names, **others}).selectExpr(
         *KEY_COMPONENTS.values(), "ts_micros", "write_id", "cell_values", "detail_names"

@@ -12,7 +12,7 @@ from tallyrail.jobs import bulk_load, maintenance
 from tallyrail.layouts import BY_ID, Layout
 from tallyrail.operators.cell_encoding import encode_canonical, with_details
 from tallyrail.operators.partitioning import spread
-from tallyrail.operators.store_rows import ROW, current_cells, current_rows, in_layout, is_column
+from tallyrail.operators.store_rows import current_cells, current_rows, in_layout, is_column
 from tallyrail.operators.synthesis import synthesize_records
 from tallyrail.plans import REPORTING_TIME
 from tallyrail.reports.store_payments import flat_payments
@@ -145,7 +145,7 @@ def repair_missing_copies(
     """Write and return the cells that the bulk layouts lack of the payments in the by-id layout."""
     patch = Store(spark, f"{folder or new_run_folder(spark, 'repair')}/store")
     missing = maintenance.missing_copies(read_table(spark, data_dir, "payment_cells"))
-    patch.fill(missing.sortWithinPartitions(*ROW), "repair", ["source_row_key"])
+    patch.fill(missing, "repair", ["source_row_key"])
     return patch.read(source_row_key="string").drop("write_id")
 
 

@@ -99,14 +99,14 @@ def publish(parent: Location, name: str, write: Callable[[Location], None]) -> b
     return True
 
 
-def publish_split(rows: DataFrame, parent: Location, column: str, name: str) -> None:
-    """Write rows to ``<column>=<value>/<name>`` for each value, leaving existing folders alone."""
+def publish_split(rows: DataFrame, parent: Location, column: str, name: str) -> bool:
+    """Like :func:`publish`, with a folder ``<column>=<value>/<name>`` for each value."""
     with parent.staging() as draft:
         write_parquet(rows, draft, column)
-        for partition in draft.names():
-            target = parent / partition / name
-            if not target.exists():
-                (draft / partition).move_to(target)
+        missing = [each for each in draft.names() if not (parent / each / name).exists()]
+        for partition in missing:
+            (draft / partition).move_to(parent / partition / name)
+    return bool(missing)
 
 
 def write_parquet(rows: DataFrame, target: Location, *partition_by: str) -> None:

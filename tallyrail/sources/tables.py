@@ -5,6 +5,7 @@ appears whole or not at all, and appending under a name that is already there do
 """
 
 import json
+from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from tallyrail.functions.logic import any_of
+from tallyrail.functions.text import text_array
 from tallyrail.functions.times import utc_date
 from tallyrail.operators.partitioning import gather
 from tallyrail.schemas import ERRORS, PAYMENTS
@@ -167,35 +168,39 @@ class CurrentPayments(Table):
         """Write the table's first content, unless it has some. Says whether it was written."""
         return self.append(rows, self._load_name(0))
 
-    def replace_days(self, rows: DataFrame, days: list[date]) -> None:
+    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows`` the whole content of those days, in one step."""
+        load = self._load_name(len(self.loads()))
+        owners = {**self._replaced_days(), **{day.isoformat(): load for day in days}}
 
         def write(draft: Location) -> None:
             self._write(rows, draft)
-            (draft / _DAYS_FILE).create_text(json.dumps([day.isoformat() for day in days]))
+            (draft / _DAYS_FILE).create_text(json.dumps(owners))
 
-        publish(self.folder, _LOAD_PREFIX + self._load_name(len(self.loads())), write)
-
-    @staticmethod
-    def _load_name(number: int) -> str:
-        return f"version{number:08d}"
+        publish(self.folder, _LOAD_PREFIX + load, write)
 
     def read(self) -> DataFrame:
         """Each day's rows from the latest load that wrote the day."""
-        load, day = F.col("load"), F.col(self.day_column)
-        current, replaced = [], set()
-        for name in reversed(self.loads()[1:]):
-            listed = json.loads((self.folder / (_LOAD_PREFIX + name) / _DAYS_FILE).read_text())
-            current.append((load == name) & _is_one_of(day, set(listed) - replaced))
-            replaced.update(listed)
-        current.append((load == self._load_name(0)) & ~_is_one_of(day, replaced))
-        return self._scan().where(any_of(current)).selectExpr(*self.schema.names)
-
-    def read_days(self, days: list[date]) -> DataFrame:
+        replaced = self._replaced_days()
+        owners = F.map_from_arrays(text_array(replaced), text_array(replaced.values()))
+        owner = F.coalesce(owners[self._day_text()], F.lit(self._load_name(0)))
+        return self._scan().where(F.col("load") == owner).selectExpr(*self.schema.names)
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of some days, without reading the others."""
-        names = {day.isoformat() for day in days}
-        return self.read().where(_is_one_of(F.col(self.day_column), names))
+        wanted = text_array(day.isoformat() for day in days)
+        return self.read().where(F.array_contains(wanted, self._day_text()))
 
+    def _replaced_days(self) -> dict[str, str]:
+        """The load that holds each day which the first load no longer does."""
+        later = self.loads()[1:]
+        if not later:
+            return {}
+        return json.loads((self.folder / (_LOAD_PREFIX + later[-1]) / _DAYS_FILE).read_text())
 
-def _is_one_of(day: Column, days: set[str]) -> Column:
-    return F.array_contains(F.split(F.lit(",".join(sorted(days))), ","), day.cast("string"))
+    def _day_text(self) -> Column:
+        return F.col(self.day_column).cast("string")
+
+    @staticmethod
+    def _load_name(number: int) -> str:
+        return f"version{number:08d}"

@@ -2,23 +2,28 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrail.operators.partitioning import estimated_bytes
+from tallyrail.session import cached, is_local
 from tallyrail.sources.files import Location, write_parquet
 
+CACHED_BYTES_PER_CORE = 256 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a local session without that setting falls back on a temporary folder.
     """
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
         return Location(spark, path)
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return Location(spark, _local_folder())
 
@@ -39,7 +44,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts the lineage in a way that survives lost executors, fixes anything that was sampled,
     and tells the planner the rows' true size. The files last until the application ends.
     """
+    return _written(rows, shared_folder(rows.sparkSession).scratch())
+
+
+@contextmanager
+def reusable(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for several outputs: cached if they are few, else written out."""
     spark = rows.sparkSession
-    target = shared_folder(spark).scratch() / "rows"
-    write_parquet(rows, target)
-    return spark.read.schema(rows.schema).parquet(target.path)
+    if estimated_bytes(rows) <= spark.sparkContext.defaultParallelism * CACHED_BYTES_PER_CORE:
+        with cached(rows):
+            yield rows
+    else:
+        with shared_folder(spark).staging() as folder:
+            yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    write_parquet(rows, folder / "rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").path)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyrail.session import is_local
 from tallyrail.sources.state import StateTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -90,11 +91,11 @@ def closing_after(stream: DataFrame, time: str, lateness: int | None) -> DataFra
 
 @contextmanager
 def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Unless the user has chosen a number, give a new stream one state partition per core.
+    """Unless the user has chosen a number, give a local stream one state partition per core.
 
-    The number is fixed at the first start, and each partition writes files in every increment.
+    Each partition writes files in every increment, and Spark's default is meant for a cluster.
     """
-    is_unset = spark.conf.get(_PARTITIONS, None) is None
+    is_unset = is_local(spark) and spark.conf.get(_PARTITIONS, None) is None
     if is_unset:
         spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:

@@ -71,6 +71,21 @@ def test_a_load_sets_incomplete_records_aside_and_reports_the_others(spark, tmp_
     assert "party_id" in refused.error_message and '"record_id":2' in refused.raw_data
 
 
+def test_an_extract_reaches_further_layouts_without_doubling_the_first(spark, tmp_path):
+    records = frame(spark, "payment_records", [record(1), record(2, party_id=None)])
+    store, rejects = Store(spark, tmp_path / "store"), error_table(spark, tmp_path / "errors")
+    for layouts in ([BY_ID], BULK_LAYOUTS):
+        bulk_load.load_records(records, store, rejects, layouts)
+    assert [cells for _, cells in rows_of(store.read().groupBy("layout").count())] == [10] * 5
+    assert rejects.read().count() == 1
+
+
+@pytest.mark.parametrize("query", [store_jobs.bulk_load_layouts, warehouse.warehouse_merge_updates])
+def test_input_that_is_too_large_to_cache(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr("tallyrail.sources.workspace.CACHED_BYTES_PER_CORE", 0)
+    assert_matches_sql(query(spark, odd_dir), expected_sql(query), odd_dir)
+
+
 def test_an_upsert_wins_over_cells_from_the_future(spark, tmp_path):
     store, rejects = Store(spark, tmp_path / "store"), error_table(spark, tmp_path / "errors")
     stored = frame(spark, "payment_cells", [cell("P1", "payment_header:status", "OLD", 2**60)])

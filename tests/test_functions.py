@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyrail.functions import times
 from tallyrail.functions.json_values import array_length
 from tallyrail.functions.numbers import decimal_value, integer_digits, shortest_decimal
-from tallyrail.functions.text import ascii_upper, matches_whole, strip, unicode_lower
+from tallyrail.functions.text import ascii_upper, matches_whole, strip, text_array, unicode_lower
 
 
 @pytest.fixture
@@ -65,6 +65,11 @@ def test_case_and_white_space_follow_unicode(evaluate):
     assert evaluate(ascii_upper, ["wıre ß"]) == ["WıRE ß"]
 
 
+def test_a_constant_array_keeps_its_texts(evaluate):
+    for texts in ([], ["it's", "back\\slash\\", '"é"\n', ""]):
+        assert evaluate(lambda _, texts=texts: text_array(texts), [None]) == [texts]
+
+
 def test_array_length_needs_exactly_one_array(evaluate):
     texts = ["[]", " [1, [2, 3]] ", '[1], "items": [2, 3]', "[1]]", "[1,]", "{}", "null", None]
     assert evaluate(array_length, texts) == [0, 2, None, None, None, None, None, None]

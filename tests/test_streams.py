@@ -97,7 +97,7 @@ def test_dual_write_completes_the_output_that_failed(spark, odd_dir, tmp_path, m
         raise OSError("the store is down")
 
     with monkeypatch.context() as patch:
-        patch.setattr(Store, "append", fail)
+        patch.setattr(Store, "append_sorted", fail)
         with pytest.raises(StreamingQueryException, match="the store is down"):
             streams.stream_dual_write(spark, odd_dir, tmp_path)
     warehouse = warehouse_table(spark, tmp_path / "warehouse")

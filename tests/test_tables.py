@@ -4,10 +4,13 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyrail.jobs.bulk_load import load_synthetic
 from tallyrail.layouts import BY_ID, Layout
+from tallyrail.operators.synthesis import synthesize_records
 from tallyrail.reports.monitoring import snapshot
 from tallyrail.schemas import schema_from_text
 from tallyrail.sources.files import Location
@@ -66,6 +69,7 @@ def test_replacing_days_hides_their_old_rows(spark, tmp_path):
     table.initialize(frame(spark, "payments", [payment("old"), payment(payment_ts=at(-86_400))]))
     table.replace_days(frame(spark, "payments", [payment("new")]), [day])
     assert rows_of(table.read(), "transaction_id") == [("T1",), ("new",)]
+    assert "Filter " not in physical_plan(table.read_days([day]))
     table.replace_days(frame(spark, "payments", []), [day])
     assert rows_of(table.read(), "transaction_id") == [("T1",)]
 
@@ -111,6 +115,23 @@ def test_a_stopped_store_load_is_completed_without_doubles(spark, tmp_path, monk
         store.fill(cells, "second")
 
 
+def test_every_store_file_is_in_key_order(spark, tmp_path):
+    scattered = spark.range(0, 5000, 1, 1).selectExpr(
+        "if(id % 2 = 0, 'even', 'odd') AS layout",
+        "md5(string(id)) AS row_key",
+        "'f' AS column_family",
+        "'q' AS qualifier",
+        "'' AS cell_value",
+        "id AS ts_micros",
+    )
+    store = Store(spark, tmp_path)
+    store.append(scattered, "scattered")
+    load_synthetic(synthesize_records(spark, 500), store, "encoded")
+    for file in tmp_path.rglob("*.parquet"):
+        keys = pq.ParquetFile(file).read(["row_key"])["row_key"].to_pylist()
+        assert keys == sorted(keys)
+
+
 def test_declaring_adds_families_and_keeps_existing_ages(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.declare([Layout("by_id", "transaction_id", {"metadata": 7})])
