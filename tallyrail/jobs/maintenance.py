@@ -23,6 +23,7 @@ from tallyrail.operators.store_rows import (
     in_key_order,
     in_layout,
     is_column,
+    version,
 )
 from tallyrail.schemas import CELL_COLUMNS
 from tallyrail.session import run_together
@@ -97,14 +98,11 @@ def thin_deep_columns(cells: DataFrame, versions: int) -> DataFrame:
     What remains of any column fits into one task, so a single shuffle can both rank and sort.
     """
     enough = max(versions, _LEAST_SAMPLED_VERSIONS)
-    sample = cells.select(*COLUMN, "ts_micros").sample(_VERSION_SAMPLE, seed=0)
-    floors = (
-        first_in_group(sample, COLUMN, [F.desc("ts_micros")], enough)
-        .where(F.col("position") == enough)
-        .selectExpr(*COLUMN, "ts_micros AS _floor")
-    )
-    marked = join_skewed(cells, materialize(floors), COLUMN, "left")
-    return marked.where("_floor IS NULL OR ts_micros >= _floor").drop("_floor")
+    sample = cells.select(*COLUMN, version(cells).alias("_floor")).sample(_VERSION_SAMPLE, seed=0)
+    newest = first_in_group(sample, COLUMN, [F.desc("_floor")], enough)
+    floors = materialize(newest.where(F.col("position") == enough).drop("position"))
+    marked = join_skewed(cells, floors, COLUMN, "left")
+    return marked.where(F.isnull("_floor") | (version(cells) >= F.col("_floor"))).drop("_floor")
 
 
 def rekey(cells: DataFrame, layout: Layout) -> DataFrame:
@@ -118,14 +116,14 @@ def rebuild_layout(cells: DataFrame, layout: Layout, target: Store, set_aside: S
 
     Rows that lack a component of the key go to ``set_aside`` whole and unchanged.
     """
-    rekeyed = rekey(cells, layout)
+    rekeyed, load = rekey(cells, layout), f"rebuild-{layout.name}"
     complete = rekeyed.where("new_row_key IS NOT NULL")
     moved = _moved(complete.withColumn("new_layout", F.lit(layout.name)))
     target.declare([layout])
     run_together(
         target.spark,
-        lambda: target.fill(in_key_order(moved), "rebuild"),
-        lambda: set_aside.fill(rekeyed.where("new_row_key IS NULL"), "rebuild"),
+        lambda: target.fill(in_key_order(moved), load),
+        lambda: set_aside.fill(rekeyed.where("new_row_key IS NULL"), load),
     )
     return complete.withColumnRenamed("row_key", "source_row_key")
 

@@ -64,13 +64,10 @@ class EncodedPayments:
     def write(self, store: Store, layouts: Sequence[Layout], load: str) -> bool:
         """Add the cells to those of the layouts that lack the load. Says whether any did."""
         with reusable(self.rows) if len(layouts) > 1 else nullcontext(self.rows) as rows:
-            shared = replace(self, rows=rows)
-            writes = (partial(shared._write_layout, store, layout, load) for layout in layouts)
+            cells = replace(self, rows=rows).cells
+            writes = (partial(store.append_sorted, cells(each), each, load) for each in layouts)
             return any(run_together(store.spark, *writes))
 
-    def _write_layout(self, store: Store, layout: Layout, load: str) -> bool:
-        return store.append_sorted(self.cells(layout), layout, load)
-
     def cells(self, layout: Layout) -> DataFrame:
         """The cells in one layout, sorted by key within each task."""
         families, qualifiers = map(text_array, zip(*self.columns, strict=True))

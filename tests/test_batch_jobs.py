@@ -120,13 +120,14 @@ def test_compacting_a_very_deep_column(spark, setting, tmp_path, versions):
         "'header' AS column_family",
         "'status' AS qualifier",
         "'' AS cell_value",
-        "id AS ts_micros",
+        "id div 200000 AS ts_micros",
+        "id AS write_id",
     )
     cells = materialize(numbered)
     assert maintenance.thin_deep_columns(cells, versions).count() < 50_000
 
     kept = maintenance.compact(cells, Store(spark, tmp_path), versions)
-    deep = rows_of(kept.where("row_key = '2deep'"), "version_rank", "ts_micros")
+    deep = rows_of(kept.where("row_key = '2deep'"), "version_rank", "write_id")
     assert deep == [(rank, 300_000 - rank) for rank in range(1, versions + 1)]
     assert len(keys_in_file_order(spark, kept)) == 3_000 + versions
 
