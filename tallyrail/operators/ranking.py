@@ -57,7 +57,9 @@ def with_running_totals(
         **{name: F.coalesce(cut[name], F.sum(overall[name]).over(whole_part)) for name in overall},
     }
     joined = sliced.join(F.broadcast(cut_parts), same_part, "left")
-    return joined.withColumns(totals).drop("_slice", "_cut")
+    # Hashing would give some tasks several slices and others none.
+    by_slice = joined.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+    return by_slice.withColumns(totals).drop("_slice", "_cut")
 
 
 def with_position(
