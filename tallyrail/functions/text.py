@@ -39,6 +39,11 @@ def ascii_upper(text: Column) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Lower case of the letters A to Z only."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether a regular expression covers the whole text, the dot matching line breaks too.
 

@@ -1,5 +1,7 @@
 """The Spark session and helpers for running several actions on it."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_overrides_lock = threading.Lock()
+_open_overrides: Counter[tuple[SparkSession, str]] = Counter()
+_overridden_values: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def build_session(
     app_name: str = "tallyrail",
@@ -39,6 +45,32 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block.
+
+    Blocks of several threads may overlap; the last one to end puts the caller's value back.
+    """
+    setting = (spark, key)
+    with _overrides_lock:
+        if not _open_overrides[setting]:
+            _overridden_values[setting] = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+        _open_overrides[setting] += 1
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            _open_overrides[setting] -= 1
+            if not _open_overrides[setting]:
+                del _open_overrides[setting]
+                before = _overridden_values.pop(setting)
+                if before is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -8,6 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrail.session import overridden
+
 
 class Location:
     """A file or folder, reached through Hadoop's file system API."""
@@ -27,6 +29,11 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -57,12 +64,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file, which appears whole or not at all."""
         folder, _, name = self.path.rpartition("/")
         draft = Location(self.spark, folder) / f"_{name}.{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -112,8 +122,8 @@ def publish_split(rows: DataFrame, parent: Location, column: str, name: str) ->
 def write_parquet(rows: DataFrame, target: Location, *partition_by: str) -> None:
     """Write a new Parquet folder."""
     # Parquet keeps no statistics for Spark's default timestamp type, so filters couldn't skip.
-    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    rows.write.partitionBy(*partition_by).parquet(target.path)
+    with overridden(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        rows.write.partitionBy(*partition_by).parquet(target.path)
 
 
 def write_csv(report: DataFrame, target: Location) -> None:

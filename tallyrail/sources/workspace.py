@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.operators.partitioning import estimated_bytes
-from tallyrail.session import cached, is_local
+from tallyrail.session import cached, is_local, overridden
 from tallyrail.sources.files import Location, write_parquet
 
 CACHED_BYTES_PER_CORE = 256 * 2**20
@@ -42,9 +42,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     That cuts the lineage in a way that survives lost executors, fixes anything that was sampled,
-    and tells the planner the rows' true size. The files last until the application ends.
+    and tells the planner the rows' true size. The files last until the application ends; the
+    shuffle files that led to them are released at once.
     """
-    return _written(rows, shared_folder(rows.sparkSession).scratch())
+    spark = rows.sparkSession
+    with overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return _written(rows, shared_folder(spark).scratch())
 
 
 @contextmanager
