@@ -1,9 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node joins the neighbour, itself included, that has the least hash, and the edges
-are rewritten between those leaders. The graph loses at least a quarter of its nodes in expectation
-whatever its shape, so even a long chain takes only logarithmically many steps. A step needs one
-aggregate and two joins; no node's neighbours are ever gathered in one place.
+In each step every node joins the neighbour, itself included, that comes first in some order, and
+the edges are rewritten between those leaders. Under a new random order the graph loses at least a
+quarter of its nodes in expectation whatever its shape, so even a long chain takes only
+logarithmically many steps. Each order serves two steps, which finishes a star of any size. A step
+needs one aggregate and two joins; no node's neighbours are ever gathered in one place.
 """
 
 from pyspark.sql import DataFrame, Observation
@@ -12,26 +13,19 @@ from pyspark.sql import functions as F
 from tallyrail.operators.joins import join_skewed
 from tallyrail.sources.workspace import materialize
 
-REMAINDER_EDGES = 200_000
 
-
-def connected_components(
-    edges: DataFrame, source: str, target: str, remainder_edges: int = REMAINDER_EDGES
-) -> DataFrame:
-    """One row per ``node``, with some member of its component as ``component``.
-
-    Once contraction has left at most ``remainder_edges`` edges, one task resolves those.
-    """
+def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
+    """One row per ``node``, with some member of its component as ``component``."""
     graph = edges.select(F.col(source).alias("a"), F.col(target).alias("b"))
     steps = []
     while True:
-        steps.append(materialize(_choose_leaders(graph, seed=len(steps))))
+        steps.append(materialize(_choose_leaders(graph, order=len(steps) // 2)))
         size = Observation()
         graph = materialize(_contract(graph, steps[-1]).observe(size, F.count("*").alias("edges")))
-        if size.get["edges"] <= remainder_edges:
+        if not size.get["edges"]:
             break
 
-    labels = _resolve_remainder(graph) if size.get["edges"] else steps.pop()
+    labels = steps.pop()
     for leaders in reversed(steps):
         later = labels.toDF("leader", "component")
         labels = join_skewed(leaders, later, ["leader"], "left").selectExpr(
@@ -40,11 +34,14 @@ def connected_components(
     return labels.toDF("node", "component")
 
 
-def _choose_leaders(graph: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(graph: DataFrame, order: int) -> DataFrame:
+    """Order 0 is that of the ids, which suits edges that already point to a group's least id."""
+    a, b = (
+        f"named_struct('rank', {f'xxhash64({order}, {end})' if order else 0}, 'id', {end})"
+        for end in "ab"
+    )
     seen_from_both_ends = graph.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"least(named_struct('hash', xxhash64({seed}, a), 'id', a),"
-        f" named_struct('hash', xxhash64({seed}, b), 'id', b)) AS candidate",
+        "explode(array(a, b)) AS node", f"least({a}, {b}) AS candidate"
     )
     return seen_from_both_ends.groupBy("node").agg(F.min("candidate")["id"].alias("leader"))
 
@@ -57,25 +54,3 @@ def _contract(graph: DataFrame, leaders: DataFrame) -> DataFrame:
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
     )
-
-
-def _resolve_remainder(graph: DataFrame) -> DataFrame:
-    """Each node ``a`` of a small graph with its root ``b``, by union-find."""
-
-    def resolve(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parent[root(a)] = root(b)
-        if parent:
-            nodes = list(parent)
-            yield batch.from_pydict({"a": nodes, "b": list(map(root, nodes))}, schema=batch.schema)
-
-    return graph.coalesce(1).mapInArrow(resolve, graph.schema)

@@ -129,8 +129,7 @@ def test_sessions_reach_across_blocks(spark, slots_per_block):
     assert_same_rows(found.collect(), wanted)
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 60])
-def test_components_of_chains_stars_and_loops(spark, remainder_edges):
+def test_components_of_chains_stars_and_loops(spark):
     shapes = {
         "chain": [(step, step + 1) for step in range(150)],
         "star": [(0, tip) for tip in range(1, 100)] * 2,
@@ -139,7 +138,7 @@ def test_components_of_chains_stars_and_loops(spark, remainder_edges):
     }
     edges = [(f"{name} {a}", f"{name} {b}") for name, pairs in shapes.items() for a, b in pairs]
     graph = spark.createDataFrame(edges, "source string, target string")
-    labels = rows_of(connected_components(graph, "source", "target", remainder_edges))
+    labels = rows_of(connected_components(graph, "source", "target"))
 
     assert [node for node, _ in labels] == sorted({node for edge in edges for node in edge})
     assert all(node.split()[0] == component.split()[0] for node, component in labels)
