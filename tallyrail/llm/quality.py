@@ -20,10 +20,10 @@ from tallyrail.llm.sampling import excerpt, labelled_sample
 from tallyrail.llm.workers import apply_to_texts
 
 SAMPLE_SIZE = 6_000
-PASSAGE_BYTES = 2_048
-DICTIONARY_BYTES = 32 * 1_024
+EXCERPT_CHARS = 2_048
+PASSAGE_BYTES = 512
+DICTIONARY_BYTES = 110_000
 _LEVEL = 3
-_FOLDS = 3
 _LEAST_TRAINING_TEXTS = 8
 _LEAST_TRAINED_BYTES = 1_024
 
@@ -45,23 +45,22 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, column: str = "quality", sample_size: int = SAMPLE_SIZE
 ) -> QualityModel:
-    """Learn from one passage each of at most ``sample_size`` documents labelled 1 (good) or 0.
+    """Learn from one excerpt each of at most ``sample_size`` documents labelled 1 (good) or 0.
 
-    Null ids, texts and labels are ignored, and equal passages count once. Without examples every
-    score is 0.5; with examples of one kind every text gets the same score, on that side of it.
+    Half of each kind builds its dictionary and the other half calibrates. Null ids, texts and
+    labels are ignored, and equal excerpts count once. Without examples every score is 0.5; with
+    examples of one kind every text gets the same score.
     """
     sample = labelled_sample(docs, labels, column, sample_size)
-    passage = excerpt(F.col("text"), PASSAGE_BYTES).cast("binary").alias("passage")
-    rows = sorted(set(sample.select(F.xxhash64(passage), passage, "label", "weight").collect()))
-    passages = np.array([row.passage for row in rows], object)
+    text = excerpt(F.col("text"), EXCERPT_CHARS).cast("binary")
+    rows = sorted(set(sample.select("label", F.xxhash64(text), text, "weight").collect()))
+    excerpts = np.array([row[2] for row in rows], object)
     is_good = np.array([row.label for row in rows], bool)
+    weights = np.array([row.weight for row in rows])
 
-    savings, folds = np.zeros(len(rows)), np.arange(len(rows)) % _FOLDS
-    for fold in range(_FOLDS):
-        seen = folds != fold
-        savings[~seen] = _savings(passages[~seen], *_dictionaries(passages[seen], is_good[seen]))
-    line = _calibrate(savings, is_good, np.array([row.weight for row in rows]))
-    return QualityModel(*_dictionaries(passages, is_good), *line)
+    good, bad = _dictionaries(excerpts[::2], is_good[::2])
+    line = _calibrate(_savings(excerpts[1::2], good, bad), is_good[1::2], weights[1::2])
+    return QualityModel(good, bad, *line)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
@@ -74,15 +73,14 @@ def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") ->
     return docs.withColumn(name, score)
 
 
-def _dictionaries(passages: np.ndarray, is_good: np.ndarray) -> list[bytes]:
+def _dictionaries(excerpts: np.ndarray, is_good: np.ndarray) -> list[bytes]:
     """A good and a bad dictionary of one size, so that neither wins by being larger."""
-    kinds = (passages[is_good].tolist(), passages[~is_good].tolist())
-    available = min(sum(map(len, kind)) for kind in kinds)
-    size = min(DICTIONARY_BYTES, available // 4)
+    kinds = (excerpts[is_good].tolist(), excerpts[~is_good].tolist())
+    size = min(DICTIONARY_BYTES, *(sum(map(len, kind)) for kind in kinds))
     if size < _LEAST_TRAINED_BYTES or min(map(len, kinds)) < _LEAST_TRAINING_TEXTS:
         # Too little to choose from: the examples themselves are the dictionaries.
-        return [b"".join(kind)[:available] for kind in kinds]
-    settings = {"k": 64, "d": 6, "level": _LEVEL, "split_point": 1.0}
+        return [b"".join(kind)[:size] for kind in kinds]
+    settings = {"k": min(1_024, size // 32), "d": 8, "level": _LEVEL, "split_point": 1.0}
     return [zstandard.train_dictionary(size, kind, **settings).as_bytes() for kind in kinds]
 
 
