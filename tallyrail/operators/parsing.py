@@ -15,6 +15,9 @@ from tallyrail.functions.times import offset_time_text
 
 JOB_VERSION = "1.0"
 
+# Spark's parser can't say whether a text is broken or only beyond the limits in docs/data.md.
+UNPARSABLE = "payload is not one valid JSON object within the parser's limits of depth and length"
+
 
 def with_members(
     rows: DataFrame, text: str, keys: Iterable[str] | None = None, name: str = "members"
@@ -58,7 +61,7 @@ def field_rejection(error_type: str, *names: Column) -> Column:
 
 def reject_unparsed() -> Column:
     """The rejection of rows without ``members``; null for the others."""
-    return F.when(F.isnull("members"), rejection("parse", "payload is not one valid JSON object"))
+    return F.when(F.isnull("members"), rejection("parse", UNPARSABLE))
 
 
 def check_json(messages: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ SELECT message_id,
         WHEN len(bad_keys) > 0 THEN 'invalid_fields'
     END AS error_type,
     CASE error_type
-        WHEN 'parse' THEN 'payload is not one valid JSON object'
+        WHEN 'parse' THEN
+            'payload is not one valid JSON object within the parser''s limits of depth and length'
         WHEN 'unknown_type' THEN 'payment_type is none of ACH, WIRE, RTP'
         ELSE 'missing or invalid: ' || array_to_string(bad_keys, ', ')
     END AS error_message,

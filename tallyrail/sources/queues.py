@@ -1,7 +1,8 @@
 """Queue messages: getting them from other carriers, and turning payments into them.
 
 Every job takes messages in the shape of :data:`tallyrail.schemas.MESSAGES`. A redelivery repeats
-the whole row, ``message_id`` and ``publish_time`` included.
+the whole row, ``message_id`` and ``publish_time`` included. A carrier that never redelivers leaves
+the id null, and the job's ledger gives each of its rows one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from tallyrail.functions.json_values import KEEP_NULLS
 from tallyrail.functions.times import message_time_text
 from tallyrail.schemas import MESSAGES, PAYMENT_COLUMNS
+from tallyrail.sources.files import Location, publish
 from tallyrail.sources.inputs import file_stream
+from tallyrail.sources.tables import fingerprint
 
 INCREMENT_MESSAGES_PER_CORE = 1_000_000
 _OFFSET_BITS = 48
@@ -50,11 +53,12 @@ def stream_kafka(spark: SparkSession, address: str) -> DataFrame:
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Messages from a folder that receives text files with one payload per line.
 
-    A line is published when its file was written. Equal lines of one file are one message.
+    A line is published when its file was written. Every line is a message of its own, even one
+    that equals another.
     """
-    lines = file_stream(spark, max_files).text(folder)
+    lines = file_stream(spark, max_files).text(folder, recursiveFileLookup=True)
     return lines.select(
-        F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+        F.lit(None).cast("long").alias("message_id"),
         F.col("_metadata.file_modification_time").alias("publish_time"),
         F.lit(None).cast("string").alias("ordering_key"),
         F.lit(None).cast(MESSAGES["message_attributes"].dataType).alias("message_attributes"),
@@ -73,6 +77,11 @@ def with_payload(payments: DataFrame) -> DataFrame:
     )
 
 
-def write_lines(messages: DataFrame, folder: str) -> None:
-    """Add payloads as UTF-8 lines to a folder that :func:`stream_lines` can follow."""
-    messages.select("payload").write.mode("append").text(folder)
+def write_lines(messages: DataFrame, folder: str) -> bool:
+    """Add payloads as UTF-8 lines to a folder that :func:`stream_lines` can follow.
+
+    They form one load, named after their content. Says whether it was new.
+    """
+    lines = messages.select("payload")
+    queue, load = Location(messages.sparkSession, folder), f"load={fingerprint(lines).name}"
+    return publish(queue, load, lambda draft: lines.write.text(draft.path))
