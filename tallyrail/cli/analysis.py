@@ -12,6 +12,7 @@ from tallyrail.plans.catalog import QUERIES
 from tallyrail.reports.monitoring import snapshot
 from tallyrail.schemas import MESSAGES, QUERY_LOG
 from tallyrail.sources.inputs import read_parquet, stream_parquet
+from tallyrail.sources.outputs import output_folder
 from tallyrail.sources.tables import read_warehouse, stream_warehouse
 from tallyrail.streaming import message_counts, payment_state
 from tallyrail.streaming.minute_statistics import keep_minute_statistics
@@ -91,7 +92,8 @@ def latency_report(
     output: Annotated[str, "folder that gets 'latency_report' and 'latency_summary' as CSV"],
 ) -> None:
     """Report success rates and latencies per query type, and over all of them."""
-    report = write_report(read_parquet(spark, log, QUERY_LOG), output)
+    runs = read_parquet(spark, log, QUERY_LOG)
+    report = write_report(runs, output_folder(output, "latency-report", runs))
     deliver(report.orderBy("query_type"))
     deliver(write_summary(report, output))
 

@@ -19,7 +19,7 @@ from tallyrail.functions.times import instant
 from tallyrail.reports.monitoring import with_metadata_fields
 from tallyrail.schemas import PAYMENT_COLUMNS
 from tallyrail.session import cached
-from tallyrail.sources.files import Location
+from tallyrail.sources.files import Location, publish
 from tallyrail.sources.inputs import literal_rows
 from tallyrail.sources.workspace import materialize
 
@@ -114,10 +114,11 @@ def train_and_score(payments: DataFrame, cutoff: datetime, folder: str) -> DataF
         )
     )
     is_past = F.col("payment_ts") < instant(cutoff)
-    train(examples.where(is_past)).save((output / "model").path)
+    publish(output, "model", lambda draft: train(examples.where(is_past)).save(draft.path))
     # A fresh model refers to its training run and that run's session, which tasks can't be sent.
     scored = score(PipelineModel.load((output / "model").path), examples.where(~is_past))
     figures = quality(scored)
-    (output / "quality.json").create_text(json.dumps(figures))
+    if not (output / "quality.json").exists():
+        (output / "quality.json").create_text(json.dumps(figures))
     logger.info("quality of the failure model: %s", figures)
     return scored.select("transaction_id", "failed", "failure_probability")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.reports.latency import latency_by_type, measured_types, summarize_types
-from tallyrail.sources.files import Location, write_csv
+from tallyrail.sources.files import Location, publish, write_csv
 from tallyrail.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -16,7 +16,7 @@ def write_report(log: DataFrame, folder: str) -> DataFrame:
     """Write ``latency_report`` with a line per measured query type, and warn about the others."""
     by_type = materialize(latency_by_type(log))
     report = measured_types(by_type)
-    write_csv(report, Location(log.sparkSession, folder) / "latency_report")
+    _publish_csv(report, folder, "latency_report")
     for line in by_type.where("min_ms IS NULL").toLocalIterator():
         logger.warning(
             "query type %r has no timed success in %d runs", line.query_type, line.total_queries
@@ -29,5 +29,9 @@ def write_summary(by_type: DataFrame, folder: str) -> DataFrame:
     summary = materialize(summarize_types(by_type))
     texts = summary.select(*(F.col(name).cast("string") for name in summary.columns))
     lines = texts.unpivot([], None, "metric", "value")
-    write_csv(lines, Location(by_type.sparkSession, folder) / "latency_summary")
+    _publish_csv(lines, folder, "latency_summary")
     return summary
+
+
+def _publish_csv(lines: DataFrame, folder: str, name: str) -> None:
+    publish(Location(lines.sparkSession, folder), name, lambda draft: write_csv(lines, draft))

@@ -15,8 +15,8 @@ from tallyrail.operators.partitioning import spread
 from tallyrail.operators.registry import check_against_registry
 from tallyrail.sources.inputs import read_table
 from tallyrail.sources.queues import with_payload, write_lines
-from tallyrail.sources.tables import error_table
-from tallyrail.sources.workspace import new_run_folder
+from tallyrail.sources.tables import error_table, fingerprint
+from tallyrail.sources.workspace import materialize, new_run_folder
 
 
 def parse_and_stamp_messages(
@@ -28,8 +28,8 @@ def parse_and_stamp_messages(
     """
     folder = folder or new_run_folder(spark, "stamp")
     deliveries = read_table(spark, data_dir, "rail_messages")
-    unparsable = dead_letters(check_json(deliveries)).distinct()
-    error_table(spark, f"{folder}/errors").append(unparsable, "unparsable")
+    unparsable = materialize(dead_letters(check_json(deliveries)).distinct())
+    error_table(spark, f"{folder}/errors").append(unparsable, fingerprint(unparsable).name)
     stamped = stamp_messages(distinct_messages(deliveries, "message_attributes"))
     return accepted(stamped).drop("publish_time", "payload", "message_attributes")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrail.jobs.latency_report import write_report, write_summary
 from tallyrail.reports import filter_trials, latency
 from tallyrail.sources.inputs import read_table
-from tallyrail.sources.workspace import new_run_folder
+from tallyrail.sources.outputs import output_folder
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,13 +14,14 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Success rate and exact latency percentiles per query type, also written as CSV."""
-    return write_report(_log(spark, data_dir), folder or new_run_folder(spark, "latency"))
+    log = _log(spark, data_dir)
+    return write_report(log, output_folder(folder, "latency-report", log))
 
 
 def latency_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The latency report in one line, with the best and worst query type, also written as CSV."""
-    by_type = latency.latency_by_type(_log(spark, data_dir))
-    return write_summary(by_type, folder or new_run_folder(spark, "latency"))
+    log = _log(spark, data_dir)
+    return write_summary(latency.latency_by_type(log), output_folder(folder, "latency-report", log))
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

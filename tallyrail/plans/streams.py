@@ -6,7 +6,8 @@ Running one again with the same ``folder`` resumes it and reads only the files t
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.operators.enrichment import unpack_delay_sections
-from tallyrail.sources.inputs import stream_in_increments, stream_table
+from tallyrail.sources.inputs import read_table, stream_in_increments, stream_table
+from tallyrail.sources.outputs import output_folder
 from tallyrail.sources.workspace import new_run_folder
 from tallyrail.streaming import ingest, message_counts, payment_state
 from tallyrail.streaming.counters import Counters
@@ -134,7 +135,7 @@ def stream_running_count(
     spark: SparkSession, data_dir: str, folder: str | None = None, increments: int = 3
 ) -> DataFrame:
     """Row counters per payment type and overall, updated after each of several increments."""
-    folder = folder or new_run_folder(spark, "row-counts")
+    folder = output_folder(folder, "row-counts", read_table(spark, data_dir, "payments"))
     payments = stream_in_increments(spark, data_dir, "payments", increments, folder)
     return payment_state.keep_row_counts(payments, folder).finish()
 

@@ -12,8 +12,8 @@ from tallyrail.plans import REPORTING_TIME
 from tallyrail.reports import fraud, monitoring
 from tallyrail.sources.files import Location, publish
 from tallyrail.sources.inputs import read_table
+from tallyrail.sources.outputs import output_folder
 from tallyrail.sources.tables import CurrentPayments, error_table, warehouse_table
-from tallyrail.sources.workspace import new_run_folder
 from tallyrail.streaming.file_load import export_payments, load_payment_files
 
 TRAINING_CUTOFF = datetime(2024, 3, 1, tzinfo=UTC)
@@ -63,13 +63,14 @@ def payment_failure_model(
     cutoff: datetime = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Learn from the payments before the cutoff which ones fail, and score the later ones."""
-    folder = folder or new_run_folder(spark, "failure-model")
-    return failure_model.train_and_score(_payments(spark, data_dir), cutoff, folder)
+    payments = _payments(spark, data_dir)
+    folder = output_folder(folder, "failure-model", payments, cutoff=cutoff)
+    return failure_model.train_and_score(payments, cutoff, folder)
 
 
 def warehouse_file_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Move the payments to a new warehouse through JSON files, and return its control totals."""
-    folder = folder or new_run_folder(spark, "file-load")
+    folder = output_folder(folder, "file-load", _payments(spark, data_dir))
     payments, output = spread(_payments(spark, data_dir)), Location(spark, folder)
     publish(output, "export", lambda draft: export_payments(payments, draft.path))
     job = load_payment_files(
@@ -85,7 +86,7 @@ def warehouse_merge_updates(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Merge the payment messages into a table with one current row per transaction."""
-    folder = folder or new_run_folder(spark, "merge")
+    folder = output_folder(folder, "merge", _payments(spark, data_dir))
     table = CurrentPayments(spark, f"{folder}/current")
     table.initialize(latest_payments(_payments(spark, data_dir)))
     messages = read_table(spark, data_dir, "payment_messages")
@@ -100,7 +101,7 @@ def warehouse_merge_updates(
 
 def replay_error_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Retry the refused payloads against a copy of the warehouse, and return each one's outcome."""
-    folder = folder or new_run_folder(spark, "replay")
+    folder = output_folder(folder, "replay", _payments(spark, data_dir))
     warehouse = warehouse_table(spark, f"{folder}/warehouse")
     warehouse.append(_payments(spark, data_dir), "original")
     errors = read_table(spark, data_dir, "payment_errors")
