@@ -2,7 +2,9 @@
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from statistics import median
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -14,13 +16,15 @@ from tallyrail.layouts import BULK_LAYOUTS, BY_CUSTOMER, BY_DATE, Layout
 from tallyrail.operators.lookups import (
     answer_requests,
     check_requests,
+    count_matches,
     index_rows,
-    match_requests,
     valid_requests,
+    within_reach,
 )
 from tallyrail.reports.latency import SUCCESS
 from tallyrail.schemas import QUERY_LOG
-from tallyrail.sources.files import Location, write_parquet
+from tallyrail.session import run_together
+from tallyrail.sources.files import Location, publish, write_parquet
 from tallyrail.sources.inputs import literal_rows
 from tallyrail.sources.tables import Table
 
@@ -28,8 +32,10 @@ logger = logging.getLogger(__name__)
 
 SERVED_LAYOUTS = (BY_CUSTOMER, BY_DATE)
 
-_RANKED_RUN_SCHEMA = """
-    speed_rank: int, layout: string, start_micros: bigint, execution_time_ms: double,
+TIMED_PASSES = 3
+
+_RUN_SCHEMA = """
+    layout: string, start_micros: bigint, execution_time_ms: double,
     row_count: bigint, cell_count: bigint, status: string, error_text: string
 """
 
@@ -45,55 +51,81 @@ class _Run(NamedTuple):
 
 
 def serve_requests(
-    requests: DataFrame,
-    cells: DataFrame,
-    invalid_path: str,
-    layouts: Sequence[Layout] = SERVED_LAYOUTS,
+    requests: DataFrame, cells: DataFrame, folder: str, layouts: Sequence[Layout] = SERVED_LAYOUTS
 ) -> DataFrame:
-    """Write the invalid requests with their ``reason``, and return the answers to the others."""
-    invalid = check_requests(requests, layouts).where("outcome != 'ok'")
-    target = Location(requests.sparkSession, invalid_path)
-    write_parquet(invalid.withColumnRenamed("outcome", "reason"), target)
+    """Write ``invalid_requests`` with their ``reason``, and return the answers to the others."""
+    checked = check_requests(requests, layouts)
+    invalid = checked.where("outcome != 'ok'").withColumnRenamed("outcome", "reason")
+    output = Location(requests.sparkSession, folder)
+    publish(output, "invalid_requests", lambda draft: write_parquet(invalid, draft))
     return answer_requests(requests, cells, layouts)
 
 
 def time_layouts(
-    requests: DataFrame, cells: DataFrame, log_path: str, layouts: Sequence[Layout] = BULK_LAYOUTS
+    requests: DataFrame,
+    cells: DataFrame,
+    log_path: str,
+    layouts: Sequence[Layout] = BULK_LAYOUTS,
+    passes: int = TIMED_PASSES,
+    clock: Callable[[], float] = time.perf_counter,
 ) -> DataFrame:
-    """Put all valid customer requests to each layout in turn, and rank the layouts by speed.
+    """Put all valid customer requests to each layout, and rank the layouts by their median time.
 
-    The runs are appended as one batch to a query log, which the latency reports can read. A layout
-    that fails is logged with its error and ranked last.
+    An untimed pass first compiles the code and warms the caches. Each timed pass then starts with
+    another layout, and is appended as a batch to a query log that the latency reports can read. A
+    layout that fails is logged with its error and ranked last.
     """
     spark, lookups = requests.sparkSession, valid_requests(requests, BULK_LAYOUTS)
-    runs = [_timed_run(lookups, cells, layout) for layout in layouts]
-    batch_id = runs[0].start_micros
-    runs.sort(key=lambda run: (run.status != SUCCESS, run.execution_time_ms))
-    numbered = ((rank, *run) for rank, run in enumerate(runs, 1))
-    ranked = literal_rows(spark, numbered, _RANKED_RUN_SCHEMA)
-    log = ranked.withColumns(
-        {
-            "run_id": F.col("start_micros"),
-            "batch_id": F.lit(batch_id),
-            "query_type": F.lit("customer_lookup"),
-            "start_time": F.timestamp_micros("start_micros"),
-        }
-    )
-    Table(spark, log_path, QUERY_LOG).append(log, f"batch-{batch_id}")
-    behind = F.col("execution_time_ms") - runs[0].execution_time_ms
+    log, runs = Table(spark, log_path, QUERY_LOG), []
+    run_together(spark, *(partial(_run, lookups, cells, layout, clock) for layout in layouts))
+    for number in range(passes):
+        first = number * len(layouts) // passes
+        batch = [_run(lookups, cells, each, clock) for each in (*layouts[first:], *layouts[:first])]
+        _append_to_log(log, batch)
+        runs += batch
+
+    results = [_typical([run for run in runs if run.layout == each.name]) for each in layouts]
+    results.sort(key=lambda run: (run.status != SUCCESS, run.execution_time_ms))
+    numbered = ((rank, *run) for rank, run in enumerate(results, 1))
+    ranked = literal_rows(spark, numbered, f"speed_rank: int, {_RUN_SCHEMA}")
+    behind = F.col("execution_time_ms") - results[0].execution_time_ms
     return ranked.drop("start_micros").withColumn(
         "ms_behind_fastest", F.when(F.col("status") == SUCCESS, behind)
     )
 
 
-def _timed_run(requests: DataFrame, cells: DataFrame, layout: Layout) -> _Run:
-    start_micros, started = time.time_ns() // 1000, time.perf_counter()
+def _run(requests: DataFrame, cells: DataFrame, layout: Layout, clock: Callable[[], float]) -> _Run:
+    start_micros, started = time.time_ns() // 1000, clock()
     try:
-        retargeted = requests.withColumn("query_type", F.lit(layout.name))
-        matches = match_requests(retargeted, index_rows(cells, [layout]))
-        rows, matched_cells = matches.agg(F.count("*"), F.sum("cell_count")).first()
-        outcome = (rows, matched_cells or 0, SUCCESS, None)
+        outcome = (*_count_answers(requests, cells, layout), SUCCESS, None)
     except (PySparkException, Py4JJavaError) as error:
         logger.exception("lookups in layout %s failed", layout.name)
         outcome = (None, None, "error", str(error))
-    return _Run(layout.name, start_micros, (time.perf_counter() - started) * 1000, *outcome)
+    return _Run(layout.name, start_micros, (clock() - started) * 1000, *outcome)
+
+
+def _count_answers(requests: DataFrame, cells: DataFrame, layout: Layout) -> tuple[int, int]:
+    """The matching rows and cells, found by key range or by scan as the layout allows."""
+    retargeted = requests.withColumn("query_type", F.lit(layout.name))
+    index = index_rows(within_reach(retargeted, cells, [layout]), [layout])
+    totals = (F.zeroifnull(F.sum(f"matched_{name}")) for name in ("rows", "cells"))
+    return count_matches(retargeted, index).agg(*totals).first()
+
+
+def _typical(runs: Sequence[_Run]) -> _Run:
+    """A layout's first failure, or else its first run, with the median time."""
+    shown = min(runs, key=lambda run: run.status == SUCCESS)
+    return shown._replace(execution_time_ms=median(run.execution_time_ms for run in runs))
+
+
+def _append_to_log(log: Table, batch: Sequence[_Run]) -> None:
+    batch_id = batch[0].start_micros
+    lines = literal_rows(log.spark, batch, _RUN_SCHEMA).withColumns(
+        {
+            "run_id": F.col("start_micros"),
+            "batch_id": F.lit(batch_id),
+            "query_type": F.lit("customer_lookup"),
+            "start_time": F.timestamp_micros("start_micros"),
+        }
+    )
+    log.append(lines, f"batch-{batch_id}")

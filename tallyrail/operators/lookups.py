@@ -27,13 +27,14 @@ from tallyrail.layouts import (
 )
 from tallyrail.operators.cell_filters import Range, key_in
 from tallyrail.operators.joins import join_skewed
+from tallyrail.operators.partitioning import expand_range
 from tallyrail.operators.ranking import with_running_totals
 from tallyrail.operators.store_rows import ROW, current_rows, in_layout, is_column, with_key_columns
 from tallyrail.schemas import CELL_COLUMNS
-from tallyrail.sources.workspace import materialize
 
 _REQUEST_FIELDS = ("query_type", "customer_id", "start_date", "end_date")
-_DAY_LENGTH = len("yyyy-MM-dd")
+_SHELF = ["layout", "customer_id", "_type"]
+_AFTER_SEPARATOR = chr(ord(KEY_SEPARATOR) + 1)
 
 
 def check_requests(requests: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -70,34 +71,80 @@ def index_rows(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 def match_requests(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """Repeat each entry for every valid request that it satisfies, with that ``request_id``.
 
-    Entries have a ``layout``, ``customer_id``, ``time_text`` and ``payment_type``. Joining on the
-    customer alone would compare each of a busy customer's entries with each of their requests. So
-    a request is first resolved to the days in its range on which its customer has entries, and the
-    day becomes part of the join key. A day is the first ten characters of a time, which keeps the
-    byte order even of malformed times.
+    Entries have a ``layout``, ``row_key``, ``customer_id``, ``time_text`` and ``payment_type``.
+    Those that nobody asks for are dropped, and the rest are sorted and numbered with both ends of
+    each request in among them. A request then knows the numbers of its matches and is joined on
+    those, so the cost is that of input and output even where all of it is one customer's.
     """
-    customer = ["layout", "customer_id"]
-    dated = entries.withColumn("_day", _day_of("time_text"))
-    wanted = requests.selectExpr(
-        "request_id", "query_type AS layout", *_REQUEST_FIELDS[1:], "transaction_types"
+    ends = _request_ends(requests)
+    asked_for = join_skewed(
+        _shelved(entries), ends.select(*_SHELF).distinct(), _SHELF, "semi", nulls_match=True
     )
-    request_days = wanted.join(dated.select(*customer, "_day").distinct(), customer).where(
-        F.col("_day").between(_day_of("start_date"), _day_of("end_date"))
+    numbered = with_running_totals(
+        asked_for.unionByName(ends, allowMissingColumns=True),
+        group=[],
+        order=[*_SHELF, "time_text", "side", "row_key", "request_id"],
+        running={"_number": F.expr("int(side = 0)")},
     )
-    matches = join_skewed(dated, request_days, [*customer, "_day"]).where(
-        _is_wanted(F.col("start_date"), F.col("end_date"), F.col("transaction_types"))
+    spans = (
+        numbered.where("side != 0")
+        .groupBy("request_id", *_SHELF, "start_date", "end_date")
+        .agg(
+            (F.min("_number") + 1).alias("start"),
+            (F.max("_number") + 1).alias("stop"),
+            F.count_if(F.col("side") == 1).cast("int").alias("copies"),
+        )
+    )
+    wanted = expand_range(
+        spans.select("request_id", "copies", "start", "stop"),
+        F.col("start"),
+        F.col("stop"),
+        "_number",
+    )
+    return wanted.join(numbered.where("side = 0").drop("request_id"), "_number").selectExpr(
+        "explode(array_repeat(request_id, copies)) AS request_id", *entries.columns
     )
-    return matches.selectExpr("request_id", *entries.columns)
+
+
+def within_reach(requests: DataFrame, cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """The layouts' cells from the first to the last key that a request could match.
+
+    That range reaches the scan wherever a layout's key starts with the customer or the time.
+    """
+    narrow = {layout: key for layout in layouts if (key := _key_start(layout)) is not None}
+    bounds = [
+        F.expr(f"{edge}({key.format(time)}) FILTER (WHERE query_type = '{layout.name}')")
+        for layout, key in narrow.items()
+        for edge, time in (("min", "start_date"), ("max", "end_date"))
+    ]
+    found = iter(requests.agg(*bounds).first() if bounds else ())
+    ranges = {each: Range(next(found), (next(found) or "") + _AFTER_SEPARATOR) for each in narrow}
+    is_reached = (
+        (F.col("layout") == each.name) & key_in(ranges.get(each, Range())) for each in layouts
+    )
+    return in_layout(cells, *layouts).where(any_of(is_reached))
 
 
 def answer_requests(requests: DataFrame, cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Every cell of every store row that a valid request matches, with the ``request_id``."""
-    index = materialize(index_rows(cells, layouts))
-    rows = match_requests(valid_requests(requests, layouts), index)
-    answers = join_skewed(in_layout(cells, *layouts), rows.select("request_id", *ROW), ROW)
+    valid = valid_requests(requests, layouts)
+    reached = within_reach(valid, cells, layouts)
+    rows = match_requests(valid, index_rows(reached, layouts).drop("cell_count"))
+    answers = join_skewed(reached, rows.select("request_id", *ROW), ROW)
     return answers.selectExpr("request_id", *CELL_COLUMNS)
 
 
+def answer_with_states(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Answer by-transaction requests with each payment's current type, amount and status."""
+    columns = {"payment_type": PAYMENT_TYPE, "amount": AMOUNT, "status": STATUS}
+    needed = in_layout(cells, BY_TRANSACTION).where(is_column(*columns.values()))
+    entries = with_key_columns(current_rows(needed, columns), BY_TRANSACTION)
+    matches = match_requests(valid_requests(requests, [BY_TRANSACTION]), entries)
+    return matches.withColumn("amount", decimal_value(F.col("amount"))).select(
+        "request_id", "row_key", "transaction_id", *columns
+    )
+
+
 def answer_with_type_cells(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """Answer by-transaction requests with just the versions of the type cell that they ask for."""
     entries = with_key_columns(cells.where(is_column(PAYMENT_TYPE)), BY_TRANSACTION)
@@ -115,29 +162,11 @@ def count_matches(requests: DataFrame, index: DataFrame) -> DataFrame:
     difference of the running totals there. So a busy customer's requests and rows only add up.
     A request that can't match anything may be left out.
     """
-    # Rows count under their own type and under null, which stands for any type.
-    stored = index.selectExpr(
-        "layout",
-        "customer_id",
-        "explode(array_distinct(array(payment_type, NULL))) AS type",
-        "time_text",
-        "0 AS side",
-        "cell_count",
-    )
-    ends = requests.where("start_date <= end_date").selectExpr(
-        "request_id",
-        "query_type AS layout",
-        "customer_id",
-        """explode(if(
-            array_size(transaction_types) > 0,
-            array_distinct(array_compact(transaction_types)),
-            array(NULL)
-        )) AS type""",
-        "stack(2, start_date, -1, end_date, 1) AS (time_text, side)",
-    )
+    stored = _shelved(index).select(*_SHELF, "time_text", "side", "cell_count")
+    ends = _request_ends(requests).drop("start_date", "end_date")
     totals = with_running_totals(
         stored.unionByName(ends, allowMissingColumns=True),
-        group=["layout", "customer_id", "type"],
+        group=_SHELF,
         order=["time_text", "side", "request_id"],
         running={"rows": F.expr("int(side = 0)"), "cells": F.zeroifnull("cell_count")},
     )
@@ -162,9 +191,7 @@ def request_outcomes(requests: DataFrame, cells: DataFrame, layouts: Sequence[La
 
 def answer_batches(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """For each distinct id of each batch request: whether it is stored, and its current state."""
-    wanted = requests.where("query_type = 'batch'").selectExpr(
-        "request_id", "explode(array_distinct(array_compact(transaction_ids))) AS row_key"
-    )
+    wanted = _batch_ids(requests)
     wanted_cells = join_skewed(
         in_layout(cells, BY_ID), wanted.select("row_key").distinct(), ["row_key"], "semi"
     )
@@ -184,6 +211,12 @@ def answer_batches(requests: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def answer_batches_in_full(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every cell of every payment that a batch request names, with the ``request_id``."""
+    answers = join_skewed(in_layout(cells, BY_ID), _batch_ids(requests), ["row_key"])
+    return answers.selectExpr("request_id", "row_key AS transaction_id", *CELL_COLUMNS[2:])
+
+
 def customer_transactions(
     cells: DataFrame,
     layout: Layout,
@@ -209,7 +242,7 @@ def customer_transactions(
 
 def _key_range(layout: Layout, customer_id: str, first: str, last: str) -> Range:
     """A range that holds every matching key. It ends just after the keys of the last time."""
-    after_last = last + chr(ord(KEY_SEPARATOR) + 1)
+    after_last = last + _AFTER_SEPARATOR
     if layout.key_columns[0] == "time_text":
         return Range(first, after_last)
     if layout.key_columns[:2] == ["customer_id", "time_text"]:
@@ -222,8 +255,40 @@ def _cells_outside_key(layout: Layout) -> dict:
     return {name: cell for name, cell in KEY_COLUMN_CELLS.items() if name not in layout.key_columns}
 
 
-def _day_of(time: str) -> Column:
-    return F.substring(time, 1, _DAY_LENGTH)
+def _key_start(layout: Layout) -> str | None:
+    """How the layout's keys start for a request, as SQL with a place for the time column."""
+    if layout.key_columns[0] == "time_text":
+        return "{}"
+    if layout.key_columns[:2] == ["customer_id", "time_text"]:
+        return f"concat(customer_id, '{KEY_SEPARATOR}', {{}})"
+    return None
+
+
+def _shelved(entries: DataFrame) -> DataFrame:
+    """Entries under their own ``_type`` and under null, which stands for any type."""
+    types = F.expr("explode(array_distinct(array(payment_type, NULL)))")
+    return entries.withColumn("_type", types).withColumn("side", F.lit(0))
+
+
+def _request_ends(requests: DataFrame) -> DataFrame:
+    """For each ``_type`` of a request, lines that sort just before and just after its matches."""
+    return requests.where("start_date <= end_date").selectExpr(
+        "request_id",
+        "query_type AS layout",
+        *_REQUEST_FIELDS[1:],
+        """explode(if(
+            array_size(transaction_types) > 0,
+            array_distinct(array_compact(transaction_types)),
+            array(NULL)
+        )) AS _type""",
+        "stack(2, start_date, -1, end_date, 1) AS (time_text, side)",
+    )
+
+
+def _batch_ids(requests: DataFrame) -> DataFrame:
+    return requests.where("query_type = 'batch'").selectExpr(
+        "request_id", "explode(array_distinct(array_compact(transaction_ids))) AS row_key"
+    )
 
 
 def _is_wanted(first: Column, last: Column, types: Column) -> Column:

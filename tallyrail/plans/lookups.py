@@ -1,11 +1,16 @@
 """Answering the whole table of lookup requests from the cell store."""
 
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.jobs import lookup_service
-from tallyrail.layouts import BY_ID, BY_ID_DATE
+from tallyrail.layouts import BY_CUSTOMER, BY_ID, BY_ID_DATE
 from tallyrail.operators import lookups
+from tallyrail.plans import REPORTING_TIME
 from tallyrail.sources.inputs import read_table
+from tallyrail.sources.outputs import output_folder
 from tallyrail.sources.workspace import new_run_folder
 
 
@@ -18,8 +23,9 @@ def serve_lookup_requests(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """The cells that answer each by-customer and by-date request; invalid ones are set aside."""
-    folder = folder or new_run_folder(spark, "lookups")
-    return lookup_service.serve_requests(*_inputs(spark, data_dir), f"{folder}/invalid_requests")
+    requests, cells = _inputs(spark, data_dir)
+    folder = output_folder(folder, "lookups", requests)
+    return lookup_service.serve_requests(requests, cells, folder)
 
 
 def lookup_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +48,29 @@ def lookup_transaction_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.answer_batches(*_inputs(spark, data_dir))
 
 
+def lookup_payment_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current type, amount and status of the payments that by-transaction requests match."""
+    return lookups.answer_with_states(*_inputs(spark, data_dir))
+
+
+def lookup_payment_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole by-id row, with all its versions, of each id in each batch request."""
+    return lookups.answer_batches_in_full(*_inputs(spark, data_dir))
+
+
+def lookup_customer_range(
+    spark: SparkSession,
+    data_dir: str,
+    customer_id: str = "CU1001",
+    start: datetime = REPORTING_TIME - timedelta(days=90),
+    end: datetime = REPORTING_TIME,
+    types: Sequence[str] = ("ACH", "WIRE"),
+) -> DataFrame:
+    """One customer's payments of some types and a span of time, read as one key range."""
+    cells = read_table(spark, data_dir, "payment_cells")
+    return lookups.customer_transactions(cells, BY_CUSTOMER, customer_id, start, end, types)
+
+
 def layout_lookup_benchmark(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

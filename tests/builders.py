@@ -98,6 +98,19 @@ def record(
     }
 
 
+def request(
+    request_id,
+    query_type="by_customer",
+    customer_id="CU1",
+    start="2024-03-01T00:00:00",
+    end="2024-03-31T23:59:59",
+    types=None,
+    ids=None,
+):
+    values = (request_id, query_type, customer_id, types, start, end, ids)
+    return dict(zip(TABLES["lookup_requests"].names, values, strict=True))
+
+
 def cell(row_key, column, value, ts_micros=1, layout="by_id"):
     """``column`` is written family:qualifier."""
     family, _, qualifier = column.partition(":")

@@ -184,7 +184,8 @@ def test_equal_layouts_are_timed_on_equal_answers(spark, tmp_path):
     request = {"request_id": 1, "query_type": "by_id", "customer_id": "CU1", **dates}
     requests = frame(spark, "lookup_requests", [request])
 
-    runs = lookup_service.time_layouts(requests, store.read(), f"{tmp_path}/log").collect()
+    ranked = lookup_service.time_layouts(requests, store.read(), f"{tmp_path}/log", passes=1)
+    runs = ranked.collect()
     assert {(run.status, run.row_count, run.cell_count) for run in runs} == {("success", 3, 30)}
     by_time = sorted(runs, key=lambda run: run.execution_time_ms)
     assert [run.speed_rank for run in by_time] == [1, 2, 3, 4, 5]
@@ -193,6 +194,27 @@ def test_equal_layouts_are_timed_on_equal_answers(spark, tmp_path):
     assert rows_of(ends, "runs", "fastest_layout", "slowest_layout") == [wanted]
 
 
+def test_slow_first_runs_do_not_decide_the_ranking(spark, tmp_path, monkeypatch):
+    seconds = {"by_customer": 1, "by_date": 2, "by_transaction": 3}
+    now, order = [0], []
+
+    def answer(requests, cells, layout):
+        order.append(layout.name)
+        # All three warm-up runs are slow, and so is the first timed one.
+        now[0] += seconds[layout.name] + 100 * (len(order) <= 4)
+        return 0, 0
+
+    monkeypatch.setattr(lookup_service, "_count_answers", answer)
+    requests, cells = frame(spark, "lookup_requests", []), frame(spark, "payment_cells", [])
+    ranked = lookup_service.time_layouts(
+        requests, cells, str(tmp_path), BULK_LAYOUTS[:3], clock=lambda: now[0]
+    )
+    wanted = [(1, "by_customer", 1000), (2, "by_date", 2000), (3, "by_transaction", 3000)]
+    assert rows_of(ranked, "speed_rank", "layout", "execution_time_ms") == wanted
+    assert order[3::3] == list(seconds)
+    assert spark.read.parquet(str(tmp_path)).count() == 9
+
+
 def test_a_layout_that_fails_is_logged_and_ranked_last(spark, odd_dir, tmp_path):
     cells = read_table(spark, odd_dir, "payment_cells").withColumn(
         "row_key", F.expr("if(layout = 'by_customer', raise_error('bad block'), row_key)")
