@@ -116,7 +116,7 @@ def rebuild_layout(cells: DataFrame, layout: Layout, target: Store, set_aside: S
 
     Rows that lack a component of the key go to ``set_aside`` whole and unchanged.
     """
-    rekeyed, load = rekey(cells, layout), f"rebuild-{layout.name}"
+    rekeyed, load = materialize(rekey(cells, layout)), f"rebuild-{layout.name}"
     complete = rekeyed.where("new_row_key IS NOT NULL")
     moved = _moved(complete.withColumn("new_layout", F.lit(layout.name)))
     target.declare([layout])
@@ -131,13 +131,34 @@ def rebuild_layout(cells: DataFrame, layout: Layout, target: Store, set_aside: S
 def missing_copies(cells: DataFrame, layouts: Sequence[Layout] = BULK_LAYOUTS) -> DataFrame:
     """The cells that would complete the layouts, each with its ``source_row_key``.
 
-    The by-id layout is the master. Where another has no row under a payment's key, it gets all
-    versions of the by-id row. Appending the result to the store leaves nothing more to add.
+    The by-id layout is the master. Another layout gets every version of every by-id cell that it
+    doesn't hold under the payment's key, whether it lacks the whole row, a column or one update.
+    Appending the result to the store leaves nothing more to add.
     """
     others = [layout for layout in layouts if layout != BY_ID]
-    present = in_layout(cells, *others).select(*ROW).distinct().toDF("new_layout", "new_row_key")
-    absent = join_skewed(_keys_of_payments(cells, others), present, present.columns, "anti")
-    return _moved(join_skewed(in_layout(cells, BY_ID), absent, ["row_key"]))
+    keys = _keys_of_payments(cells, others)
+    expected = _moved(join_skewed(in_layout(cells, BY_ID), keys, ["row_key"]))
+    # The key holds the write time, so even a row with millions of versions is spread out.
+    stored = in_layout(cells, *others).select(F.struct(*CELL_COLUMNS).alias("_cell"))
+    return expected.join(stored, F.struct(*CELL_COLUMNS) == F.col("_cell"), "anti")
+
+
+def beyond_repair(cells: DataFrame, layouts: Sequence[Layout] = BULK_LAYOUTS) -> DataFrame:
+    """The rows of the other layouts that adding cells can't turn into one payment's copy.
+
+    ``problem`` is ``shared_key`` where the key fits several by-id ``payments``, whose cells then
+    mix, and ``no_master`` where it fits none.
+    """
+    others = [layout for layout in layouts if layout != BY_ID]
+    claimed = _keys_of_payments(cells, others).selectExpr("new_layout", "new_row_key", "1")
+    stored = in_layout(cells, *others).selectExpr(*ROW, "0 AS claims")
+    return (
+        stored.union(claimed)
+        .groupBy(*ROW)
+        .agg(F.sum("claims").alias("payments"))
+        .where("payments != 1")
+        .withColumn("problem", F.expr("if(payments = 0, 'no_master', 'shared_key')"))
+    )
 
 
 def _keys_of_payments(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:

@@ -24,4 +24,7 @@ SELECT key AS layout, value AS row_key, column_family, qualifier, cell_value, ts
 FROM expected
 JOIN payment_cells AS source ON source.layout = 'by_id' AND source.row_key = id
 ANTI JOIN payment_cells AS stored ON stored.layout = key AND stored.row_key = value
+    AND stored.column_family = source.column_family AND stored.qualifier = source.qualifier
+    AND stored.ts_micros = source.ts_micros
+    AND stored.cell_value IS NOT DISTINCT FROM source.cell_value
 WHERE value IS NOT NULL

@@ -18,6 +18,7 @@ from tallyrail.plans import REPORTING_TIME
 from tallyrail.reports.store_payments import flat_payments
 from tallyrail.sources.files import Location, publish, write_parquet
 from tallyrail.sources.inputs import read_parquet, read_table
+from tallyrail.sources.outputs import output_folder
 from tallyrail.sources.store import Store
 from tallyrail.sources.tables import error_table, warehouse_table
 from tallyrail.sources.workspace import new_run_folder
@@ -33,9 +34,10 @@ def bulk_load_layouts(spark: SparkSession, data_dir: str, folder: str | None = N
 
 def bulk_upsert_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the nested records into a copy of the by-id layout, and return each row's state."""
-    folder = folder or new_run_folder(spark, "bulk-upsert")
+    cells = read_table(spark, data_dir, "payment_cells")
+    folder = output_folder(folder, "bulk-upsert", cells)
     store, rejects = Store(spark, f"{folder}/store"), error_table(spark, f"{folder}/errors")
-    store.append(in_layout(read_table(spark, data_dir, "payment_cells"), BY_ID), "original")
+    store.append(in_layout(cells, BY_ID), "original")
     bulk_load.load_records(read_table(spark, data_dir, "payment_records"), store, rejects, [BY_ID])
 
     is_original = F.col("load") == "original"
@@ -65,8 +67,8 @@ def bulk_synthesize_payments(
     spark: SparkSession, data_dir: str, folder: str | None = None, seed: int = 0
 ) -> DataFrame:
     """Make as many test payments as there are nested records, and load them into five layouts."""
-    folder = folder or new_run_folder(spark, "synthesize")
-    count = read_table(spark, data_dir, "payment_records").count()
+    extract = read_table(spark, data_dir, "payment_records")
+    folder, count = output_folder(folder, "synthesis", extract, seed=seed), extract.count()
     records = synthesize_records(spark, count, seed=seed)
     bulk_load.load_synthetic(records, Store(spark, f"{folder}/store"), f"synthetic-{count}-{seed}")
     return records.select(
@@ -103,9 +105,10 @@ def retention_sweep(
     spark: SparkSession, data_dir: str, folder: str | None = None, now: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Write and return the store without the cells that are past their family's maximum age."""
-    folder = folder or new_run_folder(spark, "sweep")
+    cells = read_table(spark, data_dir, "payment_cells")
+    folder = output_folder(folder, "sweep", cells, now=now)
     swept = Store(spark, f"{folder}/store")
-    maintenance.sweep(read_table(spark, data_dir, "payment_cells"), swept, f"{folder}/expired", now)
+    maintenance.sweep(cells, swept, f"{folder}/expired", now)
     return swept.read().drop("write_id")
 
 
@@ -113,8 +116,8 @@ def cells_newest_versions(
     spark: SparkSession, data_dir: str, folder: str | None = None, versions: int = 3
 ) -> DataFrame:
     """Write and return the store with only the newest versions of each column."""
-    folder = folder or new_run_folder(spark, "compact")
     cells = read_table(spark, data_dir, "payment_cells")
+    folder = output_folder(folder, "compaction", cells, versions=versions)
     return maintenance.compact(cells, Store(spark, f"{folder}/store"), versions)
 
 
@@ -126,14 +129,10 @@ def rebuild_layout_from_template(
     name: str = "by_type",
 ) -> DataFrame:
     """Write the by-id cells as a new layout, and return them with their old and new keys."""
-    layout = Layout(name, template)
-    folder = folder or new_run_folder(spark, "rebuild")
-    moved = maintenance.rebuild_layout(
-        read_table(spark, data_dir, "payment_cells"),
-        layout,
-        Store(spark, f"{folder}/store"),
-        Store(spark, f"{folder}/set_aside"),
-    )
+    layout, cells = Layout(name, template), read_table(spark, data_dir, "payment_cells")
+    folder = output_folder(folder, "rebuild", cells, name=name, template=template)
+    stores = Store(spark, f"{folder}/store"), Store(spark, f"{folder}/set_aside")
+    moved = maintenance.rebuild_layout(cells, layout, *stores)
     return moved.select(
         "source_row_key", "new_row_key", "column_family", "qualifier", "cell_value", "ts_micros"
     )
@@ -143,17 +142,22 @@ def repair_missing_copies(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Write and return the cells that the bulk layouts lack of the payments in the by-id layout."""
-    patch = Store(spark, f"{folder or new_run_folder(spark, 'repair')}/store")
-    missing = maintenance.missing_copies(read_table(spark, data_dir, "payment_cells"))
-    patch.fill(missing, "repair", ["source_row_key"])
+    cells = read_table(spark, data_dir, "payment_cells")
+    patch = Store(spark, f"{output_folder(folder, 'repair', cells)}/store")
+    patch.fill(maintenance.missing_copies(cells), "repair", ["source_row_key"])
     return patch.read(source_row_key="string").drop("write_id")
 
 
+def rows_beyond_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store rows that a repair can't make a true copy of one by-id payment, and why."""
+    return maintenance.beyond_repair(read_table(spark, data_dir, "payment_cells"))
+
+
 def export_payments_from_cells(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Write and return the by-id layout as a typed, flat table of payments."""
-    folder = folder or new_run_folder(spark, "export")
-    payments = flat_payments(read_table(spark, data_dir, "payment_cells"))
+    cells = read_table(spark, data_dir, "payment_cells")
+    folder, payments = output_folder(folder, "export", cells), flat_payments(cells)
     publish(Location(spark, folder), "payments", lambda draft: write_parquet(payments, draft))
     return read_parquet(spark, f"{folder}/payments", payments.schema)
