@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.functions.times import millis_between, plus_seconds, window_start
+from tallyrail.operators.joins import join_skewed
 from tallyrail.operators.partitioning import expand_range
 
 
@@ -66,22 +67,28 @@ def closing_panes(windows: DataFrame, count: Column, size: int) -> DataFrame:
 def timed_panes(instants: DataFrame, time: str, count: str, seconds: int, delay: int) -> DataFrame:
     """Cut windows into panes that open with an event and fire ``delay`` seconds later.
 
-    ``instants`` has one row per distinct ``time`` with its ``count`` of events, so the length of a
-    window bounds its rows whatever the traffic. A pane takes the events before it fires, the
-    next event opens the next pane, and the end of the window fires the last.
+    ``instants`` has one row per distinct ``time`` with its ``count`` of events. A pane takes the
+    events before it fires, the next event opens the next pane, and the end of the window fires the
+    last. Each opening is a minimum that tasks take over their own rows, so however busy a window
+    is, its instants never meet in one task. They are read once per pane of a window.
     """
-    most_panes = math.ceil(seconds / delay)
-    moment, window = F.col(time), Window.partitionBy("window_start")
+    moment, window, openings = F.col(time), ["window_start"], F.col("_openings")
     rows = instants.withColumn("window_start", window_start(moment, seconds))
-    openings, free_from = [f"_opening{index}" for index in range(most_panes)], F.col("window_start")
-    for opening in openings:
-        rows = rows.withColumn(opening, F.min(F.when(moment >= free_from, moment)).over(window))
-        free_from = plus_seconds(F.col(opening), delay)
+    found = rows.groupBy(*window).agg(F.array(F.min(moment)).alias("_openings"))
+    following = F.min(F.when(moment >= plus_seconds(F.array_max(openings), delay), moment))
+    for _ in range(1, math.ceil(seconds / delay)):
+        found = (
+            join_skewed(rows, found, window, nulls_match=True)
+            .groupBy(*window, openings)
+            .agg(following.alias("_next"))
+            .select(*window, F.array_append(openings, F.col("_next")).alias("_openings"))
+        )
 
-    opened = F.filter(F.array(*openings), lambda opening: opening <= moment)
+    opened = F.filter(openings, lambda opening: opening <= moment)
     due, end = plus_seconds(F.col("opened_at"), delay), plus_seconds(F.col("window_start"), seconds)
     return (
-        rows.withColumns({"pane_index": F.size(opened) - 1, "opened_at": F.array_max(opened)})
+        join_skewed(rows, found, window, nulls_match=True)
+        .withColumns({"pane_index": F.size(opened) - 1, "opened_at": F.array_max(opened)})
         .groupBy("window_start", "pane_index", "opened_at")
         .agg(
             F.least(due, end).alias("fired_at"),

@@ -23,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# On a cluster, state per customer outgrows the heap, where Spark's default store keeps it.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _overrides_lock = threading.Lock()
 _open_overrides: Counter[tuple[SparkSession, str]] = Counter()
 _overridden_values: dict[tuple[SparkSession, str], str | None] = {}
@@ -37,7 +41,10 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if not is_local(spark) and spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

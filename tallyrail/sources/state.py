@@ -1,14 +1,20 @@
 """Keyed tables that a stream keeps up to date, one increment at a time."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyrail.functions.logic import any_of
+from tallyrail.functions.times import MICROS_PER_SECOND
 from tallyrail.sources.files import Location, publish, write_parquet
 
 PARTS_PER_ROLLUP = 16
+_MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
+_MOST_SPANS = 32
 
 
 class StateTable:
@@ -77,7 +83,9 @@ class StateTable:
             end -= size
 
     def _publish(self, rows: DataFrame, part: range) -> bool:
-        stamped = rows.selectExpr(*self.schema.names, f"{part[-1]}L AS _increment")
+        # In key order, so that a read of a few keys skips most of each file.
+        ordered = rows.sortWithinPartitions(*self.keys)
+        stamped = ordered.selectExpr(*self.schema.names, f"{part[-1]}L AS _increment")
         return publish(self.folder, _name(part), lambda draft: write_parquet(stamped, draft))
 
     def _scan(self, parts: Iterable[range]) -> DataFrame:
@@ -94,6 +102,25 @@ class StateTable:
         return merged.selectExpr(*self.schema.names)
 
 
+def near_times(time: str, starts: DataFrame, seconds: int) -> Column:
+    """A filter on ``time`` that keeps the windows of that length which begin at the ``starts``.
+
+    It has one range for each hour that they touch, and a scan of state keyed by time skips what
+    lies between. So one late event doesn't make an increment read all the days up to the present.
+    """
+    micros = F.unix_micros(starts.columns[0])
+    hourly = starts.groupBy(F.floor(micros / _MICROS_PER_HOUR)).agg(F.min(micros), F.max(micros))
+    spans = sorted(row[1:] for row in hourly.dropna().collect())
+    gaps = range(1, len(spans))
+    cuts = nlargest(_MOST_SPANS - 1, gaps, key=lambda at: spans[at][0] - spans[at - 1][1])
+    ranges = (
+        (spans[first][0], spans[after - 1][1] + seconds * MICROS_PER_SECOND - 1)
+        for first, after in pairwise([0, *sorted(cuts), len(spans)] if spans else [])
+    )
+    tests = (F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in r)) for r in ranges)
+    return any_of([F.isnull(time), *tests])
+
+
 def _only(increment: int) -> range:
     return range(increment, increment + 1)
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.times import MESSAGE_TIME, parse_utc
+from tallyrail.functions.times import MESSAGE_TIME, parse_utc, window_start
 from tallyrail.operators.flat_payments import check_required_keys, with_string_field
+from tallyrail.operators.joins import join_skewed
 from tallyrail.operators.parsing import check_json
 from tallyrail.operators.windows import aggregate_windows, count_lateness, timed_panes
-from tallyrail.sources.state import StateTable
+from tallyrail.sources.state import StateTable, near_times
+from tallyrail.sources.workspace import materialize
 from tallyrail.streaming.ledger import start_message_summary
-from tallyrail.streaming.runner import RunningJob
+from tallyrail.streaming.runner import Increment, RunningJob
 
 
 def count_per_window(
@@ -78,7 +80,7 @@ def count_in_timed_panes(
     """Count complete messages in panes that fire ``delay`` seconds after their first message.
 
     A message that is read late can move all later panes of its window. So the job keeps counts
-    per instant, and its result cuts the panes from those.
+    per instant, and cuts the panes of each window that an increment touches anew from those.
     """
     table = StateTable(
         messages.sparkSession,
@@ -87,6 +89,14 @@ def count_in_timed_panes(
         keys=["publish_time"],
         merge={"messages": F.sum},
     )
+    panes = StateTable(
+        messages.sparkSession,
+        f"{folder}/panes",
+        """window_start timestamp,
+           panes array<struct<pane_index: int, opened_at: timestamp, fired_at: timestamp,
+                              is_early: boolean, messages: bigint>>""",
+        keys=["window_start"],
+    )
 
     def read(rows: DataFrame) -> DataFrame:
         return check_required_keys(rows).drop("payload", "missing_keys", "null_keys")
@@ -95,10 +105,19 @@ def count_in_timed_panes(
         complete = rows.where("is_new AND verdict = 'ok'")
         return complete.groupBy("publish_time").agg(F.count("*").alias("messages"))
 
-    query = start_message_summary(messages, folder, read, summarize, table, poll_seconds)
-    return RunningJob(
-        query, lambda: timed_panes(table.read(), "publish_time", "messages", seconds, delay)
-    )
+    def cut_again(increment: Increment) -> None:
+        instants = table.read(before=increment.number + 1)
+        if increment.number:
+            window = window_start(F.col("publish_time"), seconds).alias("window_start")
+            touched = table.changed_in(increment.number).select(window).distinct()
+            near = instants.where(near_times("publish_time", touched, seconds)).select("*", window)
+            instants = materialize(join_skewed(near, touched, ["window_start"], "semi"))
+        cut = timed_panes(instants, "publish_time", "messages", seconds, delay)
+        listed = F.collect_list(F.struct(*cut.columns[1:])).alias("panes")
+        panes.upsert(cut.groupBy("window_start").agg(listed), increment.number)
+
+    query = start_message_summary(messages, folder, read, summarize, table, poll_seconds, cut_again)
+    return RunningJob(query, lambda: panes.read().select("window_start", F.inline("panes")))
 
 
 def keep_first_per_transaction(

@@ -11,7 +11,7 @@ from tallyrail.functions.times import window_start
 from tallyrail.operators.partitioning import spread
 from tallyrail.reports.monitoring import status_counts, with_metadata_fields
 from tallyrail.session import cached, run_together
-from tallyrail.sources.state import StateTable
+from tallyrail.sources.state import StateTable, near_times
 from tallyrail.streaming.runner import Increment, RunningJob, start_increments
 
 _MINUTE = "window_start"
@@ -50,9 +50,8 @@ def _new_visits(rows: DataFrame, visits: StateTable, increment: Increment) -> Da
     current = rows.select(*_VISIT).distinct()
     if increment.number == 0:
         return current
-    span = rows.agg(F.unix_micros(F.min(_MINUTE)), F.unix_micros(F.max(_MINUTE))).first()
-    in_span = F.col(_MINUTE).between(*(F.timestamp_micros(F.lit(end or 0)) for end in span))
-    return current.join(visits.read(before=increment.number).where(in_span), _VISIT, "anti")
+    is_near = near_times(_MINUTE, rows.select(_MINUTE), 60)
+    return current.join(visits.read(before=increment.number).where(is_near), _VISIT, "anti")
 
 
 def _mergeable_figures(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyrail.functions.times import MICROS_PER_SECOND
 from tallyrail.layouts import KEY_SEPARATOR
 from tallyrail.operators.sessions import sessions_from_slots, summarize_slots
 from tallyrail.operators.windows import aggregate_windows, closing_panes, full_panes
-from tallyrail.sources.state import StateTable
+from tallyrail.sources.state import StateTable, near_times
 from tallyrail.sources.tables import Table
 from tallyrail.streaming.runner import (
     Increment,
@@ -97,8 +97,11 @@ def count_in_panes(
 
     def process(changed: DataFrame, increment: Increment) -> None:
         windows.upsert(changed, increment.number)
-        earlier = windows.read(before=increment.number).toDF("window_start", "before")
-        growth = windows.changed_in(increment.number).join(earlier, "window_start", "left")
+        current, earlier = windows.changed_in(increment.number), windows.read(increment.number)
+        if increment.number:
+            starts = current.select("window_start")
+            earlier = earlier.where(near_times("window_start", starts, seconds))
+        growth = current.join(earlier.toDF("window_start", "before"), "window_start", "left")
         fired = full_panes(growth, F.coalesce("before", F.lit(0)), count, pane_size)
         panes.append(fired, increment.load)
 

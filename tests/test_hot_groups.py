@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyrail.operators.components import connected_components
 from tallyrail.operators.joins import join_skewed
-from tallyrail.operators.lookups import count_matches
+from tallyrail.operators.lookups import count_matches, match_requests
 from tallyrail.operators.partitioning import expand_range
 from tallyrail.operators.percentiles import exact_percentiles
 from tallyrail.operators.ranking import first_in_group, with_position, with_rolling
 from tallyrail.operators.sessions import sessions_from_slots, summarize_slots
+from tallyrail.operators.windows import timed_panes
 from tests.builders import at
 from tests.helpers import assert_same_rows, physical_plan, rows_of
 
@@ -166,6 +167,34 @@ def test_matches_of_a_busy_customer_are_counted_without_pairs(spark):
     assert count_matches(requests, index).where(is_right).count() == size
 
 
+def test_narrow_requests_of_one_busy_day_are_answered_without_pairs(spark):
+    size, time = 200_000, "concat('2024-03-15T', lpad(id, 6, '0'))"
+    entries = spark.range(size).selectExpr(
+        "'by_date' AS layout",
+        "string(id) AS row_key",
+        "'busy' AS customer_id",
+        f"{time} AS time_text",
+        "'ACH' AS payment_type",
+    )
+    requests = spark.range(size).selectExpr(
+        "id AS request_id",
+        "'by_date' AS query_type",
+        "'busy' AS customer_id",
+        "if(id % 2 = 0, array('ACH', 'RTP'), NULL) AS transaction_types",
+        f"{time} AS start_date",
+        f"{time} AS end_date",
+    )
+    found = match_requests(requests, entries)
+    assert rows_of(found.selectExpr("count(*)", "count_if(request_id = row_key)")) == [(size, size)]
+
+
+def test_a_busy_window_is_cut_into_panes_by_many_tasks(spark):
+    instants = spark.range(1_000, 30_000, 1, 8).selectExpr("timestamp_millis(id) AS at", "2L AS n")
+    panes = timed_panes(instants, "at", "n", seconds=30, delay=5)
+    assert rows_of(panes, "pane_index", "n") == [*((pane, 10_000) for pane in range(5)), (5, 8_000)]
+    assert "Window" not in physical_plan(panes)
+
+
 def test_one_long_range_is_expanded_by_many_tasks(spark):
     numbers = expand_range(spark.range(1), F.lit(5), F.lit(400_005), "number")
     extent = numbers.selectExpr("count(*)", "count(DISTINCT number)", "min(number)", "max(number)")
