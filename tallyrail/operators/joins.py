@@ -19,6 +19,7 @@ def join_skewed(
     keys: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows that may have hot keys to a lookup side with few rows per key.
 
@@ -26,7 +27,8 @@ def join_skewed(
     at all. If its estimate is beyond that, it is written out first to learn its true size. A side
     that really is large is joined by a shuffle in which each hot key is salted.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Hot keys are found in a sample of
+    ``rows``; where those are costly to compute, give a scan with the same keys as ``keys_like``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -35,7 +37,7 @@ def join_skewed(
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
 
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(_hot_keys(rows if keys_like is None else keys_like, keys))
     salts = F.coalesce("_salts", F.lit(1))
     # The input partition serves as salt: unlike a hash it separates exact copies, and unlike a
     # random number it is the same when a lost task is run again.

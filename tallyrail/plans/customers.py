@@ -6,7 +6,7 @@ from tallyrail.jobs.order_lines import deliver_lines
 from tallyrail.operators.joins import paged_lists
 from tallyrail.reports import customers, order_lines, words
 from tallyrail.sources.inputs import read_table
-from tallyrail.sources.workspace import new_run_folder
+from tallyrail.sources.outputs import output_folder
 
 
 def clean_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,12 @@ def customers_with_activity_lists(spark: SparkSession, data_dir: str) -> DataFra
     return customers.attach_activities(read_table(spark, data_dir, "customer"), events)
 
 
+def customer_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's activities as counts, for customers whose list wouldn't fit into a row."""
+    events = read_table(spark, data_dir, "events")
+    return customers.count_activities(read_table(spark, data_dir, "customer"), events)
+
+
 def user_activity_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number of activities and commonest one, beside the overall figures."""
     return customers.activity_by_user(read_table(spark, data_dir, "events"))
@@ -47,9 +53,8 @@ def order_lines_with_lookup(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Each order line with its part and the number of all lines; flagged copies are written."""
-    folder = folder or new_run_folder(spark, "order-lines")
-    parts = read_table(spark, data_dir, "part")
-    return deliver_lines(read_table(spark, data_dir, "lineitem"), parts, folder)
+    lines, parts = read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "part")
+    return deliver_lines(lines, parts, output_folder(folder, "order-lines", lines, parts))
 
 
 def related_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:

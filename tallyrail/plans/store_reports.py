@@ -1,5 +1,6 @@
 """Reports on the cell store and on the payments in it."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +52,12 @@ def filter_suite_report(
     return filter_trials.run_suite(_cells(spark, data_dir), suite)
 
 
-def daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_active_customers(
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """The exact number of paying customers and of payments on each day."""
-    return store_payments.daily_activity(_cells(spark, data_dir))
+    cells = store_payments.cells_of_days(_cells(spark, data_dir), first_day, last_day)
+    return store_payments.daily_activity(cells)
 
 
 def recent_period_counts(
@@ -63,9 +67,16 @@ def recent_period_counts(
     return store_payments.recent_periods(_cells(spark, data_dir), today)
 
 
-def payment_type_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_type_volumes(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    types: Sequence[str] = (),
+) -> DataFrame:
     """Daily counts and amount totals by payment type and currency."""
-    return store_payments.daily_volumes(_cells(spark, data_dir))
+    cells = store_payments.cells_of_days(_cells(spark, data_dir), first_day, last_day, types)
+    return store_payments.daily_volumes(cells)
 
 
 def multi_payment_customer_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +84,24 @@ def multi_payment_customer_days(spark: SparkSession, data_dir: str) -> DataFrame
     return store_payments.busy_customer_days(_cells(spark, data_dir))
 
 
-def customer_daily_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_daily_by_type(
+    spark: SparkSession,
+    data_dir: str,
+    customer_id: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    types: Sequence[str] = (),
+) -> DataFrame:
     """Every customer's payments of each day and type."""
-    return store_payments.customer_days_by_type(_cells(spark, data_dir))
+    cells = store_payments.cells_of_customer_days(
+        _cells(spark, data_dir), customer_id, first_day, last_day, types
+    )
+    return store_payments.customer_days_by_type(cells)
+
+
+def customer_daily_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """Each customer's payment ids of each day and type in pages, for days too busy for one row."""
+    return store_payments.customer_day_pages(_cells(spark, data_dir), page_size)
 
 
 def customer_history_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,14 @@ def attach_activities(customers: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def count_activities(customers: DataFrame, events: DataFrame) -> DataFrame:
+    """A line for each customer and type of event; one with a null type if there is no event."""
+    counts = events.where("event_type IS NOT NULL").groupBy("user_id", "event_type").count()
+    return customers.join(counts, F.col("c_custkey") == F.col("user_id"), "left").selectExpr(
+        "c_custkey", "c_name", "event_type AS activity", "coalesce(count, 0) AS events"
+    )
+
+
 def activity_by_user(events: DataFrame) -> DataFrame:
     """Each user's number of events and commonest type, beside the same over all users."""
     figures = (

@@ -24,7 +24,7 @@ def standard_suite(now: datetime, customer_id: str) -> dict[str, Column]:
         return F.when(filters.key_matches(pattern), kept)
 
     return {
-        "key_customer": if_key(f"{customer_id}#.*"),
+        "key_customer": F.when(filters.key_starts_with(f"{customer_id}#"), cells),
         "key_ach": if_key(".*#ACH"),
         "key_march": if_key(f".*#{now.year}-03-.*"),
         "value_high": high_cells,

@@ -26,7 +26,9 @@ def count_related(lines: DataFrame) -> DataFrame:
     # Few orders name a product twice, so only those need to be joined back.
     repeats = lines.groupBy(*product_in_order).count().where("count > 1")
     counted = join_skewed(lines, per_product, product, nulls_match=True)
-    return join_skewed(counted, repeats, product_in_order, "left", nulls_match=True).selectExpr(
+    return join_skewed(
+        counted, repeats, product_in_order, "left", nulls_match=True, keys_like=lines
+    ).selectExpr(
         "l_orderkey",
         "l_linenumber",
         "l_partkey",

@@ -1,5 +1,6 @@
 """Questions about payments, each answered from the layout whose key suits it."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyrail import layouts
 from tallyrail.functions.json_values import array_length, as_number, as_string, as_text
+from tallyrail.functions.logic import any_of
 from tallyrail.functions.numbers import decimal_value
 from tallyrail.functions.times import KEY_TIME, parse_utc
 from tallyrail.layouts import AMOUNT, BY_CUSTOMER, BY_DATE, CURRENCY, PAYMENT_ID, STATUS
 from tallyrail.operators.cell_filters import Range, key_in, key_matches, value_is, written_in
+from tallyrail.operators.joins import paged_lists
 from tallyrail.operators.parsing import with_members
 from tallyrail.operators.ranking import with_position
 from tallyrail.operators.store_rows import (
@@ -33,10 +36,38 @@ def _dated_keys(cells: DataFrame) -> DataFrame:
     return with_payment_date(in_layout(cells, BY_DATE).select(*ROW).distinct(), BY_DATE)
 
 
-def cells_of_days(cells: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The by-date cells of a span of whole days, read as one key range."""
-    after = last_day + timedelta(days=1)
-    return in_layout(cells, BY_DATE).where(key_in(Range(first_day.isoformat(), after.isoformat())))
+def cells_of_days(
+    cells: DataFrame,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    types: Sequence[str] = (),
+) -> DataFrame:
+    """The by-date cells of a span of whole days, read as one key range. None leaves an end open."""
+    in_span = in_layout(cells, BY_DATE).where(key_in(_days(first_day, last_day)))
+    return in_span.where(key_piece(1).isin(*types)) if types else in_span
+
+
+def cells_of_customer_days(
+    cells: DataFrame,
+    customer_id: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    types: Sequence[str] = (),
+) -> DataFrame:
+    """The by-customer cells of a span of whole days; for one customer that is one key range."""
+    chosen, days = in_layout(cells, BY_CUSTOMER), _days(first_day, last_day)
+    if types:
+        chosen = chosen.where(any_of(F.col("row_key").endswith(f"#{kind}") for kind in types))
+    if customer_id is None:
+        return chosen.where(days.holds(key_piece(1)))
+    prefix = f"{customer_id}#"
+    in_span = key_in(_days(first_day, last_day, prefix))
+    return chosen.where(F.col("row_key").startswith(prefix) & in_span)
+
+
+def _days(first_day: date | None, last_day: date | None, prefix: str = "") -> Range:
+    after = last_day and last_day + timedelta(days=1)
+    return Range(*(day and prefix + day.isoformat() for day in (first_day, after)))
 
 
 def daily_activity(cells: DataFrame) -> DataFrame:
@@ -119,6 +150,15 @@ def customer_days_by_type(cells: DataFrame) -> DataFrame:
     )
 
 
+def customer_day_pages(cells: DataFrame, page_size: int) -> DataFrame:
+    """The ids of :func:`customer_days_by_type` in numbered pages, however many a day has."""
+    day = F.struct("customer_id", "payment_date", "payment_type").alias("day")
+    ids = with_payment_date(cells.where(is_column(PAYMENT_ID)), BY_CUSTOMER)
+    distinct = ids.select(day, "cell_value").distinct()
+    pages = paged_lists(distinct, "day", "cell_value", "payment_ids", page_size)
+    return pages.select("day.*", "page", "payment_ids")
+
+
 def customer_histories(cells: DataFrame) -> DataFrame:
     """Every customer's payments numbered in time order, each with its latest status."""
     rows = current_rows(
