@@ -65,7 +65,7 @@ def load_records(
     )
     is_new, _ = run_together(
         store.spark,
-        lambda: encoded.write(store, layouts, extract.name),
+        lambda: encoded.write(store, layouts, extract.name, in_ranges=True),
         lambda: rejects.append(refused, extract.name),
     )
     return _report(extract.rows if is_new else 0, started)
@@ -76,7 +76,7 @@ def load_synthetic(records: DataFrame, store: Store, load: str) -> LoadReport:
     started = time.monotonic()
     store.declare(BULK_LAYOUTS)
     encoded = encode_records(records, epoch_micros(datetime.now(UTC)))
-    is_new = encoded.write(store, BULK_LAYOUTS, load)
+    is_new = encoded.write(store, BULK_LAYOUTS, load, in_ranges=True)
     return _report(records.count() if is_new else 0, started)
 
 
@@ -88,7 +88,7 @@ def store_canonical(payments: DataFrame, warehouse: Table, store: Store) -> Load
     encoded = encode_canonical(with_details(spread(payments)))
     written = run_together(
         store.spark,
-        lambda: encoded.write(store, CANONICAL_LAYOUTS, extract.name),
+        lambda: encoded.write(store, CANONICAL_LAYOUTS, extract.name, in_ranges=True),
         lambda: warehouse.append(payments, extract.name),
     )
     return _report(extract.rows if any(written) else 0, started)

@@ -61,22 +61,30 @@ class EncodedPayments:
         )
         return self.rows.select(F.inline(F.array(*keys)), "*")
 
-    def write(self, store: Store, layouts: Sequence[Layout], load: str) -> bool:
+    def write(
+        self, store: Store, layouts: Sequence[Layout], load: str, in_ranges: bool = False
+    ) -> bool:
         """Add the cells to those of the layouts that lack the load. Says whether any did."""
         with reusable(self.rows) if len(layouts) > 1 else nullcontext(self.rows) as rows:
-            cells = replace(self, rows=rows).cells
+            cells = partial(replace(self, rows=rows).cells, in_ranges=in_ranges)
             writes = (partial(store.append_sorted, cells(each), each, load) for each in layouts)
             return any(run_together(store.spark, *writes))
 
-    def cells(self, layout: Layout) -> DataFrame:
-        """The cells in one layout, sorted by key within each task."""
+    def cells(self, layout: Layout, in_ranges: bool = False) -> DataFrame:
+        """The cells in one layout, sorted by key within each task.
+
+        ``in_ranges`` also gives the tasks successive key ranges, so that a lookup opens few of
+        their files. That costs a shuffle, which pays for a load of many files.
+        """
+        lines = self.rows.withColumns({"layout": F.lit(layout.name), "row_key": layout.row_key()})
+        if in_ranges:
+            lines = lines.repartitionByRange("row_key", "write_id")
         families, qualifiers = map(text_array, zip(*self.columns, strict=True))
         place = F.col("place")
         detail = F.get("detail_names", place - len(self.columns))
         # Every payment has cells. For a plain explode, Spark would encode it twice to check that.
         return (
-            self.rows.withColumns({"layout": F.lit(layout.name), "row_key": layout.row_key()})
-            .sortWithinPartitions("row_key")
+            lines.sortWithinPartitions("row_key")
             .select("*", F.explode_outer("cell_values").alias("place", "cell_value"))
             .withColumn("column_family", F.coalesce(F.get(families, place), F.lit(_DETAIL_FAMILY)))
             .withColumn("qualifier", F.coalesce(F.get(qualifiers, place), detail))

@@ -7,6 +7,7 @@ appears whole or not at all, and appending under a name that is already there do
 import json
 from collections.abc import Iterable
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,9 @@ from tallyrail.sources.inputs import file_stream, read_parquet, stream_parquet
 
 _SCHEMA_FILE = "_schema.json"
 _DAYS_FILE = "_days.json"
+_ABSORBED_FILE = "_absorbed.json"
 _LOAD_PREFIX = "load="
+_COMPACTED_LOAD = "compacted"
 
 
 class SchemaMismatchError(ValueError):
@@ -98,8 +101,34 @@ class Table:
 
     def append(self, rows: DataFrame, load: str) -> bool:
         """Add the declared columns of ``rows`` as one load. Says whether the load was new."""
+        if load in self._absorbed_loads:
+            return False
         return publish(self.folder, _LOAD_PREFIX + load, lambda draft: self._write(rows, draft))
 
+    def absorb(self, source: "Table") -> None:
+        """Fill this new table with all rows of another, as one load with a folder per day.
+
+        A stream leaves a folder for every increment, which readers have to list. The copy has
+        none of those but remembers their names, so it still ignores a load that is sent again.
+        """
+        loads, compacted = source.loads(), _LOAD_PREFIX + _COMPACTED_LOAD
+        names = source._absorbed_loads | set(loads)
+        if self.loads() and names != self._absorbed_loads:
+            raise FileExistsError(f"{self.folder.path} already holds other rows")
+
+        def write(draft: Location) -> None:
+            self._write(source._scan(loads), draft)
+            (draft / _ABSORBED_FILE).create_text(json.dumps(sorted(names)))
+
+        if loads:
+            publish(self.folder, compacted, write)
+            self._absorbed_loads = names
+
+    @cached_property
+    def _absorbed_loads(self) -> set[str]:
+        file = self.folder / (_LOAD_PREFIX + _COMPACTED_LOAD) / _ABSORBED_FILE
+        return set(json.loads(file.read_text())) if file.exists() else set()
+
     def _write(self, rows: DataFrame, target: Location) -> None:
         days = [self.day_column] if self.day_column else []
         if days:
@@ -108,9 +137,11 @@ class Table:
         self._check(rows.schema)
         write_parquet(gather(rows, *days), target, *days)
 
-    def _scan(self) -> DataFrame:
-        schema = StructType([*self.schema]).add("load", "string")
-        return self.spark.read.schema(schema).parquet(self.folder.path)
+    def _scan(self, loads: Iterable[str] = ()) -> DataFrame:
+        """The rows of the given loads, or of all, each with the name of its ``load``."""
+        schema, base = StructType([*self.schema]).add("load", "string"), self.folder.path
+        paths = [f"{base}/{_LOAD_PREFIX}{load}" for load in loads] or [base]
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
 
     def read(self) -> DataFrame:
         """All rows of all loads."""
