@@ -15,7 +15,7 @@ COMMANDS = (
     ingestion.merge,
     ingestion.replay,
     ingestion.publish,
-    ingestion.publish_samples,
+    ingestion.compact_table,
     storage.bulk_load,
     storage.synthesize,
     storage.fan_out,
@@ -25,7 +25,6 @@ COMMANDS = (
     storage.repair,
     storage.scan,
     storage.lookup,
-    storage.sample_requests,
     storage.answer,
     storage.time_layouts,
     analysis.monitor,

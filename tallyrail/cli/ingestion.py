@@ -1,15 +1,14 @@
 """Commands that move payments between the queue and the warehouse."""
 
-from datetime import UTC, datetime
 from typing import Annotated, Literal
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.cli.options import Errors, Now, Payments, Poll, State, Warehouse, deliver
+from tallyrail.cli.options import Errors, Payments, Poll, State, Warehouse, deliver
 from tallyrail.jobs.warehouse import latest_payments, merge_messages, replay_errors
-from tallyrail.operators.synthesis import synthesize_flat_messages, synthesize_rail_messages
 from tallyrail.schemas import ERRORS, MESSAGES, PAYMENT_COLUMNS_TEXT
+from tallyrail.sources.files import Location
 from tallyrail.sources.inputs import read_parquet, stream_parquet
 from tallyrail.sources.queues import stream_kafka, stream_lines, with_payload, write_lines
 from tallyrail.sources.tables import CurrentPayments, error_table, read_warehouse, warehouse_table
@@ -29,7 +28,7 @@ _JOBS = {
     "rails": jobs.ingest_rails,
     "screen": jobs.screen_rails,
 }
-_SAMPLES = {"flat": synthesize_flat_messages, "rails": synthesize_rail_messages}
+_TABLES = {"warehouse": warehouse_table, "errors": error_table}
 
 Queue = Annotated[str, "folder that gets the payloads as lines, for 'ingest --carrier lines'"]
 
@@ -103,18 +102,20 @@ def replay(
 
 
 def publish(spark: SparkSession, payments: Payments, queue: Queue) -> None:
-    """Send stored payments again as queue messages."""
+    """Send stored payments again as queue messages. The same payments are sent only once."""
     write_lines(with_payload(read_warehouse(spark, payments)), queue)
 
 
-def publish_samples(
+def compact_table(
     spark: SparkSession,
-    kind: Annotated[Literal[*_SAMPLES], "flat payments, or raw ACH, WIRE and RTP messages"],
-    count: Annotated[int, "number of messages"],
-    queue: Queue,
-    per_second: Annotated[float, "how densely their times follow each other"] = 10.0,
-    now: Now = None,
-    seed: Annotated[int, "the same seed gives the same payments"] = 0,
+    kind: Annotated[Literal[*_TABLES], "which kind of table it is"],
+    table: Annotated[str, "the table, whose writers should be stopped"],
+    output: Annotated[str, "new table that readers and writers are then pointed to"],
 ) -> None:
-    """Send made-up messages, to try out an ingest job or to put it under load."""
-    write_lines(_SAMPLES[kind](spark, count, now or datetime.now(UTC), per_second, seed), queue)
+    """Copy a table of many small loads into one with a folder per day.
+
+    An ingest job can resume on the copy, which ignores the increments that it already holds.
+    """
+    if not Location(spark, table).exists():
+        raise FileNotFoundError(table)
+    _TABLES[kind](spark, output).absorb(_TABLES[kind](spark, table))

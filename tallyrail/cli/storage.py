@@ -24,15 +24,11 @@ from tallyrail.layouts import BULK_LAYOUTS, BY_CUSTOMER, Layout
 from tallyrail.operators import cell_filters as filters
 from tallyrail.operators.lookups import customer_transactions
 from tallyrail.operators.store_rows import first_rows, in_key_order
-from tallyrail.operators.synthesis import (
-    CUSTOMERS,
-    FIRST_DAY,
-    LAST_DAY,
-    synthesize_records,
-    synthesize_requests,
-)
+from tallyrail.operators.synthesis import CUSTOMERS, FIRST_DAY, LAST_DAY, synthesize_records
 from tallyrail.schemas import LOOKUP_REQUESTS, PAYMENT_COLUMNS, PAYMENT_RECORDS
+from tallyrail.sources.files import Location, publish, write_parquet
 from tallyrail.sources.inputs import read_parquet
+from tallyrail.sources.outputs import output_folder
 from tallyrail.sources.store import Store
 from tallyrail.sources.tables import error_table, fingerprint, read_warehouse, warehouse_table
 from tallyrail.sources.workspace import materialize
@@ -83,7 +79,8 @@ def sweep(spark: SparkSession, store: Cells, output: NewStore, now: Now = None)
 
     The numbers of expired cells are written to the folder _expired of the copy.
     """
-    source, target, report = Store(spark, store), Store(spark, output), f"{output}/_expired"
+    source, report = Store(spark, store), f"{output}/_expired"
+    target = Store(spark, output_folder(output, "sweep", source.read()))
     layouts = list(source.layouts().values()) or BULK_LAYOUTS
     maintenance.sweep(source.read(), target, report, now or datetime.now(UTC), layouts)
 
@@ -95,7 +92,8 @@ def compact(
     versions: Annotated[int, "how many versions of each column to keep"] = 1,
 ) -> None:
     """Copy the newest versions of each column, in key order."""
-    source, target = Store(spark, store), Store(spark, output)
+    source = Store(spark, store)
+    target = Store(spark, output_folder(output, "compaction", source.read(), versions=versions))
     target.declare(source.layouts().values())
     maintenance.compact(source.read(), target, versions)
 
@@ -108,19 +106,21 @@ def rebuild(
     set_aside: Annotated[str, "new cell store for the rows that lack a part of the key"],
 ) -> None:
     """Build a layout for a new access path from the by-id cells."""
-    targets = Store(spark, output), Store(spark, set_aside)
-    maintenance.rebuild_layout(Store(spark, store).read(), _layout(layout), *targets)
+    cells, new_layout = Store(spark, store).read(), _layout(layout)
+    target = Store(spark, output_folder(output, "rebuild", cells))
+    maintenance.rebuild_layout(cells, new_layout, target, Store(spark, set_aside))
 
 
 def repair(spark: SparkSession, store: Annotated[str, "the cell store to complete"]) -> None:
-    """Add the copies of by-id payments that the other bulk layouts lack."""
+    """Add the by-id cells that the other bulk layouts lack, and count what can't be mended."""
     target = Store(spark, store)
     layouts = [layout for layout in target.layouts().values() if layout in BULK_LAYOUTS]
     if len(layouts) < 2:
         raise ValueError(f"{store} is not a cell store with several bulk layouts")
     missing = materialize(maintenance.missing_copies(target.read(), layouts))
     target.append(in_key_order(missing), f"repair-{fingerprint(missing).name}")
-    deliver(missing.groupBy("layout").agg(F.count_distinct("row_key").alias("rows_added")))
+    deliver(missing.groupBy("layout").agg(F.count("*").alias("cells_added")))
+    deliver(maintenance.beyond_repair(target.read(), layouts).groupBy("layout", "problem").count())
 
 
 def scan(
@@ -169,19 +169,6 @@ def lookup(
     deliver(in_key_order(found), output)
 
 
-def sample_requests(
-    spark: SparkSession,
-    count: Annotated[int, "number of requests"],
-    customers: Annotated[int, "number of customers to ask for"] = CUSTOMERS,
-    start_date: Annotated[date, "first day to ask for"] = FIRST_DAY,
-    end_date: Annotated[date, "last day to ask for"] = LAST_DAY,
-    seed: Annotated[int, "the same seed gives the same requests"] = 0,
-    output: Output = None,
-) -> None:
-    """Make up lookup requests for a synthesised store, to time its layouts with."""
-    deliver(synthesize_requests(spark, count, customers, start_date, end_date, seed), output)
-
-
 def answer(
     spark: SparkSession,
     requests: Requests,
@@ -190,8 +177,8 @@ def answer(
 ) -> None:
     """Answer a whole table of by-customer and by-date requests in one job."""
     inputs = read_parquet(spark, requests, LOOKUP_REQUESTS), Store(spark, store).read()
-    answers = lookup_service.serve_requests(*inputs, f"{output}/invalid_requests")
-    deliver(answers, f"{output}/answers")
+    answers = lookup_service.serve_requests(*inputs, output_folder(output, "lookups", *inputs))
+    publish(Location(spark, output), "answers", lambda draft: write_parquet(answers, draft))
 
 
 def time_layouts(

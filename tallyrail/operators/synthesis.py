@@ -1,4 +1,4 @@
-"""Repeatable test payments, messages and requests with the platform's distributions."""
+"""Repeatable test payments with the platform's distributions."""
 
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -6,12 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.functions.draws import Draws
-from tallyrail.functions.logic import choose
-from tallyrail.functions.times import MICROS_PER_SECOND, epoch_micros, key_time_text
-from tallyrail.layouts import BY_CUSTOMER, BY_DATE
-from tallyrail.operators.rails import ACH, RTP, WIRE, Rail
-from tallyrail.schemas import MESSAGES
-from tallyrail.sources.queues import with_payload
+from tallyrail.functions.times import key_time_text
 
 ROWS_PER_TASK = 250_000
 
@@ -19,7 +14,7 @@ ROWS_PER_TASK = 250_000
 CUSTOMERS = 10_000
 FIRST_DAY, LAST_DAY = date(2024, 3, 1), date(2024, 3, 31)
 
-# Shares of the payment types among nested records, and of types and currencies among messages.
+# Shares of the payment types among nested records.
 RECORD_TYPE_SHARES = {
     "ACH": 0.30,
     "WIRE": 0.15,
@@ -29,8 +24,6 @@ RECORD_TYPE_SHARES = {
     "CHECK": 0.05,
     "P2P": 0.05,
 }
-MESSAGE_TYPE_SHARES = {"CREDIT": 0.4, "DEBIT": 0.3, "WIRE": 0.2, "ACH": 0.1}
-MESSAGE_CURRENCY_SHARES = {"USD": 0.5, "EUR": 0.25, "GBP": 0.15, "JPY": 0.1}
 
 # The equally likely values of a nested record's coded fields.
 RECORD_CODES = {
@@ -42,29 +35,6 @@ RECORD_CODES = {
     "charges_instruction": ("OUR", "BEN", "SHA"),
 }
 
-# The range of amounts on each rail, and the equally likely values of its coded fields.
-RAIL_AMOUNTS = {"ACH": (100, 10_000), "WIRE": (1_000, 100_000), "RTP": (10, 5_000)}
-RAIL_CODES = {
-    "ACH": {"sec_code": ("PPD", "CCD", "WEB", "TEL"), "company_entry_description": ("PAYMENT",)},
-    "WIRE": {
-        "currency": ("USD", "EUR", "GBP", "JPY"),
-        "purpose_code": ("SUPP", "SALA", "TRAD", "COMM"),
-        "instruction_code": ("CHQB", "CORT", "PHOB", "REPA"),
-    },
-    "RTP": {
-        "settlement_speed": ("INSTANT", "SAME_DAY", "NEXT_DAY"),
-        "purpose": ("PERSONAL", "BUSINESS", "INVOICE", "TRANSFER"),
-    },
-}
-CUSTOMER_TYPES = ("INDIVIDUAL", "BUSINESS")
-
-# Each rail's free-text field, as a key, a prefix and the range of the number after it.
-RAIL_NOTES = {
-    "ACH": ("memo", "Payment for invoice #", 1_000, 9_999),
-    "WIRE": ("correspondent_bank", "CORR", 100, 999),
-    "RTP": ("remittance_info", "RMT", 1_000, 9_999),
-}
-
 
 def synthesize_records(
     spark: SparkSession,
@@ -108,95 +78,6 @@ def synthesize_records(
     )
 
 
-def synthesize_requests(
-    spark: SparkSession,
-    count: int,
-    customers: int = CUSTOMERS,
-    first_day: date = FIRST_DAY,
-    last_day: date = LAST_DAY,
-    seed: int = 0,
-) -> DataFrame:
-    """Lookup requests for the customers and days of :func:`synthesize_records`.
-
-    Each asks for a span of time, and half of them for one payment type only.
-    """
-    draws = Draws(F.col("id"), seed)
-    ends = [_time_between(draws, name, first_day, last_day) for name in ("one end", "other end")]
-    one_type = F.array(draws.weighted("payment_type", RECORD_TYPE_SHARES))
-    return _numbers(spark, count).select(
-        F.col("id").alias("request_id"),
-        draws.choice("layout", (BY_CUSTOMER.name, BY_DATE.name)).alias("query_type"),
-        _customer(draws, customers).alias("customer_id"),
-        F.when(draws.fraction("names a type") < 0.5, one_type).alias("transaction_types"),
-        F.least(*ends).alias("start_date"),
-        F.greatest(*ends).alias("end_date"),
-        F.lit(None).cast("array<string>").alias("transaction_ids"),
-    )
-
-
-def synthesize_flat_messages(
-    spark: SparkSession, count: int, start: datetime, per_second: float = 10.0, seed: int = 0
-) -> DataFrame:
-    """Queue messages of completed flat payments, published at a steady rate from ``start``."""
-    draws = Draws(F.col("message_id"), seed)
-    metadata = F.struct(
-        draws.uuid("generation_id").alias("generation_id"),
-        (F.col("message_id") + 1).alias("counter"),
-        (F.unix_micros("publish_time") / MICROS_PER_SECOND).alias("publish_time"),
-    )
-    payments = _envelopes(spark, count, start, per_second).withColumns(
-        {
-            "transaction_id": F.concat(F.lit("STREAM_"), draws.uuid("transaction_id")),
-            "payment_type": draws.weighted("payment_type", MESSAGE_TYPE_SHARES),
-            "customer_id": draws.code("customer", "CUST", 1, 1_000, digits=4),
-            "amount": draws.money("amount", 10, 1_000),
-            "currency": draws.weighted("currency", MESSAGE_CURRENCY_SHARES),
-            "sender_account": draws.code("sender", "ACC", 1, 1_000, digits=4),
-            "receiver_account": draws.code("receiver", "ACC", 1, 1_000, digits=4),
-            "payment_ts": F.col("publish_time"),
-            "status": F.lit("COMPLETED"),
-            "error_message": F.lit(""),
-            "metadata": F.to_json(metadata),
-        }
-    )
-    return _as_messages(with_payload(payments))
-
-
-def synthesize_rail_messages(
-    spark: SparkSession, count: int, start: datetime, per_second: float = 10.0, seed: int = 0
-) -> DataFrame:
-    """Queue messages of raw ACH, WIRE and RTP payments in equal shares."""
-    draws = Draws(F.col("message_id"), seed)
-    payloads = {rail.name: _rail_payload(rail, draws) for rail in (ACH, WIRE, RTP)}
-    payments = _envelopes(spark, count, start, per_second).withColumns(
-        {
-            "payment_type": draws.choice("payment_type", list(payloads)),
-            "payment_id": draws.uuid("payment_id"),
-            "customer_id": draws.code("customer", "CUST", 1_000, 9_999),
-            "customer_type": draws.choice("customer_type", CUSTOMER_TYPES),
-        }
-    )
-    return _as_messages(payments.withColumn("payload", choose(F.col("payment_type"), payloads)))
-
-
-def _rail_payload(rail: Rail, draws: Draws) -> Column:
-    bank = ("", 100_000_000, 999_999_999) if rail is ACH else ("BANK", 100, 999)
-    account = ("" if rail is ACH else "ACCT", 1_000_000, 9_999_999)
-    fields = {
-        rail.id_key: F.concat("payment_type", "payment_id"),
-        "amount": draws.money("amount", *RAIL_AMOUNTS[rail.name]),
-    }
-    for bank_key, account_key in (rail.sender, rail.receiver):
-        fields[bank_key] = draws.code(bank_key, *bank)
-        fields[account_key] = draws.code(account_key, *account)
-    for key, codes in RAIL_CODES[rail.name].items():
-        fields[key] = draws.choice(key, codes)
-    note_key, *note = RAIL_NOTES[rail.name]
-    fields[note_key] = draws.code(note_key, *note)
-    named = (value.alias(key) for key, value in fields.items())
-    return F.to_json(F.struct("payment_type", "customer_id", "customer_type", *named))
-
-
 def _customer(draws: Draws, customers: int) -> Column:
     return draws.code("customer", "CUST", 1, customers, digits=6)
 
@@ -212,16 +93,3 @@ def _time_between(draws: Draws, name: str, first_day: date, last_day: date) -> C
 def _numbers(spark: SparkSession, count: int) -> DataFrame:
     tasks = max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK)
     return spark.range(0, count, 1, tasks)
-
-
-def _envelopes(spark: SparkSession, count: int, start: datetime, per_second: float) -> DataFrame:
-    offset = (F.col("id") * (MICROS_PER_SECOND / per_second)).cast("long")
-    return _numbers(spark, count).select(
-        F.col("id").alias("message_id"),
-        F.timestamp_micros(offset + epoch_micros(start)).alias("publish_time"),
-        F.array().cast(MESSAGES["message_attributes"].dataType).alias("message_attributes"),
-    )
-
-
-def _as_messages(payments: DataFrame) -> DataFrame:
-    return payments.withColumn("ordering_key", F.col("customer_id")).select(*MESSAGES.names)

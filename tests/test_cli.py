@@ -9,7 +9,7 @@ from tallyrail.plans import expected_sql, lookups, store_jobs
 from tallyrail.sources.store import Store
 from tallyrail.sources.tables import CurrentPayments, read_warehouse
 from tallyrail.streaming.file_load import export_payments
-from tests.builders import add_file, at, flat_payload, frame, message, payment, record
+from tests.builders import add_file, at, flat_payload, frame, message, payment, record, request
 from tests.helpers import assert_matches_sql, rows_of
 
 
@@ -32,18 +32,20 @@ def test_every_command_explains_itself(command, capsys):
 
 
 def test_from_the_queue_to_the_monitor_and_back(spark, run, tmp_path):
-    run("publish-samples --kind flat --count 50 --queue @queue --now 2024-04-01T10:00")
+    sent = [payment(f"T{number // 2}", metadata="{}") for number in range(50)]
+    run(f"publish --payments {add_file(tmp_path, 'payments', sent)} --queue @queue")
     run(
         "ingest --job dual --source @queue --carrier lines --state @state --errors @errors"
         " --warehouse @warehouse --store @store"
     )
     assert Store(spark, tmp_path / "store").read().count() == 50 * 18
     assert "|50|0|50|0|" in run("ingest-status --state @state").replace(" ", "")
-    shown = run("monitor --table @warehouse --now 2024-04-01T10:00:05 --polls 2 --poll-seconds 0")
+    shown = run("monitor --table @warehouse --now 2024-03-31T23:58:05 --polls 2 --poll-seconds 0")
     assert shown.replace(" ", "").count("total_records|50\n") == 2
     counters = run("track-payments --summary counts --source @warehouse --state @counts")
     assert "|all|NULL|50|" in counters.replace(" ", "")
-    run("publish --payments @warehouse --queue @again")
+    run("compact-table --kind warehouse --table @warehouse --output @compacted")
+    run("publish --payments @compacted --queue @again")
     assert spark.read.text(f"{tmp_path}/again").count() == 50
 
 
@@ -101,8 +103,8 @@ def test_building_and_reading_a_store(spark, run, tmp_path):
     assert "P1" in values("lookup --store @store --customer CU1 --start 2024-03-15 --types ACH RTP")
     assert values("lookup --store @store --customer CU1 --types WIRE --layout by_id") == []
 
-    run("sample-requests --count 20 --customers 2 --end-date 2024-03-02 --output @requests")
-    run("answer --requests @requests --store @store --output @served")
+    requests = add_file(tmp_path, "lookup_requests", [request(1), request(2, "by_date")])
+    run(f"answer --requests {requests} --store @store --output @served")
     assert spark.read.parquet(f"{tmp_path}/served/invalid_requests").isEmpty()
     assert not spark.read.parquet(f"{tmp_path}/served/answers").isEmpty()
 

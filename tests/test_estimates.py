@@ -10,14 +10,10 @@ import numpy as np
 import pytest
 
 from tallyrail.operators import synthesis
-from tallyrail.operators.flat_payments import STORABLE, read_payments
-from tallyrail.operators.parsing import accepted
-from tallyrail.operators.rails import normalize
 from tallyrail.operators.store_rows import cell_counts
 from tallyrail.plans import run_logs, store_jobs, store_scans, warehouse
 from tallyrail.sources.inputs import read_table
 from tallyrail.sources.store import Store
-from tests.builders import START
 from tests.helpers import rows_of, sql_rows
 
 
@@ -97,13 +93,20 @@ def test_synthetic_payments_have_the_platform_distributions(spark, large_dir, tm
     assert all(re.fullmatch(r"CUST\d{6}", customer) for customer in made["customer_id"])
     assert all(10 <= amount == round(amount, 2) <= 10_000 for amount in made["amount"])
 
-    assert_shares(made["payment_type"], synthesis.RECORD_TYPE_SHARES)
+    percent = {"ACH": 30, "WIRE": 15, "CARD": 25, "RTP": 10, "SEPA": 10, "CHECK": 5, "P2P": 5}
+    assert_shares(made["payment_type"], {kind: share / 100 for kind, share in percent.items()})
     assert_uniform(((int(each[4:]) - 1) // 1000 for each in made["customer_id"]), range(10))
     assert_uniform((min((amount - 10) // 999, 9) for amount in made["amount"]), range(10))
     march = [date(2024, 3, day) for day in range(1, 32)]
     assert_uniform(map(datetime.date, made["created_at"]), march)
-    for name in ("status", "currency", "sec_code", "charges_instruction"):
-        assert_uniform(filter(None, made[name]), synthesis.RECORD_CODES[name])
+    codes = {
+        "status": ("COMPLETED", "PROCESSING", "PENDING"),
+        "currency": ("USD", "EUR", "GBP"),
+        "sec_code": ("CCD", "PPD", "WEB"),
+        "charges_instruction": ("OUR", "BEN", "SHA"),
+    }
+    for name, values in codes.items():
+        assert_uniform(filter(None, made[name]), values)
     for name, owner in (("sec_code", "ACH"), ("charges_instruction", "WIRE")):
         assert list(map(bool, made[name])) == [kind == owner for kind in made["payment_type"]]
 
@@ -120,15 +123,6 @@ def test_synthetic_payments_follow_the_seed_and_not_the_tasks(spark, monkeypatch
     assert first == made(1) != made(2)
 
 
-def test_synthetic_messages_are_accepted(spark):
-    flat = read_payments(synthesis.synthesize_flat_messages(spark, 2000, START), STORABLE)
-    rails = normalize(synthesis.synthesize_rail_messages(spark, 2000, START))
-    assert accepted(flat).count() == accepted(rails).count() == 2000
-    flat_types, rail_types = (rows_of(each, "payment_type") for each in (flat, rails))
-    assert_shares((kind for (kind,) in flat_types), synthesis.MESSAGE_TYPE_SHARES)
-    assert_uniform((kind for (kind,) in rail_types), ("ACH", "WIRE", "RTP"))
-
-
 def scored_payments(data_dir):
     statement = """
         SELECT transaction_id, status = 'FAILED'
