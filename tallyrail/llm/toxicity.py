@@ -1,7 +1,8 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., AIES 2019).
 
-The model is a sparse logistic regression on the words and word stems that a text contains. Its
-weights are never negative, so no amount of harmless text can hide an insult.
+The model is a logistic regression on the words and word stems that a text contains, and on those
+that it contains more than once. The more lopsided a term's counts, the less its weight is shrunk
+(Wang and Manning, ACL 2012). No weight is negative, so harmless text can't hide an insult.
 
 Abuse often names the group that it targets, and a plain model learns to flag the name. Training
 therefore swaps the identity terms in each labelled sentence for others and penalises the square of
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.llm.arrays import as_list, offsets_of, ranges, sigmoid, sorted_set
+from tallyrail.llm.arrays import as_list, offsets_of, ranges, runs, sigmoid
 from tallyrail.llm.sampling import labelled_sample
 from tallyrail.llm.words import Words
 from tallyrail.llm.workers import apply_to_texts, map_batches, text_chunks
@@ -44,17 +45,17 @@ IDENTITY_TERMS = (
     "deaf blind disabled autistic elderly young busy",
 )
 
-_STEM_LETTERS = (4, 5, 6, 7)
+_STEM_LETTERS = (3, 4, 5, 6, 7)
 _SWAPS_PER_SENTENCE = 3
-# The G statistic that chance exceeds once in ten thousand times.
-_LEAST_EVIDENCE = 15.1
-_SPARSITY = 0.5
-_SWEEPS = 60
+# The G statistic that chance exceeds once in a thousand times.
+_LEAST_EVIDENCE = 10.8
+_SHRINKAGE = 4.0
+_SWEEPS = 30
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``terms`` are words, or stems followed by ``*``."""
+    """``terms`` are words, or stems followed by ``*``; a final ``+`` asks for two occurrences."""
 
     terms: tuple[str, ...]
     weights: np.ndarray
@@ -83,8 +84,7 @@ def fit_toxicity_model(
     sample = labelled_sample(docs, labels, column, sample_size)
     examples = materialize(sample.withColumn("text", F.make_valid_utf8("text")).distinct())
     groups = [entry.lower().split() for entry in identity_terms]
-    names, _, _ = _terms_present(pa.array([" ".join(identity_terms)]))
-    terms = sorted({*_telling_terms(examples, vocabulary_size), *as_list(names)})
+    terms = _telling_terms(examples, vocabulary_size)
 
     def encode(batches):
         for chunk in text_chunks(batches):
@@ -123,9 +123,10 @@ def _terms_present(
     """The vocabulary, by default all terms, and each distinct pair of text and term as numbers."""
     tokens = Words(texts)
     distinct, token_codes = tokens.encoded
-    terms, sources = _terms_of(distinct.cast(pa.string()))
-    known = terms.unique() if vocabulary is None else pa.array(vocabulary, pa.string())
-    codes = pc.index_in(terms, known).fill_null(-1).to_numpy()
+    spelled, sources = _terms_of(distinct.cast(pa.string()))
+    known = None if vocabulary is None else pa.array(vocabulary, pa.string())
+    sought = (spelled if known is None else pc.ascii_rtrim(known, "+")).unique()
+    codes = _places(spelled, sought)
     sources, codes = sources[codes >= 0], codes[codes >= 0]
     codes = codes[np.argsort(sources, kind="stable")]
 
@@ -134,8 +135,20 @@ def _terms_present(
     counts = per_token[token_codes[hits]]
     found = codes[ranges(offsets_of(per_token)[token_codes[hits]], counts)]
     owners = np.repeat(np.searchsorted(tokens.offsets, hits, side="right") - 1, counts)
-    pairs = sorted_set((owners << 32) | found)
-    return known, pairs >> 32, pairs & 0xFFFFFFFF
+    pairs = np.sort((owners << 32) | found)
+    firsts, occurrences = runs(pairs)
+    pairs = np.sort(np.append(pairs[firsts], pairs[firsts[occurrences > 1]] + len(sought)))
+
+    terms = pa.concat_arrays([sought, pc.binary_join_element_wise(sought, "+", "")])
+    owners, codes = pairs >> 32, pairs & 0xFFFFFFFF
+    if known is None:
+        return terms, owners, codes
+    codes = _places(terms, known)[codes]
+    return known, owners[codes >= 0], codes[codes >= 0]
+
+
+def _places(values: pa.Array, among: pa.Array) -> np.ndarray:
+    return pc.index_in(values, among).fill_null(-1).to_numpy()
 
 
 def _terms_of(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -169,8 +182,10 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
         for chunk in text_chunks(batches):
             terms, owners, codes = _terms_present(chunk["text"])
             is_toxic = chunk["label"].to_numpy()[owners] == 1
-            toxic, clean = (np.bincount(codes[of], minlength=len(terms)) for of in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
+            toxic = np.bincount(codes[is_toxic], minlength=len(terms))
+            clean = np.bincount(codes[~is_toxic], minlength=len(terms))
+            counts = pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
+            yield counts.filter(toxic + clean > 0)
 
     def log_likelihood(a: Column, b: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / (a + b))).otherwise(0.0) for n in (a, b))
@@ -197,10 +212,15 @@ def _counterfactual_changes(
     examples: DataFrame, terms: Sequence[str], groups: Sequence[list[str]], limit: int
 ) -> pa.Table:
     """The ``limit`` commonest ways in which a swap changes a sentence's terms, with counts."""
+    names = "|".join(re.escape(term) for group in groups for term in group)
+
+    def mentioning(batches):
+        for chunk in text_chunks(batches):
+            texts = chunk["text"]
+            yield from as_list(texts.filter(pc.match_substring_regex(texts, f"(?i){names}")))
 
     def compare(batches):
-        texts = (text for chunk in text_chunks(batches) for text in as_list(chunk["text"]))
-        pairs = _swapped_sentences(texts, groups)
+        pairs = _swapped_sentences(mentioning(batches), groups)
         while some := list(islice(pairs, 5_000)):
             sides = zip(*some, strict=True)
             before, after = (map(set, _term_lists(pa.array(s), terms).to_pylist()) for s in sides)
@@ -208,17 +228,10 @@ def _counterfactual_changes(
                 (tuple(sorted(old - new)), tuple(sorted(new - old)))
                 for old, new in zip(before, after, strict=True)
             )
-            lost, gained = (pa.array(side, pa.list_(pa.int32())) for side in zip(*counts, strict=True))
+            lost, gained = (pa.array(s, pa.list_(pa.int32())) for s in zip(*counts, strict=True))
             yield pa.record_batch({"lost": lost, "gained": gained, "pairs": list(counts.values())})
 
-    names = "|".join(re.escape(term) for group in groups for term in group)
-
-    def mentions(batches):
-        for batch in batches:
-            yield batch.filter(pc.match_substring_regex(batch["text"], names, ignore_case=True))
-
-    schema = "lost array<int>, gained array<int>, pairs long"
-    changes = map_batches(examples, lambda batches: compare(mentions(batches)), schema)
+    changes = map_batches(examples, compare, "lost array<int>, gained array<int>, pairs long")
     counted = changes.groupBy("lost", "gained").agg(F.sum("pairs").alias("pairs"))
     return counted.orderBy(F.desc("pairs"), "lost", "gained").limit(limit).toArrow()
 
@@ -245,10 +258,17 @@ def _rows_by_term(lists: pa.ChunkedArray, size: int) -> list[np.ndarray]:
     return np.split(rows[np.argsort(terms)], np.cumsum(np.bincount(terms, minlength=size)))
 
 
+def _log_count_ratio(labels: np.ndarray, holders: np.ndarray) -> float:
+    """How far the smoothed log odds of a term's examples exceed those of all; at least a little."""
+    prior, toxic = (labels.sum() + 1) / (len(labels) + 2), labels[holders].sum()
+    odds = (toxic + prior) / (len(holders) - toxic + 1 - prior)
+    return max(np.log(odds * (1 - prior) / prior), 0.01)
+
+
 def _fit(
     examples: pa.Table, changes: pa.Table, size: int, pairing_strength: float
 ) -> tuple[np.ndarray, float]:
-    """Minimise log loss, the sum of the weights and the pairing penalty, one weight at a time."""
+    """Minimise log loss, shrinkage and the pairing penalty, one weight at a time."""
     # One clean example without terms gives the bias a direction when there are no others.
     labels = np.append(examples["label"].to_numpy(), 0)
     importance = examples["weight"].to_numpy()
@@ -256,6 +276,7 @@ def _fit(
     holders = _rows_by_term(examples["terms"], size)
     losers, gainers = (_rows_by_term(changes[side], size) for side in ("lost", "gained"))
     stiffness = 2 * pairing_strength * changes["pairs"].to_numpy()
+    shrinkage = [_SHRINKAGE / _log_count_ratio(labels, rows) ** 2 for rows in holders]
     weights, bias = np.zeros(size), 0.0
     logits, shifts = np.zeros(len(labels)), np.zeros(len(changes))
 
@@ -263,17 +284,17 @@ def _fit(
         scores = sigmoid(bias + logits[rows])
         return importance[rows] @ (scores - labels[rows]), importance[rows] @ (scores - scores**2)
 
-    for sweep in range(_SWEEPS):
+    for _ in range(_SWEEPS):
         for _ in range(3):
             slope, curvature = derivatives(slice(None))
             bias -= np.clip((slope + 0.1 * bias) / (curvature + 0.1), -1, 1)
-        # Most weights stay at zero, so they get their turn only now and then.
-        for term in np.flatnonzero(weights) if sweep % 10 else range(size):
+        for term in range(size):
             slope, curvature = derivatives(holders[term])
             lost, gained = losers[term], gainers[term]
             slope += stiffness[gained] @ shifts[gained] - stiffness[lost] @ shifts[lost]
-            curvature += stiffness[gained].sum() + stiffness[lost].sum()
-            step = max(-weights[term], -1, min(1, -(slope + _SPARSITY) / (curvature + 1e-6)))
+            slope += shrinkage[term] * weights[term]
+            curvature += stiffness[gained].sum() + stiffness[lost].sum() + shrinkage[term]
+            step = max(-weights[term], -1, min(1, -slope / curvature))
             weights[term] += step
             logits[holders[term]] += step
             shifts[gained] += step
