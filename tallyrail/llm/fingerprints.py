@@ -2,8 +2,8 @@
 
 The root hashes a document's sections, a section its paragraphs, and a paragraph its sentences, so
 that an edit can be placed even in a text without line breaks. A paragraph ends with its line. A
-section ends at a blank line, or after a paragraph whose own hash says so, which keeps sections short
-and lets an insertion leave the later ones as they were. Every character lies in exactly one leaf.
+section ends at a blank line, or after a paragraph whose own hash says so, which keeps sections
+short and lets an insertion leave the later ones as they were. Every character lies in one leaf.
 """
 
 import re

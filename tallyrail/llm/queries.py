@@ -103,7 +103,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     encoder = TextEncoder(vocabulary_file(PACKING_VOCABULARY, tokenizer_dir))
     docs = read_corpus_table(spark, data_dir, "documents")

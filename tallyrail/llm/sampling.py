@@ -47,7 +47,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int)
     with both labels counts for both. Of several texts with one id the least is taken, and a null
     text is no example.
     """
-    known = labels.select("doc_id", F.col(column).cast("int").alias("label")).where("label IN (0, 1)")
-    chosen = F.broadcast(balanced_sample(known, "doc_id", size))
+    marks = labels.select("doc_id", F.col(column).cast("int").alias("label"))
+    chosen = F.broadcast(balanced_sample(marks.where("label IN (0, 1)"), "doc_id", size))
     found = docs.select("doc_id", "text").dropna().join(chosen, "doc_id")
-    return found.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text")).drop("doc_id")
+    once = found.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))
+    return once.drop("doc_id")

@@ -13,7 +13,7 @@ class SetTrie:
 
     A set's path spells its elements, less those that no other set has and that therefore add to no
     overlap. The paths are kept sorted. A node is then a range of them, its edge is what all of
-    them have next, and its children start wherever two neighbours part ways at the end of that edge.
+    them have next, and its children start where two neighbours part ways at the end of that edge.
     """
 
     def __init__(self, sets: Sequence[np.ndarray]):
@@ -54,7 +54,8 @@ class SetTrie:
 
             attainable = self._lengths[low:high].max() - reached
             if attainable and reached:
-                attainable = np.minimum(attainable, self._left(probes, self._paths[low][reached - 1]))
+                left = self._left(probes, self._paths[low][reached - 1])
+                attainable = np.minimum(attainable, left)
             both = self._sizes[probes] + self._sizes[low:high].min()
             hopeful = (100 + percent) * (overlaps + attainable) >= percent * both
             probes, overlaps = probes[hopeful], overlaps[hopeful]

@@ -47,7 +47,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def with_open_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Add to each row the ``stack`` of the ``value`` of all prefixes of its ``key``, shortest first.
+    """Swap each row's ``key`` for the ``stack`` of its prefixes' values, shortest prefix first.
 
     ``prefixes`` has a distinct ``key`` and a ``value``. An interval is copied to every slice that
     it reaches into, so each slice is swept on its own.
@@ -57,9 +57,8 @@ def with_open_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     borders = slice_borders(points.select("key").union(prefixes.select("key")))
     # No UTF-8 text holds the byte FF.
     start, end = F.col("key"), F.concat("key", F.lit(b"\xff"))
-    push, pop = (
-        F.struct(key.alias("key"), F.lit(step).alias("step")) for key, step in ((start, 1), (end, -1))
-    )
+    push = F.struct(start.alias("key"), F.lit(1).alias("step"))
+    pop = F.struct(end.alias("key"), F.lit(-1).alias("step"))
     slices = F.sequence(slice_of(start, borders), slice_of(end, borders))
     ends = prefixes.withColumn("slice", F.explode(slices)).select(
         "slice", "value", F.inline(F.array(push, pop))
@@ -102,9 +101,8 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
 def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     domains = rules.select(F.col("domain").alias("key"), F.col("domain").alias("value")).distinct()
     by_host = addresses.withColumn("key", F.concat(_reversed_host("host"), "path"))
-    ruled = materialize(
-        with_open_prefixes(by_host, domains).select("host", "path", F.explode("stack").alias("domain"))
-    )
+    stacked = with_open_prefixes(by_host, domains)
+    ruled = materialize(stacked.select("host", "path", F.explode("stack").alias("domain")))
 
     # Neither part can hold '#' or '?'. The host only separates the many URLs with equal paths.
     within_domain = F.concat("domain", F.lit("#"), "path")

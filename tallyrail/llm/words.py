@@ -103,4 +103,4 @@ def profile_ngrams(docs: DataFrame, n: int, fraction: float = PROFILE_FRACTION)
         .toArrow()
     )
     hashes, sightings = frequent["ngram"].to_numpy(), frequent["texts"].to_numpy()
-    return NgramProfile(pd.Index(hashes), sightings, round(total / fraction))
+    return NgramProfile(pd.Index(hashes), sightings, round(total / fraction) if total else 0)
