@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.functions.logic import all_of
-from tallyrail.operators.partitioning import fits_broadcast, shuffle_partitions
+from tallyrail.operators.partitioning import fits_broadcast, is_plain_scan, shuffle_partitions
 from tallyrail.operators.ranking import with_position
 from tallyrail.sources.workspace import materialize
 
@@ -32,7 +32,7 @@ def join_skewed(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    if not fits_broadcast(lookup):
+    if not fits_broadcast(lookup) and not is_plain_scan(lookup):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
