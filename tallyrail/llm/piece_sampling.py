@@ -10,6 +10,7 @@ filtered once, and all occurrences are sampled side by side.
 """
 
 import os
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -72,22 +73,16 @@ class PieceVocabulary:
         begins[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
         begins[offsets] = True
         word_offsets = np.flatnonzero(begins)
-        words = binary_array(data, word_offsets).dictionary_encode()
-        lattice = _Lattice(self, words.dictionary, smoothing)
-
-        codes = words.indices.to_numpy()
-        nodes, counts = lattice.cuts_of(codes)
-        to_text = np.repeat(word_offsets[:-1] - lattice.offsets[codes], counts)
-        owners = np.repeat(np.searchsorted(offsets, word_offsets[:-1], side="right") - 1, counts)
-        streams = (scramble(seeds) - offsets[:-1].astype(np.uint64) * GOLDEN_GAMMA)[owners]
+        words, places = binary_array(data, word_offsets), word_offsets[:-1]
+        owners = np.searchsorted(offsets, places, side="right") - 1
+        streams = _advanced(scramble(seeds)[owners], places - offsets[owners])
+
         chosen = np.full(len(data), -1, np.int32)
-        while len(nodes):
-            draws = scramble(streams + (nodes + to_text).astype(np.uint64) * GOLDEN_GAMMA)
-            edges = lattice.draw(nodes, (draws >> 11) / 2**53)
-            nodes = lattice.sources[edges]
-            chosen[nodes + to_text] = lattice.pieces[edges]
-            going = ~lattice.is_cut[nodes]
-            nodes, to_text, streams = nodes[going], to_text[going], streams[going]
+        for some in chunk_slices(words, _LATTICE_BYTES):
+            encoded = words[some].dictionary_encode()
+            lattice = _Lattice(self, encoded.dictionary, smoothing)
+            for at, pieces in lattice.walk(encoded.indices.to_numpy(), places[some], streams[some]):
+                chosen[at] = pieces
         starts = np.flatnonzero(chosen >= 0)
         return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), chosen[starts])
 
@@ -178,13 +173,26 @@ class _Lattice:
         shares[self._first_edge[nodes + 1] - 1] = np.inf
         return shares
 
-    def cuts_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cuts after the start of each of these words, end to end, and how many each has."""
+    def walk(
+        self, words: np.ndarray, places: np.ndarray, streams: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sample occurrences of words backwards from their cuts, a piece of each at a time.
+
+        An occurrence has a place in the text and a random stream. Gives pieces with their places.
+        """
         firsts = np.searchsorted(self._cuts, self.offsets)
         counts = np.diff(firsts)[words]
-        return self._cuts[ranges(firsts[words] + 1, counts)], counts
+        nodes = self._cuts[ranges(firsts[words] + 1, counts)]
+        to_text = np.repeat(places - self.offsets[words], counts)
+        streams = np.repeat(_advanced(streams, -self.offsets[words]), counts)
+        while len(nodes):
+            edges = self._draw(nodes, (scramble(_advanced(streams, nodes)) >> 11) / 2**53)
+            nodes = self.sources[edges]
+            yield nodes + to_text, self.pieces[edges]
+            going = np.flatnonzero(~self.is_cut[nodes])
+            nodes, to_text, streams = nodes[going], to_text[going], streams[going]
 
-    def draw(self, nodes: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
+    def _draw(self, nodes: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
         """An edge into each node, chosen by its share."""
         edges = self._first_edge[nodes]
         left = uniforms - self._shares[edges]
@@ -196,6 +204,11 @@ class _Lattice:
         return edges
 
 
+def _advanced(streams: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The states of SplitMix64 generators some steps on, or back."""
+    return streams + steps.astype(np.uint64) * GOLDEN_GAMMA
+
+
 def _bytes_without_piece(data: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The positions of the bytes of each character that isn't a piece by itself."""
     is_first = (data & 0xC0) != 0x80
@@ -226,9 +239,7 @@ def sample_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        seeds = seeds.to_numpy().view(np.uint64)
-        parts = chunk_slices(texts, _LATTICE_BYTES)
-        ids = pa.concat_arrays([shared.value.sample(texts[p], seeds[p], smoothing) for p in parts])
+        ids = shared.value.sample(texts, seeds.to_numpy().view(np.uint64), smoothing)
         lossless = pc.equal(shared.value.decode(ids), texts.cast(pa.binary()))
         return pa.StructArray.from_arrays([ids, lossless], ["piece_ids", "lossless"])
 

@@ -10,6 +10,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyrail.llm import piece_sampling
 from tallyrail.llm.piece_sampling import PieceVocabulary, decode_pieces, sample_pieces
 from tallyrail.llm.queries import PIECE_MODEL
 from tallyrail.llm.tokenizing import vocabulary_file
@@ -74,6 +75,13 @@ def test_pieces_follow_the_seed_and_the_key_and_not_the_tasks(spark, vocabulary)
     assert len({tuple(ids) for _, ids in first}) == 12
 
 
+def test_a_long_text_is_sampled_alike_in_parts(vocabulary, monkeypatch):
+    texts = [prose(1, 300), "", prose(2, 300)]
+    whole = sample(vocabulary, texts)
+    monkeypatch.setattr(piece_sampling, "_LATTICE_BYTES", 100)
+    assert sample(vocabulary, texts) == whole
+
+
 def test_odd_rows_round_trip(spark, vocabulary):
     sampled = sample_pieces(with_clashing_columns(documents(spark, odd_rows())), vocabulary)
     rows = decode_pieces(sampled, vocabulary, "decoded").collect()
