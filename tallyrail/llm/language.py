@@ -17,7 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.llm.arrays import as_list, offsets_of, owners_of
@@ -76,9 +76,10 @@ def fit_language_model(
     Rows with a null ``lang`` or a text without letters are ignored. A model without examples
     calls every text undetermined. Allow some twenty ``landmarks`` for each language.
     """
-    rows = docs.select("text", F.col("lang").alias("label"))
-    sample = balanced_sample(rows, "text", sample_size).select(
-        "label", F.xxhash64("text"), excerpt(F.make_valid_utf8("text"), PASSAGE_CHARS)
+    passage = excerpt(F.col("text"), PASSAGE_CHARS).alias("passage")
+    rows = docs.select(passage, F.col("lang").alias("label"))
+    sample = balanced_sample(rows, "passage", sample_size).select(
+        "label", F.xxhash64("passage"), F.make_valid_utf8("passage")
     )
     examples = [row for row in sorted(sample.collect()) if any(map(str.isalpha, row[2]))]
     if not examples:
@@ -125,7 +126,7 @@ def keep_languages(
     )
 
 
-def _prediction(docs: DataFrame, model: LanguageModel):
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     returns, text = "lang_pred string, score double", F.make_valid_utf8("text")
     return apply_to_texts(lambda texts: shared.value.predict(texts), returns, text)

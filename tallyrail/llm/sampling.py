@@ -28,16 +28,15 @@ def balanced_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     ``weight`` says how many rows a pair stands for. Rows with a null in either column are left
     out. The choice depends on the keys alone, not on the order or partitioning of the rows.
     """
-    rows = rows.select(key, "label").dropna()
-    counts = dict(rows.groupBy("label").count().take(MAX_LABELS + 1))
+    counts = dict(rows.select("label").dropna().groupBy("label").count().take(MAX_LABELS + 1))
     if len(counts) > MAX_LABELS:
         raise ValueError(f"more than {MAX_LABELS} different labels")
     weights = [max(1.0, count * len(counts) / size) for count in counts.values()]
     by_label = F.map_from_arrays(F.lit(list(counts)), F.lit(weights))
     weight = by_label[F.col("label")] if counts else F.lit(1.0)
     draw = uniform(key) * F.col("weight")
-    drawn = rows.withColumn("weight", weight).where(draw < 1).distinct()
-    return drawn.orderBy(draw, "label").limit(size)
+    drawn = rows.select(key, "label").dropna().withColumn("weight", weight).where(draw < 1)
+    return drawn.distinct().orderBy(draw, "label").limit(size)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyrail.sources.inputs import table_path
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>",
+    "embeddings": "vec_id long, embedding array<double>",
     "pages": "page_id long, url string",
 }
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the declared columns of ``<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read the declared columns of ``<name>.parquet``, whatever width its numbers are stored in."""
+    return spark.read.parquet(table_path(data_dir, name)).to(StructType.fromDDL(SCHEMAS[name]))
 
 
 def document_key() -> Column:

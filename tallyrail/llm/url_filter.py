@@ -42,8 +42,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     parsed = pages.drop("rule", "verdict").withColumns({"host": ascii_lower(host), "path": path})
     addresses = materialize(parsed.select("host", "path").distinct())
     decided = _deciding_rules(addresses, materialize(_canonical_rules(rules)))
-    judged = join_skewed(parsed, decided, ["host", "path"], "left")
-    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+    wrapped = parsed.select("host", "path", F.struct("*").alias("page"))
+    judged = join_skewed(wrapped, decided, ["host", "path"], "left")
+    return judged.select("page.*", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
 
 
 def with_open_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
