@@ -129,6 +129,19 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, Similarity(n=4, percent=85))
 
 
+QUERIES = (
+    nearest_embeddings,
+    deduplicated_passages,
+    quality_scores,
+    language_predictions,
+    toxicity_scores,
+    sampled_segmentations,
+    url_verdicts,
+    packed_pieces,
+    near_duplicate_components,
+)
+
+
 def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

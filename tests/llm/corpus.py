@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyrail.llm.tables import SCHEMAS
 
 # Names that the operators use for their results and for columns of their own.
-CLASHING = """key found cut result score rule verdict host path tree copy class group size position
+CLASHING = """key found cut result score rule verdict host path tree copies class group size
     n_words removed lang_pred piece_ids lossless fingerprint task label weight document""".split()
 
 _SYLLABLES = {

@@ -3,6 +3,7 @@
 import pytest
 
 from tallyrail.llm import queries
+from tallyrail.llm.__main__ import main
 from tallyrail.llm.tables import SCHEMAS
 from tests.helpers import assert_matches_sql
 from tests.llm.corpus import table
@@ -13,13 +14,6 @@ STATED = (
     queries.url_verdicts,
     queries.near_duplicate_components,
 )
-OTHERS = (
-    queries.quality_scores,
-    queries.language_predictions,
-    queries.toxicity_scores,
-    queries.sampled_segmentations,
-    queries.packed_pieces,
-)
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +29,12 @@ def test_query_matches_its_sql(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), queries.expected_sql(query), sample_dir)
 
 
-@pytest.mark.parametrize("query", STATED + OTHERS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", queries.QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, sample_dir, tmp_path):
+    main(["sampled_segmentations", "--data", sample_dir, "--output", f"{tmp_path}/pieces"])
+    lossless = spark.read.parquet(f"{tmp_path}/pieces").where("lossless").count()
+    assert lossless == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
