@@ -49,6 +49,7 @@ _STEM_LETTERS = (3, 4, 5, 6, 7)
 _SWAPS_PER_SENTENCE = 3
 # The G statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.8
+_LEAST_RATIO = 2
 _SHRINKAGE = 4.0
 _SWEEPS = 30
 
@@ -176,7 +177,10 @@ def _term_lists(texts: pa.Array, vocabulary: Sequence[str]) -> pa.Array:
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms that toxic examples hold more often than clean ones, by the G-test."""
+    """The terms that toxic examples hold far more often than clean ones, by the G-test.
+
+    In a large sample the test alone would also pass every common word, if toxic texts are longer.
+    """
 
     def count(batches):
         for chunk in text_chunks(batches):
@@ -202,7 +206,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
         map_batches(examples, count, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic * all_clean > clean * all_toxic) & (evidence >= _LEAST_EVIDENCE))
+        .where(toxic * all_clean > _LEAST_RATIO * clean * all_toxic)
+        .where(evidence >= _LEAST_EVIDENCE)
         .orderBy(evidence.desc(), "term")
     )
     return [row.term for row in best.take(limit)]
