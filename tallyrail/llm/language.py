@@ -30,7 +30,8 @@ SAMPLE_SIZE = 3_000
 LANDMARKS = 256
 PASSAGE_CHARS = 2_000
 LONGEST_NGRAM = 4
-LEAST_CONFIDENCE = 0.5
+# An even mix of two known languages scores just under a half, and is still worth keeping.
+LEAST_CONFIDENCE = 0.4
 
 _SLOT_BITS = 15
 _SLOTS = 2**_SLOT_BITS
