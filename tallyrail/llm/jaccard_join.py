@@ -38,7 +38,6 @@ from tallyrail.llm.words import PROFILE_FRACTION, NgramProfile, Words, profile_n
 from tallyrail.llm.workers import map_batches, text_chunks
 from tallyrail.operators.components import connected_components
 from tallyrail.operators.joins import join_skewed
-from tallyrail.operators.ranking import first_in_group
 from tallyrail.sources.workspace import materialize
 
 # Prefixes are longer than they must be by this share of the set. Similar sets then share many
@@ -89,7 +88,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
     tiles = blocks.select("block", "class", _tiles_with(chunk, F.col("chunks")))
     fields = {"class_a": "binary", "class_b": "binary", "jaccard": "double"}
     pairs = _join_tiles(tiles, sets, _all_links, similarity, fields).distinct()
-    return SimilarPairs(rows.select("key.doc_id", "class", F.col("size").alias("n_shingles")), pairs)
+    return SimilarPairs(rows.selectExpr("key.doc_id", "class", "size AS n_shingles"), pairs)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -112,11 +111,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Null ids come last, and equal ids are ordered by a hash of the text. Of rows equal in both id
     and text any one stays.
     """
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    preference = F.struct(F.isnull("key.doc_id"), "key")
-    kept = _grouped_rows(docs, similarity).groupBy("group").agg(F.min(preference)["key"].alias(key))
-    once = first_in_group(docs.withColumn(key, document_key()), [key], [key], 1, copy)
-    return once.join(kept.hint("shuffle_hash"), key, "semi").drop(key, copy)
+    key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
+    counted = _grouped_rows(docs, similarity).groupBy("group", "key").count()
+    first = F.min(F.struct(F.isnull("key.doc_id"), "key", "count"))
+    kept = counted.groupBy("group").agg(first["key"].alias(key), first["count"].alias(copies))
+    # A hash join spares the texts a sort, which only the repeated rows among them then need.
+    keys = materialize(kept.drop("group")).hint("shuffle_hash")
+    chosen = docs.withColumn(key, document_key()).join(keys, key)
+    repeated = chosen.where(F.col(copies) > 1).dropDuplicates([key])
+    return chosen.where(F.col(copies) == 1).union(repeated).drop(key, copies)
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,9 +167,9 @@ def _candidates(docs: DataFrame, similarity: Similarity) -> _Candidates:
             elements = pa.array([each.tobytes() for each in sets], pa.binary())
             yield pa.record_batch({"class": chunk["class"], "elements": elements})
 
-    once = first_in_group(texts, ["key"], ["key"], 1)
-    needed = once.join(wanted.hint("shuffle_hash"), "key").select("class", "text")
-    sets = materialize(map_batches(needed, encode, "class binary, elements binary"))
+    needed = texts.join(wanted.hint("shuffle_hash"), "key").select("class", "text")
+    once = needed.dropDuplicates(["class"])
+    sets = materialize(map_batches(once, encode, "class binary, elements binary"))
     return _Candidates(rows.drop("prefix"), blocks, sets)
 
 
@@ -277,7 +280,8 @@ def _blocks(elements: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _chunks(sets: Column, ngrams: Column, similarity: Similarity) -> Column:
-    return F.ceil(F.greatest(sets / similarity.chunk_sets, ngrams / similarity.chunk_ngrams))
+    needed = F.greatest(sets / similarity.chunk_sets, ngrams / similarity.chunk_ngrams)
+    return F.least(F.ceil(needed), sets)
 
 
 def _chunk_of(chunks: str, seed: int = 0) -> Column:
