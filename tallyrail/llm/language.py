@@ -30,8 +30,8 @@ SAMPLE_SIZE = 3_000
 LANDMARKS = 256
 PASSAGE_CHARS = 2_000
 LONGEST_NGRAM = 4
-# An even mix of two known languages scores just under a half, and is still worth keeping.
-LEAST_CONFIDENCE = 0.4
+# Low enough for a single word, or for an even mix of two or three known languages.
+LEAST_CONFIDENCE = 0.3
 
 _SLOT_BITS = 15
 _SLOTS = 2**_SLOT_BITS
@@ -63,9 +63,11 @@ class LanguageModel:
         names, scores = np.full(len(cut), UNDETERMINED, object), np.zeros(len(cut))
         if self.languages:
             known = letters > 0
-            shares = _softmax(self.sharpness * outputs[known] / letters[known, None])
+            outputs = outputs[known] / letters[known, None]
+            shares = _softmax(self.sharpness * outputs)
             names[known] = np.array(self.languages, object)[shares.argmax(axis=1)]
-            scores[known] = shares.max(axis=1)
+            # The regressions add up to 1 on familiar text, and to little in a foreign script.
+            scores[known] = shares.max(axis=1) * outputs.sum(axis=1).clip(0, 1)
         return pa.record_batch({"lang_pred": names, "score": scores}).to_struct_array()
 
 
