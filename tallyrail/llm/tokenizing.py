@@ -2,13 +2,14 @@
 
 import os
 from functools import cached_property
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tallyrail.llm.arrays import as_list, binary_array, flat_bytes
+from tallyrail.llm.arrays import as_list, binary_array, flat_bytes, offsets_of
 from tallyrail.llm.words import Words
 
 TOKEN = np.dtype("<u4")
@@ -53,16 +54,21 @@ class TextEncoder:
         for start in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[start : start + _WORDS_PER_CALL]
             new = [words[place] for place in places]
-            encoded = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoded.word_ids, np.arange(len(new) + 1)) * TOKEN.itemsize
-            spelled = as_list(binary_array(np.array(encoded.ids, TOKEN), offsets))
             has_room = len(self._known) < _REMEMBERED_WORDS
-            for place, word, ids in zip(places, new, spelled, strict=True):
+            for place, word, ids in zip(places, new, self._encode_together(new), strict=True):
                 found[place] = ids
                 if has_room and len(word) <= _LONGEST_REMEMBERED_WORD:
                     self._known[word] = ids
         return found
 
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text, at half the cost, and tell their ids apart by the offsets."""
+        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+        spaces = offsets_of(np.fromiter(map(len, words), np.int64) + 1) - 1
+        offsets = np.searchsorted(token_starts, spaces) * TOKEN.itemsize
+        return as_list(binary_array(np.array(encoded.ids, TOKEN), offsets))
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
