@@ -13,6 +13,7 @@ equal super-k-mers only the earliest travels on; the others are known to be repe
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.llm.arrays import GOLDEN_GAMMA, as_list, offsets_of, ranges, runs, scramble
+from tallyrail.llm.arrays import (
+    GOLDEN_GAMMA,
+    as_list,
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    runs,
+    scramble,
+)
 from tallyrail.llm.tables import document_key, unused_name, with_fields
 from tallyrail.llm.words import PROFILE_FRACTION, NgramProfile, Words, profile_ngrams
 from tallyrail.llm.workers import apply_to_texts, map_batches, text_chunks
@@ -37,14 +47,22 @@ WINDOWS_PER_BUCKET = 600_000
 
 # A table of places has these four rows, and a column for each stretch of words.
 _PLACE = ("doc_id", "text_hash", "start", "stop")
+_CUT = "rest string, n_words long, n_removed long, removed array<struct<start long, stop long>>"
 _FREQUENT = np.uint64(1 << 63)
+_GATHERED_BYTES = 32 * 2**20
 _UNPACKED_BYTES = 16 * 2**20
+_PARCELS_PER_BATCH = 256
 
 
 class _SuperKmers(NamedTuple):
+    """Each string has a space between its words and a line break after the last."""
+
     strings: pa.Array
     places: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "_SuperKmers":
+        return _SuperKmers(self.strings.take(rows), self.places[:, rows])
+
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = WINDOW_WORDS, profile_fraction: float = PROFILE_FRACTION
@@ -67,9 +85,8 @@ def remove_repeated_passages(
     )
     # A hash join spares the texts a sort.
     marked = docs.withColumn(key, document_key()).join(spans.hint("shuffle_hash"), key, "left")
-    returns = "rest string, n_words long, n_removed long, removed array<struct<start long,stop long>>"
     cut = unused_name(marked, "cut")
-    marked = marked.withColumn(cut, apply_to_texts(_cut, returns, F.col("text"), F.col(found)))
+    marked = marked.withColumn(cut, apply_to_texts(_cut, _CUT, F.col("text"), F.col(found)))
     result = F.col(cut).withField("text", F.coalesce(F.col(cut)["rest"], "text"))
     fields = ("text", "n_words", "n_removed", "removed")
     return with_fields(marked, result, *fields).drop(key, found, cut)
@@ -92,8 +109,9 @@ def repeated_spans(
     shared_profile = spark.sparkContext.broadcast(profile)
 
     def deal(batches):
-        for chunk in text_chunks(batches):
-            yield _parcels(*_super_kmers(chunk, window, shared_profile.value), buckets)
+        cut = (_super_kmers(chunk, window, shared_profile.value) for chunk in text_chunks(batches))
+        while gathered := _gathered(cut):
+            yield from _parcels(*gathered, buckets)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for places in _repeats_in_bucket(batches, window):
@@ -121,7 +139,9 @@ def _super_kmers(
     owners = words.owners[begins]
     start = begins - words.offsets[owners]
     documents = [chunk[name].to_numpy()[owners] for name in _PLACE[:2]]
-    strings = pc.binary_join(lists, pa.scalar(" ", words.values.type)).cast(pa.large_binary())
+    space, line_break, nothing = pa.array([" ", "\n", ""], words.values.type)
+    lines = pc.binary_join_element_wise(pc.binary_join(lists, space), line_break, nothing)
+    strings = lines.cast(pa.large_binary())
     return _SuperKmers(strings, np.stack([*documents, start, start + lengths])), minimisers[firsts]
 
 
@@ -161,38 +181,54 @@ def _is_preceded(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > earliest[groups]
 
 
-def _parcels(kmers: _SuperKmers, minimisers: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _gathered(
+    parts: Iterator[tuple[_SuperKmers, np.ndarray]],
+) -> tuple[_SuperKmers, np.ndarray] | None:
+    """The next parts as one. The more a parcel holds, the better it compresses."""
+    taken, size = [], 0
+    while size < _GATHERED_BYTES and (part := next(parts, None)):
+        taken.append((*part[0], part[1]))
+        size += part[0].strings.nbytes + part[0].places.nbytes
+    if not taken:
+        return None
+    strings, places, minimisers = zip(*taken, strict=True)
+    return _SuperKmers(pa.concat_arrays(strings), np.hstack(places)), np.concatenate(minimisers)
+
+
+def _parcels(kmers: _SuperKmers, minimisers: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """One compressed row for each bucket, and one without strings for the known repeats."""
     pack = zstandard.ZstdCompressor(level=1).compress
+    schema = pa.schema({"bucket": pa.int32(), "strings": pa.binary(), "places": pa.binary()})
     undecided, copies = _sort_out_copies(kmers)
     targets = scramble(minimisers) % np.uint64(buckets)
     order = undecided[np.argsort(targets[undecided], kind="stable")]
-    targets, places = targets[order], kmers.places[:, order]
-    strings = as_list(kmers.strings.take(order))
-    rows = [
-        {
-            "bucket": int(targets[first]),
-            "strings": pack(b"\n".join(strings[first : first + count])),
-            "places": pack(places[:, first : first + count].tobytes()),
-        }
-        for first, count in zip(*runs(targets), strict=True)
-    ]
+    borders = np.append(runs(targets[order])[0], len(order))
+    for first in range(0, len(borders) - 1, _PARCELS_PER_BATCH):
+        ends = borders[first : first + _PARCELS_PER_BATCH + 1]
+        strings, places = kmers.take(order[ends[0] : ends[-1]])
+        (data, offsets), rows = flat_bytes(strings), ends - ends[0]
+        columns = [
+            targets[order[ends[:-1]]].astype(np.int32),
+            [pack(data[start:stop]) for start, stop in pairwise(offsets[rows].tolist())],
+            [pack(places[:, start:stop].tobytes()) for start, stop in pairwise(rows.tolist())],
+        ]
+        yield pa.record_batch(columns, schema=schema)
     if copies.size:
         anywhere = int(copies[0].sum()) % buckets
-        rows.append({"bucket": anywhere, "places": pack(_merged(copies).tobytes())})
-    schema = pa.schema({"bucket": pa.int32(), "strings": pa.binary(), "places": pa.binary()})
-    return pa.RecordBatch.from_pylist(rows, schema)
+        yield pa.record_batch([[anywhere], [None], [pack(_merged(copies).tobytes())]], schema)
 
 
 def _repeats_in_bucket(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
     """Copies are sorted out as parcels arrive, so memory holds only what is distinct."""
     unpack = zstandard.ZstdDecompressor().decompress
-    strings, places, unpacked = [], [], 0
+    lines, places, unpacked = [], [], 0
 
     def thinned() -> tuple[_SuperKmers, np.ndarray]:
-        kmers = _SuperKmers(pa.array(strings, pa.large_binary()), np.hstack(places))
+        data = np.frombuffer(b"".join(lines), np.uint8)
+        offsets = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
+        kmers = _SuperKmers(binary_array(data, offsets), np.hstack(places))
         undecided, copies = _sort_out_copies(kmers)
-        return _SuperKmers(kmers.strings.take(undecided), kmers.places[:, undecided]), copies
+        return kmers.take(undecided), copies
 
     for batch in batches:
         for packed, where in zip(as_list(batch["strings"]), as_list(batch["places"]), strict=True):
@@ -200,15 +236,14 @@ def _repeats_in_bucket(batches: Iterable[pa.RecordBatch], window: int) -> Iterat
             if packed is None:
                 yield arrived
                 continue
-            lines = unpack(packed)
-            strings += lines.split(b"\n")
+            lines.append(unpack(packed))
             places.append(arrived)
-            unpacked += len(lines)
+            unpacked += len(lines[-1])
             if unpacked > _UNPACKED_BYTES:
                 kmers, copies = thinned()
                 yield copies
-                strings, places, unpacked = as_list(kmers.strings), [kmers.places], 0
-    if strings:
+                lines, places, unpacked = [flat_bytes(kmers.strings)[0]], [kmers.places], 0
+    if lines:
         kmers, copies = thinned()
         yield np.hstack([copies, _repeated_windows(kmers, window)])
 
