@@ -22,7 +22,8 @@ from tallyrail.sources.workspace import materialize
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are confidently in one of the corpus's languages.
 
-    Null texts and those without letters go. A row's own ``lang`` neither counts nor changes.
+    Null texts go, as do those without letters or unlike anything that was learnt. A row's own
+    ``lang`` neither counts nor changes.
     """
     return keep_languages(docs, fit_language_model(read_corpus_table(spark, sf_dir, "documents")))
 
