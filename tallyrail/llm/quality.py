@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.llm.arrays import as_list, sigmoid
 from tallyrail.llm.sampling import excerpt, labelled_sample
+from tallyrail.llm.tables import with_fields
 from tallyrail.llm.workers import apply_to_texts
 
 SAMPLE_SIZE = 6_000
@@ -70,7 +71,7 @@ def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") ->
     score of a text that neither dictionary favours.
     """
     score = apply_to_texts(lambda texts: pa.array(model.scores(texts)), "double", F.col("text"))
-    return docs.withColumn(name, score)
+    return with_fields(docs, F.struct(score.alias(name)), name)
 
 
 def _dictionaries(excerpts: np.ndarray, is_good: np.ndarray) -> list[bytes]:

@@ -35,9 +35,10 @@ from tallyrail.llm.arrays import (
     runs,
     scramble,
 )
-from tallyrail.llm.tables import document_key, unused_name, with_fields
+from tallyrail.llm.tables import document_key, unused_name
 from tallyrail.llm.words import PROFILE_FRACTION, NgramProfile, Words, profile_ngrams
-from tallyrail.llm.workers import apply_to_texts, map_batches, text_chunks
+from tallyrail.llm.workers import apply_to_texts, map_batches, releasing_memory, text_chunks
+from tallyrail.operators.parsing import with_computed
 from tallyrail.operators.partitioning import shuffle_partitions
 from tallyrail.sources.workspace import materialize
 
@@ -49,7 +50,7 @@ WINDOWS_PER_BUCKET = 600_000
 _PLACE = ("doc_id", "text_hash", "start", "stop")
 _CUT = "rest string, n_words long, n_removed long, removed array<struct<start long, stop long>>"
 _FREQUENT = np.uint64(1 << 63)
-_GATHERED_BYTES = 32 * 2**20
+_GATHERED_BYTES = 24 * 2**20
 _UNPACKED_BYTES = 16 * 2**20
 _PARCELS_PER_BATCH = 256
 
@@ -86,10 +87,10 @@ def remove_repeated_passages(
     # A hash join spares the texts a sort.
     marked = docs.withColumn(key, document_key()).join(spans.hint("shuffle_hash"), key, "left")
     cut = unused_name(marked, "cut")
-    marked = marked.withColumn(cut, apply_to_texts(_cut, _CUT, F.col("text"), F.col(found)))
-    result = F.col(cut).withField("text", F.coalesce(F.col(cut)["rest"], "text"))
-    fields = ("text", "n_words", "n_removed", "removed")
-    return with_fields(marked, result, *fields).drop(key, found, cut)
+    marked = with_computed(marked, cut, apply_to_texts(_cut, _CUT, F.col("text"), F.col(found)))
+    results = {name: F.col(cut)[name] for name in ("n_words", "n_removed", "removed")}
+    rest = F.coalesce(F.col(cut)["rest"], "text")
+    return marked.withColumns({"text": rest, **results}).drop(key, found, cut)
 
 
 def repeated_spans(
@@ -114,7 +115,7 @@ def repeated_spans(
             yield from _parcels(*gathered, buckets)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for places in _repeats_in_bucket(batches, window):
+        for places in releasing_memory(_repeats_in_bucket(batches, window)):
             yield pa.record_batch(list(places), names=_PLACE)
 
     parcels = map_batches(
@@ -168,7 +169,7 @@ def _combined(hashes: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
 
 def _sort_out_copies(kmers: _SuperKmers) -> tuple[np.ndarray, np.ndarray]:
     """Which super-k-mers are still undecided, and the places of those that copy an earlier one."""
-    codes = kmers.strings.dictionary_encode().indices.to_numpy()
+    codes = pc.rank(kmers.strings, tiebreaker="dense").to_numpy().astype(np.int64) - 1
     copies = _is_preceded(codes, kmers.places[0])
     # A row that the input holds several times needs to be judged only once.
     again = pd.DataFrame(kmers.places[:3].T).duplicated().to_numpy(bool)

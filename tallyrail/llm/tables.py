@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyrail.operators.parsing import with_computed
 from tallyrail.sources.inputs import table_path
 
 SCHEMAS = {
@@ -35,7 +36,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def with_fields(rows: DataFrame, result: Column, *fields: str) -> DataFrame:
-    """Add fields of a struct as columns, in place of any columns of the same names."""
+    """Add fields of a struct as columns, in place of any columns of the same names.
+
+    The struct is computed once, even if the caller goes on to filter by one of them.
+    """
     name = unused_name(rows, "result")
     columns = {field: F.col(name)[field] for field in fields}
-    return rows.withColumn(name, result).withColumns(columns).drop(name)
+    return with_computed(rows, name, result).withColumns(columns).drop(name)

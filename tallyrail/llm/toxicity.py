@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.llm.arrays import as_list, offsets_of, ranges, runs, sigmoid
 from tallyrail.llm.sampling import labelled_sample
+from tallyrail.llm.tables import with_fields
 from tallyrail.llm.words import Words
 from tallyrail.llm.workers import apply_to_texts, map_batches, text_chunks
 from tallyrail.sources.workspace import materialize
@@ -105,7 +106,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
     A score depends on the text alone, so repeated rows score alike. Null and empty texts get the
     model's least score.
     """
-    return docs.withColumn(name, _score(model))
+    return with_fields(docs, F.struct(_score(model).alias(name)), name)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:

@@ -5,6 +5,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from importlib.util import find_spec
 from itertools import pairwise
 from pathlib import Path
 
@@ -36,10 +37,19 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"]))
 
 
+def releasing_memory(results: Iterable) -> Iterator:
+    """A task's results, after which Arrow hands its free memory back.
+
+    Workers outlive their tasks, and would otherwise each hold on to the most that they ever used.
+    """
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
     ship_package(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(lambda batches: releasing_memory(function(batches)), schema)
 
 
 def apply_to_texts(
@@ -49,31 +59,36 @@ def apply_to_texts(
     ship_package(SparkSession.active().sparkContext)
 
     def in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            columns = batch if isinstance(batch, tuple) else (batch,)
-            for rows in chunk_slices(columns[0]):
-                yield function(*(column[rows] for column in columns))
+        return releasing_memory(
+            function(*(column[rows] for column in columns))
+            for columns in (batch if isinstance(batch, tuple) else (batch,) for batch in batches)
+            for rows in chunk_slices(columns[0])
+        )
 
     return F.arrow_udf(in_chunks, returns)(F.coalesce(text, F.lit("")), *others)
 
 
 def ship_package(context: SparkContext) -> None:
-    """Let Python workers import the library where it runs from a folder that they don't have.
-
-    A library that came as an archive, through ``--py-files``, has reached them already.
-    """
-    package = Path(__file__).parents[1]
-    if package.is_dir():
-        with _shipping:
-            _ship_once(context, package)
+    """Send the library to the Python workers, unless they can import it already."""
+    with _shipping:
+        _ship_once(context)
 
 
 @cache
-def _ship_once(context: SparkContext, package: Path) -> None:
+def _ship_once(context: SparkContext) -> None:
+    spark, package = SparkSession.active(), Path(__file__).parents[1]
+    name = package.name
+
+    def look_for_package(batches):
+        for _ in batches:
+            yield pa.record_batch({"found": [find_spec(name) is not None]})
+
+    if spark.range(0, 1, 1, 1).mapInArrow(look_for_package, "found boolean").collect()[0].found:
+        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for file in sorted(package.rglob("*.py")):
             archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    target = shared_folder(SparkSession.active()).scratch() / f"{package.name}-workers.zip"
+    target = shared_folder(spark).scratch() / f"{name}-workers.zip"
     target.create_bytes(content.getvalue())
     context.addPyFile(target.uri)

@@ -12,7 +12,7 @@ from tallyrail.llm.quality import fit_quality_model, score_quality
 from tallyrail.llm.sampling import balanced_sample
 from tallyrail.llm.tables import read_corpus_table
 from tallyrail.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
 
 # Nonsense words that stand in for insults; the sentences around them are made up for the tests.
@@ -74,7 +74,9 @@ def labelled(spark, texts_and_labels):
 
 
 def assert_scores_odd_rows(spark, score, model):
-    scored = score(with_clashing_columns(documents(spark, odd_rows())), model).collect()
+    result = score(with_clashing_columns(documents(spark, odd_rows())), model)
+    assert physical_plan(result.where("score > 0.5")).count("ArrowEvalPython") == 1
+    scored = result.collect()
     assert len(scored) == len(odd_rows()) and all(0 <= row.score <= 1 for row in scored)
     assert len({row.score for row in scored if not row.text}) == 1
     assert len({row.score for row in scored if row.text == prose(6, 40)}) == 1

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tallyrail.sources.workspace import materialize
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 from tests.llm.corpus import odd_rows, prose, table, with_clashing_columns, words_of
 
 PASSAGE = prose("passage", 60)
@@ -61,7 +61,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, folder):
 @pytest.mark.parametrize(
     ("stage", "wanted"),
     [
-        (corpus_pipeline.filter_languages, [None, -8, 5, 6, 6, 6]),
+        (corpus_pipeline.filter_languages, [None, 5, 6, 6, 6]),
         (corpus_pipeline.filter_toxicity, [None, None, -8, 1, 2, 3, 4, 5, 6, 6, 6]),
         (corpus_pipeline.drop_copies, [None, -8, 1, 2, 3, 4, 5, 6, 6]),
         (corpus_pipeline.cut_repeated_passages, [None, None, -8, 1, 2, 3, 4, 5, 6, 6, 6]),
@@ -70,7 +70,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, folder):
 def test_stages_take_odd_rows_and_keep_all_columns(spark, folder, stage, wanted):
     docs = with_clashing_columns(as_documents(spark, odd_rows()))
     result = stage(spark, docs, folder)
-    assert result.dtypes == docs.dtypes
+    assert result.dtypes == docs.dtypes and physical_plan(result).count("ArrowEvalPython") <= 1
     assert rows_of(result, "doc_id", "n_words") == [(doc_id, "mine") for doc_id in wanted]
 
 
