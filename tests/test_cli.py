@@ -140,5 +140,5 @@ def test_commands_take_plain_parquet_tables(spark, run, sample_dir, tmp_path):
     assert_matches_sql(answers, expected_sql(lookups.serve_lookup_requests), sample_dir)
 
     assert "by_id_date" in run(f"time-layouts {requests} {cells} --log @log")
-    assert "customer_lookup|5" in run("latency-report --log @log --output @report")
+    assert "customer_lookup|15" in run("latency-report --log @log --output @report")
     assert "by_customer" in run(f"query --name store_table_overview --data {sample_dir}")

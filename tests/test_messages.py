@@ -243,7 +243,7 @@ def test_a_very_long_value_is_read_whole(spark, tmp_path):
 
 def test_published_messages_read_back_as_the_payments(spark, odd_dir, tmp_path):
     published = messages.publish_payment_messages(spark, odd_dir, tmp_path)
-    lines = [line for (line,) in rows_of(spark.read.text(f"{tmp_path}/messages"))]
+    lines = [line for (line,) in rows_of(spark.read.text(f"{tmp_path}/messages"), "value")]
     assert rows_of(published, "payload") == [(line,) for line in lines]
 
     payments = read_table(spark, odd_dir, "payments").collect()
