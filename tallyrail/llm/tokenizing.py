@@ -7,14 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyrail.llm.arrays import as_list, binary_array, flat_bytes, offsets_of
 from tallyrail.llm.words import Words
 
 TOKEN = np.dtype("<u4")
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED_WORD = 32
+_REMEMBERED_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 500
 _SPACING_PROBE = " The  cat's\tmat,\n\n42 \x0b\x0c\r\nhats  "
 
@@ -36,7 +36,8 @@ class TextEncoder:
 
     def __init__(self, path: str | os.PathLike):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._known: dict[str, bytes] = {}
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, without added special tokens, as little-endian 32-bit numbers."""
@@ -44,30 +45,31 @@ class TextEncoder:
             return [np.array(self._ids(text), TOKEN).tobytes() for text in as_list(texts)]
         words = Words(texts)
         distinct, codes = words.encoded
-        spelled = pa.array(self._encode_words(as_list(distinct)), pa.large_binary())
+        spelled = self._encode_words(distinct.cast(pa.large_string()))
         data, offsets = flat_bytes(spelled.take(codes))
         return as_list(binary_array(data, offsets[words.offsets]))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            has_room = len(self._known) < _REMEMBERED_WORDS
-            for place, word, ids in zip(places, new, self._encode_together(new), strict=True):
-                found[place] = ids
-                if has_room and len(word) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[word] = ids
-        return found
-
-    def _encode_together(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Arrow remembers them in a fifth of a dictionary's space."""
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        known, rows = np.flatnonzero(places >= 0), np.full(len(words), -1)
+        rows[places[known]] = known
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known_words) + np.arange(len(new))
+
+        parts = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode_together, map(as_list, parts))])
+        if ids.nbytes + self._known_words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(rows)
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
         """Encode words as one text, at half the cost, and tell their ids apart by the offsets."""
         encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
         spaces = offsets_of(np.fromiter(map(len, words), np.int64) + 1) - 1
         offsets = np.searchsorted(token_starts, spaces) * TOKEN.itemsize
-        return as_list(binary_array(np.array(encoded.ids, TOKEN), offsets))
+        return binary_array(np.array(encoded.ids, TOKEN), offsets)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyrail.llm import queries
+from tallyrail.llm import queries, tokenizing
 from tallyrail.llm.packing import PackingPlan, pack_documents
 from tallyrail.llm.tokenizing import TOKEN, TextEncoder, vocabulary_file
 from tests.helpers import rows_of
@@ -57,6 +57,14 @@ def test_encoding_agrees_with_the_plain_tokenizer(by_word, by_byte, texts):
         assert found == list(map(both.ids, texts))
 
 
+def test_words_beyond_what_is_remembered_are_encoded_too(by_word, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 3_000)
+    encoder = TextEncoder(by_word.path)
+    for text in (prose(number, 50) for number in range(5)):
+        (found,) = encoder.encode(pa.array([text]))
+        assert np.frombuffer(found, TOKEN).tolist() == by_word.ids(text)
+
+
 def test_documents_are_routed_packed_and_balanced(spark, by_word):
     rng, plan = random.Random(9), PackingPlan(tiers=(16, 64, 256), ranks=2)
     texts = {n: prose(n, int(rng.lognormvariate(2, 1.3))) for n in range(1_500)}
