@@ -8,13 +8,14 @@ better vector lies within, and by the triangle inequality such a vector's distan
 differs from the query's by no more than that. Queries visit their annuli nearest first, in growing
 waves. Each wave tightens the radii, and the search stops when no annulus is within reach.
 
-Queries travel to pages in packed blocks, so neither side is broadcast. Vectors hold integers, which
-makes scores and ties exact; :func:`quantize` makes them from embeddings.
+Queries travel to pages in packed blocks, and only visited pages are read. Vectors hold integers,
+which makes scores and ties exact; :func:`quantize` makes them from embeddings.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ _ANNULI_PER_PIVOT = 2
 _QUERIES_PER_BLOCK = 512
 _WAVE_GROWTH = 8
 _NO_SCORE = np.iinfo(np.int64).min
+_VISITS = "annulus long, pages long, near double, far double, queries binary"
+_HITS = "query struct<id long, hash long>, vec_id long, score long"
 
 
 @dataclass(frozen=True)
@@ -130,8 +133,7 @@ def search(index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool = Fa
     spark = queries.sparkSession
     key = F.struct(F.col("vec_id").alias("id"), F.xxhash64("vector").alias("hash"))
     asked = materialize(_usable(queries).distinct().select(key.alias("query"), "vector"))
-    hits = "query struct<id long, hash long>, vec_id long, score long"
-    best = spark.createDataFrame([], f"{hits}, rank long").limit(0)
+    best = spark.createDataFrame([], f"{_HITS}, rank long").limit(0)
     directory = spark.sparkContext.broadcast((index.pivots, index.annuli))
 
     def scan(batches):
@@ -139,29 +141,23 @@ def search(index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool = Fa
             for row in range(len(batch)):
                 yield _best_of_page(batch.slice(row, 1).to_pylist()[0], k, skip_own_id)
 
+    def route(wave, batches):
+        for block in _blocks(batches):
+            yield from _visits(block, *directory.value, wave)
+
     wave = range(_ANNULI_PER_PIVOT)
     while wave.start < len(index.annuli):
-        sent = spark.sparkContext.accumulator(0)
-
-        def route(batches, wave=wave, sent=sent):
-            for block in _blocks(batches):
-                for visit in _visits(block, *directory.value, wave):
-                    sent.add(1)
-                    yield visit
-
         floors = best.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
-        visits = map_batches(
-            asked.join(floors, "query", "left"),
-            route,
-            "annulus long, pages long, near double, far double, queries binary",
-        ).withColumn("page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
-        found = map_batches(visits.join(index.pages, ["annulus", "page"]), scan, hits)
-        ranked = first_in_group(
-            best.drop("rank").union(found), ["query"], [F.desc("score"), "vec_id"], k, "rank"
-        )
-        best = materialize(ranked)
-        if not sent.value:
+        waiting = asked.join(floors, "query", "left")
+        visits = materialize(map_batches(waiting, partial(route, wave), _VISITS))
+        visited = [row.annulus for row in visits.select("annulus").distinct().collect()]
+        if not visited:
             break
+        pages = index.pages.where(F.col("annulus").isin(visited))
+        by_page = visits.withColumn("page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
+        found = map_batches(by_page.join(pages, ["annulus", "page"]), scan, _HITS)
+        hits, order = best.drop("rank").union(found), [F.desc("score"), "vec_id"]
+        best = materialize(first_in_group(hits, ["query"], order, k, "rank"))
         wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
     return best.select(
         F.col("query.id").alias("query_id"), F.col("rank").cast("int"), "vec_id", "score"
