@@ -91,11 +91,11 @@ def as_amount(value: Column) -> Column:
 def as_text(text: Column, key: Column, value: Column) -> Column:
     """A member as text: a string unquoted, null as null, anything else as compact JSON."""
     kind, plain = _type_of(value), value.cast("string")
-    may_have_lost_sign = (plain == "0") & (kind == "BIGINT") & text.rlike(r":\s*-0")
-    is_as_written = kind.isin("STRING", "BIGINT", "BOOLEAN", "VOID")
-    return F.when(is_as_written & ~F.coalesce(may_have_lost_sign, F.lit(False)), plain).when(
+    return F.when(kind.isin("STRING", "BOOLEAN", "VOID"), plain).when(
         value.isNotNull(),
         F.coalesce(
+            # A zero may have been written with a sign.
+            F.when((kind == "BIGINT") & (plain != "0"), plain),
             F.when(kind == "DECIMAL", let(plain, lambda digits: _written_decimal(text, digits))),
             _written_value(text, key),
         ),
