@@ -27,6 +27,8 @@ from tallyrail.llm.workers import map_batches, text_chunks
 from tallyrail.operators.partitioning import estimated_bytes
 
 _LEAST_TASK_BYTES = 2**20
+# The encoder goes through all the words it remembers once per call, so it gets more than usual.
+_ENCODED_BYTES = 6 * 2**20
 _PIECES = pa.schema(
     {
         **dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()),
@@ -91,7 +93,7 @@ def pack_documents(
     end = np.array([end_id], TOKEN).tobytes()
 
     def tokenized(batches):
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _ENCODED_BYTES):
             ids = (each + end for each in shared.value.encode(chunk["text"]))
             yield from zip(chunk["task"].to_pylist(), chunk["doc_id"].to_pylist(), ids, strict=True)
 

@@ -32,9 +32,11 @@ def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(np.append(starts, len(texts)).tolist()))
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold a bounded amount in their column ``text``."""
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], size))
 
 
 def releasing_memory(results: Iterable) -> Iterator:
