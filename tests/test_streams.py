@@ -179,6 +179,29 @@ def test_the_ledger_reads_only_the_pages_that_an_increment_touches(spark, tmp_pa
     assert len({Path(file).parent for file in marked.inputFiles()}) == 1
 
 
+def test_the_ledger_holds_only_current_days_but_knows_old_messages(spark, tmp_path):
+    ledger = MessageLedger(spark, tmp_path)
+    old, eve, dawn, noon = (message(n, "{}", at(s)) for n, s in enumerate((-10**6, 119, 120, 999)))
+
+    def new_among(number, *deliveries):
+        increment = Increment("test", number)
+        marked = ledger.mark(frame(spark, "payment_messages", deliveries), increment)
+        ledger.record(marked, increment)
+        return [row[0] for row in rows_of(marked.where("is_new"), "message_id")]
+
+    assert new_among(0, old) == [0]
+    assert new_among(1, eve, dawn) == new_among(1, eve, dawn) == [1, 2]
+    assert new_among(2, dawn, noon) == [3]
+    assert [len(pages) for pages in ledger.open_days.values()] == [2]
+    assert new_among(3, old, eve, noon) == []
+
+
+def test_a_ledger_of_another_form_is_refused(spark, tmp_path):
+    (tmp_path / "ledger" / "000000000000_1_2").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        MessageLedger(spark, tmp_path)
+
+
 def test_file_load_takes_each_file_once_and_refuses_incomplete_rows(spark, tmp_path):
     source = tmp_path / "files"
     warehouse = warehouse_table(spark, tmp_path / "warehouse")
