@@ -20,7 +20,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +34,7 @@ from tallyrail.llm.arrays import (
     runs,
     scramble,
 )
+from tallyrail.llm.parcels import ParcelCodec, fit_dictionary
 from tallyrail.llm.tables import document_key, unused_name
 from tallyrail.llm.words import PROFILE_FRACTION, NgramProfile, Words, profile_ngrams
 from tallyrail.llm.workers import apply_to_texts, map_batches, releasing_memory, text_chunks
@@ -108,14 +108,17 @@ def repeated_spans(
     partitions = shuffle_partitions(spark)
     buckets = partitions * max(1, math.ceil(profile.words / WINDOWS_PER_BUCKET / partitions))
     shared_profile = spark.sparkContext.broadcast(profile)
+    dictionary = spark.sparkContext.broadcast(fit_dictionary(texts))
 
     def deal(batches):
+        codec = ParcelCodec(dictionary.value)
         cut = (_super_kmers(chunk, window, shared_profile.value) for chunk in text_chunks(batches))
         while gathered := _gathered(cut):
-            yield from _parcels(*gathered, buckets)
+            yield from _parcels(*gathered, buckets, codec)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for places in releasing_memory(_repeats_in_bucket(batches, window)):
+        codec = ParcelCodec(dictionary.value)
+        for places in releasing_memory(_repeats_in_bucket(batches, window, codec)):
             yield pa.record_batch(list(places), names=_PLACE)
 
     parcels = map_batches(
@@ -196,9 +199,10 @@ def _gathered(
     return _SuperKmers(pa.concat_arrays(strings), np.hstack(places)), np.concatenate(minimisers)
 
 
-def _parcels(kmers: _SuperKmers, minimisers: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def _parcels(
+    kmers: _SuperKmers, minimisers: np.ndarray, buckets: int, codec: ParcelCodec
+) -> Iterator[pa.RecordBatch]:
     """One compressed row for each bucket, and one without strings for the known repeats."""
-    pack = zstandard.ZstdCompressor(level=1).compress
     schema = pa.schema({"bucket": pa.int32(), "strings": pa.binary(), "places": pa.binary()})
     undecided, copies = _sort_out_copies(kmers)
     targets = scramble(minimisers) % np.uint64(buckets)
@@ -210,18 +214,19 @@ def _parcels(kmers: _SuperKmers, minimisers: np.ndarray, buckets: int) -> Iterat
         (data, offsets), rows = flat_bytes(strings), ends - ends[0]
         columns = [
             targets[order[ends[:-1]]].astype(np.int32),
-            [pack(data[start:stop]) for start, stop in pairwise(offsets[rows].tolist())],
-            [pack(places[:, start:stop].tobytes()) for start, stop in pairwise(rows.tolist())],
+            [codec.pack_text(data[start:stop]) for start, stop in pairwise(offsets[rows].tolist())],
+            [codec.pack_numbers(places[:, start:stop]) for start, stop in pairwise(rows.tolist())],
         ]
         yield pa.record_batch(columns, schema=schema)
     if copies.size:
         anywhere = int(copies[0].sum()) % buckets
-        yield pa.record_batch([[anywhere], [None], [pack(_merged(copies).tobytes())]], schema)
+        yield pa.record_batch([[anywhere], [None], [codec.pack_numbers(_merged(copies))]], schema)
 
 
-def _repeats_in_bucket(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
+def _repeats_in_bucket(
+    batches: Iterable[pa.RecordBatch], window: int, codec: ParcelCodec
+) -> Iterator[np.ndarray]:
     """Copies are sorted out as parcels arrive, so memory holds only what is distinct."""
-    unpack = zstandard.ZstdDecompressor().decompress
     lines, places, unpacked = [], [], 0
 
     def thinned() -> tuple[_SuperKmers, np.ndarray]:
@@ -233,11 +238,11 @@ def _repeats_in_bucket(batches: Iterable[pa.RecordBatch], window: int) -> Iterat
 
     for batch in batches:
         for packed, where in zip(as_list(batch["strings"]), as_list(batch["places"]), strict=True):
-            arrived = np.frombuffer(unpack(where), np.int64).reshape(len(_PLACE), -1)
+            arrived = codec.unpack_numbers(where, len(_PLACE))
             if packed is None:
                 yield arrived
                 continue
-            lines.append(unpack(packed))
+            lines.append(codec.unpack_text(packed))
             places.append(arrived)
             unpacked += len(lines[-1])
             if unpacked > _UNPACKED_BYTES:

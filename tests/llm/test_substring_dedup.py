@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tallyrail.llm import substring_dedup
+from tallyrail.llm.parcels import ParcelCodec, fit_dictionary
 from tallyrail.llm.substring_dedup import remove_repeated_passages
 from tallyrail.llm.words import NgramProfile, profile_ngrams
 from tests.helpers import assert_same_rows, rows_of
@@ -73,11 +74,33 @@ def test_the_layout_of_what_stays_is_kept(spark):
     ]
 
 
+@pytest.mark.parametrize("table", [[[0], [13]], [[-1, 2**63 - 1, 0], [-(2**63), 256, 0]]])
+def test_numbers_come_out_of_a_parcel_as_they_went_in(table):
+    packed = ParcelCodec().pack_numbers(np.array(table))
+    assert ParcelCodec().unpack_numbers(packed, len(table)).tolist() == table
+
+
+@pytest.mark.parametrize("text", [None, "", "a" * 2_000, "\U0001f600" * 2_000], ids=range(4))
+def test_any_texts_give_a_dictionary_that_packs_any_other(spark, text):
+    codec = ParcelCodec(fit_dictionary(documents(spark, enumerate([text] * 200))))
+    line = prose(1, 20).encode() + bytes(range(256))
+    assert codec.unpack_text(codec.pack_text(line)) == line
+
+
+def test_a_dictionary_shrinks_single_lines_and_changes_no_result(spark):
+    rows = [(n, f"{prose(n, 200)} {prose(n % 7, 20)}") for n in range(300)]
+    docs, lines = documents(spark, rows), [prose(-n, 17).encode() for n in range(1, 100)]
+    codecs = ParcelCodec(fit_dictionary(docs)), ParcelCodec()
+    fitted, plain = (sum(len(codec.pack_text(line)) for line in lines) for codec in codecs)
+    assert fitted < 0.9 * plain
+    assert_like_brute_force(remove_repeated_passages(docs), rows, 13)
+
+
 def parcels_of(texts, first_id, profile, buckets):
     ids = np.arange(first_id, first_id + len(texts))
     chunk = pa.record_batch({"doc_id": ids, "text_hash": ids, "text": texts})
     kmers, minimisers = substring_dedup._super_kmers(chunk, 13, profile)
-    return pa.concat_batches(substring_dedup._parcels(kmers, minimisers, buckets))
+    return pa.concat_batches(substring_dedup._parcels(kmers, minimisers, buckets, ParcelCodec()))
 
 
 def test_a_phrase_in_every_document_overloads_no_bucket(spark):
@@ -91,6 +114,6 @@ def test_a_bucket_sorts_out_copies_as_they_arrive(monkeypatch):
     monkeypatch.setattr(substring_dedup, "_UNPACKED_BYTES", 1)
     nothing_frequent = NgramProfile(pd.Index([], np.int64), np.ones(0), 0)
     arrivals = [parcels_of([prose(0, 30)], doc_id, nothing_frequent, 1) for doc_id in (5, 2, 9)]
-    places = np.hstack(list(substring_dedup._repeats_in_bucket(arrivals, 13)))
+    places = np.hstack(list(substring_dedup._repeats_in_bucket(arrivals, 13, ParcelCodec())))
     removed = {(doc_id, word) for doc_id, _, start, stop in places.T for word in range(start, stop)}
     assert removed == {(doc_id, word) for doc_id in (5, 9) for word in range(30)}
