@@ -5,6 +5,9 @@ line. General compression gains next to nothing on that, so text is compressed w
 that all tasks share, and numbers lose the bytes that none of them uses.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
@@ -51,11 +54,16 @@ class ParcelCodec:
     def unpack_text(self, packed: bytes) -> bytes:
         return self._text_unpacker.decompressobj().decompress(packed)
 
-    def pack_numbers(self, table: np.ndarray) -> bytes:
-        """Each row of longs as eight planes of bytes, after a mask of those that aren't all 0."""
+    def pack_numbers(self, table: np.ndarray, cuts: Sequence[int] = ()) -> list[bytes]:
+        """A table of longs as parcels, with a new one starting at each column of ``cuts``.
+
+        A row makes eight planes of bytes. A parcel holds those that aren't all 0, and their mask.
+        """
         digits = np.ascontiguousarray(table.T, _NUMBER).view(np.uint8)
         used = digits.any(axis=0)
-        return self._number_packer.compress(np.packbits(used).tobytes() + digits.T[used].tobytes())
+        mask, planes = np.packbits(used).tobytes(), digits.T[used]
+        parts = (planes[:, start:stop] for start, stop in pairwise([0, *cuts, None]))
+        return [self._number_packer.compress(mask + part.tobytes()) for part in parts]
 
     def unpack_numbers(self, packed: bytes, rows: int) -> np.ndarray:
         """The table of that many rows, which must have held a number other than 0."""

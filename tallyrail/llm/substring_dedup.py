@@ -215,12 +215,12 @@ def _parcels(
         columns = [
             targets[order[ends[:-1]]].astype(np.int32),
             [codec.pack_text(data[start:stop]) for start, stop in pairwise(offsets[rows].tolist())],
-            [codec.pack_numbers(places[:, start:stop]) for start, stop in pairwise(rows.tolist())],
+            codec.pack_numbers(places, rows[1:-1].tolist()),
         ]
         yield pa.record_batch(columns, schema=schema)
     if copies.size:
         anywhere = int(copies[0].sum()) % buckets
-        yield pa.record_batch([[anywhere], [None], [codec.pack_numbers(_merged(copies))]], schema)
+        yield pa.record_batch([[anywhere], [None], codec.pack_numbers(_merged(copies))], schema)
 
 
 def _repeats_in_bucket(

@@ -76,8 +76,11 @@ def test_the_layout_of_what_stays_is_kept(spark):
 
 @pytest.mark.parametrize("table", [[[0], [13]], [[-1, 2**63 - 1, 0], [-(2**63), 256, 0]]])
 def test_numbers_come_out_of_a_parcel_as_they_went_in(table):
-    packed = ParcelCodec().pack_numbers(np.array(table))
-    assert ParcelCodec().unpack_numbers(packed, len(table)).tolist() == table
+    codec = ParcelCodec()
+    (whole,) = codec.pack_numbers(np.array(table))
+    assert codec.unpack_numbers(whole, 2).tolist() == table
+    parts = [codec.unpack_numbers(part, 2) for part in codec.pack_numbers(np.array(table), [1])]
+    assert parts[0].shape == (2, 1) and np.hstack(parts).tolist() == table
 
 
 @pytest.mark.parametrize("text", [None, "", "a" * 2_000, "\U0001f600" * 2_000], ids=range(4))
