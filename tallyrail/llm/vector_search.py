@@ -1,21 +1,25 @@
 """Exact top-k search by inner product with a pivot-distance index (iDistance; Jagadish et al.).
 
 Every vector is keyed by its nearest pivot and its distance from it. The vectors of a pivot are cut
-by distance into *annuli*, which are stored as sorted pages of bounded size.
+by distance into *annuli*, and those into pages of bounded size. Successive pages form a *shelf*.
 
 Since ``2 q·x = |q|² + |x|² - |q - x|²``, a query's k-th best score so far gives a radius that any
 better vector lies within, and by the triangle inequality such a vector's distance from a pivot
 differs from the query's by no more than that. Queries visit their annuli nearest first, in growing
 waves. Each wave tightens the radii, and the search stops when no annulus is within reach.
 
-Queries travel to pages in packed blocks, and only visited pages are read. Vectors hold integers,
-which makes scores and ties exact; :func:`quantize` makes them from embeddings.
+A task compares one bounded group of queries with one shelf, and only a few groups are under way at
+a time. So where the radii rule out nothing, time grows with queries times rows but the memory of a
+task doesn't, and the disk holds a few copies of the index at most. Vectors hold integers, which
+makes scores and ties exact; :func:`quantize` makes them from embeddings.
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.llm.arrays import runs
+from tallyrail.llm.arrays import offsets_of, runs
 from tallyrail.llm.sampling import uniform
 from tallyrail.llm.workers import map_batches
 from tallyrail.operators.ranking import first_in_group
@@ -31,25 +35,46 @@ from tallyrail.sources.workspace import materialize
 
 ANNULUS_ROWS = 1_024
 SAMPLE_SIZE = 16_384
+GROUP_ROWS = 8_192
+_GROUPS_AT_ONCE = 4
+_SHELF_COMPONENTS = 4 * 2**20
 _SAMPLES_PER_ANNULUS = 4
 _ANNULI_PER_PIVOT = 2
 _QUERIES_PER_BLOCK = 512
 _WAVE_GROWTH = 8
 _NO_SCORE = np.iinfo(np.int64).min
-_VISITS = "annulus long, pages long, near double, far double, queries binary"
 _HITS = "query struct<id long, hash long>, vec_id long, score long"
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The pivots, a directory with one row per annulus, and the table of pages.
+    """The pivots, a directory with one row per annulus, and the vectors with their places.
 
-    The sample that the pivots come from also bounds the number of annuli.
+    The sample that the pivots come from also bounds the number of annuli. ``shelves`` holds each
+    shelf's stretch of the directory.
     """
 
     pivots: np.ndarray
     annuli: pa.Table
-    pages: DataFrame
+    shelves: list[slice]
+    rows: DataFrame
+
+
+class _Page(NamedTuple):
+    """Vectors of one annulus, in order of their distance from its pivot."""
+
+    ids: np.ndarray
+    distances: np.ndarray
+    vectors: np.ndarray
+
+
+class _Visit(NamedTuple):
+    """The places in their block of the queries that go to an annulus, and how far they reach."""
+
+    annulus: int
+    queries: np.ndarray
+    near: float
+    far: float
 
 
 def quantize(embedding: Column | str, scale: int) -> Column:
@@ -89,13 +114,6 @@ def build_index(
             names = [*block.column_names, "annulus", "pivot", "distance", "square"]
             yield pa.record_batch([*block.columns, *keys], names=names)
 
-    def pack(page: pa.Table) -> pa.Table:
-        page = page.sort_by("distance")
-        matrix = _matrix(page["vector"].combine_chunks(), pivots.shape[1])
-        packed = {"ids": page["vec_id"], "distances": page["distance"], "vectors": matrix}
-        columns = {name: [np.asarray(values).tobytes()] for name, values in packed.items()}
-        return pa.table({"annulus": page["annulus"][:1], "page": page["page"][:1], **columns})
-
     keys = "annulus long, pivot long, distance double, square double"
     assigned = map_batches(rows, assign, f"vec_id long, vector array<long>, {keys}")
     keyed = materialize(assigned.withColumn("row", F.monotonically_increasing_id()))
@@ -111,66 +129,125 @@ def build_index(
         .sort_by("annulus")
     )
     # An annulus that has outgrown a page, as that of a much repeated vector does, gets several.
-    sizes = vectors.sparkSession.createDataFrame(annuli.select(["annulus", "pages"]))
-    pages = (
-        keyed.join(F.broadcast(sizes), "annulus")
-        .withColumn("page", F.pmod(F.xxhash64("row"), "pages"))
-        .groupBy("annulus", "page")
-        .applyInArrow(pack, "annulus long, page long, ids binary, distances binary, vectors binary")
+    first_pages = offsets_of(annuli["pages"].to_numpy())
+    spark, page_count = vectors.sparkSession, int(first_pages[-1])
+    fitting = _SHELF_COMPONENTS // (2 * annulus_rows * pivots.shape[1])
+    shelf_pages = max(min(page_count // spark.sparkContext.defaultParallelism, fitting), 1)
+    shelves = [
+        slice(first_pages.searchsorted(at, "right") - 1, first_pages.searchsorted(at + shelf_pages))
+        for at in range(0, page_count, shelf_pages)
+    ]
+    sizes = annuli.select(["annulus", "pages"]).append_column("first_page", [first_pages[:-1]])
+    placed = (
+        keyed.join(F.broadcast(spark.createDataFrame(sizes)), "annulus")
+        .withColumn("page", F.col("first_page") + F.pmod(F.xxhash64("row"), "pages"))
+        .withColumn("shelf", F.expr(f"page div {shelf_pages}"))
+        .withColumn("vector", _narrowed(pc.max(annuli["square"]).as_py()))
+        .select("shelf", "page", "annulus", "distance", "vec_id", "vector")
     )
-    return PivotIndex(pivots, annuli, materialize(pages))
+    return PivotIndex(pivots, annuli, shelves, materialize(placed))
 
 
-def search(index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool = False) -> DataFrame:
+def search(
+    index: PivotIndex,
+    queries: DataFrame,
+    k: int,
+    skip_own_id: bool = False,
+    group_rows: int = GROUP_ROWS,
+) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Ties go to the smaller ``vec_id``. With fewer than ``k`` candidates a query gets them all, so an
     empty index gives no rows. Queries have the columns of indexed rows and take no part in the same
     cases. A repeated query is answered once; different vectors under one id are ranked separately.
+    A task takes about ``group_rows`` queries at once, which affects speed and memory only.
     """
     if k < 1:
         raise ValueError("k must be positive")
     spark = queries.sparkSession
     key = F.struct(F.col("vec_id").alias("id"), F.xxhash64("vector").alias("hash"))
     asked = materialize(_usable(queries).distinct().select(key.alias("query"), "vector"))
-    best = spark.createDataFrame([], f"{_HITS}, rank long").limit(0)
-    directory = spark.sparkContext.broadcast((index.pivots, index.annuli))
+    count, square = asked.agg(F.count("*"), F.max(_square())).first()
+    groups = max(math.ceil(count / group_rows), 1)
+    grouped = asked.withColumns(
+        {"vector": _narrowed(square), "group": F.pmod(F.xxhash64("query"), F.lit(groups))}
+    )
+    cores = spark.sparkContext.defaultParallelism
+    at_once = max(_GROUPS_AT_ONCE, cores // max(len(index.shelves), 1))
+    parts = (
+        grouped.where(F.col("group").between(first, first + at_once - 1))
+        for first in range(0, groups, at_once)
+    )
+    best = reduce(
+        lambda top, bottom: top.union(bottom),
+        (_search_shelves(index, part, k, skip_own_id) for part in parts),
+    )
+    return best.select(
+        F.col("query.id").alias("query_id"), F.col("rank").cast("int"), "vec_id", "score"
+    )
+
 
-    def scan(batches):
-        for batch in batches:
-            for row in range(len(batch)):
-                yield _best_of_page(batch.slice(row, 1).to_pylist()[0], k, skip_own_id)
+def _search_shelves(index: PivotIndex, asked: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+    """The ranked hits of some groups of queries, which visit the shelves in waves."""
+    spark, tile = asked.sparkSession, ["shelf", "group"]
+    best = spark.createDataFrame([], f"{_HITS}, rank long").limit(0)
+    directory = spark.sparkContext.broadcast((index.pivots, index.annuli, index.shelves))
 
     def route(wave, batches):
         for block in _blocks(batches):
-            yield from _visits(block, *directory.value, wave)
+            yield block.append_column("shelves", _due_shelves(block, *directory.value, wave))
+
+    def scan(key: tuple[pa.Scalar, ...], queries: pa.Table, shelf: pa.Table) -> pa.Table:
+        pivots, annuli, shelves = directory.value
+        own, pages = annuli[shelves[key[0].as_py()]], _pages(shelf, pivots.shape[1])
+        return pa.Table.from_batches(
+            _best_of_shelf(block, pivots, own, pages, k, skip_own_id)
+            for block in _blocks(queries.combine_chunks().to_batches())
+        )
 
-    wave = range(_ANNULI_PER_PIVOT)
-    while wave.start < len(index.annuli):
+    for wave in _waves(len(index.shelves)):
         floors = best.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
         waiting = asked.join(floors, "query", "left")
-        visits = materialize(map_batches(waiting, partial(route, wave), _VISITS))
-        visited = [row.annulus for row in visits.select("annulus").distinct().collect()]
-        if not visited:
+        schema = f"{waiting.schema.toDDL()}, shelves array<long>"
+        routed = materialize(map_batches(waiting, partial(route, wave), schema))
+        visits = routed.withColumn("shelf", F.explode("shelves")).drop("shelves")
+        tiles = visits.select(*tile).distinct().toArrow()
+        if not len(tiles):
             break
-        pages = index.pages.where(F.col("annulus").isin(visited))
-        by_page = visits.withColumn("page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
-        found = map_batches(by_page.join(pages, ["annulus", "page"]), scan, _HITS)
+        visited = index.rows.join(F.broadcast(spark.createDataFrame(tiles)), "shelf")
+        # Tiles are small but costly, so Spark would merge them into too few tasks.
+        left, right = (side.repartition(len(tiles), *tile) for side in (visits, visited))
+        found = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(scan, _HITS)
         hits, order = best.drop("rank").union(found), [F.desc("score"), "vec_id"]
         best = materialize(first_in_group(hits, ["query"], order, k, "rank"))
+    return best
+
+
+def _waves(count: int) -> Iterator[range]:
+    """Growing stretches of ranks that cover the first ``count``."""
+    wave = range(_ANNULI_PER_PIVOT)
+    while wave.start < count:
+        yield wave
         wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
-    return best.select(
-        F.col("query.id").alias("query_id"), F.col("rank").cast("int"), "vec_id", "score"
-    )
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.isnotnull("vec_id") & (square < 0.999 * 2**63))
+    return rows.where(F.isnotnull("vec_id") & (_square() < 0.999 * 2**63))
+
+
+def _square() -> Column:
+    return F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _narrowed(square: float | None) -> Column:
+    """``vector`` in the smallest type that holds any vector of up to that squared length."""
+    bits = {"byte": 7, "short": 15, "int": 31, "long": 63}
+    kind = next(kind for kind in bits if (square or 0) < 4 ** bits[kind])
+    return F.col("vector").cast(f"array<{kind}>")
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _QUERIES_PER_BLOCK):
             yield batch.slice(start, _QUERIES_PER_BLOCK)
@@ -218,59 +295,133 @@ def _fit_annuli(points: np.ndarray, wanted: int) -> tuple[np.ndarray, list[np.nd
     return pivots, borders
 
 
-def _visits(
-    block: pa.RecordBatch, pivots: np.ndarray, annuli: pa.Table, wave: range
-) -> Iterator[pa.RecordBatch]:
-    """For each annulus, the packed queries that reach it and rank it within the wave.
+def _floors(block: pa.RecordBatch) -> np.ndarray:
+    return block["floor"].fill_null(_NO_SCORE).to_numpy()
+
+
+def _bounds(block: pa.RecordBatch, pivots: np.ndarray, annuli: pa.Table) -> tuple[np.ndarray, ...]:
+    """Four matrices with a row per query and a column per annulus.
 
-    A query ranks the annuli by the highest score that they could hold, so those within its reach
-    always come first.
+    They hold the highest possible score, the distance from the pivot, the greatest sum of both
+    squared lengths, and an allowance for rounding.
     """
-    annulus, pivot, inner, outer, square, pages = (column.to_numpy() for column in annuli.columns)
+    pivot, inner, outer, square = (
+        annuli[name].to_numpy() for name in ("pivot", "inner", "outer", "square")
+    )
+    used, pivot = np.unique(pivot, return_inverse=True)
     matrix = _matrix(block["vector"], pivots.shape[1])
-    floors = block["floor"].fill_null(_NO_SCORE).to_numpy()
     squares = _squares(matrix)[:, None] + square
-    distances = _distances(matrix, pivots)[:, pivot]
-    rounding = 1e-6 * (1 + np.sqrt(squares + _squares(pivots)[pivot]))
+    distances = _distances(matrix, pivots[used])[:, pivot]
+    rounding = 1e-6 * (1 + np.sqrt(squares + _squares(pivots[used])[pivot]))
     gaps = np.maximum(np.maximum(inner - distances, distances - outer) - rounding, 0)
     squares += rounding**2
-    ceilings = (squares - gaps**2) / 2
+    return (squares - gaps**2) / 2, distances, squares, rounding
+
+
+def _is_due(
+    ceilings: np.ndarray, distances: np.ndarray, floors: np.ndarray, wave: range
+) -> np.ndarray:
+    """Whether each query reaches each annulus or shelf and ranks it within the wave.
 
+    A query ranks them by the highest score that they could hold, so those within its reach always
+    come first.
+    """
     is_due = np.zeros(ceilings.shape, bool)
     order = np.lexsort((distances, -ceilings), axis=1)
     np.put_along_axis(is_due, order[:, wave.start : wave.stop], True, axis=1)
-    is_due &= ceilings >= floors[:, None]
+    return is_due & (ceilings >= floors[:, None])
+
+
+def _due_shelves(
+    block: pa.RecordBatch, pivots: np.ndarray, annuli: pa.Table, shelves: list[slice], wave: range
+) -> pa.Array:
+    """For each query, the list of the shelves that it visits in the wave."""
+    ceilings, distances, *_ = _bounds(block, pivots, annuli)
+    highest = np.column_stack([ceilings[:, shelf].max(axis=1) for shelf in shelves])
+    nearest = np.column_stack([distances[:, shelf].min(axis=1) for shelf in shelves])
+    is_due = _is_due(highest, nearest, _floors(block), wave)
+    return pa.ListArray.from_arrays(offsets_of(is_due.sum(axis=1)), np.nonzero(is_due)[1])
+
+
+def _visits(
+    block: pa.RecordBatch, pivots: np.ndarray, annuli: pa.Table, wave: range
+) -> Iterator[_Visit]:
+    """The visit to each annulus that any of the queries goes to in the wave."""
+    ceilings, distances, squares, rounding = _bounds(block, pivots, annuli)
+    floors, annulus = _floors(block), annuli["annulus"].to_numpy()
+    is_due = _is_due(ceilings, distances, floors, wave)
     radii = np.sqrt(np.maximum(squares - 2.0 * floors[:, None], 0)) + rounding
-    packed = np.column_stack([*block["query"].flatten(), floors, matrix])
     for at in np.flatnonzero(is_due.any(axis=0)):
-        going = is_due[:, at]
-        visit = {
-            "annulus": annulus[at],
-            "pages": pages[at],
-            "near": (distances[going, at] - radii[going, at]).min(),
-            "far": (distances[going, at] + radii[going, at]).max(),
-            "queries": packed[going].tobytes(),
-        }
-        yield pa.RecordBatch.from_pylist([visit])
-
-
-def _best_of_page(visit: dict, k: int, skip_own_id: bool) -> pa.RecordBatch:
-    """The at most ``k`` vectors of a page that can enter the result of each visiting query."""
-    distances = np.frombuffer(visit["distances"])
-    reached = slice(distances.searchsorted(visit["near"]), distances.searchsorted(visit["far"]))
-    ids = np.frombuffer(visit["ids"], np.int64)[reached]
-    vectors = np.frombuffer(visit["vectors"], np.int64).reshape(len(distances), -1)[reached]
-    packed = np.frombuffer(visit["queries"], np.int64).reshape(-1, 3 + vectors.shape[1])
-    query_ids, hashes, floors = packed[:, :3].T
-
-    scores = _products(packed[:, 3:], vectors)
-    if skip_own_id:
-        scores[query_ids[:, None] == ids] = _NO_SCORE
-    if len(ids) > k:
-        floors = np.maximum(floors, np.partition(scores, -k, axis=1)[:, -k])
-    rows, columns = np.nonzero(scores >= np.maximum(floors, _NO_SCORE + 1)[:, None])
-    order = np.lexsort((ids[columns], -scores[rows, columns], rows))
-    kept = order[np.arange(len(rows)) - np.repeat(*runs(rows)) < k]
-    rows, columns = rows[kept], columns[kept]
-    query = pa.StructArray.from_arrays([query_ids[rows], hashes[rows]], ["id", "hash"])
-    return pa.record_batch({"query": query, "vec_id": ids[columns], "score": scores[rows, columns]})
+        going = np.flatnonzero(is_due[:, at])
+        distance, radius = distances[going, at], radii[going, at]
+        yield _Visit(annulus[at], going, (distance - radius).min(), (distance + radius).max())
+
+
+def _pages(shelf: pa.Table, width: int) -> dict[int, list[_Page]]:
+    """The pages that each annulus has on a shelf."""
+    shelf = shelf.sort_by([("page", "ascending"), ("distance", "ascending")])
+    page, annulus, ids, distances = (
+        shelf[name].to_numpy() for name in ("page", "annulus", "vec_id", "distance")
+    )
+    vectors, pages = _matrix(shelf["vector"].combine_chunks(), width), defaultdict(list)
+    for start, length in zip(*runs(page), strict=True):
+        rows = slice(start, start + length)
+        pages[annulus[start]].append(_Page(ids[rows], distances[rows], vectors[rows]))
+    return pages
+
+
+def _best_of_shelf(
+    block: pa.RecordBatch,
+    pivots: np.ndarray,
+    annuli: pa.Table,
+    pages: dict[int, list[_Page]],
+    k: int,
+    skip_own_id: bool,
+) -> pa.RecordBatch:
+    """The at most ``k`` vectors of a shelf that can enter the result of each visiting query."""
+    matrix, floors = _matrix(block["vector"], pivots.shape[1]), _floors(block).copy()
+    skipped = block["query"].field("id").to_numpy() if skip_own_id else None
+    hits = np.empty((3, 0), np.int64)
+    for wave in _waves(len(annuli)):
+        waiting = pa.record_batch({"vector": block["vector"], "floor": floors})
+        found = (
+            _best_of_page(page, visit, matrix, floors, skipped, k)
+            for visit in _visits(waiting, pivots, annuli, wave)
+            for page in pages[visit.annulus]
+        )
+        hits = _first_hits(np.hstack([hits, *found]), k)
+        queries, _, scores = hits
+        starts, lengths = runs(queries)
+        last = starts[lengths == k] + k - 1
+        floors[queries[last]] = scores[last]
+    queries, ids, scores = hits
+    return pa.record_batch({"query": block["query"].take(queries), "vec_id": ids, "score": scores})
+
+
+def _best_of_page(
+    page: _Page,
+    visit: _Visit,
+    matrix: np.ndarray,
+    floors: np.ndarray,
+    skipped: np.ndarray | None,
+    k: int,
+) -> np.ndarray:
+    """The hits of a visit on one page. ``skipped`` holds the id that each query passes over."""
+    reached = slice(*page.distances.searchsorted([visit.near, visit.far]))
+    ids, scores = page.ids[reached], _products(matrix[visit.queries], page.vectors[reached])
+    if skipped is not None:
+        scores[skipped[visit.queries, None] == ids] = _NO_SCORE
+    is_hit = scores >= np.maximum(floors[visit.queries, None], _NO_SCORE + 1)
+    has_many = np.count_nonzero(is_hit, axis=1) > k
+    if has_many.any():
+        many = scores[has_many]
+        is_hit[has_many] = many >= np.partition(many, -k, axis=1)[:, -k, None]
+    rows, columns = np.divmod(np.flatnonzero(is_hit), len(ids))
+    return _first_hits(np.stack([visit.queries[rows], ids[columns], scores[rows, columns]]), k)
+
+
+def _first_hits(hits: np.ndarray, k: int) -> np.ndarray:
+    """Each query's ``k`` best hits in order. A hit is a column of query, id and score."""
+    queries, ids, scores = hits
+    order = np.lexsort((ids, -scores, queries))
+    return hits[:, order[np.arange(len(order)) - np.repeat(*runs(queries[order])) < k]]

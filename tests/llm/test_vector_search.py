@@ -8,6 +8,7 @@ import pytest
 
 from tallyrail.llm import vector_search
 from tallyrail.llm.vector_search import build_index, quantize, search
+from tallyrail.sources.workspace import materialize
 from tests.helpers import rows_of
 from tests.llm.corpus import with_clashing_columns
 
@@ -58,6 +59,42 @@ def test_annuli_beyond_the_radius_are_not_visited(spark):
     assert 0 < len(visits) < len(index.annuli) / 4
 
 
+def test_queries_are_not_copied_for_every_annulus_where_nothing_is_ruled_out(spark, monkeypatch):
+    points, written = np.random.default_rng(3).integers(-20, 20, (2_000, 32)), []
+
+    def measured(rows):
+        stored = materialize(rows)
+        written.append(stored.toArrow().nbytes)
+        return stored
+
+    monkeypatch.setattr(vector_search, "materialize", measured)
+    rows = list(enumerate(points.tolist()))
+    index = build_index(vectors(spark, rows), annulus_rows=8)
+    found = search(index, vectors(spark, rows[::20]), k=5, skip_own_id=True)
+    assert rows_of(found) == brute_force(rows, rows[::20], 5)
+    assert max(written) < 2 * points.nbytes
+
+
+def test_groups_of_queries_that_take_turns_all_get_their_answers(spark):
+    rows = uneven_with_many_copies()
+    index = build_index(vectors(spark, rows), annulus_rows=1)
+    found = search(index, vectors(spark, rows[::15]), k=7, skip_own_id=True, group_rows=7)
+    assert rows_of(found) == brute_force(rows, rows[::15], 7)
+
+
+@pytest.mark.parametrize("largest", [127, 128, 2**15])
+def test_components_at_the_edge_of_a_small_type_stay_exact(spark, largest):
+    rows = [(1, [largest]), (2, [-largest]), (3, [1])]
+    found = search(build_index(vectors(spark, rows)), vectors(spark, rows), k=2, skip_own_id=True)
+    assert rows_of(found) == brute_force(rows, rows, 2)
+
+
+def test_an_empty_index_or_no_queries_give_no_rows(spark):
+    none, one = vectors(spark, []), vectors(spark, [(1, [1])])
+    assert search(build_index(none), one, k=1).isEmpty()
+    assert search(build_index(one), none, k=1).isEmpty()
+
+
 def test_odd_vectors(spark):
     usable = [(1, [2**31, 1]), (2, [2**31, 3]), (3, [1]), (3, [1]), (4, []), (5, [-1, -2, 7])]
     unusable = [(None, [1, 1]), (6, None), (7, [1, None]), (8, [2**40, 0])]
