@@ -22,7 +22,7 @@ from tallyrail.functions.times import epoch_micros
 from tallyrail.layouts import AMOUNT, CANONICAL_AMOUNT, StoreColumn
 from tallyrail.operators.joins import join_skewed
 from tallyrail.operators.ranking import first_in_group, with_position
-from tallyrail.operators.store_rows import COLUMN, ROW, is_column, version_columns
+from tallyrail.operators.store_rows import COLUMN, ROW, is_column, per_store_row, version_columns
 
 CellFilter = Column | Callable[[DataFrame], DataFrame]
 
@@ -173,7 +173,8 @@ def page_of_row(
         if limit is None:
             placed = with_position(cells, ROW, order, name)
         else:
-            placed = first_in_group(cells, ROW, order, offset + limit, name)
+            last = offset + limit
+            placed = per_store_row(cells, lambda part: first_in_group(part, ROW, order, last, name))
         return placed.where(F.col(name) > offset).drop("_position")
 
     return keep

@@ -1,10 +1,10 @@
 """From cells to store rows: newest values, key pieces and nested records.
 
-Everything here is an aggregate that Spark combines map-side, so a row with millions of versions
-reaches the shuffle as one line per task.
+Everything here is an aggregate that Spark can combine from parts, so a row with millions of
+versions is reduced by many tasks to one line each.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tallyrail.functions.logic import any_of, choose
 from tallyrail.functions.times import leading_date
 from tallyrail.layouts import KEY_SEPARATOR, Layout, StoreColumn
 from tallyrail.operators.parsing import with_computed
+from tallyrail.operators.partitioning import in_bounded_tasks
 
 ROW = ("layout", "row_key")
 COLUMN = (*ROW, "column_family", "qualifier")
@@ -40,6 +41,11 @@ def version(cells: DataFrame) -> Column:
     return F.struct(*names) if len(names) > 1 else F.col(names[0])
 
 
+def per_store_row(cells: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(cells)`` in tasks of bounded size, for work that takes each store row on its own."""
+    return in_bounded_tasks(cells, ROW, _place_in_row(cells), work)
+
+
 def current_rows(
     cells: DataFrame, columns: Mapping[str, StoreColumn], *aggregates: Column
 ) -> DataFrame:
@@ -145,3 +151,7 @@ def with_payment_date(rows: DataFrame, layout: Layout) -> DataFrame:
 def in_key_order(cells: DataFrame) -> DataFrame:
     """Sort cells for writing. A very wide row is cut into ranges like any other stretch."""
     return cells.orderBy(*COLUMN, *map(F.desc, version_columns(cells)))
+
+
+def _place_in_row(cells: DataFrame) -> list[str]:
+    return ["column_family", "qualifier", *version_columns(cells)]
