@@ -57,12 +57,16 @@ def current_rows(
         return cells.select("row_key", "layout").distinct()
     # Spark evaluates an aggregate's arguments several times per cell, so they are prepared here.
     tests = {f"_is_{name}": is_column(column) for name, column in columns.items()}
-    newest = (
+    newest = [
         F.expr(f"max_by(cell_value, _version) FILTER (WHERE _is_{name}) AS {name}")
         for name in columns
-    )
-    prepared = cells.withColumns({"_version": version(cells), **tests})
-    return prepared.groupBy("row_key", "layout").agg(*newest, *aggregates)
+    ]
+
+    def summarize(part: DataFrame) -> DataFrame:
+        prepared = part.withColumns({"_version": version(cells), **tests})
+        return prepared.groupBy("row_key", "layout").agg(*newest, *aggregates)
+
+    return per_store_row(cells, summarize)
 
 
 def current_cells(cells: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ TASK_BYTES = 2**18
 
 SIZED_QUERIES = [
     "cells_page_per_row",
+    "customer_history_latest_status",
 ]
 
 
