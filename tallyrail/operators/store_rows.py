@@ -83,6 +83,10 @@ def current_cells(cells: DataFrame) -> DataFrame:
 
 def assemble_rows(cells: DataFrame) -> DataFrame:
     """Each store row as ``row_data``: a sorted map from family to qualifier to newest value."""
+    return per_store_row(cells, _assembled)
+
+
+def _assembled(cells: DataFrame) -> DataFrame:
     columns = F.sort_array(F.collect_list(F.struct("column_family", "qualifier", "cell_value")))
     families = F.col("families")
 
