@@ -13,7 +13,7 @@ from tallyrail.functions.logic import any_of, choose
 from tallyrail.functions.times import leading_date
 from tallyrail.layouts import KEY_SEPARATOR, Layout, StoreColumn
 from tallyrail.operators.parsing import with_computed
-from tallyrail.operators.partitioning import in_bounded_tasks
+from tallyrail.operators.partitioning import in_bounded_ranges, in_bounded_tasks
 
 ROW = ("layout", "row_key")
 COLUMN = (*ROW, "column_family", "qualifier")
@@ -161,5 +161,10 @@ def in_key_order(cells: DataFrame) -> DataFrame:
     return cells.orderBy(*COLUMN, *map(F.desc, version_columns(cells)))
 
 
+def in_key_ranges(cells: DataFrame) -> DataFrame:
+    """Arrange scanned cells for a store, so that each task has a bounded range of them to sort."""
+    return in_bounded_ranges(cells, *ROW, *_place_in_row(cells))
+
+
 def _place_in_row(cells: DataFrame) -> list[str]:
     return ["column_family", "qualifier", *version_columns(cells)]

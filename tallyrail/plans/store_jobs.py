@@ -12,7 +12,13 @@ from tallyrail.jobs import bulk_load, maintenance
 from tallyrail.layouts import BY_ID, Layout
 from tallyrail.operators.cell_encoding import encode_canonical, with_details
 from tallyrail.operators.partitioning import spread
-from tallyrail.operators.store_rows import current_cells, current_rows, in_layout, is_column
+from tallyrail.operators.store_rows import (
+    current_cells,
+    current_rows,
+    in_key_ranges,
+    in_layout,
+    is_column,
+)
 from tallyrail.operators.synthesis import synthesize_records
 from tallyrail.plans import REPORTING_TIME
 from tallyrail.reports.store_payments import flat_payments
@@ -37,7 +43,7 @@ def bulk_upsert_store(spark: SparkSession, data_dir: str, folder: str | None = N
     cells = read_table(spark, data_dir, "payment_cells")
     folder = output_folder(folder, "bulk-upsert", cells)
     store, rejects = Store(spark, f"{folder}/store"), error_table(spark, f"{folder}/errors")
-    store.append(in_layout(cells, BY_ID), "original")
+    store.append(in_key_ranges(in_layout(cells, BY_ID)), "original")
     bulk_load.load_records(read_table(spark, data_dir, "payment_records"), store, rejects, [BY_ID])
 
     is_original = F.col("load") == "original"

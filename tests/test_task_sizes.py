@@ -17,6 +17,7 @@ SIZED_QUERIES = [
     "cells_page_per_row",
     "customer_history_latest_status",
     "assemble_store_rows",
+    "bulk_upsert_store",
 ]
 
 
