@@ -18,6 +18,7 @@ SIZED_QUERIES = [
     "customer_history_latest_status",
     "assemble_store_rows",
     "bulk_upsert_store",
+    "export_payments_from_cells",
 ]
 
 
