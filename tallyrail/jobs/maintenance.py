@@ -21,6 +21,7 @@ from tallyrail.operators.store_rows import (
     ROW,
     current_rows,
     in_key_order,
+    in_key_ranges,
     in_layout,
     is_column,
     version,
@@ -60,7 +61,7 @@ def sweep(
 ) -> None:
     """Copy the cells that haven't expired, and write a CSV of the others' numbers.
 
-    Cells stay in their task, so nothing but the counts is shuffled.
+    A large store is shuffled into key ranges, which bounds what a task has to sort for writing.
     """
     name, expired = f"sweep-{epoch_micros(now)}", is_expired(now, layouts)
     losses = (
@@ -72,7 +73,7 @@ def sweep(
     target.declare(layouts)
     run_together(
         target.spark,
-        lambda: target.fill(cells.where(~expired), name),
+        lambda: target.fill(in_key_ranges(cells.where(~expired)), name),
         lambda: publish(reports, name, lambda draft: write_csv(losses, draft)),
     )
     logger.info("expired cells per layout and family are listed in %s", (reports / name).path)

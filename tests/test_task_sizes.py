@@ -19,6 +19,7 @@ SIZED_QUERIES = [
     "assemble_store_rows",
     "bulk_upsert_store",
     "export_payments_from_cells",
+    "retention_sweep",
 ]
 
 
