@@ -71,6 +71,10 @@ def current_rows(
 
 def current_cells(cells: DataFrame) -> DataFrame:
     """One line per column with its newest ``cell_value`` and its number of ``versions``."""
+    return per_store_row(cells, _newest_cells)
+
+
+def _newest_cells(cells: DataFrame) -> DataFrame:
     return (
         cells.groupBy("row_key", "layout", "column_family", "qualifier")
         .agg(
@@ -97,7 +101,7 @@ def _assembled(cells: DataFrame) -> DataFrame:
 
     distinct = F.array_distinct(families)
     return (
-        current_cells(cells)
+        _newest_cells(cells)
         .groupBy("row_key", "layout")
         .agg(columns.alias("columns"))
         .selectExpr(
