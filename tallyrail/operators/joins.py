@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.functions.logic import all_of
-from tallyrail.operators.partitioning import fits_broadcast, is_plain_scan, shuffle_partitions
+from tallyrail.operators.partitioning import (
+    estimated_bytes,
+    fits_broadcast,
+    is_plain_scan,
+    shuffle_partitions,
+)
 from tallyrail.operators.ranking import with_position
 from tallyrail.sources.workspace import materialize
 
 HOT_KEY_SAMPLE = 0.01
+# A hash table can't spill, so a lookup side with more Parquet bytes per task is sorted instead.
+_HASHED_BYTES_PER_TASK = 8 * 2**20
 
 
 def join_skewed(
@@ -25,7 +32,8 @@ def join_skewed(
 
     A lookup side within the session's broadcast threshold is broadcast, so ``rows`` isn't shuffled
     at all. If its estimate is beyond that, it is written out first to learn its true size. A side
-    that really is large is joined by a shuffle in which each hot key is salted.
+    that really is large is joined by a shuffle in which each hot key is salted. Where a task's
+    share of it fits a hash table, ``rows`` stream past that and are never sorted or held.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Hot keys are found in a sample of
     ``rows``; where those are costly to compute, give a scan with the same keys as ``keys_like``.
@@ -47,6 +55,8 @@ def join_skewed(
     copied = _join(lookup, hot, keys, "left", True).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
+    if estimated_bytes(lookup) <= shuffle_partitions(rows.sparkSession) * _HASHED_BYTES_PER_TASK:
+        copied = copied.hint("shuffle_hash")
     joined = _join(salted.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how, nulls_match)
     return joined.drop("_salt")
 

@@ -78,3 +78,11 @@ def test_tasks_keep_their_size_as_rows_and_hot_keys_grow(spark, count):
     tasks = dealt(lambda part: part).groupBy(F.spark_partition_id()).count()
     assert tasks.agg(F.max("count")).first()[0] * 32 < 2 * TASK_BYTES
     assert rows_of(dealt(totals)) == rows_of(totals(rows))
+
+
+def test_cells_stream_past_passing_rows_that_are_too_many_to_broadcast(spark, sample_dir, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    query = QUERIES["cells_detail_if_premium"]
+    result = query(spark, sample_dir)
+    assert "Sort" not in physical_plan(result)
+    assert_matches_sql(result, expected_sql(query), sample_dir)
