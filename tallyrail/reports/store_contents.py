@@ -16,11 +16,16 @@ from tallyrail.operators.store_rows import (
     current_rows,
     in_layout,
     is_column,
+    per_store_row,
 )
 
 
 def column_inventory(cells: DataFrame) -> DataFrame:
     """Per store row: its cells, its sorted columns, its deepest column and its last write."""
+    return per_store_row(cells.select(*COLUMN, "ts_micros"), _inventory)
+
+
+def _inventory(cells: DataFrame) -> DataFrame:
     names = F.sort_array(F.collect_set(F.concat_ws(":", "column_family", "qualifier")))
     return (
         cells.groupBy(*COLUMN)

@@ -21,6 +21,7 @@ SIZED_QUERIES = [
     "export_payments_from_cells",
     "retention_sweep",
     "bulk_load_layouts",
+    "row_column_inventory",
 ]
 
 
