@@ -87,3 +87,11 @@ def test_cells_stream_past_passing_rows_that_are_too_many_to_broadcast(spark, sa
     result = query(spark, sample_dir)
     assert "Sort" not in physical_plan(result)
     assert_matches_sql(result, expected_sql(query), sample_dir)
+
+
+def test_a_scan_for_some_days_deals_out_what_it_finds(spark, sample_dir, monkeypatch):
+    monkeypatch.setitem(vars(partitioning), "TASK_BYTES", TASK_BYTES // 8)
+    query = QUERIES["date_range_by_id_scan"]
+    result = query(spark, sample_dir)
+    assert_cells_are_dealt_before_they_are_held([physical_plan(result)])
+    assert_matches_sql(result, expected_sql(query), sample_dir)
