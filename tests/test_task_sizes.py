@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyrail.jobs.lookup_service import time_layouts
+from tallyrail.layouts import BY_ID
 from tallyrail.operators import partitioning
 from tallyrail.plans import expected_sql
 from tallyrail.plans.catalog import QUERIES
+from tallyrail.reports.latency import SUCCESS
+from tallyrail.sources.inputs import read_table
 from tests.helpers import assert_matches_sql, physical_plan, rows_of
 
 TASK_BYTES = 2**18
@@ -95,3 +99,19 @@ def test_a_scan_for_some_days_deals_out_what_it_finds(spark, sample_dir, monkeyp
     result = query(spark, sample_dir)
     assert_cells_are_dealt_before_they_are_held([physical_plan(result)])
     assert_matches_sql(result, expected_sql(query), sample_dir)
+
+
+def test_timed_lookups_deal_out_the_cells_and_count_the_same(
+    spark, sample_dir, written_plans, tmp_path, monkeypatch
+):
+    tables = [read_table(spark, sample_dir, name) for name in ("lookup_requests", "payment_cells")]
+
+    def counts():
+        ranked = time_layouts(*tables, str(tmp_path / "log"), [BY_ID], passes=1)
+        return ranked.select("status", "row_count", "cell_count").first()
+
+    dealt = counts()
+    assert_cells_are_dealt_before_they_are_held(written_plans)
+    monkeypatch.undo()
+    assert dealt.status == SUCCESS
+    assert dealt == counts()
