@@ -26,6 +26,7 @@ SIZED_QUERIES = [
     "retention_sweep",
     "bulk_load_layouts",
     "row_column_inventory",
+    "lookup_by_cell_values",
 ]
 
 
