@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrail.functions.logic import all_of
+from tallyrail.operators.partitioning import bounded_task_count, has_small_source, is_plain_scan
 from tallyrail.sources.workspace import materialize
 
 ROLLING_BLOCK_ROWS = 5_000
@@ -30,9 +31,7 @@ def with_running_totals(
     """
     overall = overall or {}
     # The cuts come from a sample. Writing the slices out fixes them for both uses below.
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = materialize(_sliced(rows, *group, *order).withColumn("_slice", F.spark_partition_id()))
     part = ["_slice", *group]
     whole_group, whole_part = Window.partitionBy(*group), Window.partitionBy(*part)
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -62,6 +61,15 @@ def with_running_totals(
     return by_slice.withColumns(totals).drop("_slice", "_cut")
 
 
+def _sliced(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Successive ranges of the rows. As the input grows they get more, not larger."""
+    if has_small_source(rows):
+        return rows.repartitionByRange(*order)
+    # Sizing, finding the cuts and shuffling each read the rows, which may be costly to compute.
+    stored = rows if is_plain_scan(rows) else materialize(rows)
+    return stored.repartitionByRange(bounded_task_count(stored), *order)
+
+
 def with_position(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "position"
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyrail.jobs.lookup_service import time_layouts
 from tallyrail.layouts import BY_ID
 from tallyrail.operators import partitioning
+from tallyrail.operators.ranking import with_running_totals
 from tallyrail.plans import expected_sql
 from tallyrail.plans.catalog import QUERIES
 from tallyrail.reports.latency import SUCCESS
@@ -116,3 +117,14 @@ def test_timed_lookups_deal_out_the_cells_and_count_the_same(
     monkeypatch.undo()
     assert dealt.status == SUCCESS
     assert dealt == counts()
+
+
+@pytest.mark.parametrize("count", [150_000, 450_000])
+def test_slices_of_running_totals_keep_their_size_as_rows_grow(spark, count):
+    rows = spark.range(count).selectExpr("nullif(id % 2, 0) AS key", "id")
+    totals = with_running_totals(rows, ["key"], ["id"], {"through": F.lit(3)})
+    is_right = F.expr("through = 3 * (id div 2 + 1)")
+    tasks = totals.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(is_right)).collect()
+    _, sizes, right = zip(*tasks, strict=True)
+    assert max(sizes) * 32 < 2 * TASK_BYTES
+    assert sum(sizes) == sum(right) == count
