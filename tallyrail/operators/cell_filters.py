@@ -228,7 +228,7 @@ def conditional(
     def keep(cells: DataFrame) -> DataFrame:
         passing = apply_filter(cells, test).select(*ROW).distinct()
         if otherwise is None:
-            return apply_filter(join_skewed(cells, passing, ROW, "semi"), then)
+            return apply_filter(join_skewed(cells, passing, ROW, "semi", few_match=True), then)
         passing, passed = passing.withColumn("_passed", F.lit(True)), F.isnotnull("_passed")
         if _are_predicates(then, otherwise):
             marked = join_skewed(cells.where(then | otherwise), passing, ROW, "left")

@@ -18,6 +18,9 @@ from tallyrail.sources.workspace import materialize
 HOT_KEY_SAMPLE = 0.01
 # A hash table can't spill, so a lookup side with more Parquet bytes per task is sorted instead.
 _HASHED_BYTES_PER_TASK = 8 * 2**20
+_SIEVE_WORDS = 2**18
+# Types whose equal values always have equal hashes, unlike collated text.
+_SIFTED_TYPES = ("string", "binary", "int", "bigint")
 
 
 def join_skewed(
@@ -27,6 +30,7 @@ def join_skewed(
     how: str = "inner",
     nulls_match: bool = False,
     keys_like: DataFrame | None = None,
+    few_match: bool = False,
 ) -> DataFrame:
     """Join rows that may have hot keys to a lookup side with few rows per key.
 
@@ -37,6 +41,8 @@ def join_skewed(
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Hot keys are found in a sample of
     ``rows``; where those are costly to compute, give a scan with the same keys as ``keys_like``.
+    With ``few_match``, an inner or semi join drops most rows without a partner before the shuffle,
+    for which a task might otherwise buffer all that it reads.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -46,6 +52,8 @@ def join_skewed(
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
 
     hot = F.broadcast(_hot_keys(rows if keys_like is None else keys_like, keys))
+    if few_match and how in ("inner", "semi"):
+        rows = _sifted(rows, lookup, keys)
     salts = F.coalesce("_salts", F.lit(1))
     # The input partition serves as salt: unlike a hash it separates exact copies, and unlike a
     # random number it is the same when a lost task is run again.
@@ -74,6 +82,25 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(salts.where("_salts > 1"))
 
 
+def _sifted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows that have a partner in ``lookup``, and the few others that a Bloom filter passes.
+
+    Each key sets three bits of one word. The words are limited in number, which makes them safe to
+    broadcast; a lookup side that crowds them only lets more rows through to the exact join.
+    """
+    types = rows.select(*keys).dtypes
+    if types != lookup.select(*keys).dtypes or any(kind not in _SIFTED_TYPES for _, kind in types):
+        return rows
+    code, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    word = F.pmod(code, F.lit(_SIEVE_WORDS))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "semi")
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:

@@ -130,7 +130,7 @@ def answer_requests(requests: DataFrame, cells: DataFrame, layouts: Sequence[Lay
     valid = valid_requests(requests, layouts)
     reached = within_reach(valid, cells, layouts)
     rows = match_requests(valid, index_rows(reached, layouts).drop("cell_count"))
-    answers = join_skewed(reached, rows.select("request_id", *ROW), ROW)
+    answers = join_skewed(reached, rows.select("request_id", *ROW), ROW, few_match=True)
     return answers.selectExpr("request_id", *CELL_COLUMNS)
 
 
@@ -192,9 +192,8 @@ def request_outcomes(requests: DataFrame, cells: DataFrame, layouts: Sequence[La
 def answer_batches(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """For each distinct id of each batch request: whether it is stored, and its current state."""
     wanted = _batch_ids(requests)
-    wanted_cells = join_skewed(
-        in_layout(cells, BY_ID), wanted.select("row_key").distinct(), ["row_key"], "semi"
-    )
+    keys = wanted.select("row_key").distinct()
+    wanted_cells = join_skewed(in_layout(cells, BY_ID), keys, ["row_key"], "semi", few_match=True)
     stored = current_rows(
         wanted_cells,
         {"status": STATUS, "amount": AMOUNT, "currency": CURRENCY},
@@ -213,7 +212,8 @@ def answer_batches(requests: DataFrame, cells: DataFrame) -> DataFrame:
 
 def answer_batches_in_full(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """Every cell of every payment that a batch request names, with the ``request_id``."""
-    answers = join_skewed(in_layout(cells, BY_ID), _batch_ids(requests), ["row_key"])
+    wanted = _batch_ids(requests)
+    answers = join_skewed(in_layout(cells, BY_ID), wanted, ["row_key"], few_match=True)
     return answers.selectExpr("request_id", "row_key AS transaction_id", *CELL_COLUMNS[2:])
 
 
@@ -237,7 +237,7 @@ def customer_transactions(
     if not _cells_outside_key(layout):
         return with_key_columns(scanned, layout).where(is_match).select(*cells.columns)
     matches = index_rows(scanned, [layout]).where(is_match)
-    return join_skewed(scanned, matches.select(*ROW), ROW, "semi")
+    return join_skewed(scanned, matches.select(*ROW), ROW, "semi", few_match=True)
 
 
 def _key_range(layout: Layout, customer_id: str, first: str, last: str) -> Range:
