Read and encode each payment once (fanout_key_layouts)

Symptom: The fan-out scanned the payments four times, and parsed and encoded each of them more than twice.
Evidence: On 398,240 payments, the load's name, the warehouse, the cells and the result each had their own scan. Five layout writers raced to fill one cache (10 s of JVM CPU repeated), and the result encoded everything again in a stage of 18 s.
Fix: All outputs come from one shared line per payment, computed before the writers start. The line holds the payment's own columns instead of a map that copies them, and the result is a narrow summary written from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1186 -> 1034 s, shuffle 4.85 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 29.43 -> 21.23 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 16148 -> 4483 s, shuffle 56.77 -> 21.77 GB, spill 0.00 -> 0.00 GB, read 126.73 -> 114.66 GB, longest task 72 -> 55 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1205 -> 996 s, shuffle 4.86 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 28.37 -> 21.22 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 210 -> 185 MB.

@@ -2,8 +2,8 @@
 
 import logging
 import time
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from tallyrail.functions.json_values import KEEP_NULLS
 from tallyrail.functions.times import epoch_micros
 from tallyrail.layouts import BULK_LAYOUTS, CANONICAL_LAYOUTS, Layout
 from tallyrail.operators.cell_encoding import (
+    EncodedPayments,
     check_records,
     encode_canonical,
     encode_records,
@@ -34,6 +35,7 @@ class LoadReport:
 
     records: int
     seconds: float
+    result: DataFrame | None = None
 
     @property
     def records_per_second(self) -> float:
@@ -80,18 +82,28 @@ def load_synthetic(records: DataFrame, store: Store, load: str) -> LoadReport:
     return _report(records.count() if is_new else 0, started)
 
 
-def store_canonical(payments: DataFrame, warehouse: Table, store: Store) -> LoadReport:
-    """Write each payment once to the warehouse, and its cells under the five canonical keys."""
+def store_canonical(
+    payments: DataFrame,
+    warehouse: Table,
+    store: Store,
+    afterwards: Callable[[EncodedPayments], DataFrame] | None = None,
+) -> LoadReport:
+    """Write each payment once to the warehouse, and its cells under the five canonical keys.
+
+    ``afterwards`` makes the report's result from the encoded payments, while they are still held.
+    """
     started = time.monotonic()
     store.declare(CANONICAL_LAYOUTS)
-    extract = fingerprint(payments)
-    encoded = encode_canonical(with_details(spread(payments)))
-    written = run_together(
-        store.spark,
-        lambda: encoded.write(store, CANONICAL_LAYOUTS, extract.name, in_ranges=True),
-        lambda: warehouse.append(payments, extract.name),
-    )
-    return _report(extract.rows if any(written) else 0, started)
+    with encode_canonical(with_details(spread(payments))).shared(*payments.columns) as encoded:
+        rows = encoded.rows.select(*payments.columns)
+        extract = fingerprint(rows)
+        written = run_together(
+            store.spark,
+            lambda: encoded.write(store, CANONICAL_LAYOUTS, extract.name, in_ranges=True),
+            lambda: warehouse.append(rows, extract.name),
+        )
+        report = _report(extract.rows if any(written) else 0, started)
+        return replace(report, result=afterwards(encoded)) if afterwards else report
 
 
 def _next_write_time(store: Store, layouts: Sequence[Layout], now: datetime) -> int:

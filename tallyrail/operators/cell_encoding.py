@@ -4,8 +4,8 @@ A payment is encoded once however many layouts it goes to, and stays one line of
 it has been sorted, which is far cheaper than sorting single cells.
 """
 
-from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.functions.json_values import KEEP_NULLS, as_text
-from tallyrail.functions.logic import let
 from tallyrail.functions.numbers import integer_digits, shortest_decimal
 from tallyrail.functions.text import text_array
 from tallyrail.functions.times import key_time_text, message_time_text, offset_time_text
@@ -42,16 +41,29 @@ _FLAGS = ("is_high_value", "accounts_match", "is_internal")
 class EncodedPayments:
     """One line per payment, with its key columns, ``ts_micros`` and ``write_id``.
 
-    ``cell_values`` maps the place of each of its cells to the cell's text. Places count through
-    ``columns``, and on through the payment's own ``detail_names``.
+    ``columns`` names the field of a line that holds each store column's text; a null gives no cell.
+    Each of the line's ``details`` gives a metadata cell. The input's own columns stay in the line,
+    so a job's other outputs can be written from it, too.
     """
 
     rows: DataFrame
-    columns: Sequence[StoreColumn]
+    columns: Mapping[StoreColumn, str]
 
     def value(self, column: StoreColumn) -> Column:
         """The text of one of the columns."""
-        return F.col("cell_values")[self.columns.index(column)]
+        return F.col(self.columns[column])
+
+    def cell_count(self) -> Column:
+        """How many cells a line gives in each layout."""
+        present = (F.isnotnull(name).cast("int") for name in self.columns.values())
+        return sum(present, F.size("details"))
+
+    @contextmanager
+    def shared(self, *keep: str) -> Iterator["EncodedPayments"]:
+        """The lines computed once for several outputs, with only the further columns named."""
+        own = [*KEY_COMPONENTS.values(), "ts_micros", "write_id", *self.columns.values(), "details"]
+        with reusable(self.rows.select(*dict.fromkeys([*own, *keep]))) as rows:
+            yield replace(self, rows=rows)
 
     def keyed(self, layouts: Sequence[Layout]) -> DataFrame:
         """The lines repeated for every layout, with its ``layout`` and ``row_key``."""
@@ -65,8 +77,8 @@ class EncodedPayments:
         self, store: Store, layouts: Sequence[Layout], load: str, in_ranges: bool = False
     ) -> bool:
         """Add the cells to those of the layouts that lack the load. Says whether any did."""
-        with reusable(self.rows) if len(layouts) > 1 else nullcontext(self.rows) as rows:
-            cells = partial(replace(self, rows=rows).cells, in_ranges=in_ranges)
+        with self.shared() if len(layouts) > 1 else nullcontext(self) as encoded:
+            cells = partial(encoded.cells, in_ranges=in_ranges)
             writes = (partial(store.append_sorted, cells(each), each, load) for each in layouts)
             return any(run_together(store.spark, *writes))
 
@@ -81,11 +93,16 @@ class EncodedPayments:
             lines = lines.repartitionByRange("row_key", "write_id")
         families, qualifiers = map(text_array, zip(*self.columns, strict=True))
         place = F.col("place")
-        detail = F.get("detail_names", place - len(self.columns))
-        # Every payment has cells. For a plain explode, Spark would encode it twice to check that.
+        detail = F.get(F.map_keys("details"), place - len(self.columns))
+        null_detail = F.when(place >= len(self.columns), _NULL_TEXT)
+        texts = F.concat(F.array(*self.columns.values()), F.map_values("details"))
+        # A payment without any value has no places, and leaves one blank cell.
+        places = F.posexplode_outer(F.when(self.cell_count() > 0, texts))
         return (
             lines.sortWithinPartitions("row_key")
-            .select("*", F.explode_outer("cell_values").alias("place", "cell_value"))
+            .select("*", places.alias("place", "cell_value"))
+            .withColumn("cell_value", F.coalesce("cell_value", null_detail))
+            .where("cell_value IS NOT NULL OR place IS NULL")
             .withColumn("column_family", F.coalesce(F.get(families, place), F.lit(_DETAIL_FAMILY)))
             .withColumn("qualifier", F.coalesce(F.get(qualifiers, place), detail))
             .selectExpr(*CELL_COLUMNS, "write_id")
@@ -141,21 +158,22 @@ def encode_canonical(payments: DataFrame) -> EncodedPayments:
     """
     families = {
         "payment_info": {
-            "type": F.col("payment_type"),
-            "amount": shortest_decimal(F.col("amount")),
-            "currency": F.col("currency"),
-            "status": F.col("status"),
-            "timestamp": F.col("time_text"),
-            "customer_id": F.col("customer_id"),
-            "transaction_id": F.col("transaction_id"),
+            "type": "payment_type",
+            "amount": "amount_text",
+            "currency": "currency",
+            "status": "status",
+            "timestamp": "time_text",
+            "customer_id": "customer_id",
+            "transaction_id": "transaction_id",
         },
-        "accounts": {"sender": F.col("sender_account"), "receiver": F.col("receiver_account")},
+        "accounts": {"sender": "sender_account", "receiver": "receiver_account"},
     }
     has_message = "message_id" in payments.columns
     return _encode(
         payments.withColumn("time_text", offset_time_text(F.col("payment_ts"))),
         families,
         details=F.col("details"),
+        amount_text=shortest_decimal(F.col("amount")),
         ts_micros=F.unix_micros("payment_ts"),
         write_id=F.col("message_id") if has_message else F.xxhash64(*PAYMENT_COLUMNS),
     )
@@ -193,25 +211,23 @@ def encode_enriched(payments: DataFrame, sections: Sections) -> EncodedPayments:
 
 def _encode(
     rows: DataFrame,
-    families: Mapping[str, Mapping[str, Column]],
+    families: Mapping[str, Mapping[str, Column | str]],
     details: Column | None = None,
     **others: Column,
 ) -> EncodedPayments:
-    texts = {
-        StoreColumn(family, qualifier): text
-        for family, columns in families.items()
-        for qualifier, text in columns.items()
-    }
-    values, names, zero = F.array(*texts.values()), text_array([]), F.lit(0)
-    if details is not None:
-        filled = F.transform(F.map_values(details), lambda text: F.nvl(text, F.lit(_NULL_TEXT)))
-        values, names = F.concat(values, filled), F.map_keys(details)
-    placed = let(values, lambda each: F.map_from_arrays(F.sequence(zero, F.size(each) - 1), each))
-    present = F.map_filter(placed, lambda _, text: text.isNotNull())
-    lines = rows.withColumns({"cell_values": present, "detail_names": names, **others}).selectExpr(
-        *KEY_COMPONENTS.values(), "ts_micros", "write_id", "cell_values", "detail_names"
-    )
-    return EncodedPayments(lines, list(texts))
+    """A cell's text is an expression, or the name of a column that is then not held twice."""
+    if details is None:
+        details = F.create_map().cast("map<string, string>")
+    columns, added = {}, {"details": details, **others}
+    for family, texts in families.items():
+        for qualifier, text in texts.items():
+            if isinstance(text, str):
+                name = text
+            else:
+                name = f"cell_{len(columns)}"
+                added[name] = text
+            columns[StoreColumn(family, qualifier)] = name
+    return EncodedPayments(rows.withColumns(added), columns)
 
 
 def _fact_text(name: str, value: Column) -> Column:

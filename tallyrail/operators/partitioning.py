@@ -35,6 +35,14 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return source.nodeName() == "LogicalRelation"
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether rows are only picked from a cache or from files, with no column left to compute."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter") and plan.outputSet().subsetOf(plan.inputSet()):
+        plan = plan.child()
+    return plan.nodeName() in ("InMemoryRelation", "LogicalRelation")
+
+
 def has_small_source(rows: DataFrame) -> bool:
     """Whether rows come from little input. Their own estimate would be a product after a join."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

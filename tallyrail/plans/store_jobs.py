@@ -1,5 +1,6 @@
 """Jobs that write the cell store or export from it."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,7 @@ from tallyrail.functions.numbers import decimal_value
 from tallyrail.functions.times import KEY_TIME, parse_utc
 from tallyrail.jobs import bulk_load, maintenance
 from tallyrail.layouts import BY_ID, Layout
-from tallyrail.operators.cell_encoding import encode_canonical, with_details
-from tallyrail.operators.partitioning import spread
+from tallyrail.operators.cell_encoding import EncodedPayments
 from tallyrail.operators.store_rows import (
     current_cells,
     current_rows,
@@ -27,7 +27,7 @@ from tallyrail.sources.inputs import read_parquet, read_table
 from tallyrail.sources.outputs import output_folder
 from tallyrail.sources.store import Store
 from tallyrail.sources.tables import error_table, warehouse_table
-from tallyrail.sources.workspace import new_run_folder
+from tallyrail.sources.workspace import materialize, new_run_folder
 
 
 def bulk_load_layouts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -96,15 +96,19 @@ def fanout_key_layouts(spark: SparkSession, data_dir: str, folder: str | None =
     folder = folder or new_run_folder(spark, "fan-out")
     payments = read_table(spark, data_dir, "payments")
     warehouse = warehouse_table(spark, f"{folder}/warehouse")
-    bulk_load.store_canonical(payments, warehouse, Store(spark, f"{folder}/store"))
-    encoded = encode_canonical(with_details(spread(payments)))
-    return encoded.keyed(layouts.CANONICAL_LAYOUTS).select(
-        "layout",
-        "row_key",
-        "transaction_id",
+    store = Store(spark, f"{folder}/store")
+    return bulk_load.store_canonical(payments, warehouse, store, afterwards=_key_lines).result
+
+
+def _key_lines(encoded: EncodedPayments) -> DataFrame:
+    summary = encoded.rows.select(
+        *layouts.KEY_COMPONENTS.values(),
         encoded.value(layouts.CANONICAL_AMOUNT).alias("amount_text"),
-        F.size("cell_values").alias("cell_count"),
+        encoded.cell_count().alias("cell_count"),
     )
+    # Written out, or every use of the result would parse and encode the payments again.
+    keyed = replace(encoded, rows=materialize(summary)).keyed(layouts.CANONICAL_LAYOUTS)
+    return keyed.select("layout", "row_key", "transaction_id", "amount_text", "cell_count")
 
 
 def retention_sweep(

@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrail.operators.partitioning import estimated_bytes
+from tallyrail.operators.partitioning import estimated_bytes, is_stored
 from tallyrail.session import cached, is_local, overridden
 from tallyrail.sources.files import Location, write_parquet
 
@@ -52,9 +52,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def reusable(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several outputs: cached if they are few, else written out."""
+    """Compute rows once for several outputs: cached if they are few, else written out.
+
+    Rows that are already one or the other are not copied. The first action fills the cache, so let
+    it run alone: actions that start side by side may each compute the rows.
+    """
     spark = rows.sparkSession
-    if estimated_bytes(rows) <= spark.sparkContext.defaultParallelism * CACHED_BYTES_PER_CORE:
+    if is_stored(rows):
+        yield rows
+    elif estimated_bytes(rows) <= spark.sparkContext.defaultParallelism * CACHED_BYTES_PER_CORE:
         with cached(rows):
             yield rows
     else:
