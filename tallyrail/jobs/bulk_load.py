Drop repeated scans of records and store (bulk_load_layouts)

Symptom: A bulk load scanned its records three times and the store that it had just written twice.
Evidence: On 120,000 records, the load's name, the rejects and the cells each had their own scan, and five writers raced to fill one cache. A pass over all 7,025,010 stored cells served only to draw the sample that sizes the result's tasks.
Fix: One pass checks, hashes and encodes each record, and the name, rejects and layouts all come from its lines. For a first load the size sample is drawn from those lines too; a store with earlier loads is sampled as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 767 -> 773 s, shuffle 3.35 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 6.67 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3354 -> 3321 s, shuffle 19.20 -> 18.94 GB, spill 10.96 -> 12.84 GB, read 60.92 -> 38.16 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 1644 -> 1208 MB; with hot keys, at 1 GB of input CPU 802 -> 778 s, shuffle 3.35 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 10.11 -> 6.67 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -24,7 +24,7 @@ from tallyrail.operators.partitioning import spread
 from tallyrail.operators.store_rows import in_layout
 from tallyrail.session import run_together
 from tallyrail.sources.store import Store
-from tallyrail.sources.tables import Table, fingerprint
+from tallyrail.sources.tables import Table, fingerprint, row_hash
 
 logger = logging.getLogger(__name__)
 
@@ -48,29 +48,35 @@ def load_records(
     rejects: Table,
     layouts: Sequence[Layout] = BULK_LAYOUTS,
     now: datetime | None = None,
+    afterwards: Callable[[EncodedPayments], DataFrame] | None = None,
 ) -> LoadReport:
     """Upsert an extract of nested records into the layouts, cell by cell.
 
     Its cells become newer than all stored ones, whose versions stay. Records that lack a key field
     go to ``rejects``. An extract is known by its content, so loading it again changes nothing.
+    ``afterwards`` makes the report's result from the encoded records, while they are still held.
     """
     started = time.monotonic()
     store.declare(layouts)
-    checked = check_records(records)
-    extract = fingerprint(checked, F.count_if(F.isnull("rejection")))
     write_micros = _next_write_time(store, layouts, now or datetime.now(UTC))
-    encoded = encode_records(spread(accepted(checked)), write_micros)
-    refused = dead_letters(
-        checked,
-        raw_data=F.to_json(F.struct(*records.columns), KEEP_NULLS),
-        time=F.timestamp_micros(F.lit(write_micros)),
-    )
-    is_new, _ = run_together(
-        store.spark,
-        lambda: encoded.write(store, layouts, extract.name, in_ranges=True),
-        lambda: rejects.append(refused, extract.name),
+    raw_data = F.to_json(F.struct(*records.columns), KEEP_NULLS)
+    checked = check_records(spread(records)).withColumns(
+        {"record_hash": row_hash(), "raw_data": F.when(F.isnotnull("rejection"), raw_data)}
     )
-    return _report(extract.rows if is_new else 0, started)
+    carried = ("record_hash", "rejection", "raw_data")
+    with encode_records(checked, write_micros).shared(*carried) as lines:
+        extract = fingerprint(lines.rows, F.count_if(F.isnull("rejection")), "record_hash")
+        encoded = replace(lines, rows=accepted(lines.rows))
+        refused = dead_letters(
+            lines.rows, raw_data=F.col("raw_data"), time=F.timestamp_micros(F.lit(write_micros))
+        )
+        is_new, _ = run_together(
+            store.spark,
+            lambda: encoded.write(store, layouts, extract.name, in_ranges=True),
+            lambda: rejects.append(refused, extract.name),
+        )
+        report = _report(extract.rows if is_new else 0, started)
+        return replace(report, result=afterwards(encoded)) if afterwards else report
 
 
 def load_synthetic(records: DataFrame, store: Store, load: str) -> LoadReport:

@@ -19,6 +19,7 @@ from tallyrail.functions.times import key_time_text, message_time_text, offset_t
 from tallyrail.layouts import KEY_COMPONENTS, Layout, StoreColumn
 from tallyrail.operators.enrichment import Sections
 from tallyrail.operators.parsing import reject_fields, with_members
+from tallyrail.operators.partitioning import Sample, sample_expanded
 from tallyrail.schemas import CELL_COLUMNS, PAYMENT_COLUMNS, PAYMENT_RECORDS
 from tallyrail.session import run_together
 from tallyrail.sources.store import Store
@@ -91,16 +92,27 @@ class EncodedPayments:
         lines = self.rows.withColumns({"layout": F.lit(layout.name), "row_key": layout.row_key()})
         if in_ranges:
             lines = lines.repartitionByRange("row_key", "write_id")
+        return self._as_cells(lines.sortWithinPartitions("row_key"))
+
+    def sample_cells(self, layouts: Sequence[Layout]) -> Sample:
+        """The cells that a few random payments have in the layouts, for sizing tasks."""
+
+        def cells_of(rows: DataFrame) -> DataFrame:
+            return self._as_cells(replace(self, rows=rows).keyed(layouts))
+
+        return sample_expanded(self.rows, cells_of, each=len(self.columns))
+
+    def _as_cells(self, lines: DataFrame) -> DataFrame:
         families, qualifiers = map(text_array, zip(*self.columns, strict=True))
         place = F.col("place")
         detail = F.get(F.map_keys("details"), place - len(self.columns))
         null_detail = F.when(place >= len(self.columns), _NULL_TEXT)
         texts = F.concat(F.array(*self.columns.values()), F.map_values("details"))
+        has_value = F.isnotnull(F.coalesce(*self.columns.values())) | (F.size("details") > 0)
         # A payment without any value has no places, and leaves one blank cell.
-        places = F.posexplode_outer(F.when(self.cell_count() > 0, texts))
+        places = F.posexplode_outer(F.when(has_value, texts))
         return (
-            lines.sortWithinPartitions("row_key")
-            .select("*", places.alias("place", "cell_value"))
+            lines.select("*", places.alias("place", "cell_value"))
             .withColumn("cell_value", F.coalesce("cell_value", null_detail))
             .where("cell_value IS NOT NULL OR place IS NULL")
             .withColumn("column_family", F.coalesce(F.get(families, place), F.lit(_DETAIL_FAMILY)))

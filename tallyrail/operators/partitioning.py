@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ _SCAN_BYTES_PER_TASK = 32 * 2**20
 _COPIES_PER_CHUNK = 10_000
 
 
+class Sample(NamedTuple):
+    """Randomly drawn rows, and the chance that each row had of being drawn."""
+
+    rows: DataFrame
+    share: float
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size for rows, which it derives from the sizes of their files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -81,18 +89,20 @@ def in_bounded_tasks(
     keys: Sequence[str],
     within: Sequence[str],
     work: Callable[[DataFrame], DataFrame],
+    sample: Sample | None = None,
 ) -> DataFrame:
     """``work(rows)`` in tasks of about :data:`TASK_BYTES`, for work that takes each key on its own.
 
     Spark sizes tasks by compressed bytes, so a task that sorts well compressed rows would hold
     gigabytes. Here the keys are dealt to as many tasks as the unpacked rows need. A key that would
     fill half a task is dealt by the columns ``within`` too, and Spark combines the partial results.
-    Sizes come from a sample, which only balances the work and never changes the result.
+    Sizes come from a sample, which only balances the work and never changes the result. Drawing it
+    reads all rows once more, so pass a ``sample`` if there is a cheaper way to one.
     """
     if has_small_source(rows):
         return work(rows)
-    key = F.xxhash64(*keys)
-    sizes = _size_sample(rows).groupBy(key.alias("key")).agg(_unpacked_bytes(rows).alias("bytes"))
+    key, sample = F.xxhash64(*keys), sample or _size_sample(rows)
+    sizes = sample.rows.groupBy(key.alias("key")).agg(_unpacked_bytes(sample).alias("bytes"))
     hot_size = F.when(F.col("bytes") > TASK_BYTES / 2, F.struct("key", "bytes"))
     total, hot_sizes = sizes.agg(F.zeroifnull(F.sum("bytes")), F.collect_list(hot_size)).first()
     if total <= TASK_BYTES:
@@ -106,6 +116,15 @@ def in_bounded_tasks(
     return work(whole).union(work(split))
 
 
+def sample_expanded(rows: DataFrame, expand: Callable[[DataFrame], DataFrame], each: int) -> Sample:
+    """A sample of ``expand(rows)`` that expands only the drawn rows.
+
+    A drawn row brings about ``each`` rows of a key at once, so the share is that many times larger.
+    """
+    drawn = _size_sample(rows, times=each)
+    return Sample(expand(drawn.rows), drawn.share)
+
+
 def in_bounded_ranges(rows: DataFrame, *columns: str) -> DataFrame:
     """Cut a large input into successive ranges that each unpack to about :data:`TASK_BYTES`."""
     if has_small_source(rows):
@@ -134,20 +153,23 @@ def expand_range(rows: DataFrame, start: Column, stop: Column, name: str) -> Dat
     return chunks.repartition(*chunks.columns).select(*rows.columns, numbers)
 
 
-def _size_sample(rows: DataFrame) -> DataFrame:
-    return rows.sample(SIZE_SAMPLE, seed=0)
+def _size_sample(rows: DataFrame, times: int = 1) -> Sample:
+    share = min(SIZE_SAMPLE * times, 1.0)
+    return Sample(rows.sample(share, seed=0), share)
 
 
-def _unpacked_bytes(rows: DataFrame) -> Column:
-    """Aggregate over a :func:`_size_sample`: the memory of the rows that it stands for."""
+def _unpacked_bytes(sample: Sample) -> Column:
+    """Aggregate over a sample: the memory of the rows that it stands for."""
+    rows = sample.rows
     texts = (rows[at] for at, (_, kind) in enumerate(rows.dtypes) if kind in ("string", "binary"))
     fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
     size = sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed)
-    return F.zeroifnull(F.sum(size)) / SIZE_SAMPLE
+    return F.zeroifnull(F.sum(size)) / sample.share
 
 
 def _total_bytes(rows: DataFrame) -> float:
-    return _size_sample(rows).agg(_unpacked_bytes(rows)).first()[0]
+    sample = _size_sample(rows)
+    return sample.rows.agg(_unpacked_bytes(sample)).first()[0]
 
 
 def _tasks_for(spark: SparkSession, unpacked_bytes: float) -> int:

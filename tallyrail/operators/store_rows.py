@@ -13,7 +13,7 @@ from tallyrail.functions.logic import any_of, choose
 from tallyrail.functions.times import leading_date
 from tallyrail.layouts import KEY_SEPARATOR, Layout, StoreColumn
 from tallyrail.operators.parsing import with_computed
-from tallyrail.operators.partitioning import in_bounded_ranges, in_bounded_tasks
+from tallyrail.operators.partitioning import Sample, in_bounded_ranges, in_bounded_tasks
 
 ROW = ("layout", "row_key")
 COLUMN = (*ROW, "column_family", "qualifier")
@@ -41,9 +41,11 @@ def version(cells: DataFrame) -> Column:
     return F.struct(*names) if len(names) > 1 else F.col(names[0])
 
 
-def per_store_row(cells: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_store_row(
+    cells: DataFrame, work: Callable[[DataFrame], DataFrame], sample: Sample | None = None
+) -> DataFrame:
     """``work(cells)`` in tasks of bounded size, for work that takes each store row on its own."""
-    return in_bounded_tasks(cells, ROW, _place_in_row(cells), work)
+    return in_bounded_tasks(cells, ROW, _place_in_row(cells), work, sample)
 
 
 def current_rows(
@@ -69,9 +71,12 @@ def current_rows(
     return per_store_row(cells, summarize)
 
 
-def current_cells(cells: DataFrame) -> DataFrame:
-    """One line per column with its newest ``cell_value`` and its number of ``versions``."""
-    return per_store_row(cells, _newest_cells)
+def current_cells(cells: DataFrame, sample: Sample | None = None) -> DataFrame:
+    """One line per column with its newest ``cell_value`` and its number of ``versions``.
+
+    A ``sample`` of the cells spares reading them all just to size the tasks.
+    """
+    return per_store_row(cells, _newest_cells, sample)
 
 
 def _newest_cells(cells: DataFrame) -> DataFrame:

@@ -34,8 +34,16 @@ def bulk_load_layouts(spark: SparkSession, data_dir: str, folder: str | None = N
     """Load the nested records into five layouts, and return each column's current value."""
     folder = folder or new_run_folder(spark, "bulk-load")
     store, rejects = Store(spark, f"{folder}/store"), error_table(spark, f"{folder}/errors")
-    bulk_load.load_records(read_table(spark, data_dir, "payment_records"), store, rejects)
-    return current_cells(store.read())
+    is_first_load = store.is_empty()
+
+    def read_back(encoded: EncodedPayments) -> DataFrame:
+        # A first load is all that the store holds, so a sample of it is one of the store.
+        sample = encoded.sample_cells(layouts.BULK_LAYOUTS) if is_first_load else None
+        return current_cells(store.read(), sample)
+
+    return bulk_load.load_records(
+        read_table(spark, data_dir, "payment_records"), store, rejects, afterwards=read_back
+    ).result
 
 
 def bulk_upsert_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -39,14 +39,22 @@ class Fingerprint(NamedTuple):
     name: str
 
 
-def fingerprint(rows: DataFrame, counted: Column | None = None) -> Fingerprint:
+def row_hash() -> Column:
+    """A hash of all of a row's columns."""
+    content = F.struct("*")
+    # The hash of a row alone skips nulls, and so wouldn't tell which of its fields they are in.
+    return F.xxhash64(content, F.to_json(content, {"timeZone": "UTC"}))
+
+
+def fingerprint(
+    rows: DataFrame, counted: Column | None = None, hashed: str | None = None
+) -> Fingerprint:
     """Name rows by their content, whatever their order, so that the same extract is one load.
 
     ``counted`` is the aggregate that gives their number, if not all of them should count.
+    ``hashed`` names a column that holds the :func:`row_hash` which they had before they changed.
     """
-    content = F.struct("*")
-    # The hash of a row alone skips nulls, and so wouldn't tell which of its fields they are in.
-    hashes = F.xxhash64(content, F.to_json(content, {"timeZone": "UTC"})).cast("decimal(28,0)")
+    hashes = (F.col(hashed) if hashed else row_hash()).cast("decimal(28,0)")
     count, total = rows.agg(F.count("*") if counted is None else counted, F.sum(hashes)).first()
     return Fingerprint(count, f"rows{count}-{int(total or 0) % 2**64:016x}")
 

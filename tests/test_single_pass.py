@@ -1,15 +1,19 @@
 """Jobs with many outputs read and encode their input once, and odd rows reach every output."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from tallyrail.plans import store_jobs
+from tallyrail.operators import partitioning
+from tallyrail.operators.cell_encoding import check_records
+from tallyrail.plans import expected_sql, store_jobs
 from tallyrail.sources.inputs import read_table
 from tallyrail.sources.store import Store
-from tallyrail.sources.tables import fingerprint, warehouse_table
+from tallyrail.sources.tables import error_table, fingerprint, warehouse_table
 from tallyrail.sources.workspace import reusable
-from tests.builders import payment, write_tables
-from tests.helpers import rows_of
+from tests.builders import payment, record, write_tables
+from tests.helpers import assert_matches_sql, physical_plan, rows_of
 
 # The broken metadata is made up for the test.
 PAYMENTS = [
@@ -19,6 +23,13 @@ PAYMENTS = [
     payment("T3", status="", metadata='{"cut'),
     {},
 ]
+RECORDS = [
+    record(1),
+    record(1),
+    record(2, status=None, value=None),
+    record(3, party_id=None),
+    {"record_id": 4},
+]
 
 
 @pytest.fixture(params=["cached", "written out"])
@@ -41,6 +52,21 @@ def rows_read(spark, monkeypatch):
     return count
 
 
+@pytest.fixture
+def sampled_files(monkeypatch):
+    """Makes small stores count as large, and lists the files that are sampled to size tasks."""
+    files, sample = [], partitioning._size_sample
+
+    def recorded(rows, **options):
+        files.extend(rows.inputFiles())
+        return sample(rows, **options)
+
+    limits = {"TASK_BYTES": 2**18, "SMALL_SOURCE_BYTES": 0, "SIZE_SAMPLE": 0.5}
+    for name, value in {**limits, "_size_sample": recorded}.items():
+        monkeypatch.setattr(partitioning, name, value)
+    return files
+
+
 def test_part_of_reusable_rows_is_not_copied_again(spark, either_size):
     with reusable(spark.range(9).selectExpr("id", "id * 2 AS twice")) as rows:
         picked, computed = rows.where("id > 3").select("twice"), rows.selectExpr("-id AS minus")
@@ -80,3 +106,35 @@ def test_fan_out_keeps_repeated_incomplete_and_blank_payments(spark, tmp_path, e
     warehouse = warehouse_table(spark, tmp_path / "warehouse")
     assert rows_of(warehouse.read(), *payments.columns) == rows_of(payments)
     assert warehouse.loads() == [fingerprint(payments).name]
+
+
+def test_a_bulk_load_reads_each_record_once(spark, tmp_path, rows_read, either_size):
+    store_jobs.bulk_load_layouts(spark, write_tables(tmp_path, payment_records=RECORDS)).collect()
+    assert rows_read.value == len(RECORDS)
+
+
+def test_a_bulk_load_keeps_repeated_incomplete_and_blank_records(spark, tmp_path, either_size):
+    data_dir = write_tables(tmp_path / "data", payment_records=RECORDS)
+    cells = store_jobs.bulk_load_layouts(spark, data_dir, tmp_path)
+    assert_matches_sql(cells, expected_sql(store_jobs.bulk_load_layouts), data_dir)
+    records = read_table(spark, data_dir, "payment_records")
+    rejects = error_table(spark, tmp_path / "errors")
+    refused = [json.loads(text) for (text,) in rows_of(rejects.read(), "raw_data")]
+    assert refused == [row.asDict(recursive=True) for row in records.sort("record_id").tail(2)]
+    extract = fingerprint(check_records(records), F.count_if(F.isnull("rejection")))
+    assert rejects.loads() == [extract.name]
+
+
+def test_only_a_store_with_earlier_loads_is_read_to_size_tasks(spark, tmp_path, sampled_files):
+    records = [record(number, "P1" if number % 2 else f"P{number}") for number in range(400)]
+    first = write_tables(tmp_path / "first", payment_records=records)
+    cells = store_jobs.bulk_load_layouts(spark, first, tmp_path)
+    assert not any("layout=" in file for file in sampled_files)
+    assert "Union" in physical_plan(cells), "hot rows are dealt apart from the others"
+    assert_matches_sql(cells, expected_sql(store_jobs.bulk_load_layouts), first)
+
+    second = write_tables(tmp_path / "second", payment_records=[record(400, status="NEW")])
+    cells = store_jobs.bulk_load_layouts(spark, second, tmp_path)
+    assert set(cells.inputFiles()) <= set(sampled_files)
+    status = cells.where("row_key = 'P1' AND qualifier = 'status'")
+    assert rows_of(status, "cell_value", "versions") == [("NEW", 201)]
