Prepare each increment once (stream_rail_normalize)

Symptom: Every increment was cached twice and summed up twice on the way to its outputs.
Evidence: On 164,000 deliveries, the parsed messages (77 MB) were encoded into a second cache (91 MB), which each of the five layout writers started a stage to fill. The ledger ran its own aggregate over the rows that the counters had just covered.
Fix: Payments are encoded in the pass that parses them, so the layouts are written from the increment's one cache. One aggregate over it gives both the counters and the ledger's days and time span.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 900 -> 810 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 13.21 -> 8.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2416 -> 2479 s, shuffle 3.04 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 79.55 -> 48.83 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 910 -> 941 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 13.21 -> 8.21 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -33,6 +33,20 @@ RECORD_KEY_FIELDS = {
     "customer_id": "parties.originator.party_id",
 }
 
+# The column of a canonical payment's line that holds each of its cells.
+_CANONICAL_CELLS = {
+    "payment_info": {
+        "type": "payment_type",
+        "amount": "amount_text",
+        "currency": "currency",
+        "status": "status",
+        "timestamp": "time_text",
+        "customer_id": "customer_id",
+        "transaction_id": "transaction_id",
+    },
+    "accounts": {"sender": "sender_account", "receiver": "receiver_account"},
+}
+
 _DETAIL_FAMILY = "metadata"
 _NULL_TEXT = "None"
 _FLAGS = ("is_high_value", "accounts_match", "is_internal")
@@ -168,22 +182,10 @@ def encode_canonical(payments: DataFrame) -> EncodedPayments:
 
     Versions are ordered by the payment's own time, so a late payment never hides a newer one.
     """
-    families = {
-        "payment_info": {
-            "type": "payment_type",
-            "amount": "amount_text",
-            "currency": "currency",
-            "status": "status",
-            "timestamp": "time_text",
-            "customer_id": "customer_id",
-            "transaction_id": "transaction_id",
-        },
-        "accounts": {"sender": "sender_account", "receiver": "receiver_account"},
-    }
     has_message = "message_id" in payments.columns
     return _encode(
         payments.withColumn("time_text", offset_time_text(F.col("payment_ts"))),
-        families,
+        _CANONICAL_CELLS,
         details=F.col("details"),
         amount_text=shortest_decimal(F.col("amount")),
         ts_micros=F.unix_micros("payment_ts"),
@@ -191,6 +193,11 @@ def encode_canonical(payments: DataFrame) -> EncodedPayments:
     )
 
 
+def canonical_lines(lines: DataFrame) -> EncodedPayments:
+    """Take rows that :func:`encode_canonical` made as encoded payments, computing nothing again."""
+    return _encode(lines, _CANONICAL_CELLS, details=F.col("details"))
+
+
 def encode_enriched(payments: DataFrame, sections: Sections) -> EncodedPayments:
     """Encode enriched messages, which bring their amount as written in ``amount_text``."""
     time = F.col("payment_ts")

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyrail.operators import partitioning
 from tallyrail.operators.cell_encoding import check_records
-from tallyrail.plans import expected_sql, store_jobs
+from tallyrail.plans import expected_sql, store_jobs, streams
 from tallyrail.sources.inputs import read_table
 from tallyrail.sources.store import Store
 from tallyrail.sources.tables import error_table, fingerprint, warehouse_table
 from tallyrail.sources.workspace import reusable
-from tests.builders import payment, record, write_tables
+from tallyrail.streaming.counters import Counters
+from tests.builders import add_file, at, message, payment, rail_fields, record, write_tables
 from tests.helpers import assert_matches_sql, physical_plan, rows_of
 
 # The broken metadata is made up for the test.
@@ -30,6 +31,16 @@ RECORDS = [
     record(3, party_id=None),
     {"record_id": 4},
 ]
+# The cut payload is made up for the test.
+MESSAGES = [
+    message(1, json.dumps(rail_fields("ACH", memo=None))),
+    message(1, json.dumps(rail_fields("ACH", memo=None))),
+    message(2, json.dumps(rail_fields("WIRE", amount=1.25e7)), at(120)),
+    message(3, json.dumps(rail_fields("RTP", customer_id=None))),
+    message(4, json.dumps(rail_fields("RTP")), publish_time=None),
+    message(5, '{"cut'),
+    message(6, None),
+]
 
 
 @pytest.fixture(params=["cached", "written out"])
@@ -138,3 +149,42 @@ def test_only_a_store_with_earlier_loads_is_read_to_size_tasks(spark, tmp_path,
     assert set(cells.inputFiles()) <= set(sampled_files)
     status = cells.where("row_key = 'P1' AND qualifier = 'status'")
     assert rows_of(status, "cell_value", "versions") == [("NEW", 201)]
+
+
+@pytest.mark.parametrize("action", ["persist", "collect"])
+def test_an_increment_of_rails_is_cached_and_summed_up_once(spark, tmp_path, monkeypatch, action):
+    frame_type, calls = type(spark.range(0)), []
+    original = getattr(frame_type, action)
+
+    def recorded(rows):
+        calls.append(rows.columns)
+        return original(rows)
+
+    monkeypatch.setattr(frame_type, action, recorded)
+    streams.stream_rail_normalize(spark, write_tables(tmp_path, rail_messages=MESSAGES))
+    assert len(calls) == 1
+
+
+def test_rails_account_for_repeated_and_incomplete_messages(spark, tmp_path):
+    data_dir, late = str(tmp_path / "data"), message(7, MESSAGES[0]["payload"], at(-86_400))
+    for increment in (MESSAGES, [], [MESSAGES[0], late], [late]):
+        add_file(data_dir, "rail_messages", increment)
+        stored = streams.stream_rail_normalize(spark, data_dir, tmp_path)
+    assert rows_of(stored, "message_id") == [(1,), (2,), (7,)]
+    errors = error_table(spark, tmp_path / "errors").read()
+    assert rows_of(errors, "message_id") == [(3,), (4,), (5,), (6,)]
+    cells = Store(spark, tmp_path / "store").read().where("qualifier IN ('amount', 'memo')")
+    assert rows_of(cells.groupBy("write_id", "cell_value").count()) == [
+        (1, "250.5", 5),
+        (1, "None", 5),
+        (2, "12500000.0", 5),
+        (7, "250.5", 5),
+        (7, "None", 5),
+    ]
+    counters = Counters(spark, tmp_path / "state").read()
+    assert rows_of(counters, "increment", "received", "redelivered", "processed", "rejected") == [
+        (0, 7, 1, 2, 4),
+        (1, 0, 0, 0, 0),
+        (2, 2, 1, 1, 0),
+        (3, 1, 1, 0, 0),
+    ]
